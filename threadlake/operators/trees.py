@@ -1,0 +1,61 @@
+"""Flatten JSON objects that nest objects of their own kind."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadlake.functions.json import JsonValue, parse
+from threadlake.schemas import Fields, ddl
+
+
+def flatten_tree(
+    rows: DataFrame, text: str, fields: Fields, children: str, max_depth: int | None
+) -> DataFrame:
+    """Replace a column of JSON trees by one row per object, down to ``max_depth`` or without end.
+
+    Each row keeps the other columns of its tree and gains:
+
+    * ``path``: ``0`` for the root, else the parent's path, a dot and the position in its list;
+    * ``level``: 0 for the root;
+    * ``enclosing_id``: the ``id`` of the parent, which ``fields`` must include;
+    * ``json`` and ``parsed``: the object's text, and its ``fields`` and ``children``.
+
+    A struct type cannot recurse, so children stay text until their own level is read. The levels
+    are unfolded inside one expression: one scan and no shuffle, whatever the depth.
+    """
+    if max_depth is not None and max_depth < 0:
+        raise ValueError(f"max_depth must not be negative: {max_depth}")
+    fields = {**fields, children: "array<string>"}
+    layout = {"path": "string", "level": "int", "enclosing_id": "string", "json": "string"}
+    nodes_type = f"array<{ddl({**layout, 'parsed': fields})}>"
+
+    def node(path: Column, level: Column, enclosing_id: Column, json: Column) -> Column:
+        values = zip((path, level, enclosing_id, json, parse(json, fields)), (*layout, "parsed"))
+        return F.struct(*(value.alias(name) for value, name in values))
+
+    def children_of(parent: Column) -> Column:
+        value = JsonValue(parent["json"], parent["parsed"])
+        below = F.transform(
+            value[children].objects(),
+            lambda child: node(
+                F.concat_ws(".", parent["path"], child["position"]),
+                parent["level"] + 1,
+                value["id"].read("string"),
+                child["text"],
+            ),
+        )
+        return F.when(F.size(value[children].parsed) > 0, below).otherwise(F.array())
+
+    def descend(levels: Column, _step: Column) -> Column:
+        deepest = F.element_at(levels, -1)
+        deeper = F.array_append(levels, F.flatten(F.transform(deepest, children_of)))
+        return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
+
+    # Every level opens a list, so the number of brackets bounds the depth.
+    steps = F.regexp_count(text, F.lit(r"\[")) if max_depth is None else F.lit(max_depth)
+    root = node(F.lit("0"), F.lit(0), F.lit(None), F.col(text))
+    roots = F.filter(F.array(root).cast(nodes_type), lambda item: item["parsed"].isNotNull())
+    start = F.array(roots).cast(f"array<{nodes_type}>")
+    nodes = F.aggregate(F.array_repeat(F.lit(0), steps), start, descend, F.flatten)
+    return rows.select("*", F.inline(nodes)).drop(text)

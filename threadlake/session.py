@@ -1,0 +1,41 @@
+"""The Spark session of the command line, and running several actions in one session."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def get_session(app_name: str = "threadlake") -> SparkSession:
+    """The session that ``spark-submit`` configured.
+
+    The streams accept rows of any lateness, so their state is kept on disk unless the cluster
+    chose a state store itself.
+    """
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    return spark
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once, so that one's last tasks leave no executors idle.
+
+    Every action has ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]

@@ -1,0 +1,52 @@
+"""The few folder operations that the DataFrame API lacks."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def move_into(spark: SparkSession, paths: list[str], folder: str) -> None:
+    """Move files into a folder of the same file system."""
+    system, target = _locate(spark, folder)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    for path in paths:
+        source = as_path(path)
+        if not system.rename(source, as_path(target, source.getName())):
+            raise OSError(f"Could not move {path} into {folder}")
+
+
+class OwnFolder:
+    """A folder that this run creates, and the only kind that the library ever removes.
+
+    It goes when ``remove`` is called, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,82 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+
+A written table outlives any executor and cuts the lineage. Unlike a cached one it is also read
+back by column and with its true size, so Spark broadcasts it only if it really is small.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from threadlake.sources.files import OwnFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="threadlake-")
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new empty folder. It lasts until its ``scratch_scope``, or else the application, ends."""
+    folder = OwnFolder(spark, shared_folder(spark), f"threadlake-{label}")
+    scope = _scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends.
+
+    A job that writes its results elsewhere runs in a scope, so that a long-lived application,
+    such as a stream, does not pile up intermediate tables.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, for several uses."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and evaluate the given aggregates in the same pass."""
+    observation = Observation()
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows, or those that meet a condition."""
+    count = F.count("*") if where is None else F.count_if(where)
+    table, figures = materialize_measured(rows, count=count)
+    return table, figures["count"]
