@@ -1,18 +1,114 @@
-"""Helpers for comparing results."""
+"""Helpers for building small tables and comparing results."""
 
 from __future__ import annotations
 
 import json
 import os
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from threadlake import plain_sql, schemas
 
 JSON_COLUMNS = {"raw_data", "document"}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def at(hours: float = 0, **more: float) -> datetime:
+    """An instant some time after a fixed start."""
+    return datetime(2025, 3, 8, tzinfo=UTC) + timedelta(hours=hours, **more)
+
+
+def arrow_table(fields: schemas.Fields, rows: Iterable[tuple]) -> pa.Table:
+    """A table of the given rows."""
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in fields.items()})
+    return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, fields: schemas.Fields, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return spark.createDataFrame(arrow_table(fields, rows))
+
+
+def raw_posts(spark: SparkSession, *posts: dict) -> DataFrame:
+    """Raw rows for some posts, fetched an hour apart and by default created at the start."""
+    wrapped = [{"post": {"created_at": at().isoformat()} | post} for post in posts]
+    rows = [(body["post"]["id"], at(100 + n), json.dumps(body)) for n, body in enumerate(wrapped)]
+    return frame(spark, schemas.RAW_POSTS, rows)
+
+
+def raw_comments(spark: SparkSession, *trees: dict) -> DataFrame:
+    """Raw rows for some top-level comments, fetched an hour apart."""
+    rows = [
+        (tree["id"], tree.get("post_id"), at(100 + n), json.dumps(tree))
+        for n, tree in enumerate(trees)
+    ]
+    return frame(spark, schemas.RAW_COMMENTS, rows)
+
+
+def comment(comment_id: str | None, *replies: dict, **keys) -> dict:
+    """A comment on the post ``p``, by default made an hour after it."""
+    usual = {"id": comment_id, "post_id": "p", "created_at": at(1).isoformat()}
+    return usual | {"replies": list(replies)} | keys
+
+
+def by(author_id: str, **snapshot) -> dict:
+    """The keys that give a post or comment its author."""
+    return {"author_id": author_id, "author": {"id": author_id} | snapshot}
+
+
+def page(post_id: str, cursor: str | None, *ids: str, then: str | None = None, **keys) -> tuple:
+    """A request for a page of comments and its answer, which leads on to the cursor ``then``."""
+    comments = [comment(name, post_id=post_id) for name in ids]
+    body = {"comments": comments, "has_more": then is not None, "next_cursor": then} | keys
+    return "comments", post_id, cursor, json.dumps(body)
+
+
+def answer(post_id: str, body: dict | None = None) -> tuple:
+    """A request for a post and its answer."""
+    return "post", post_id, None, json.dumps({"post": {"id": post_id}} if body is None else body)
+
+
+def responses(spark: SparkSession, *answers: tuple, first: int = 0) -> DataFrame:
+    """Responses that landed in the given order, an hour apart."""
+    rows = [(n, *request, at(n), body) for n, (*request, body) in enumerate(answers, first)]
+    return frame(spark, schemas.RESPONSES, rows)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
 def shared_tables(scale: str) -> str:
@@ -30,6 +126,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stated(name: str, data_dir: str) -> pa.Table:
+    """The result of one of the library's plain SQL statements."""
+    return run_sql(plain_sql.statement(name), data_dir)
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with instants that know their time zone."""
     return _arrow(rows).to_pylist()

@@ -4,6 +4,9 @@
 ``"false"`` looks like the boolean and ``"[1]"`` like the list. Where that matters the text is
 parsed again with its strings marked (see ``_mark_strings``). The second parse sits behind a
 condition, so only ambiguous values pay for it.
+
+Spark handles at most 1,000 nested brackets, which is nearly 500 levels of replies. Deeper text
+counts as malformed.
 """
 
 from __future__ import annotations
@@ -16,10 +19,13 @@ from pyspark.sql import functions as F
 
 from threadlake.schemas import Fields, ddl
 
+# Add this string field to a layout to learn whether the parser had to skip over anything.
+UNREAD = "_unread"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(2**31 - 1),
+    "columnNameOfCorruptRecord": UNREAD,
 }
 # How the parser spells the falsy values other than null and the empty string.
 _FALSY_SPELLINGS = ("false", "0", "0.0", "-0.0", "[]", "{}")
@@ -32,16 +38,14 @@ def parse(text: Column, fields: Fields | str) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one standard JSON value. Never null."""
-    sealed, seal = _sealed(text)
-    other_value = F.get(parse(sealed, "array<string>"), 1).contains(seal)
-    return F.when(_opens_object(text), is_json_object(text)).otherwise(other_value.eqNullSafe(True))
+    other_value = _is_one_value(text, "string", lambda found, seal: found.contains(seal))
+    return F.when(_opens_object(text), is_json_object(text)).otherwise(other_value)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one standard JSON object. Never null."""
-    sealed, seal = _sealed(text)
-    second = F.get(parse(sealed, "array<struct<_seal: string>>"), 1)
-    return text.isNotNull() & _opens_object(text) & second["_seal"].eqNullSafe(seal)
+    whole = _is_one_value(text, "struct<_seal: string>", lambda found, seal: found["_seal"] == seal)
+    return text.isNotNull() & _opens_object(text) & whole
 
 
 def members(text: Column) -> Column:
@@ -57,11 +61,6 @@ def members(text: Column) -> Column:
     return let(entries, _last_per_key)
 
 
-def object_keys(text: Column) -> Column:
-    """An object's top-level keys, also where it is nested too deeply for ``json_object_keys``."""
-    return F.coalesce(F.json_object_keys(text), F.map_keys(parse(text, "map<string, string>")))
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]
@@ -155,14 +154,18 @@ def _marked_type(marked: Column) -> Column:
     )
 
 
-def _sealed(text: Column) -> tuple[Column, Column]:
-    """Put a text in a list before a seal made from its hash.
+def _is_one_value(text: Column, kind: str, holds: Callable[[Column, Column], Column]) -> Column:
+    """Parse a text as the first element of a list of ``kind``, before a seal made from its hash.
 
-    Spark's parser stops after the first value and ignores what follows. The seal is the second
-    element of this list only if the text is one whole value and nothing more.
+    Spark's parser stops after the first value and ignores what follows. The second element
+    ``holds`` the seal only if the text is one whole value and nothing more.
     """
     seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')), seal
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    return let(
+        parse(sealed, {"list": f"array<{kind}>", UNREAD: "string"}),
+        lambda parsed: parsed[UNREAD].isNull() & holds(F.get(parsed["list"], 1), seal),
+    ).eqNullSafe(True)
 
 
 def _opens_object(text: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.json import JsonValue, parse
+from threadlake.functions.json import UNREAD, JsonValue, is_json, parse
+from threadlake.functions.text import preview
 from threadlake.schemas import Fields, ddl
 
 
@@ -22,11 +23,12 @@ def flatten_tree(
     * ``json`` and ``parsed``: the object's text, and its ``fields`` and ``children``.
 
     A struct type cannot recurse, so children stay text until their own level is read. The levels
-    are unfolded inside one expression: one scan and no shuffle, whatever the depth.
+    are unfolded inside one expression: one scan and no shuffle, whatever the depth. A tree that
+    cannot be parsed is an error rather than a tree cut short.
     """
     if max_depth is not None and max_depth < 0:
         raise ValueError(f"max_depth must not be negative: {max_depth}")
-    fields = {**fields, children: "array<string>"}
+    fields = {**fields, children: "array<string>", UNREAD: "string"}
     layout = {"path": "string", "level": "int", "enclosing_id": "string", "json": "string"}
     nodes_type = f"array<{ddl({**layout, 'parsed': fields})}>"
 
@@ -52,10 +54,15 @@ def flatten_tree(
         deeper = F.array_append(levels, F.flatten(F.transform(deepest, children_of)))
         return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
 
+    def is_readable(root: Column) -> Column:
+        message = F.concat(F.lit(f"{text} is not valid JSON: "), preview(root["json"]))
+        sound = root["parsed"][UNREAD].isNull() | is_json(root["json"])
+        return F.when(sound, root["parsed"].isNotNull()).otherwise(F.raise_error(message))
+
     # Every level opens a list, so the number of brackets bounds the depth.
     steps = F.regexp_count(text, F.lit(r"\[")) if max_depth is None else F.lit(max_depth)
     root = node(F.lit("0"), F.lit(0), F.lit(None), F.col(text))
-    roots = F.filter(F.array(root).cast(nodes_type), lambda item: item["parsed"].isNotNull())
+    roots = F.filter(F.array(root).cast(nodes_type), is_readable)
     start = F.array(roots).cast(f"array<{nodes_type}>")
     nodes = F.aggregate(F.array_repeat(F.lit(0), steps), start, descend, F.flatten)
     return rows.select("*", F.inline(nodes)).drop(text)

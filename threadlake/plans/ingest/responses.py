@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake import schemas
-from threadlake.functions.json import JsonValue, is_json_object, let, object_keys, parse
+from threadlake.functions.json import JsonValue, is_json_object, let, parse
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import first_per_key
 from threadlake.operators.parsing import compute_once, spread
@@ -33,7 +33,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     text, is_post = F.col("body"), F.col("kind") == "post"
     body = JsonValue(text, F.col("_envelope"))
     wrapped_id, cursor = body["post"]["id"], body["next_cursor"]
-    is_bare = body["id"].truthy() & ~F.array_contains(object_keys(text), "post")
+    is_bare = body["id"].truthy() & ~F.array_contains(F.json_object_keys(text), "post")
     post_key = F.when(wrapped_id.truthy(), wrapped_id.parsed).when(is_bare, body["id"].parsed)
     has_more = ~is_post & body["has_more"].truthy()
     findings = F.struct(

@@ -10,7 +10,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +50,18 @@ def predict_outcome(posts: DataFrame, model_dir: str) -> DataFrame:
 
 
 def train_community(posts: DataFrame, model_dir: str) -> None:
-    """Learn each community's wording with naive Bayes, from the posts that have a community."""
+    """Learn each community's wording from the posts that have a community.
+
+    Most communities have too few posts to estimate their own word frequencies. Complement naive
+    Bayes (Rennie et al., 2003) estimates those of all the other communities instead.
+    """
     known = spread(posts.filter(F.isnotnull("community_id")))
     examples, count = _examples(known.select(_wording().alias("terms"), "community_id"))
     labels = StringIndexer(inputCol="community_id", outputCol="label").fit(examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted_id", labels=labels.labels)
-    pipeline = Pipeline(stages=[_vectorizer(count), NaiveBayes(smoothing=0.3), names])
+    rarity = IDF(inputCol="features", outputCol="weighted")
+    bayes = NaiveBayes(featuresCol="weighted", modelType="complement")
+    pipeline = Pipeline(stages=[_vectorizer(count), rarity, bayes, names])
     pipeline.fit(labels.transform(examples)).save(model_dir)
 
 

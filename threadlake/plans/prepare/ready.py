@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake import schemas
-from threadlake.functions.json import let, members, object_at, object_keys
+from threadlake.functions.json import let, members, object_at
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.screening import Screened, latest_snapshots
@@ -130,7 +130,7 @@ def _key_list(text: Column, fields: Collection[str]) -> Column:
         bare = F.transform(known, lambda key: F.struct(key.alias("key"), *blank))
         return F.concat(bare, extra.otherwise(F.array()))
 
-    return let(object_keys(text), listed)
+    return let(F.json_object_keys(text), listed)
 
 
 def _values(found: dict[str, str], key_list: str, known: dict[str, Column]) -> dict[str, Column]:
