@@ -105,6 +105,7 @@ class _Site(random.Random):
 
     def post_response(self, post_id):
         community = {"id": self.hot(COMMUNITY_IDS), "name": self.choice("mn"), "rules": {"a": 1}}
+        community |= {"display_name": self.mostly("M", None), "description": self.choice(TEXTS)}
         own = {"title": self.choice(TEXTS), "comment_count": self.randrange(9), "hot_score": 0.5}
         own |= {"url": "https://link.example/", "community": self.spoil(community)}
         post = self.spoil(self.shared_keys(self.post_time(post_id)) | own) | {"id": post_id}
