@@ -89,7 +89,9 @@ class JsonValue:
             return F.struct(*(self[key].read(inner).alias(key) for key, inner in kind.items()))
         if kind != "string":
             return self.parsed
-        return F.when(self.parsed.rlike(r"\A(?![\[{])") | self._is_string(), self.parsed)
+        # Joined by ``|``, the second parse would be a common subexpression and run on every row.
+        bracketed = self.parsed.startswith("{") | self.parsed.startswith("[")
+        return F.when(bracketed, F.when(self._is_string(), self.parsed)).otherwise(self.parsed)
 
     def object(self) -> Column:
         """The JSON text of a string field if it holds an object, else null."""
@@ -169,7 +171,7 @@ def _is_one_value(text: Column, kind: str, holds: Callable[[Column, Column], Col
 
 
 def _opens_object(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return text.startswith("{") | F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def _last_per_key(entries: Column) -> Column:

@@ -21,12 +21,15 @@ def walk_chains(
 ) -> DataFrame:
     """The links reached from each key's head, with their ``step`` counted from 1.
 
-    ``links`` has one narrow row per key and node and is read more than once. The head is the row
-    whose node is null. A walk ends at a successor that is null, missing or already visited.
+    ``links`` has one narrow row per key and node. The head is the row whose node is null. A walk
+    ends at a successor that is null, missing or already visited.
 
     A key with few links is walked inside one row. A key with more is never gathered: its walk is
     found by joins, in a number of passes that is logarithmic in its length.
     """
+    links, total = materialize_counted(links)
+    if total <= most_links_in_one_row:
+        return _walk_in_row(links, key, node, successor)
     sizes = links.groupBy(key).count()
     large, found = materialize_counted(sizes.filter(F.col("count") > most_links_in_one_row))
     if not found:

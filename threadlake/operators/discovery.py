@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from threadlake.functions.json import parse
 MOST_COLUMNS = 2000
 
 
-def discover_columns(rows: DataFrame, members: Column | str) -> dict[str, str]:
+def discover_columns(rows: DataFrame, members: str) -> dict[str, str]:
     """Find every key in a column of ``members`` and the Spark type that holds all its values.
 
     Integers are ``bigint``, or ``double`` once a fraction is among them. Lists are
@@ -39,9 +40,10 @@ def discover_columns(rows: DataFrame, members: Column | str) -> dict[str, str]:
     return {key: _common_type(set(types)) for key, types in sorted(found)}
 
 
-def member_column(members: Column | str, key: str, kind: str) -> Column:
+def member_column(members: str, key: str, kind: str) -> Column:
     """One key's value as the type that ``discover_columns`` found; null if the key is absent."""
-    value = F.get(F.filter(members, lambda member: member["key"] == key), 0)["value"]
+    listed = F.col(members)
+    value = F.get(listed["value"], (F.array_position(listed["key"], key) - 1).cast("int"))
     return parse(value, kind) if kind.startswith("array") else value.cast(kind)
 
 
@@ -63,7 +65,23 @@ def name_columns(columns: Mapping[str, Column], taken: Iterable[str]) -> list[Co
     return named
 
 
+def with_common_types(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Cast the columns that several tables share to one type each, so that they can be stacked."""
+    types = defaultdict(set)
+    for rows in tables.values():
+        for name, kind in rows.dtypes:
+            types[name.lower()].add(kind)
+
+    def cast(rows: DataFrame) -> DataFrame:
+        # Keys may hold dots and backticks, so the columns are picked by position.
+        numbered = rows.toDF(*map(str, range(len(rows.columns))))
+        kinds = (_common_type(types[name.lower()]) for name in rows.columns)
+        return numbered.select(*(numbered[n].cast(kind) for n, kind in enumerate(kinds)))
+
+    return {name: cast(rows).toDF(*rows.columns) for name, rows in tables.items()}
+
+
 def _common_type(types: set[str]) -> str:
     if types == {"bigint", "double"}:
         return "double"
-    return types.pop() if len(types) == 1 else "string"
+    return min(types) if len(types) == 1 else "string"

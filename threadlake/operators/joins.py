@@ -1,4 +1,4 @@
-"""Joins from a table with hot keys to a table with one row per key."""
+"""Joins from a table with hot keys, the facts, to a table with one row per key, the dimension."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.operators.parsing import estimated_bytes
+
+_MOST_HOT_KEYS = 100
+_LEAST_BYTES_TO_SALT = 8 * 1024 * 1024
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -20,7 +25,8 @@ def lookup(
     is left to Spark's check of its size.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_digest")
+    alike = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    digest = F.xxhash64(*alike).alias("_digest")
     joined = facts.select("*", digest).join(dimension.select("*", digest), ["_digest", *keys], how)
     return joined.drop("_digest")
 
@@ -31,14 +37,37 @@ def mark_matches(facts: DataFrame, distinct_keys: DataFrame, on: str, name: str)
     return lookup(facts, marks, on, "left").withColumn(name, F.isnotnull(name))
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that hold over 1% of a table, from a sketch of that one column.
+
+    A small table is not read and has none, since no key of it can slow a task down.
+    """
+    if estimated_bytes(rows) < _LEAST_BYTES_TO_SALT:
+        return []
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_HOT_KEYS))
+    frequent, total = rows.agg(sketch, F.count("*")).first()
+    return [value for value, count in frequent if count > total / _MOST_HOT_KEYS]
+
+
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: str, spread_by: Column | str, salts: int
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    spread_by: Column | str,
+    salts: int,
+    how: str = "inner",
+    only: Sequence | None = None,
 ) -> DataFrame:
-    """An inner join that deals each key's facts over ``salts`` tasks.
+    """A ``lookup`` that deals a key's facts over ``salts`` tasks by the hash of ``spread_by``.
 
-    This is for stateful streams, which run without adaptive execution. The dimension is repeated
-    once per salt, so it should be narrow.
+    It does not wait for adaptive execution, which stateful streams run without and which acts only
+    on very large partitions. A dimension row is repeated once per salt, so either keep the
+    dimension narrow or salt ``only`` the ``hot_keys``.
     """
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(repeated, [on, "_salt"]).drop("_salt")
+    if only is not None and not only:
+        return lookup(facts, dimension, on, how)
+    is_hot = F.lit(True) if only is None else F.col(on).isin(*only) | F.isnull(on)
+    count = F.when(is_hot, salts).otherwise(1)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), count))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return lookup(dealt, repeated, [on, "_salt"], how).drop("_salt")

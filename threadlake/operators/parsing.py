@@ -18,6 +18,11 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size; for a plain scan, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few files to keep the cores busy.
 
@@ -26,7 +31,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     if size >= cores * _ROW_GROUP_BYTES or not 0 < len(rows.inputFiles()) < tasks:
         return rows

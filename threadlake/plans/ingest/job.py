@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import insert_if_absent
 from threadlake.plans.ingest.ledger import completion_entries, new_entries, pending
-from threadlake.plans.ingest.pages import best_pages, reached_pages
+from threadlake.plans.ingest.pages import reached_pages
 from threadlake.plans.ingest.responses import (
     ARRIVAL,
     first_answers,
@@ -81,8 +81,7 @@ class CommentWork(Work):
 
     def __init__(self, store: RawStore, responses: DataFrame) -> None:
         super().__init__(store, responses)
-        self.pages = materialize(best_pages(self.judged))
-        self.reached = materialize(reached_pages(self.pages))
+        self.reached = materialize(reached_pages(self.judged))
 
     def new_rows(self) -> DataFrame:
         pages = lookup(self.responses, self.reached.select("response_id"), "response_id")

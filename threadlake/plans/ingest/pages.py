@@ -26,13 +26,13 @@ def best_pages(judged: DataFrame) -> DataFrame:
     return first_per_key(judged.filter(is_page), ["post_id", "page_cursor"], broken, *ARRIVAL)
 
 
-def reached_pages(pages: DataFrame) -> DataFrame:
+def reached_pages(judged: DataFrame) -> DataFrame:
     """Those of ``best_pages`` that their post's chain reaches, with ``page_no`` from 1.
 
     The walk ends at the last page, after a broken one, or where the next page is missing or has
-    been visited. ``pages`` is read more than once.
+    been visited.
     """
-    reached = walk_chains(pages, "post_id", "page_cursor", "next_cursor")
+    reached = walk_chains(best_pages(judged), "post_id", "page_cursor", "next_cursor")
     return reached.withColumnRenamed("step", "page_no")
 
 
@@ -42,7 +42,7 @@ def chain_status(posts: DataFrame, judged: DataFrame, **totals: Column) -> DataF
     ``status`` is ``complete``, ``broken``, ``cycle`` or ``waiting``. ``last_cursor`` belongs to the
     last page reached, and ``open_cursor`` to the page that this one points to.
     """
-    reached = materialize(reached_pages(materialize(best_pages(judged))))
+    reached = materialize(reached_pages(judged))
     ends = reached.groupBy("post_id").agg(
         F.count("*").alias("pages"),
         *(total.alias(name) for name, total in totals.items()),

@@ -85,7 +85,7 @@ def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that a pending post's chain reaches, with the number of comments it offers."""
     judged = pages.judge_pages(_responses(spark, data_dir))
     wanted = lookup(judged, ledger.pending(_seeded(spark, data_dir), "comment_fetched"), "post_id")
-    reached = pages.reached_pages(materialize(pages.best_pages(wanted)))
+    reached = pages.reached_pages(wanted)
     return reached.select("post_id", "page_no", "response_id", "page_cursor", "has_more", "offered")
 
 

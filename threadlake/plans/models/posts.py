@@ -19,8 +19,9 @@ from threadlake.functions.text import words
 from threadlake.operators.parsing import spread
 from threadlake.sources.scratch import materialize_counted
 
-# Bounds the size of a model, which every task receives.
+# These bound the size of a model, which every task receives.
 VOCABULARY_SIZE = 1 << 18
+MOST_WEIGHTS = 1 << 24
 LEAST_POSTS_PER_TERM = 5
 
 
@@ -61,7 +62,7 @@ def train_community(posts: DataFrame, model_dir: str) -> None:
     names = IndexToString(inputCol="prediction", outputCol="predicted_id", labels=labels.labels)
     rarity = IDF(inputCol="features", outputCol="weighted")
     bayes = NaiveBayes(featuresCol="weighted", modelType="complement")
-    pipeline = Pipeline(stages=[_vectorizer(count), rarity, bayes, names])
+    pipeline = Pipeline(stages=[_vectorizer(count, len(labels.labels)), rarity, bayes, names])
     pipeline.fit(labels.transform(examples)).save(model_dir)
 
 
@@ -95,10 +96,10 @@ def _examples(rows: DataFrame) -> tuple[DataFrame, int]:
     return examples, count
 
 
-def _vectorizer(posts: int) -> CountVectorizer:
+def _vectorizer(posts: int, classes: int = 1) -> CountVectorizer:
     return CountVectorizer(
         inputCol="terms",
         outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
+        vocabSize=min(VOCABULARY_SIZE, MOST_WEIGHTS // classes),
         minDF=min(LEAST_POSTS_PER_TERM, posts),
     )

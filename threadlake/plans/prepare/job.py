@@ -6,8 +6,9 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.operators.keyed import stack_labelled
@@ -16,7 +17,7 @@ from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import (
     Screened,
-    author_is_deleted,
+    find_busy_posts,
     screen_comments,
     screen_posts,
 )
@@ -29,12 +30,19 @@ from threadlake.sources.tables import write_tables
 log = logging.getLogger(__name__)
 
 
+class FilterCount(NamedTuple):
+    """What one filter did with the rows that reached it."""
+
+    excluded: int
+    retained: int
+
+
 @dataclass(frozen=True)
 class Prepared:
-    """The ready tables as written, and the rows that each filter (excluded, retained)."""
+    """The ready tables as written, and the counts of each filter."""
 
     tables: dict[str, DataFrame]
-    filters: dict[str, tuple[int, int]]
+    filters: dict[str, FilterCount]
 
 
 def prepare(spark: SparkSession, store_dir: str, ready_dir: str, rules: Rules = Rules()) -> Prepared:
@@ -54,19 +62,24 @@ def prepare_tables(
     with scratch_scope():
         posts = screen_posts(ready.expand_whole_posts(raw["posts"]))
         nodes = ready.expand_whole_comments(raw["comments"], rules.max_depth)
-        comments = screen_comments(nodes, posts.retained, rules.window)
+        busy_posts = find_busy_posts(raw["comments"])
+        comments = screen_comments(nodes, posts.retained, rules.window, busy_posts)
         sources, columns = run_together(
             spark,
             partial(ready.source_rows, posts, comments),
             partial(ready.open_columns, posts.rows, posts.retained, comments.rows),
         )
         tables = {name: rows.select(*columns[name]) for name, rows in sources.items()}
-        written, counts = run_together(
-            spark, partial(write_tables, tables, ready_dir), filter_counts(posts, comments).collect
+        written = write_tables(tables, ready_dir)
+        post_counts, comment_counts = run_together(
+            spark,
+            partial(_filter_counts, "post", posts, written["post_authors"]),
+            partial(_filter_counts, "comment", comments, written["comment_authors"]),
         )
-    for row in counts:
-        log.info("Filter %s excluded %d and retained %d", *row)
-    return Prepared(written, {name: (excluded, retained) for name, excluded, retained in counts})
+    filters = post_counts | comment_counts
+    for name, count in filters.items():
+        log.info("Filter %s excluded %d and retained %d", name, count.excluded, count.retained)
+    return Prepared(written, filters)
 
 
 def ingest_and_prepare(
@@ -82,20 +95,23 @@ def ingest_and_prepare(
     return prepare(spark, store_dir, ready_dir, rules)
 
 
-def filter_counts(posts: Screened, comments: Screened) -> DataFrame:
-    """The number of rows that each ``filter`` ``excluded`` and ``retained``."""
-
-    def split(rows: DataFrame, goes: Column) -> DataFrame:
-        return rows.agg(F.count_if(goes).alias("excluded"), F.count_if(~goes).alias("retained"))
-
-    flagged, by_deleted = F.col("flagged"), F.col("by_deleted_author")
-    counts = {
-        "flagged_posts": split(posts.rows, flagged),
-        "deleted_post_authors": split(posts.authors, author_is_deleted()),
-        "posts_by_deleted_authors": split(posts.judged.filter("eligible"), by_deleted),
-        "flagged_comments": split(comments.rows, flagged),
-        "comment_window": split(comments.rows.filter(~flagged), ~F.col("eligible")),
-        "deleted_comment_authors": split(comments.authors, author_is_deleted()),
-        "comments_by_deleted_authors": split(comments.judged.filter("eligible"), by_deleted),
-    }
-    return stack_labelled("filter", counts)
+def _filter_counts(kind: str, screened: Screened, authors: DataFrame) -> dict[str, FilterCount]:
+    """The counts of one kind's filters, in the order in which they apply."""
+    parts = {"row": screened.judged, "deleted": screened.deleted_author_ids, "kept": authors}
+    eligible = F.col("eligible")
+    rows, deleted, kept, unflagged, in_reach, retained = (
+        stack_labelled("part", parts)
+        .agg(
+            *(F.count_if(F.col("part") == part) for part in parts),
+            F.count_if(~F.col("flagged")),
+            F.count_if(eligible),
+            F.count_if(eligible & ~F.col("by_deleted_author")),
+        )
+        .first()
+    )
+    counts = {f"flagged_{kind}s": FilterCount(rows - unflagged, unflagged)}
+    if kind == "comment":
+        counts["comment_window"] = FilterCount(unflagged - in_reach, in_reach)
+    counts[f"deleted_{kind}_authors"] = FilterCount(deleted, kept)
+    counts[f"{kind}s_by_deleted_authors"] = FilterCount(in_reach - retained, retained)
+    return counts

@@ -12,7 +12,6 @@ from threadlake.functions.flags import text_flag
 from threadlake.functions.json import JsonValue, members, parse
 from threadlake.functions.time import to_instant
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
-from threadlake.operators.keyed import stack_labelled
 from threadlake.operators.parsing import compute_once, spread
 from threadlake.operators.trees import flatten_tree
 from threadlake.plans.prepare.rules import MAX_DEPTH
@@ -76,17 +75,11 @@ def wide_comments(raw_comments: DataFrame, max_depth: int | None = None) -> Data
     return _widen(nodes, "root_id", "path", "level", "fetch_at", "replies")
 
 
-def wide_payloads(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
-    """Posts and all reply levels in one wide table, where a key has one type for both."""
-    posts = expand_posts(raw_posts, also=["json"])
-    nodes = expand_comments(raw_comments, max_depth=None, also=["json", "replies"])
-    both = stack_labelled("entity", {"comment": nodes, "post": posts})
-    return _widen(both, "entity", "root_id", "path", "level", "fetch_at", "replies")
-
-
 def _widen(objects: DataFrame, *carried: str) -> DataFrame:
-    """Replies are rows of their own, so their text is not repeated in a column at every level."""
-    own = F.filter(members(F.col("json")), lambda member: member["key"] != "replies")
+    own = members(F.col("json"))
+    if "replies" in carried:
+        # Replies are rows of their own, so each level shows their number and not their text.
+        own = F.filter(own, lambda member: member["key"] != "replies")
     listed = materialize(objects.select(*carried, own.alias("members")))
     found = discover_columns(listed, "members")
     columns = {key: member_column("members", key, kind) for key, kind in found.items()}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake import schemas
 from threadlake.functions.flags import column_flag
+from threadlake.operators.discovery import with_common_types
 from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.prepare import payloads, ready
 from threadlake.plans.prepare.job import ingest_and_prepare, prepare_tables
@@ -17,13 +19,14 @@ from threadlake.plans.prepare.rules import MAX_DEPTH
 from threadlake.plans.prepare.screening import (
     Screened,
     latest_snapshots,
-    place_comments,
+    place_live_comments,
     prepare_both,
     prepare_posts,
 )
 from threadlake.plans.prepare.validation import ROW_KEYS, validate
+from threadlake.session import run_together
 from threadlake.sources.scratch import scratch_folder
-from threadlake.sources.tables import conform, read_table
+from threadlake.sources.tables import conform, read_raw, read_table, write_tables
 from threadlake.sources.working_copy import copy_id_list, copy_store
 
 LAST_REFRESH = datetime(2025, 3, 14, tzinfo=UTC)
@@ -108,8 +111,13 @@ def ready_comment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All posts and replies, unfiltered, with a typed column for every key found in the data."""
-    return payloads.wide_payloads(*_raw(spark, data_dir).values())
+    """Write all posts and all reply levels as two unfiltered wide tables, and show them as one."""
+    raw_posts, raw_comments = read_raw(spark, data_dir)
+    posts, comments = run_together(
+        spark, partial(payloads.wide_posts, raw_posts), partial(payloads.wide_comments, raw_comments)
+    )
+    written = write_tables({"posts": posts, "comments": comments}, scratch_folder(spark, "wide"))
+    return stack_labelled("_table", with_common_types(written))
 
 
 def flatten_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +193,7 @@ def latest_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live comments that were themselves made within two days of a retained post."""
-    raw_comments = read_table(spark, data_dir, "raw_comments")
-    comments = payloads.expand_comments(raw_comments, "post_id", "created_at", "is_deleted")
-    placed = place_comments(comments, _screened_posts(spark, data_dir).retained)
-    within = placed.filter(~F.col("flagged") & (F.col("placement") == "within"))
+    within = place_live_comments(*read_raw(spark, data_dir)).filter("placement = 'within'")
     return within.select("root_id", "path", "id", "post_id", "delay_us")
 
 
@@ -219,7 +224,7 @@ def _screened_posts(spark: SparkSession, data_dir: str, *keys: str) -> Screened:
 
 
 def _screened(spark: SparkSession, data_dir: str, *comment_keys: str) -> dict[str, Screened]:
-    return prepare_both(*_raw(spark, data_dir).values(), *comment_keys)
+    return prepare_both(*read_raw(spark, data_dir), *comment_keys)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

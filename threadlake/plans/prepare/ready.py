@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threadlake import schemas
 from threadlake.functions.json import let, members, object_at
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
+from threadlake.operators.keyed import stack
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.screening import Screened, latest_snapshots
 from threadlake.session import run_together
@@ -98,9 +99,9 @@ def open_columns(
     """
     post_keys, community_keys, comment_keys = run_together(
         posts.sparkSession,
-        partial(discover_columns, posts, "keys"),
-        partial(discover_columns, retained_posts, "community_keys"),
-        partial(discover_columns, comments, "keys"),
+        partial(_found_keys, posts, "keys"),
+        partial(_found_keys, retained_posts, "community_keys"),
+        partial(_found_keys, comments, "keys"),
     )
     post = _values(post_keys, "keys", {key: F.col(key) for key in schemas.POST})
     comment = _values(comment_keys, "keys", {key: F.col(key) for key in schemas.COMMENT})
@@ -117,26 +118,34 @@ def open_columns(
 
 
 def _key_list(text: Column, fields: Collection[str]) -> Column:
-    """An object's ``members``, with values only for the keys that are not known.
+    """An object's keys: the ``known`` ones in one short text, the ``extra`` ones as ``members``.
 
-    Most objects have no such key, and their text is then only skimmed for its keys.
+    Most objects have no extra key, and their text is then only skimmed.
     """
 
     def listed(keys: Column) -> Column:
-        unknown = F.exists(keys, lambda key: ~key.isin(*fields))
-        extra = F.when(unknown, F.filter(members(text), lambda item: ~item["key"].isin(*fields)))
-        blank = [F.lit(None).cast("string").alias(name) for name in ("value", "type")]
-        known = F.filter(keys, lambda key: key.isin(*fields))
-        bare = F.transform(known, lambda key: F.struct(key.alias("key"), *blank))
-        return F.concat(bare, extra.otherwise(F.array()))
+        known = F.array_join(F.filter(keys, lambda key: key.isin(*fields)), ",")
+        has_extra = F.exists(keys, lambda key: ~key.isin(*fields))
+        extra = F.filter(members(text), lambda member: ~member["key"].isin(*fields))
+        return F.struct(known.alias("known"), F.when(has_extra, extra).alias("extra"))
 
     return let(F.json_object_keys(text), listed)
 
 
+def _found_keys(rows: DataFrame, key_list: str) -> dict[str, str]:
+    """All the keys in a column of ``_key_list``, with the types of the extra ones."""
+    names = F.array_remove(F.split("known", ","), "")
+    known = F.transform(names, lambda key: F.struct(key.alias("key"))).alias("extra")
+    lists = [rows.select(f"{key_list}.extra"), rows.select(f"{key_list}.known").distinct().select(known)]
+    return discover_columns(stack(lists), "extra")
+
+
 def _values(found: dict[str, str], key_list: str, known: dict[str, Column]) -> dict[str, Column]:
-    extra = {key: kind for key, kind in found.items() if key not in known}
     values = {key: column for key, column in known.items() if key in found}
-    return values | {key: member_column(key_list, key, kind) for key, kind in extra.items()}
+    for key, kind in found.items():
+        if key not in known:
+            values[key] = member_column(f"{key_list}.extra", key, kind)
+    return values
 
 
 def _dated(

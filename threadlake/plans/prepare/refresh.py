@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
-from threadlake.plans.prepare.screening import screen_comments, screen_posts
+from threadlake.plans.prepare.screening import find_busy_posts, screen_comments, screen_posts
 from threadlake.session import run_together
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.scratch import materialize_counted, scratch_scope
@@ -59,6 +59,7 @@ class RefreshedTables:
                 _rule_columns(comments, "post_id", "root_id", "path"),
                 post_verdicts.retained,
                 self.rules.window,
+                find_busy_posts(comments),
             )
             sources, columns = run_together(
                 self.spark,

@@ -15,6 +15,7 @@ can then see that and broadcast them, so that post and comment texts are not shu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -24,15 +25,17 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.text import has_text
 from threadlake.functions.time import micros, micros_between
-from threadlake.operators.joins import lookup, mark_matches
+from threadlake.operators.joins import hot_keys, mark_matches, salted_join
 from threadlake.operators.keyed import first_per_key
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
-from threadlake.plans.prepare.rules import COMMENT_WINDOW, Rules
+from threadlake.plans.prepare.rules import Rules
 from threadlake.sources.scratch import materialize
 
 POST_RULE_KEYS = ("author_id", "created_at", "is_deleted", "author.id", "author.deletedAt")
 COMMENT_RULE_KEYS = ("post_id", *POST_RULE_KEYS)
 
+_SALTS_PER_BUSY_POST = 1024
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -100,13 +103,18 @@ def screen_posts(posts: DataFrame) -> Screened:
     return Screened(materialize(posts).withColumn("eligible", ~F.col("flagged")))
 
 
+def find_busy_posts(stored_comments: DataFrame) -> list[str]:
+    """The few posts with a large share of the comments, found without parsing any."""
+    return hot_keys(stored_comments, "post_id")
+
+
 def place_comments(
-    comments: DataFrame, posts: DataFrame, window: timedelta = COMMENT_WINDOW
+    comments: DataFrame, posts: DataFrame, window: timedelta, busy_posts: Sequence[str]
 ) -> DataFrame:
     """Add each comment's ``delay_us`` after its post, and its ``placement`` against the window.
 
     That is ``within`` (both ends included), ``before_post``, ``too_late``, or, where it cannot be
-    judged, ``no_post`` or ``no_time``.
+    judged, ``no_post`` or ``no_time``. The comments of the ``busy_posts`` are dealt over all tasks.
     """
     times = posts.select(
         F.col("id").alias("post_id"), F.col("created").alias("_posted"), F.lit(True).alias("_known")
@@ -119,15 +127,17 @@ def place_comments(
         .when(delay > micros(window), "too_late")
         .otherwise("within")
     )
-    placed = lookup(comments, times, "post_id", "left")
+    placed = salted_join(
+        comments, times, "post_id", "root_id", _SALTS_PER_BUSY_POST, "left", only=busy_posts
+    )
     return placed.withColumns({"delay_us": delay, "placement": placement}).drop("_posted", "_known")
 
 
 def screen_comments(
-    comments: DataFrame, posts: DataFrame, window: timedelta = COMMENT_WINDOW
+    comments: DataFrame, posts: DataFrame, window: timedelta, busy_posts: Sequence[str]
 ) -> Screened:
     """Judge expanded comments, which must have the ``COMMENT_RULE_KEYS``, by the retained posts."""
-    placed = materialize(place_comments(comments, posts, window))
+    placed = materialize(place_comments(comments, posts, window, busy_posts))
     live, within = ~F.col("flagged") & F.isnotnull("id"), F.col("placement") == "within"
     # Only an ID with copies on both sides of the window needs a verdict from another row.
     split_ids = (
@@ -151,7 +161,17 @@ def prepare_comments(
 ) -> Screened:
     """Flatten and judge raw comments, reading ``keys`` besides those that the rules need."""
     comments = expand_comments(raw_comments, *COMMENT_RULE_KEYS, *keys, max_depth=rules.max_depth)
-    return screen_comments(comments, posts.retained, rules.window)
+    return screen_comments(comments, posts.retained, rules.window, find_busy_posts(raw_comments))
+
+
+def place_live_comments(
+    raw_posts: DataFrame, raw_comments: DataFrame, *keys: str, rules: Rules = Rules()
+) -> DataFrame:
+    """The unflagged comments with the given keys, each placed against its retained post."""
+    keys = ("post_id", "created_at", "is_deleted", *keys)
+    live = expand_comments(raw_comments, *keys, max_depth=rules.max_depth).filter("NOT flagged")
+    posts = prepare_posts(raw_posts).retained
+    return place_comments(live, posts, rules.window, find_busy_posts(raw_comments))
 
 
 def prepare_both(

@@ -16,11 +16,11 @@ from threadlake.plans.prepare.screening import (
     COMMENT_RULE_KEYS,
     Screened,
     author_is_deleted,
-    place_comments,
+    find_busy_posts,
+    place_live_comments,
     prepare_posts,
     screen_comments,
 )
-from threadlake.sources.scratch import materialize
 
 
 def depth_counts(raw_comments: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -67,10 +67,8 @@ def flag_counts(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
 
 def window_counts(raw_posts: DataFrame, raw_comments: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row that counts the live comments by where they fall against their post's window."""
-    keys = ("post_id", "created_at", "is_deleted")
-    nodes = expand_comments(raw_comments, *keys, max_depth=rules.max_depth).filter("NOT flagged")
     placement = F.col("placement")
-    return place_comments(nodes, prepare_posts(raw_posts).retained, rules.window).agg(
+    return place_live_comments(raw_posts, raw_comments, rules=rules).agg(
         F.count_if(placement == "within").alias("within_window"),
         F.count_if(placement.isin("before_post", "too_late")).alias("outside_window"),
         *(F.count_if(placement == name).alias(name) for name in ("before_post", "no_post", "no_time")),
@@ -130,22 +128,21 @@ def comment_outcomes(
     raw_posts: DataFrame, raw_comments: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
     """Per post, how many of its fetched comments, at any depth, met each ``outcome``."""
-    nodes = materialize(
-        expand_comments(raw_comments, *COMMENT_RULE_KEYS, max_depth=None, also=["root_post_id"])
-    )
+    nodes = expand_comments(raw_comments, *COMMENT_RULE_KEYS, max_depth=None, also=["root_post_id"])
+    # A flagged comment sways no verdict, which is just what one beyond the limit must not do.
     too_deep = F.col("level") > rules.max_depth
-    posts = prepare_posts(raw_posts).retained
+    nodes = nodes.withColumn("flagged", F.col("flagged") | too_deep)
+    posts, busy_posts = prepare_posts(raw_posts).retained, find_busy_posts(raw_comments)
     outcome = (
-        F.when(F.col("flagged"), "flagged")
+        F.when(too_deep, "too_deep")
+        .when(F.col("flagged"), "flagged")
         .when(F.col("eligible") & F.col("by_deleted_author"), "deleted_author")
         .when(F.col("eligible"), "kept")
         .when(F.isnull("id"), "no_id")
         .otherwise(F.col("placement"))
     )
-    judged = screen_comments(nodes.filter(~too_deep), posts, rules.window).judged
-    outcomes = [
-        judged.select("root_post_id", outcome.alias("outcome")),
-        nodes.filter(too_deep).select("root_post_id", F.lit("too_deep").alias("outcome")),
-    ]
-    post_id = F.col("root_post_id").alias("post_id")
-    return stack(outcomes).groupBy(post_id, "outcome").agg(F.count("*").alias("nodes"))
+    return (
+        screen_comments(nodes, posts, rules.window, busy_posts)
+        .judged.groupBy(F.col("root_post_id").alias("post_id"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("nodes"))
+    )

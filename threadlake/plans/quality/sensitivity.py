@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from threadlake.functions.time import micros
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import first_per_key, stack_labelled
-from threadlake.plans.prepare.payloads import expand_comments
+from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import (
     COMMENT_RULE_KEYS,
     author_is_deleted,
-    place_comments,
-    prepare_posts,
+    place_live_comments,
     snapshot_order,
 )
 from threadlake.sources.scratch import materialize
@@ -44,12 +43,12 @@ def comments_by_setting(
     if not 0 < len(settings) <= MOST_SETTINGS:
         raise ValueError(f"Give between 1 and {MOST_SETTINGS} pairs of depth and window")
 
-    nodes = expand_comments(raw_comments, *COMMENT_RULE_KEYS, max_depth=max(depths))
-    live = nodes.filter(~F.col("flagged") & F.isnotnull("id"))
+    deepest = Rules(max_depth=max(depths))
+    live = place_live_comments(raw_posts, raw_comments, *COMMENT_RULE_KEYS, rules=deepest)
     shallow = _mask(settings, 0, lambda depth: F.col("level") <= depth)
     timely = _mask(settings, 1, lambda n: F.col("delay_us").between(0, micros(timedelta(hours=n))))
     placed = materialize(
-        place_comments(live, prepare_posts(raw_posts).retained).select(
+        live.filter(F.isnotnull("id")).select(
             *("id", "root_id", "path", "fetch_at", "post_id", "author_id", "author"),
             shallow.alias("mask"),
             shallow.bitwiseAND(timely).alias("qualifies"),

@@ -11,7 +11,7 @@ from threadlake.functions.json import is_json_object
 from threadlake.operators.joins import lookup
 from threadlake.plans.ingest.job import do_work, plan_work
 from threadlake.plans.ingest.ledger import store_progress
-from threadlake.plans.ingest.pages import chain_status, judge_pages
+from threadlake.plans.ingest.pages import best_pages, chain_status, judge_pages
 from threadlake.plans.ingest.responses import offered_comments, readable, with_bodies
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.raw_store import RawStore
@@ -39,7 +39,8 @@ class IngestStream(BatchwiseJob):
             parked = self.parked.read(earlier).drop("_batch")
             responses = rows.unionByName(lookup(parked, _paged_posts(rows), "post_id"))
         comments, posts = plan_work(self.store, responses)
-        unfinished = lookup(comments.pages, comments.finished_ids(), "post_id", "left_anti")
+        pages = best_pages(comments.judged)
+        unfinished = lookup(pages, comments.finished_ids(), "post_id", "left_anti")
         self.parked.write(with_bodies(unfinished, rows).select(*schemas.RESPONSES), batch)
         do_work([comments, posts])
 
