@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import shared_tables
 from tests.unruly_site import write_unruly_site
-from threadlake.sources.scratch import scratch_scope
+from threadlake.runtime.scratch import scratch_scope
 
 
 @pytest.fixture(scope="session")

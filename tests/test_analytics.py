@@ -64,7 +64,8 @@ def test_sketches_stay_small_and_combine_over_any_period(spark):
 
 def test_delay_quantiles_are_real_delays_of_the_right_rank(spark, data_dir):
     def live(name):
-        return [row for row in records(stated(name, data_dir)) if row["created"] and not row["flagged"]]
+        rows = records(stated(name, data_dir))
+        return [row for row in rows if row["created"] and not row["flagged"]]
 
     posts = {post["id"]: post for post in live("wrapped_posts") if post["community_id"] is not None}
     delays = defaultdict(list)

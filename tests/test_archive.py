@@ -86,7 +86,7 @@ def test_exported_ids_read_back_once_each(spark, unruly_dir, tmp_path):
 
 def nest_by_recursion(post_id, comments):
     known, children, order = {row["id"] for row in comments}, defaultdict(list), []
-    for row in sorted(comments, key=lambda row: (not row["created_at"], row["created_at"], row["id"])):
+    for row in sorted(comments, key=lambda c: (not c["created_at"], c["created_at"], c["id"])):
         children[row["parent_id"] if row["parent_id"] in known else None].append(row)
 
     def nest(row, level):
@@ -121,7 +121,8 @@ def test_nested_threads_equal_a_recursive_build(spark, data_dir, tmp_path):
 
 
 def test_a_sample_has_a_tenth_of_each_community_with_whole_threads(spark, data_dir):
-    sizes = dict(tuples(run_sql("SELECT community_id, count(*) FROM archive_posts GROUP BY 1", data_dir)))
+    posts = tuples(run_sql("SELECT community_id FROM archive_posts", data_dir))
+    sizes = Counter(community for (community,) in posts)
     comments = Counter(row["post_id"] for row in records(stated("current_comments", data_dir)))
     sample = records(queries.sample_threads(spark, data_dir))
     drawn = Counter(row["community_id"] for row in sample)

@@ -42,13 +42,15 @@ def test_validity_agrees_with_a_standard_parser(spark):
     # The texts are made up, and corrupted on purpose.
     sound = ['{"a": [1, -2.5e3, {"b": null}], "a": "x\\n\\"y"}', " [true, 0] ", '"s"', "10", "null"]
     texts = [None, "", " ", "{'a': 1}", "NaN", '{"a": NaN}', "-Infinity", "01", '"a\tb"', "{} {}"]
-    texts += ["{},{}", "1,2", "1]", "1],[2", '{},{"_seal":"1"}]', "{}\f", "﻿{}", "/**/{}", "{}//"]
+    texts += ["{},{}", "1,2", "1]", "1],[2", '{},{"_seal":"1"}]', "{}\f", "\ufeff{}"]
+    texts += ["/**/{}", "{}//"]
     texts += ['{"_seal": [1]}', '{"_seal": nul, "a": 1}', '{"_seal": [nul], "a": 1}']
     rng = random.Random(0)
     for _ in range(3000):
         text = rng.choice(sound)
         cut = rng.randrange(len(text) + 1)
-        texts.append(text[:cut] + rng.choice(['', *'{}[]",:\\ \n1ex']) + text[cut + rng.randrange(3) :])
+        inserted, removed = rng.choice(["", *'{}[]",:\\ \n1ex']), rng.randrange(3)
+        texts.append(text[:cut] + inserted + text[cut + removed :])
     texts += sound
     check(spark, is_json, {text: standard_type(text) is not None for text in texts})
     check(spark, is_json_object, {text: standard_type(text) is dict for text in texts})
@@ -62,7 +64,8 @@ def test_nesting_beyond_the_parsers_limit_is_malformed(spark):
 def test_truthiness_follows_the_value_and_not_its_spelling(spark):
     texts = ["null", "false", "0", "-0", "0.00", "-0.0", "0e5", '""', "[ ]", "{ }", "true", "0.1"]
     texts += ['"false"', '"0"', '"[]"', '"{}"', '"null"', '" "', "[0]", '{"a": null}', "-1"]
-    check(spark, lambda text: field(text).truthy(), {text: bool(json.loads(text)) for text in texts})
+    cases = {text: bool(json.loads(text)) for text in texts}
+    check(spark, lambda text: field(text).truthy(), cases)
 
 
 def test_text_fields_spell_scalars_and_refuse_containers(spark):
@@ -117,7 +120,7 @@ def test_nothing_is_deleted_without_a_flag_column(spark):
 
 
 def test_unicode_white_space(spark):
-    check(spark, strip, {" \ta  b　\n": "a  b", " \x85": "", "​": "​", None: None})
+    check(spark, strip, {" \ta  b\u3000\n": "a  b", " \x85": "", "\u200b": "\u200b", None: None})
     check(spark, has_text, {"": False, " \t": False, None: False, " x": True})
 
 

@@ -154,7 +154,8 @@ def test_each_mode_leaves_the_other_kind_alone(spark, id_file, store, tmp_path):
 def test_a_refetch_repairs_a_broken_page(spark, id_file, tmp_path):
     store, broken = RawStore(spark, str(tmp_path)), page("gap", None, "old", has_more=True)
     ingest(spark, id_file, responses(spark, broken), store.path, "comments")
-    ingest(spark, id_file, responses(spark, broken, page("gap", None, "new")), store.path, "comments")
+    with_refetch = responses(spark, broken, page("gap", None, "new"))
+    ingest(spark, id_file, with_refetch, store.path, "comments")
     assert tuples(store.read("comments"), "comment_id") == [("new",), ("old",)]
     assert tuples(store.ledger().filter("comment_fetched = 1"), "post_id") == [("gap",)]
 

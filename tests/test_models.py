@@ -28,7 +28,8 @@ def area_under_curve(rows):
 
 def test_commented_posts_are_predicted(spark, large_dir):
     answered = {row["post_id"] for row in records(stated("current_comments", large_dir))}
-    later = run_sql(f"SELECT id FROM archive_posts WHERE created_at >= '{ARCHIVE_CUTOFF}'", large_dir)
+    sql = f"SELECT id FROM archive_posts WHERE created_at >= '{ARCHIVE_CUTOFF}'"
+    later = run_sql(sql, large_dir)
     scored = tuples(queries.predict_post_commented(spark, large_dir))
     assert [row[:2] for row in scored] == [(name, name in answered) for (name,) in tuples(later)]
     assert area_under_curve(scored) >= 0.62
@@ -80,7 +81,8 @@ def test_there_must_be_something_to_learn_from(spark, tmp_path):
 def test_behaviour_types_are_tight(spark, data_dir):
     rows = tuples(queries.cluster_authors(spark, data_dir))
     days, posted, total = defaultdict(set), Counter(), Counter()
-    for name, day, is_post in tuples(stated("all_activities", data_dir), "author_id", "day", "is_post"):
+    activities = stated("all_activities", data_dir)
+    for name, day, is_post in tuples(activities, "author_id", "day", "is_post"):
         if name is not None and day:
             days[name].add(day)
             posted[name] += is_post
@@ -97,7 +99,8 @@ def test_behaviour_types_are_tight(spark, data_dir):
 def recommendation_hits(spark, data_dir):
     """Check the form of the recommendations, and tell for each judged author whether one hit."""
     before, after = defaultdict(set), defaultdict(set)
-    for row in tuples(stated("all_activities", data_dir), "author_id", "community_id", "created_at"):
+    activities = stated("all_activities", data_dir)
+    for row in tuples(activities, "author_id", "community_id", "created_at"):
         if None not in row:
             (before if row[2] < ARCHIVE_CUTOFF else after)[row[0]].add(row[1])
     offered = defaultdict(list)
@@ -143,7 +146,8 @@ def test_planted_topics_are_found_in_unseen_posts(spark):
             for _ in range(count)
         ]
         layout = {"title": "string", "content": "string", "community_id": "string"}
-        return frame(spark, layout | {"created_at": "timestamp"}, [*rows, (None, "123", None, None)])
+        wordless = (None, "123", None, None)
+        return frame(spark, layout | {"created_at": "timestamp"}, [*rows, wordless])
 
     shares = topics.topic_shares(write(10), topics.learn_topics(write(60), topics=2))
     leading = tuples(shares.filter(F.col("share") > 0.9), "community_id", "posts", "top_words")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, shared_tables, stated, tuples
+from threadlake.operators.graphs.cores import core_numbers
 from threadlake.plans.network import replies
 
 EDGES = {"source": "string", "target": "string", "replies": "bigint", "replies_back": "bigint"}
@@ -81,6 +82,7 @@ def test_core_numbers_equal_peeling(spark, weights):
         for other in left.pop(author):
             left[other].remove(author)
     assert tuples(replies.cores(as_edges(spark, weights))) == sorted(expected)
+    assert tuples(core_numbers(as_edges(spark, weights), many_links=0)) == sorted(expected)
 
 
 def test_circles_are_modular_connected_and_repeatable(spark, weights):

@@ -15,7 +15,7 @@ from tests.support import at, frame, tuples
 from threadlake.operators.chains import walk_chains
 from threadlake.operators.cooccurrence import shared_members
 from threadlake.operators.forests import find_tops, find_trails
-from threadlake.operators.joins import mark_matches, salted_join
+from threadlake.operators.joins import hot_keys, mark_matches, salted_join
 from threadlake.operators.keyed import apply_changes, insert_if_absent, newer_rows
 from threadlake.operators.ordered import as_of_join, exact_median, session_slots, versions
 
@@ -161,3 +161,9 @@ def test_joins_keep_repeats_and_never_match_null(spark):
     marked = mark_matches(facts, keys, "key", "hit")
     assert tuples(marked, "n", "hit") == [(1, True), (1, True), (2, False), (3, False)]
     assert tuples(salted_join(facts, keys, "key", "n", 4)) == [("a", 1), ("a", 1)]
+
+
+def test_hot_keys_are_those_above_one_percent(spark):
+    lot = F.col("id") % 1000
+    key = F.when(lot < 333, -1).when(lot < 353, -2).when(lot < 358, -3).when(lot < 900, F.col("id"))
+    assert hot_keys(spark.range(1_500_000).select(key.alias("key")), "key") == [-1, None, -2]

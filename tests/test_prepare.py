@@ -24,10 +24,10 @@ from tests.support import (
 from threadlake import schemas
 from threadlake.plans.prepare import queries, ready
 from threadlake.plans.prepare.job import prepare, prepare_tables
-from threadlake.plans.prepare.payloads import flat_replies, wide_posts
+from threadlake.plans.prepare.payloads import expand_comments, flat_replies, wide_posts
 from threadlake.plans.prepare.refresh import RefreshedTables
 from threadlake.plans.prepare.rules import Rules
-from threadlake.plans.prepare.screening import prepare_both, prepare_posts
+from threadlake.plans.prepare.screening import place_comments, prepare_both, prepare_posts
 from threadlake.plans.prepare.validation import InvalidStoreError
 from threadlake.sources.tables import read_raw
 
@@ -154,6 +154,17 @@ def test_unknown_keys_become_typed_columns(spark, tmp_path):
     assert tuples(tables["comments"], "id", "pinned") == [("a", None), ("b", None), ("c", True)]
 
 
+def test_a_site_may_embed_communities_under_another_key(spark, tmp_path):
+    raw = {
+        "posts": raw_posts(spark, {"id": "p", "board": {"id": "b", "name": "n"}}),
+        "comments": raw_comments(spark, comment("a")),
+    }
+    tables = prepare_tables(spark, raw, str(tmp_path), Rules(community_key="board")).tables
+    assert "board" not in tables["posts"].columns
+    assert tuples(tables["posts"], "community_id", "community_name") == [("b", "n")]
+    assert tuples(tables["post_communities"], "id", "name") == [("b", "n")]
+
+
 def test_data_used_as_keys_is_refused(spark):
     with pytest.raises(ValueError, match="distinct top-level keys"):
         wide_posts(raw_posts(spark, {"id": "p"} | {f"key{n}": n for n in range(2001)}))
@@ -237,3 +248,18 @@ def test_a_refresh_writes_only_the_rows_that_enter_or_leave(spark, tmp_path):
     changed = tables.refresh(posts, comments)
     assert (changed["posts"], changed["comments"], changed["post_authors"]) == (1, 1, 1)
     assert tuples(tables.read()["comments"], "id") == [("on q",)]
+
+
+def test_a_refresh_refuses_a_malformed_new_row(spark, tmp_path):
+    posts = raw_posts(spark, {"id": "p"}).withColumn("raw_data", F.lit('{"post":'))
+    with pytest.raises(InvalidStoreError, match="posts.raw_data of 'p'"):
+        RefreshedTables(spark, str(tmp_path)).refresh(posts, raw_comments(spark, comment("a")))
+    assert not list(tmp_path.iterdir())
+
+
+def test_salting_busy_posts_changes_no_verdict(spark, unruly_dir):
+    raw = read_raw(spark, unruly_dir)
+    inputs = expand_comments(raw[1], "post_id", "created_at"), prepare_posts(raw[0]).retained
+    plain = place_comments(*inputs, timedelta(days=2), busy_posts=[])
+    salted = place_comments(*inputs, timedelta(days=2), busy_posts=["p00", "p03", None])
+    assert_same_rows(salted, plain)

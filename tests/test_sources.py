@@ -9,11 +9,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import frame, tuples
-from threadlake.session import run_together
-from threadlake.sources import files
+from threadlake.runtime import files
+from threadlake.runtime.scratch import scratch_folder, scratch_scope, shared_folder
+from threadlake.runtime.session import run_together
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.id_list import read_id_list, write_id_list
-from threadlake.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from threadlake.sources.tables import append_rows
 
 PAIRS = {"key": "string", "value": "int"}
@@ -36,7 +36,8 @@ def test_id_list_round_trip(spark, tmp_path):
 def test_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
     table = tmp_path / "table"
     frame(spark, PAIRS, [("stored", 1)]).write.parquet(str(table))
-    frame(spark, PAIRS, [("lost", 2)]).write.parquet(str(table / "_temporary/0/task_1_0001_m_000000"))
+    left_behind = table / "_temporary/0/task_1_0001_m_000000"
+    frame(spark, PAIRS, [("lost", 2)]).write.parquet(str(left_behind))
     assert append_rows(frame(spark, PAIRS, [("new", 3)]), str(table)) == 1
     assert tuples(spark.read.parquet(str(table))) == [("new", 3), ("stored", 1)]
 

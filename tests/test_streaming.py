@@ -61,7 +61,8 @@ def feed_with_a_crash(monkeypatch):
 
     def run(job, *tables):
         folders = land(job, *tables)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        crashing = pytest.raises(StreamingQueryException, match="made-up")
+        with monkeypatch.context() as patch, crashing:
             patch.setattr(DataStreamWriter, "foreachBatch", crash_at_the_end)
             job.catch_up(*folders)
         job.catch_up(*folders)
@@ -70,10 +71,10 @@ def feed_with_a_crash(monkeypatch):
     return run
 
 
-@pytest.fixture
-def ingest_stream(spark, tmp_path):
+@pytest.fixture(params=[1, 20])
+def ingest_stream(spark, tmp_path, request):
     Path(tmp_path, "ids.csv").write_text("p\nq\n")
-    job = IngestStream(spark, str(tmp_path), f"{tmp_path}/store")
+    job = IngestStream(spark, str(tmp_path), f"{tmp_path}/store", repark_every=request.param)
     seed_store(job.store, f"{tmp_path}/ids.csv")
     return job
 
@@ -106,7 +107,8 @@ def test_a_late_page_closes_the_gap_before_parked_ones(spark, ingest_stream, fee
         landed = responses(spark, *batch, first=10 * number)
         assert tuples(feed_with_a_crash(ingest_stream, landed)) == expected
     assert tuples(ingest_stream.store.read("posts"), "post_id") == [("p",)]
-    assert tuples(ingest_stream.store.read("rejects"), "response_id", "reason") == [(2, "no_cursor")]
+    rejects = ingest_stream.store.read("rejects")
+    assert tuples(rejects, "response_id", "reason") == [(2, "no_cursor")]
 
 
 def test_chain_status_after_each_batch(spark, tmp_path):
@@ -141,7 +143,8 @@ def test_a_match_is_published_whichever_side_lands_first(spark, tmp_path):
     much_later = {"id": "z", "created_at": at(10_000).isoformat()}
     early = raw_comments(spark, comment("early"))
     assert feed(job, raw_posts(spark, {"id": "q"}, much_later), early).isEmpty()
-    result = feed(job, raw_posts(spark, {"id": "p"}), raw_comments(spark, comment("late", post_id="q")))
+    late = raw_comments(spark, comment("late", post_id="q"))
+    result = feed(job, raw_posts(spark, {"id": "p"}), late)
     assert tuples(result, "comment_id", "post_id") == [("early", "p"), ("late", "q")]
 
 

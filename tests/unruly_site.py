@@ -18,22 +18,39 @@ from tests.support import arrow_table
 from threadlake import schemas
 
 POST_IDS = [f"p{n:02}" for n in range(56)] + ['say "hi"', "a,b", "P01", "é"]
+ARCHIVED_IDS = [*POST_IDS[:30], *POST_IDS[50:], *(f"old{n}" for n in range(40)), " x ", " "]
 AUTHOR_IDS = [f"a{n:02}" for n in range(20)] + ["", "\U0001f642", "～"]
 COMMUNITY_IDS = ["c1", "c2", "c3", "c4", "C1", "\U0001f642", "～"]
 TEXTS = ["", "[deleted]", '{"a": 1}', "false", 'q"]}{"id": \\', "line\nbreak", "Éte ete été", "x1y"]
 WRONG_VALUES = [None, 7, 1.0, True, [], [1, {"id": "x"}], {}, {"id": {"id": 2}}, "12", ""]
-FLAGS = [True, 1, 0, 2, 1.0, 0.5, -1, "TRUE", "t", "Yes", "y", " true", "true\n", "1.0", "", None, []]
+FLAGS = [True, 1, 0, 2, 1.0, 0.5, -1, "TRUE", "t", "Yes", "y", " true", "true\n", "1.0", ""]
+FLAGS += [None, []]
+DELETED_AT = ["", "\u00a0\t", "removed", "2025-03-01T00:00:00Z"]
 BAD_BODIES = [None, "", "<html>\n", '{"post": {"id": "p0', "{'id': 'a'}", "[]", "5", '{"a": NaN}']
 BAD_BODIES += ['{"id": "p01"} x', '{"id": "p01"},{"id": "p02"}', '{"id": "p01",}', '"{}"']
 DELAYS = [timedelta(hours=hours) for hours in (0, 0.5, 1, 3, 6, 24, 30, 48, 100, 200)]
 DELAYS += [timedelta(microseconds=-1), timedelta(hours=48, microseconds=1)]
 AUTHOR_TABLE = {
-    **{"id": "string", "fetch_at": "timestamp", "name": "string", "description": "string"},
-    **{"avatar_url": "string", "karma": "bigint", "follower_count": "bigint"},
-    **{"following_count": "bigint", "is_claimed": "boolean", "is_active": "boolean"},
-    **{"created_at": "string", "last_active": "string", "deleted_at": "string"},
+    "id": "string",
+    "fetch_at": "timestamp",
+    "name": "string",
+    "description": "string",
+    "avatar_url": "string",
+    "karma": "bigint",
+    "follower_count": "bigint",
+    "following_count": "bigint",
+    "is_claimed": "boolean",
+    "is_active": "boolean",
+    "created_at": "string",
+    "last_active": "string",
+    "deleted_at": "string",
+}
+COMMUNITY_TABLE = {
+    "id": "string",
+    "fetch_at": "timestamp",
+    "name": "string",
+    "display_name": "string",
 }
-COMMUNITY_TABLE = {"id": "string", "fetch_at": "timestamp", "name": "string", "display_name": "string"}
 
 
 def write_unruly_site(folder: Path, seed: int = 0) -> None:
@@ -71,12 +88,14 @@ class _Site(random.Random):
         return datetime(2025, 3, 8, tzinfo=UTC) + timedelta(hours=3 * POST_IDS.index(post_id))
 
     def archive_time(self):
-        offset = timedelta(days=self.choice([0, 1, 6, 7, 20, 21, 22]), minutes=15 * self.randrange(9))
+        days, quarters = self.choice([0, 1, 6, 7, 20, 21, 22]), self.randrange(9)
+        offset = timedelta(days=days, minutes=15 * quarters)
         return self.mostly(datetime(2025, 2, 2, 23, tzinfo=UTC) + offset, None)
 
     def spell(self, instant):
         zone = timezone(timedelta(minutes=self.choice([0, 330, -420])))
-        return self.mostly(instant.astimezone(zone).isoformat().replace("+00:00", "Z"), "soon", None)
+        text = instant.astimezone(zone).isoformat().replace("+00:00", "Z")
+        return self.mostly(text, "soon", None)
 
     def spoil(self, payload):
         """Remove some keys and give some a value of another type."""
@@ -90,7 +109,7 @@ class _Site(random.Random):
             "name": self.mostly("name", *TEXTS),
             "karma": self.mostly(self.randrange(-3, 9), 2**53 + 1),
             "isClaimed": self.mostly(True, False),
-            "deletedAt": self.mostly(None, "", " \t", "removed", "2025-03-01T00:00:00Z", share=0.6),
+            "deletedAt": self.mostly(None, *DELETED_AT, share=0.6),
             "badges": ["new"],
         }
         return {
@@ -120,11 +139,12 @@ class _Site(random.Random):
             replies.insert(0, self.choice([None, 3, '{"id": "quoted"}', [{"id": "listed"}]]))
         comment = self.shared_keys(self.post_time(post_id) + self.choice(DELAYS))
         comment |= {"id": comment_id, "parent_id": parent_id, "collapsed": True}
-        comment = self.spoil(comment | {"post_id": self.mostly(post_id, *POST_IDS), "replies": replies})
+        comment |= {"post_id": self.mostly(post_id, *POST_IDS), "replies": replies}
+        comment = self.spoil(comment)
         return comment | {"replies": replies, f"level_{chain}": chain} if chain else comment
 
     def id_lines(self):
-        forms = ['"{}"', '" {} ",x', '" {}　","a, ""b"""']
+        forms = ['"{}"', '" {} ",x', '"\u00a0{}\u3000","a, ""b"""']
         lines = [self.choice(forms).format(name.replace('"', '""')) for name in POST_IDS[10:]]
         lines += ["", " ", '""', ",p01", "post_id", "\tp00", "p00,1,2", "#p02", "p20", "p\\21"]
         return list(enumerate(lines))
@@ -157,7 +177,8 @@ class _Site(random.Random):
     def responses(self):
         rows = []
         for number in range(420):
-            post_id, kind, cursor = self.hot(POST_IDS), self.mostly("comments", "post", share=0.7), None
+            post_id, cursor = self.hot(POST_IDS), None
+            kind = self.mostly("comments", "post", share=0.7)
             if kind == "post":
                 other = self.post_response(self.choice(POST_IDS))
                 faults = ({"post": None, "id": post_id}, {"post": {"id": 0}}, {"id": ""}, {"id": 5})
@@ -178,7 +199,7 @@ class _Site(random.Random):
                 *(self.mostly(None, "not a url"), self.mostly(self.randrange(3), None), 0, 1),
                 *(self.mostly(self.hot(COMMUNITY_IDS), None), "name", None),
             )
-            for name in [*POST_IDS[:30], *POST_IDS[50:], *(f"old{n}" for n in range(40)), " x ", " "]
+            for name in ARCHIVED_IDS
         ]
 
     def archive_comments(self):
@@ -191,15 +212,18 @@ class _Site(random.Random):
             rows[key] = (
                 *(*key, self.mostly(post_id, None, "x"), parent_id),
                 *(self.mostly(self.hot(AUTHOR_IDS), None), self.archive_time()),
-                *(self.mostly(self.choice(TEXTS), None), self.mostly(2, None), self.mostly(1, None)),
+                self.mostly(self.choice(TEXTS), None),
+                *(self.mostly(2, None), self.mostly(1, None)),
             )
         return [*rows.values(), *self.sample(list(rows.values()), 20)]
 
     def archive_authors(self):
         return [
-            (name, self.fetch_time(), self.choice(TEXTS), None, None, self.randrange(9), *[None] * 7)
+            (name, self.fetch_time(), self.choice(TEXTS), None, None, self.randrange(9))
+            + (None,) * 7
             for name in self.sample([*AUTHOR_IDS, "silent"], 18)
         ]
 
     def archive_communities(self):
-        return [(name, self.fetch_time(), self.mostly("n", None), None) for name in COMMUNITY_IDS[:5]]
+        known = COMMUNITY_IDS[:5]
+        return [(name, self.fetch_time(), self.mostly("n", None), None) for name in known]

@@ -14,8 +14,8 @@ from threadlake.plans.ingest.job import MODES, ingest, seed_store
 from threadlake.plans.ingest.pages import open_requests
 from threadlake.plans.prepare.job import ingest_and_prepare, prepare
 from threadlake.plans.prepare.refresh import RefreshedTables
-from threadlake.plans.prepare.rules import COMMENT_WINDOW, MAX_DEPTH, Rules
-from threadlake.session import get_session
+from threadlake.plans.prepare.rules import COMMENT_WINDOW, COMMUNITY_KEY, MAX_DEPTH, Rules
+from threadlake.runtime.session import get_session
 from threadlake.sources.raw_store import RawStore
 from threadlake.streaming.responses import IngestStream
 
@@ -31,13 +31,14 @@ _OPTIONS = {
         "default": COMMENT_WINDOW / timedelta(hours=1),
         "help": "how long after its post a comment may have been made",
     },
+    "--community-key": {"default": COMMUNITY_KEY, "help": "key of a post's community object"},
     "--base-url": {"default": "", "help": "text to put before each request's path"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--out": {"help": "new folder for the result as Parquet; without it some rows are shown"},
     "name": {"help": "a query, as the command 'queries' lists them"},
 }
-_RULES = ("--max-depth", "--window-hours")
+_RULES = ("--max-depth", "--window-hours", "--community-key")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -80,7 +81,8 @@ def _prepare(args: argparse.Namespace) -> None:
 def _collect(args: argparse.Namespace) -> None:
     """Run ingest and then prepare."""
     spark = get_session()
-    ingest_and_prepare(spark, args.ids, _responses(spark, args), args.store, args.ready, _rules(args))
+    responses = _responses(spark, args)
+    ingest_and_prepare(spark, args.ids, responses, args.store, args.ready, _rules(args))
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -127,7 +129,7 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(args.max_depth, timedelta(hours=args.window_hours))
+    return Rules(args.max_depth, timedelta(hours=args.window_hours), args.community_key)
 
 
 def _emit(rows: DataFrame, args: argparse.Namespace) -> None:

@@ -123,7 +123,7 @@ def object_at(text: Column, key: str) -> Column:
 
 
 def type_at(text: Column, key: str) -> Column:
-    """A top-level key's type: ``array``, ``boolean``, ``number``, ``object``, ``string`` or null."""
+    """A top-level key's type: array, boolean, number, object or string; null without a value."""
     return _marked_type(_marked_value(text, (key,), "string"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
 from threadlake.operators.parsing import compute_once
-from threadlake.sources.scratch import materialize, materialize_counted
+from threadlake.runtime.scratch import materialize, materialize_counted
 
 MOST_LINKS_IN_ONE_ROW = 4096
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack
-from threadlake.sources.scratch import materialize_counted
+from threadlake.runtime.scratch import materialize_counted
 
 
 def find_tops(nodes: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def find_tops(nodes: DataFrame) -> DataFrame:
         )
 
     passes = _double_jumps(start, double)
-    arrived = stack(map(_arrived, passes)).join(handed_up(stack(map(_climbing, passes))), "id", "left")
+    handed = handed_up(stack(map(_climbing, passes)))
+    arrived = stack(map(_arrived, passes)).join(handed, "id", "left")
     descendants = F.coalesce("_handed", F.lit(0)).alias("descendants")
     circling = _climbing(passes[-1]).select("id", F.lit("cycle").alias("status"))
     return stack([arrived.select("id", "_top.*", "depth", descendants), circling])

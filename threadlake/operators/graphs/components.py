@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.graphs.numbering import ENDS, both_ways
 from threadlake.operators.joins import lookup
-from threadlake.sources.scratch import materialize, materialize_counted
+from threadlake.runtime.scratch import materialize, materialize_counted
 
 
 def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:

@@ -7,31 +7,51 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.graphs.numbering import ENDS, both_ways, number_nodes
 from threadlake.operators.joins import lookup
-from threadlake.sources.scratch import materialize, materialize_counted
+from threadlake.runtime.scratch import materialize, materialize_counted
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 4
+MANY_LINKS = 20_000_000
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
+def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
     """Each ``id`` that has a neighbour, with its ``degree`` and ``core_number``.
 
     Direction and repeats of edges are ignored. A node's bound starts at its degree. Each step
     lowers it to the greatest ``h`` for which ``h`` neighbours have a bound of at least ``h``. When
     no bound moves, they are the core numbers.
+
+    Most steps move few bounds. From ``many_links`` on, it pays to find the nodes that those moves
+    can affect and to shuffle only their links. A smaller graph takes several whole steps per pass.
     """
     graph = number_nodes(edges.select(*ENDS).filter("source != target"))
-    neighbours = materialize(both_ways(graph.edges).distinct())
+    neighbours, size = materialize_counted(both_ways(graph.edges).distinct())
     degrees = neighbours.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
     # A loop on each node brings its own bound along, to tell whether a step has moved it.
     links = neighbours.union(graph.names.select("node", "node"))
 
-    bounds, moved = degrees.withColumnRenamed("degree", "bound"), True
-    while moved:
-        for _ in range(STEPS_PER_PASS):
-            bounds = _lower_bounds(bounds, links)
+    bounds = _lower_bounds(degrees.withColumnRenamed("degree", "bound"), links)
+    while True:
         bounds, moved = materialize_counted(bounds, where=F.col("bound") < F.col("before"))
-    cores = bounds.select("node", F.col("bound").cast("int").alias("core_number"))
-    return graph.named(degrees.join(cores, "node"))
+        if not moved:
+            cores = bounds.select("node", F.col("bound").cast("int").alias("core_number"))
+            return graph.named(degrees.join(cores, "node"))
+        if size >= many_links:
+            bounds = _lower_affected(bounds, links)
+        else:
+            for _ in range(STEPS_PER_PASS):
+                bounds = _lower_bounds(bounds, links)
+
+
+def _lower_affected(bounds: DataFrame, links: DataFrame) -> DataFrame:
+    """One step for just the nodes with a neighbour whose bound has newly fallen below their own."""
+    moves = bounds.selectExpr("node AS source", "before", "bound AS after").filter("after < before")
+    own = bounds.selectExpr("node AS target", "bound")
+    beside = lookup(lookup(links, materialize(moves), "source"), own, "target")
+    undercut = beside.filter("after < bound AND bound <= before")
+    affected = materialize(undercut.select("target").distinct())
+    lowered = _lower_bounds(bounds, lookup(links, affected, "target"))
+    others = own.join(affected, "target", "left_anti")
+    return lowered.unionByName(others.selectExpr("target AS node", "bound", "bound AS before"))
 
 
 def _lower_bounds(bounds: DataFrame, links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from threadlake.operators.graphs.components import compose_labels, relabel
 from threadlake.operators.graphs.numbering import ENDS, both_ways, number_nodes
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack
-from threadlake.sources.scratch import materialize, materialize_measured
+from threadlake.runtime.scratch import materialize, materialize_measured
 
 
 def modular_groups(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
@@ -27,12 +27,14 @@ def modular_groups(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
     lots = graph.names.select("node", F.xxhash64("id").alias("lot"))
     levels = []
     while True:
-        strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
+        by_node = links.groupBy(F.col("source").alias("node"))
+        strengths = by_node.agg(F.sum("weight").alias("strength"))
         alone = materialize(strengths.join(lots, "node").withColumn("label", F.col("node")))
         nodes, gain = _move_until_settled(alone, links, figures["total"] or 1, least_gain)
         levels.append(nodes)
         if gain < least_gain:
-            return graph.named(levels[0].select("node", "strength").join(compose_labels(levels), "node"))
+            labelled = levels[0].select("node", "strength").join(compose_labels(levels), "node")
+            return graph.named(labelled)
         links = materialize(_summed(relabel(links, nodes)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 ENDS = ("source", "target")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlake.operators.graphs.numbering import number_nodes
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack
-from threadlake.sources.scratch import materialize, materialize_measured
+from threadlake.runtime.scratch import materialize, materialize_measured
 
 STEPS_PER_PASS = 11
 

@@ -38,7 +38,7 @@ def mark_matches(facts: DataFrame, distinct_keys: DataFrame, on: str, name: str)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold over 1% of a table, from a sketch of that one column.
+    """The keys, null included, that hold over 1% of a table, from a sketch of that one column.
 
     A small table is not read and has none, since no key of it can slow a task down.
     """

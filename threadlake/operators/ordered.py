@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.time import micros, micros_between, time_slot
 from threadlake.operators.keyed import stack
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 TIME_BLOCK = timedelta(minutes=10)
 _BLOCKS_PER_DOUBLING = 64
@@ -65,7 +65,8 @@ def as_of_join(
     ]
     timeline = stack(parts).withColumn("_block", time_slot("_at", block))
 
-    earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy("_block")
+    earlier_blocks = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.groupBy(key, "_block")
         .agg(F.max("_state").alias("_state"))

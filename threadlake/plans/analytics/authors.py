@@ -12,7 +12,7 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import first_per_key, stack_labelled
 from threadlake.operators.ordered import session_slots
 from threadlake.plans.analytics.activity import activities, kind_counts, score
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -67,8 +67,9 @@ def sessions(posts: DataFrame, comments: DataFrame, gap: timedelta = SESSION_GAP
         dated_activities(posts, comments).select("author_id", "created_at", "post_id", "is_post")
     )
     slots = session_slots(events, ["author_id"], "created_at", gap)
+    slotted = events.withColumn("slot", time_slot("created_at", gap))
     return (
-        lookup(events.withColumn("slot", time_slot("created_at", gap)), slots, ["author_id", "slot"])
+        lookup(slotted, slots, ["author_id", "slot"])
         .groupBy("author_id", "started_at")
         .agg(
             F.max("created_at").alias("ended_at"),

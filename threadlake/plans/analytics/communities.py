@@ -11,7 +11,7 @@ from threadlake.operators.cooccurrence import shared_members
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import top_per_key
 from threadlake.plans.analytics.activity import community_activities, kind_counts, kind_sums, score
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 # The names of the cube's grains, in the order of their grouping IDs.
 _GRAINS = ["community_day", "community", "day", "total"]
@@ -44,7 +44,8 @@ def weekly_top_posts(posts: DataFrame, authors: DataFrame, count: int = 3) -> Da
     scored = posts.filter(F.isnotnull("community_id") & F.isnotnull("created_at")).withColumns(
         {"post_id": F.col("id"), "week": utc_week("created_at"), "score": score()}
     )
-    best = top_per_key(scored, ["community_id", "week"], [F.desc("score"), "created_at", "id"], count)
+    order = [F.desc("score"), "created_at", "id"]
+    best = top_per_key(scored, ["community_id", "week"], order, count)
     names = authors.select(F.col("id").alias("author_id"), F.col("name").alias("author_name"))
     return lookup(best, names, "author_id", "left").select(
         "community_id", "week", "position", "post_id", "title", "score", "author_name"

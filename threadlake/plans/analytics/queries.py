@@ -15,7 +15,7 @@ from threadlake.plans.archive.tables import (
     POSTS,
     current_comments,
 )
-from threadlake.sources.scratch import materialize, scratch_folder
+from threadlake.runtime.scratch import materialize, scratch_folder
 from threadlake.sources.tables import read_archive, read_raw, read_table, read_tables, write_table
 
 

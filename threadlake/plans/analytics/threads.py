@@ -10,7 +10,7 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.ordered import exact_median
 from threadlake.plans.archive.tables import current_comments
 from threadlake.plans.prepare.payloads import expand_comments
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 
 def engagement(posts: DataFrame, comments: DataFrame) -> DataFrame:

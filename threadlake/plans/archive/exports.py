@@ -21,8 +21,8 @@ from threadlake.plans.archive.tables import (
     POSTS,
     current_comments,
 )
+from threadlake.runtime.scratch import materialize
 from threadlake.sources.id_list import clean_ids, write_id_list
-from threadlake.sources.scratch import materialize
 from threadlake.sources.tables import write_tables
 
 _PART_SPAN = timedelta(minutes=10)
@@ -57,14 +57,14 @@ def thread_parts(comments: DataFrame) -> DataFrame:
     current = materialize(
         current_comments(comments).select("id", "post_id", "parent_id", "created_at", "content")
     )
-    undated = F.isnull("created_at").cast("int")
-    label = F.struct(undated.alias("tier"), "created_at", "id")
-    after_all_replies = label.withField("tier", F.lit(2))
+    # Among siblings, tier 0 has a time and tier 1 has none. Tier 2 closes their parent.
+    label = F.struct(F.isnull("created_at").cast("int").alias("tier"), "created_at", "id")
+    after_all_replies = F.array_append("trail", label.withField("tier", F.lit(2)))
     empty = F.struct("id", "content", F.array().cast("array<int>").alias("replies"))
     opening = _left_open(F.to_json(empty, {"ignoreNullFields": "false"}))
     pieces = F.array(
         F.struct("trail", opening.alias("text")),
-        F.struct(F.array_append("trail", after_all_replies).alias("trail"), F.lit("]}").alias("text")),
+        F.struct(after_all_replies.alias("trail"), F.lit("]}").alias("text")),
     )
     text = F.array_join(F.sort_array(F.flatten(F.collect_list(pieces)))["text"], "")
     top = F.col("trail")[0]

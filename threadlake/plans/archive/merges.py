@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.time import to_instant, utc_day
 from threadlake.operators.joins import lookup, mark_matches
-from threadlake.operators.keyed import apply_changes, first_per_key, newer_rows, stack, stack_labelled
+from threadlake.operators.keyed import (
+    apply_changes,
+    first_per_key,
+    newer_rows,
+    stack,
+    stack_labelled,
+)
 from threadlake.plans.archive.tables import (
     COMMENT_AUTHORS,
     COMMENTS,
@@ -24,12 +30,12 @@ from threadlake.plans.archive.tables import (
 from threadlake.plans.ingest.responses import judge_responses, with_bodies
 from threadlake.plans.prepare.ready import COMMENT_VALUES, posts_table
 from threadlake.plans.prepare.screening import Screened
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 from threadlake.sources.tables import write_table, write_tables
 
 
 def merge_latest(stored: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
-    """Write a dimension with later snapshots merged in, and return it with each row's ``action``."""
+    """Write a dimension with later snapshots merged in, and return each row with its ``action``."""
     changes = newer_rows(stored, incoming.filter(F.isnotnull("id")), "id", "fetch_at")
     return _write_merged(stored, changes, "id", path)
 
@@ -100,7 +106,8 @@ def purge_authors(
     judged = mark_matches(current_comments(archive[COMMENTS]), comment_authors, "author_id", "own")
     judged = mark_matches(judged, posts.withColumnRenamed("id", "post_id"), "post_id", "under")
     reason = F.when(F.col("own"), "author").when(F.col("under"), "post").alias("reason")
-    removed = {POSTS: posts, COMMENTS: materialize(judged.filter("own OR under").select("id", reason))}
+    comments = materialize(judged.filter("own OR under").select("id", reason))
+    removed = {POSTS: posts, COMMENTS: comments}
     for name, authors in ((POST_AUTHORS, post_authors), (COMMENT_AUTHORS, comment_authors)):
         removed[name] = authors.select(F.col("author_id").alias("id"), by_author)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from threadlake.plans.archive.tables import (
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.queries import ready_comments
 from threadlake.plans.prepare.screening import prepare_both, prepare_comments, prepare_posts
-from threadlake.session import run_together
-from threadlake.sources.scratch import scratch_folder
+from threadlake.runtime.scratch import scratch_folder
+from threadlake.runtime.session import run_each
 from threadlake.sources.tables import read_archive, read_raw, read_table, read_tables
 
 
@@ -55,8 +53,7 @@ def archive_upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = read_table(spark, data_dir, name)
         return merges.merge_latest(stored, incoming[name], _output(spark, name))
 
-    merged = run_together(spark, *(partial(merge, name) for name in incoming))
-    return stack_labelled("table_name", dict(zip(incoming, merged))).select(
+    return stack_labelled("table_name", run_each(spark, merge, incoming)).select(
         "table_name", "id", "action", "fetch_at", "name", "description", "karma"
     )
 

@@ -1,5 +1,7 @@
 WITH candidates AS (
-    SELECT id, 'archive' AS source, fetch_at, post_id, parent_id, author_id, created_at, content, upvotes
+    SELECT
+        id, 'archive' AS source, fetch_at,
+        post_id, parent_id, author_id, created_at, content, upvotes
     FROM archive_comments
     UNION ALL
     SELECT id, 'ready', fetch_at, post_id, parent_id, author_id, created, content, upvotes

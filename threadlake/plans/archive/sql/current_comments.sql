@@ -1 +1,3 @@
-SELECT * FROM archive_comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_at DESC) = 1
+SELECT *
+FROM archive_comments
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_at DESC) = 1

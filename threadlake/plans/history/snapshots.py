@@ -10,7 +10,7 @@ from threadlake.operators.keyed import first_per_key, stack
 from threadlake.operators.ordered import as_of_join, versions
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.screening import author_is_deleted, snapshot_order
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 
 def author_versions(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ from threadlake.plans.ingest.responses import (
     offered_comments,
     with_bodies,
 )
-from threadlake.session import run_together
+from threadlake.runtime.scratch import materialize, scratch_scope
+from threadlake.runtime.session import run_together
 from threadlake.sources.id_list import read_id_list
 from threadlake.sources.raw_store import RawStore
-from threadlake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ class Work(ABC):
         self.ledger = store.ledger()
         self.responses = responses.filter(F.col("kind") == self.kind)
         judged = judge_responses(self.responses).drop("body")
-        self.judged = materialize(lookup(judged, pending(self.ledger, self.status_column), "post_id"))
+        wanted = pending(self.ledger, self.status_column)
+        self.judged = materialize(lookup(judged, wanted, "post_id"))
 
     @abstractmethod
     def new_rows(self) -> DataFrame:
@@ -156,4 +157,5 @@ def ingest(
     store = RawStore(spark, store_dir)
     with scratch_scope():
         added = seed_store(store, id_file)
-        return {"ids_added": added} | do_work(plan_work(store, responses, mode), stop_before_marking)
+        counts = do_work(plan_work(store, responses, mode), stop_before_marking)
+    return {"ids_added": added} | counts

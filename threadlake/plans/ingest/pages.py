@@ -10,7 +10,7 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import first_per_key
 from threadlake.plans.ingest.ledger import pending
 from threadlake.plans.ingest.responses import ARRIVAL, REQUEST, judge_responses, offers, request_key
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 
 def judge_pages(responses: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.parsing import compute_once, spread
 from threadlake.plans.ingest import ledger, pages, responses
 from threadlake.plans.ingest.job import ingest, seed_store
+from threadlake.runtime.scratch import materialize, scratch_folder
 from threadlake.sources.id_list import read_id_list
 from threadlake.sources.raw_store import STATUS_COLUMNS, RawStore, fold_ledger
-from threadlake.sources.scratch import materialize, scratch_folder
 from threadlake.sources.tables import read_table, write_table
 from threadlake.sources.working_copy import copy_id_list, copy_store
 
@@ -36,7 +36,8 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest comments only, and list the raw comment table with its new rows marked."""
     store = copy_store(spark, data_dir, "comments", "fetch_status")
     before = store.read("comments")
-    ingest(spark, copy_id_list(spark, data_dir), _responses(spark, data_dir), store.path, "comments")
+    id_file = copy_id_list(spark, data_dir)
+    ingest(spark, id_file, _responses(spark, data_dir), store.path, "comments")
     comment = JsonValue(F.col("raw_data"), F.col("_comment"))
     rows = _mark_new(spread(store.read("comments")), before, "comment_id")
     return compute_once(rows, "_comment", parse(comment.text, {"replies": "array<string>"})).select(
@@ -72,7 +73,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the ID list into the ledger, and show how often each ID was listed and which are new."""
+    """Merge the ID list into the ledger, and show how often each ID was listed and if it is new."""
     store, id_file = copy_store(spark, data_dir, "fetch_status"), copy_id_list(spark, data_dir)
     before = store.read("fetch_status")
     seed_store(store, id_file)
@@ -164,7 +165,7 @@ def resolve_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger once every ID that has a stored post is marked, as after a stop between the two."""
+    """The ledger once every ID whose post is stored has been marked as done."""
     stored = read_table(spark, data_dir, "fetch_status")
     saved = read_table(spark, data_dir, "raw_posts")
     return fold_ledger(stored.unionByName(ledger.completion_entries(stored, saved, "post_fetched")))

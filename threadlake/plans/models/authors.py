@@ -12,7 +12,7 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack, top_per_key
 from threadlake.plans.analytics.authors import dated_activities
 from threadlake.plans.analytics.communities import member_overlap
-from threadlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from threadlake.runtime.scratch import materialize, materialize_counted, materialize_measured
 
 HABITS = ("posts", "top_level", "replies", "active_days")
 # Small enough that popularity mostly ranks the communities that no likeness speaks for.

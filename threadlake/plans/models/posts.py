@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.text import words
 from threadlake.operators.parsing import spread
-from threadlake.sources.scratch import materialize_counted
+from threadlake.runtime.scratch import materialize_counted
 
 # These bound the size of a model, which every task receives.
 VOCABULARY_SIZE = 1 << 18
@@ -47,7 +47,8 @@ def train_outcome(posts: DataFrame, outcome: str, model_dir: str) -> None:
 def predict_outcome(posts: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``probability`` of a saved model's outcome. Unseen terms simply carry no weight."""
     scored = PipelineModel.load(model_dir).transform(posts.withColumn("terms", _traits()))
-    return scored.select(*posts.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*posts.columns, probability.alias("probability"))
 
 
 def train_community(posts: DataFrame, model_dir: str) -> None:

@@ -18,7 +18,7 @@ from threadlake.plans.models.posts import (
     train_outcome,
 )
 from threadlake.plans.prepare.payloads import expand_posts
-from threadlake.sources.scratch import materialize, scratch_folder
+from threadlake.runtime.scratch import materialize, scratch_folder
 from threadlake.sources.tables import read_archive, read_table
 
 ARCHIVE_CUTOFF = datetime(2025, 2, 17, tzinfo=UTC)
@@ -31,7 +31,8 @@ def predict_post_commented(
     """Learn which archived posts draw any comment, and score those made from ``cutoff`` on."""
     posts, comments = read_archive(spark, data_dir)
     answered = current_comments(comments).select("post_id").distinct()
-    labelled = mark_matches(posts.withColumnRenamed("id", "post_id"), answered, "post_id", "commented")
+    posts = posts.withColumnRenamed("id", "post_id")
+    labelled = mark_matches(posts, answered, "post_id", "commented")
     return _learn_and_score(labelled, "commented", cutoff)
 
 
@@ -80,7 +81,8 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _learn_and_score(posts: DataFrame, outcome: str, cutoff: datetime) -> DataFrame:
     model_dir, earlier = _model_dir(posts.sparkSession), F.col("created_at") < cutoff
     train_outcome(posts.filter(earlier), outcome, model_dir)
-    return predict_outcome(posts.filter(~earlier), model_dir).select("post_id", outcome, "probability")
+    scored = predict_outcome(posts.filter(~earlier), model_dir)
+    return scored.select("post_id", outcome, "probability")
 
 
 def _model_dir(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadlake.functions.time import utc_week
 from threadlake.operators.parsing import compute_once, spread
 from threadlake.plans.models.posts import LEAST_POSTS_PER_TERM, post_words
-from threadlake.sources.scratch import materialize_counted
+from threadlake.runtime.scratch import materialize_counted
 
 VOCABULARY_SIZE = 1 << 16
 WORDS_PER_TOPIC = 8
@@ -34,7 +34,8 @@ def learn_topics(posts: DataFrame, topics: int = 20, seed: int = 0) -> PipelineM
         raise ValueError("There are no words to learn topics from")
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
     most_posts = max(count * _MOST_POSTS_SHARE, LEAST_POSTS_PER_TERM)
-    vocabulary = counter.fit(texts, {counter.minDF: LEAST_POSTS_PER_TERM, counter.maxDF: most_posts})
+    telling = {counter.minDF: LEAST_POSTS_PER_TERM, counter.maxDF: most_posts}
+    vocabulary = counter.fit(texts, telling)
     if len(vocabulary.vocabulary) < topics * WORDS_PER_TOPIC:
         vocabulary = counter.fit(texts)
     part = min(1.0, max(2 / _UPDATES, _LEAST_POSTS_PER_UPDATE / count))

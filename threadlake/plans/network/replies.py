@@ -13,7 +13,7 @@ from threadlake.operators.graphs.pagerank import pagerank
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.archive.tables import current_comments
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 
 def reply_edges(posts: DataFrame, comments: DataFrame) -> DataFrame:

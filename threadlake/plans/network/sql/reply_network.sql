@@ -11,6 +11,7 @@ WITH edges AS (
     WHERE source <> target
     GROUP BY ALL
 )
-SELECT e.source, e.target, e.replies, coalesce(back.replies, 0) AS replies_back, e.first_at, e.last_at
+SELECT
+    e.source, e.target, e.replies, coalesce(back.replies, 0) AS replies_back, e.first_at, e.last_at
 FROM edges e
 LEFT JOIN edges back ON back.source = e.target AND back.target = e.source

@@ -22,9 +22,9 @@ from threadlake.plans.prepare.screening import (
     screen_posts,
 )
 from threadlake.plans.prepare.validation import stored_tables, validate
-from threadlake.session import run_together
+from threadlake.runtime.scratch import scratch_scope
+from threadlake.runtime.session import run_together
 from threadlake.sources.raw_store import RawStore
-from threadlake.sources.scratch import scratch_scope
 from threadlake.sources.tables import write_tables
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,9 @@ class Prepared:
     filters: dict[str, FilterCount]
 
 
-def prepare(spark: SparkSession, store_dir: str, ready_dir: str, rules: Rules = Rules()) -> Prepared:
+def prepare(
+    spark: SparkSession, store_dir: str, ready_dir: str, rules: Rules = Rules()
+) -> Prepared:
     """Replace the ready tables in ``ready_dir`` by those of the raw store in ``store_dir``."""
     return prepare_tables(spark, stored_tables(RawStore(spark, store_dir)), ready_dir, rules)
 
@@ -60,8 +62,8 @@ def prepare_tables(
     """
     validate(spark, raw)
     with scratch_scope():
-        posts = screen_posts(ready.expand_whole_posts(raw["posts"]))
-        nodes = ready.expand_whole_comments(raw["comments"], rules.max_depth)
+        posts = screen_posts(ready.expand_whole_posts(raw["posts"], rules))
+        nodes = ready.expand_whole_comments(raw["comments"], rules)
         busy_posts = find_busy_posts(raw["comments"])
         comments = screen_comments(nodes, posts.retained, rules.window, busy_posts)
         sources, columns = run_together(

@@ -14,24 +14,31 @@ from threadlake.functions.time import to_instant
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
 from threadlake.operators.parsing import compute_once, spread
 from threadlake.operators.trees import flatten_tree
-from threadlake.plans.prepare.rules import MAX_DEPTH
-from threadlake.sources.scratch import materialize
+from threadlake.plans.prepare.rules import COMMUNITY_KEY, MAX_DEPTH
+from threadlake.runtime.scratch import materialize
 
 
-def expand_posts(raw_posts: DataFrame, *keys: str, also: Sequence[Column | str] = ()) -> DataFrame:
+def expand_posts(
+    raw_posts: DataFrame,
+    *keys: str,
+    community_key: str = COMMUNITY_KEY,
+    also: Sequence[Column | str] = (),
+) -> DataFrame:
     """One row per response that wraps a post, with ``fetch_at``, ``id`` and the given keys.
 
     Only these keys are parsed; ``author.id`` names one key of an embedded object. ``is_deleted``
     brings the boolean ``flagged`` with it, and ``created_at`` the instant ``created``. ``also``
     adds columns over the raw row and the post's text, ``json``.
     """
-    fields, text = schemas.pick(schemas.POST, ("id", *keys)), F.col("raw_data")
+    picked, text = schemas.pick(schemas.POST, ("id", *keys)), F.col("raw_data")
+    fields = {community_key if key == "community" else key: kind for key, kind in picked.items()}
     post = JsonValue(text, F.col("_response"))["post"]
     return (
         compute_once(spread(raw_posts), "_response", parse(text, {"post": fields}))
         .filter(post.parsed.isNotNull())
         .withColumn("json", parse(text, {"post": "string"})["post"])
         .select("fetch_at", *_typed_columns(post, fields), *also)
+        .withColumnRenamed(community_key, "community")
     )
 
 
@@ -70,9 +77,13 @@ def wide_posts(raw_posts: DataFrame) -> DataFrame:
 
 
 def wide_comments(raw_comments: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Every comment and reply with a typed column for each top-level key that any of them has."""
-    nodes = expand_comments(raw_comments, max_depth=max_depth, also=["json", "replies"])
-    return _widen(nodes, "root_id", "path", "level", "fetch_at", "replies")
+    """Every comment and reply with a typed column for each top-level key that any of them has.
+
+    Columns that the raw table has beyond the usual four are carried along.
+    """
+    carried = [name for name in raw_comments.columns if name not in schemas.RAW_COMMENTS]
+    nodes = expand_comments(raw_comments, max_depth=max_depth, also=["json", "replies", *carried])
+    return _widen(nodes, "root_id", "path", "level", "fetch_at", *carried, "replies")
 
 
 def _widen(objects: DataFrame, *carried: str) -> DataFrame:

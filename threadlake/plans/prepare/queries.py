@@ -24,8 +24,8 @@ from threadlake.plans.prepare.screening import (
     prepare_posts,
 )
 from threadlake.plans.prepare.validation import ROW_KEYS, validate
-from threadlake.session import run_together
-from threadlake.sources.scratch import scratch_folder
+from threadlake.runtime.scratch import scratch_folder
+from threadlake.runtime.session import run_together
 from threadlake.sources.tables import conform, read_raw, read_table, write_tables
 from threadlake.sources.working_copy import copy_id_list, copy_store
 
@@ -75,14 +75,13 @@ def ids_to_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 def ready_incremental_refresh(
     spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:
-    """Build the ready tables as of an earlier time, bring them up to date, and list what changed."""
+    """Build the ready tables as of an earlier time, refresh them, and list what changed."""
     raw, earlier = _raw(spark, data_dir), F.col("fetch_at") < last_refresh
     tables = RefreshedTables(spark, scratch_folder(spark, "ready"))
     tables.refresh(raw["posts"].filter(earlier), raw["comments"].filter(earlier))
     before = tables.read()
     tables.refresh(raw["posts"].filter(~earlier), raw["comments"].filter(~earlier))
-    changes = {name: changes_by_id(before[name], after) for name, after in tables.read().items()}
-    return stack_labelled("table_name", changes)
+    return changes_by_id(before, tables.read())
 
 
 def ready_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,9 @@ def expand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all posts and all reply levels as two unfiltered wide tables, and show them as one."""
     raw_posts, raw_comments = read_raw(spark, data_dir)
     posts, comments = run_together(
-        spark, partial(payloads.wide_posts, raw_posts), partial(payloads.wide_comments, raw_comments)
+        spark,
+        partial(payloads.wide_posts, raw_posts),
+        partial(payloads.wide_comments, raw_comments),
     )
     written = write_tables({"posts": posts, "comments": comments}, scratch_folder(spark, "wide"))
     return stack_labelled("_table", with_common_types(written))

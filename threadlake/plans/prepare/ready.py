@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +14,23 @@ from threadlake.functions.json import let, members, object_at
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
 from threadlake.operators.keyed import stack
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
+from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import Screened, latest_snapshots
-from threadlake.session import run_together
-
-POST_TABLES = ("posts", "post_authors", "post_communities")
-COMMENT_TABLES = ("comments", "comment_authors")
-
-POST_VALUES = ("author_id", "created_at", "title", "content", "url")
-POST_VALUES += ("upvotes", "downvotes", "comment_count")
-COMMENT_VALUES = ("post_id", "parent_id", "author_id", "created_at", "content")
-COMMENT_VALUES += ("upvotes", "downvotes")
+from threadlake.runtime.session import run_together
+
+# Each ready table, and the raw table that its rows are made from.
+MADE_FROM = {
+    "posts": "posts",
+    "post_authors": "posts",
+    "post_communities": "posts",
+    "comments": "comments",
+    "comment_authors": "comments",
+}
+
+# The keys of the tables with fixed columns, after ``id`` and ``fetch_at``.
+_VOTES = ("upvotes", "downvotes")
+POST_VALUES = ("author_id", "created_at", "title", "content", "url", *_VOTES, "comment_count")
+COMMENT_VALUES = ("post_id", "parent_id", "author_id", "created_at", "content", *_VOTES)
 LIFTED_KEYS = ("id", "name", "display_name")
 
 
@@ -64,18 +71,19 @@ def communities_table(posts: Screened) -> DataFrame:
     return latest_snapshots(posts.retained, "community").select("community.id", "fetch_at", *values)
 
 
-def expand_whole_posts(raw_posts: DataFrame) -> DataFrame:
+def expand_whole_posts(raw_posts: DataFrame, rules: Rules) -> DataFrame:
     """Expand posts so that ``open_columns`` can show every key, known or not."""
-    text = F.col("json")
-    keys = _key_list(text, schemas.POST).alias("keys")
-    inner = let(object_at(text, "community"), lambda found: _key_list(found, schemas.COMMUNITY))
-    return expand_posts(raw_posts, *schemas.POST, also=[keys, inner.alias("community_keys")])
+    text, community = F.col("json"), rules.community_key
+    inner = let(object_at(text, community), lambda found: _key_list(found, schemas.COMMUNITY))
+    own = _key_list(text, schemas.POST, unlisted=("author", community))
+    also = [own.alias("keys"), inner.alias("community_keys")]
+    return expand_posts(raw_posts, *schemas.POST, community_key=community, also=also)
 
 
-def expand_whole_comments(raw_comments: DataFrame, max_depth: int) -> DataFrame:
+def expand_whole_comments(raw_comments: DataFrame, rules: Rules) -> DataFrame:
     """Expand comments so that ``open_columns`` can show every key, known or not."""
-    keys = _key_list(F.col("json"), [*schemas.COMMENT, "replies"]).alias("keys")
-    return expand_comments(raw_comments, *schemas.COMMENT, max_depth=max_depth, also=[keys])
+    keys = _key_list(F.col("json"), schemas.COMMENT, unlisted=("author", "replies")).alias("keys")
+    return expand_comments(raw_comments, *schemas.COMMENT, max_depth=rules.max_depth, also=[keys])
 
 
 def source_rows(posts: Screened, comments: Screened) -> dict[str, DataFrame]:
@@ -103,30 +111,34 @@ def open_columns(
         partial(_found_keys, retained_posts, "community_keys"),
         partial(_found_keys, comments, "keys"),
     )
-    post = _values(post_keys, "keys", {key: F.col(key) for key in schemas.POST})
-    comment = _values(comment_keys, "keys", {key: F.col(key) for key in schemas.COMMENT})
-    known = {key: F.col("community")[key] for key in schemas.COMMUNITY}
-    community = _values(community_keys, "community_keys", known)
-    lifted = [f"community_{key}" for key in LIFTED_KEYS]
+    post = _values(post_keys, "keys", schemas.POST)
+    comment = _values(comment_keys, "keys", schemas.COMMENT)
+    community = _values(community_keys, "community_keys", schemas.COMMUNITY, "community.")
+    fetch_at, lifted = F.col("fetch_at"), [f"community_{key}" for key in LIFTED_KEYS]
     return {
-        "posts": _dated(post, ("author", "community"), taken=lifted) + lifted_community(),
+        "posts": [fetch_at, *name_columns(post, ["fetch_at", *lifted]), *lifted_community()],
         "post_authors": author_columns(),
-        "post_communities": _dated(community),
-        "comments": _dated(comment, ("author", "replies")),
+        "post_communities": [fetch_at, *name_columns(community, ["fetch_at"])],
+        "comments": [fetch_at, *name_columns(comment, ["fetch_at"])],
         "comment_authors": author_columns(),
     }
 
 
-def _key_list(text: Column, fields: Collection[str]) -> Column:
+def _scalars(fields: schemas.Fields) -> list[str]:
+    return [key for key, kind in fields.items() if isinstance(kind, str)]
+
+
+def _key_list(text: Column, fields: schemas.Fields, unlisted: Sequence[str] = ()) -> Column:
     """An object's keys: the ``known`` ones in one short text, the ``extra`` ones as ``members``.
 
     Most objects have no extra key, and their text is then only skimmed.
     """
+    expected = [*_scalars(fields), *unlisted]
 
     def listed(keys: Column) -> Column:
-        known = F.array_join(F.filter(keys, lambda key: key.isin(*fields)), ",")
-        has_extra = F.exists(keys, lambda key: ~key.isin(*fields))
-        extra = F.filter(members(text), lambda member: ~member["key"].isin(*fields))
+        known = F.array_join(F.filter(keys, lambda key: key.isin(_scalars(fields))), ",")
+        has_extra = F.exists(keys, lambda key: ~key.isin(expected))
+        extra = F.filter(members(text), lambda member: ~member["key"].isin(expected))
         return F.struct(known.alias("known"), F.when(has_extra, extra).alias("extra"))
 
     return let(F.json_object_keys(text), listed)
@@ -136,20 +148,15 @@ def _found_keys(rows: DataFrame, key_list: str) -> dict[str, str]:
     """All the keys in a column of ``_key_list``, with the types of the extra ones."""
     names = F.array_remove(F.split("known", ","), "")
     known = F.transform(names, lambda key: F.struct(key.alias("key"))).alias("extra")
-    lists = [rows.select(f"{key_list}.extra"), rows.select(f"{key_list}.known").distinct().select(known)]
+    key_sets = rows.select(f"{key_list}.known").distinct()
+    lists = [rows.select(f"{key_list}.extra"), key_sets.select(known)]
     return discover_columns(stack(lists), "extra")
 
 
-def _values(found: dict[str, str], key_list: str, known: dict[str, Column]) -> dict[str, Column]:
-    values = {key: column for key, column in known.items() if key in found}
-    for key, kind in found.items():
-        if key not in known:
-            values[key] = member_column(f"{key_list}.extra", key, kind)
-    return values
-
-
-def _dated(
-    values: dict[str, Column], without: Sequence[str] = (), taken: Sequence[str] = ()
-) -> list[Column]:
-    shown = {key: value for key, value in values.items() if key not in without}
-    return [F.col("fetch_at"), *name_columns(shown, ["fetch_at", *taken])]
+def _values(
+    found: dict[str, str], key_list: str, fields: schemas.Fields, prefix: str = ""
+) -> dict[str, Column]:
+    """The value of each key found: a known one from its parsed column, any other from the list."""
+    known = {key: F.col(prefix + key) for key in _scalars(fields) if key in found}
+    extra = [key for key in found if key not in known]
+    return known | {key: member_column(f"{key_list}.extra", key, found[key]) for key in extra}

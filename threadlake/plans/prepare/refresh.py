@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +12,14 @@ from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import find_busy_posts, screen_comments, screen_posts
-from threadlake.session import run_together
+from threadlake.plans.prepare.validation import ROW_KEYS, validate_payloads
+from threadlake.runtime.scratch import materialize_counted, scratch_scope
+from threadlake.runtime.session import run_each, run_together
 from threadlake.sources.batches import BatchTable, UpsertTable
-from threadlake.sources.scratch import materialize_counted, scratch_scope
 from threadlake.sources.tables import conform
 
+log = logging.getLogger(__name__)
+
 
 class RefreshedTables:
     """The five ready tables, which after each ``refresh`` equal a full rebuild.
@@ -31,119 +34,135 @@ class RefreshedTables:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules()) -> None:
         self.spark = spark
         self.rules = rules
-        self._posts = BatchTable(spark, f"{path}/expanded_posts")
-        self._comments = BatchTable(spark, f"{path}/expanded_comments_to_depth_{rules.max_depth}")
+        self._expanded = {
+            "posts": BatchTable(spark, f"{path}/expanded_posts"),
+            "comments": BatchTable(spark, f"{path}/expanded_comments_to_depth_{rules.max_depth}"),
+        }
         self._tables = {
-            name: UpsertTable(spark, f"{path}/{name}", ["_origin"])
-            for name in ready.POST_TABLES + ready.COMMENT_TABLES
+            name: UpsertTable(spark, f"{path}/{name}", ["_origin"]) for name in ready.MADE_FROM
         }
 
     def read(self) -> dict[str, DataFrame]:
         """The tables as they are now; later refreshes do not show in the result."""
-        return {name: table.read().drop("_origin") for name, table in self._tables.items()}
+        tables = self._tables
+        return run_each(self.spark, lambda name: tables[name].read().drop("_origin"), tables)
 
     def refresh(self, raw_posts: DataFrame, raw_comments: DataFrame) -> dict[str, int]:
         """Take in the raw rows not seen before, and return how many rows of each table changed.
 
         The input may be the whole raw store or only what was appended. A refresh that stopped
-        half way is completed by the next one.
+        half way is completed by running it again.
         """
+        raw = {"posts": raw_posts, "comments": raw_comments}
         with scratch_scope():
-            posts, comments = run_together(
-                self.spark,
-                partial(_take_in, self._posts, raw_posts, "post_id", _expand_posts),
-                partial(_take_in, self._comments, raw_comments, "comment_id", self._expand_comments),
-            )
-            post_verdicts = screen_posts(_rule_columns(posts, "community", "community_keys"))
-            comment_verdicts = screen_comments(
-                _rule_columns(comments, "post_id", "root_id", "path"),
-                post_verdicts.retained,
-                self.rules.window,
-                find_busy_posts(comments),
-            )
-            sources, columns = run_together(
-                self.spark,
-                partial(ready.source_rows, post_verdicts, comment_verdicts),
-                partial(ready.open_columns, posts, post_verdicts.retained, comments),
-            )
+            unseen = run_each(self.spark, lambda kind: self._unseen(kind, raw[kind]), raw)
+            new = {kind: rows for kind, rows in unseen.items() if rows is not None}
+            if new:
+                validate_payloads(new)
+            expanded = run_each(self.spark, lambda kind: self._take_in(kind, new.get(kind)), raw)
+            sources, columns = self._decide(expanded["posts"], expanded["comments"])
 
             def update(name: str) -> int:
-                expanded = posts if name in ready.POST_TABLES else comments
-                return _update(self._tables[name], sources[name], expanded, columns[name])
-
-            changed = run_together(self.spark, *(partial(update, name) for name in self._tables))
-        return dict(zip(self._tables, changed))
-
-    def _expand_comments(self, raw_comments: DataFrame) -> DataFrame:
-        return ready.expand_whole_comments(raw_comments, self.rules.max_depth).withColumns(
-            {"_raw_key": F.col("root_id"), "_origin": F.concat_ws("/", "root_id", "path")}
+                rows = expanded[ready.MADE_FROM[name]].select("_origin", *columns[name])
+                return _update(self._tables[name], sources[name].select("_origin"), rows)
+
+            changed = run_each(self.spark, update, self._tables)
+        log.info("Rows that entered or left: %s", changed)
+        return changed
+
+    def _unseen(self, kind: str, raw: DataFrame) -> DataFrame | None:
+        """The raw rows that have not been expanded yet, or ``None`` if there are none."""
+        table, key = self._expanded[kind], ROW_KEYS[kind]
+        if not table.batches():
+            return raw
+        known = table.read().select(F.col("_raw_key").alias(key))
+        keys, found = materialize_counted(raw.select(key).join(known, key, "left_anti"))
+        return raw.join(keys, key, "left_semi") if found else None
+
+    def _take_in(self, kind: str, new: DataFrame | None) -> DataFrame:
+        """Expand and store any new raw rows, and return all expanded rows."""
+        table = self._expanded[kind]
+        if new is not None:
+            expand = _expand_posts if kind == "posts" else _expand_comments
+            table.write(expand(new, self.rules), table.next_batch())
+        return table.read()
+
+    def _decide(
+        self, posts: DataFrame, comments: DataFrame
+    ) -> tuple[dict[str, DataFrame], dict[str, list[Column]]]:
+        """The source rows and the columns that each ready table must have now."""
+        post_verdicts = screen_posts(_rule_columns(posts, "community", "community_keys"))
+        comment_verdicts = screen_comments(
+            _rule_columns(comments, "post_id", "root_id", "path"),
+            post_verdicts.retained,
+            self.rules.window,
+            find_busy_posts(comments),
         )
-
-
-def changes_by_id(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The IDs whose number of rows or latest fetch differs between two states of a table."""
-    key = {"id": "string", "fetch_at": "timestamp"}
-    both = stack_labelled("_state", {"before": conform(before, key), "after": conform(after, key)})
-    old, new = F.col("_state") == "before", F.col("_state") == "after"
-    figures = both.dropna(subset=["id"]).groupBy("id").agg(
-        F.when(~F.bool_or(old), "added")
-        .when(~F.bool_or(new), "removed")
-        .otherwise("changed")
-        .alias("change"),
-        F.count_if(old).alias("rows_before"),
-        F.count_if(new).alias("rows_after"),
-        F.max(F.when(old, F.col("fetch_at"))).alias("fetch_before"),
-        F.max(F.when(new, F.col("fetch_at"))).alias("fetch_after"),
+        sources, columns = run_together(
+            self.spark,
+            partial(ready.source_rows, post_verdicts, comment_verdicts),
+            partial(ready.open_columns, posts, post_verdicts.retained, comments),
+        )
+        return sources, columns
+
+
+def changes_by_id(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table, the IDs whose number of rows or latest fetch differs between two states."""
+
+    def keys(tables: dict[str, DataFrame]) -> DataFrame:
+        shown = {"id": "string", "fetch_at": "timestamp"}
+        return stack_labelled("table_name", {name: conform(tables[name], shown) for name in tables})
+
+    old, new = F.col("state") == "before", F.col("state") == "after"
+    change = F.when(~F.bool_or(old), "added").when(~F.bool_or(new), "removed").otherwise("changed")
+    return (
+        stack_labelled("state", {"before": keys(before), "after": keys(after)})
+        .filter(F.isnotnull("id"))
+        .groupBy("table_name", "id")
+        .agg(
+            change.alias("change"),
+            F.count_if(old).alias("rows_before"),
+            F.count_if(new).alias("rows_after"),
+            F.max(F.when(old, F.col("fetch_at"))).alias("fetch_before"),
+            F.max(F.when(new, F.col("fetch_at"))).alias("fetch_after"),
+        )
+        .filter("rows_before != rows_after OR fetch_before != fetch_after")
     )
-    return figures.filter("rows_before != rows_after OR fetch_before != fetch_after")
 
 
-def _expand_posts(raw_posts: DataFrame) -> DataFrame:
+def _expand_posts(raw_posts: DataFrame, rules: Rules) -> DataFrame:
     keys = {"_raw_key": F.col("id"), "_origin": F.col("id")}
-    return ready.expand_whole_posts(raw_posts).withColumns(keys)
+    return ready.expand_whole_posts(raw_posts, rules).withColumns(keys)
 
 
-def _take_in(
-    expanded: BatchTable, raw: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Expand and store the raw rows that are new, and return all expanded rows."""
-    batch = expanded.next_batch()
-    if batch:
-        known = expanded.read().select(F.col("_raw_key").alias(key))
-        unseen, found = materialize_counted(raw.select(key).join(known, key, "left_anti"))
-        if not found:
-            return expanded.read()
-        raw = raw.join(unseen, key, "left_semi")
-    expanded.write(expand(raw), batch)
-    return expanded.read()
+def _expand_comments(raw_comments: DataFrame, rules: Rules) -> DataFrame:
+    keys = {"_raw_key": F.col("root_id"), "_origin": F.concat_ws("/", "root_id", "path")}
+    return ready.expand_whole_comments(raw_comments, rules).withColumns(keys)
 
 
 def _rule_columns(rows: DataFrame, *more: str) -> DataFrame:
     author = F.struct("author.id", "author.deletedAt").alias("author")
-    return rows.select("_origin", "id", "fetch_at", "author_id", "created", "flagged", author, *more)
-
-
-def _update(table: UpsertTable, wanted: DataFrame, expanded: DataFrame, columns: list[Column]) -> int:
-    """Make a table hold one row for each origin in ``wanted``, writing only the difference."""
+    shared = ("_origin", "id", "fetch_at", "author_id", "created", "flagged")
+    return rows.select(*shared, author, *more)
 
-    def rows_of(origins: DataFrame) -> DataFrame:
-        return expanded.join(origins, "_origin", "left_semi").select("_origin", *columns)
 
-    batch, layout = table.next_batch(), set(rows_of(wanted).dtypes)
+def _update(table: UpsertTable, wanted: DataFrame, rows: DataFrame) -> int:
+    """Make a table hold the ``rows`` whose origin is ``wanted``, writing only the difference."""
+    batch = table.next_batch()
     current = table.read() if batch else None
-    if current is None or not set(current.dtypes) <= layout:
+    if current is None or not set(current.dtypes) <= set(rows.dtypes):
         # The table is new, or a column has changed its type or gone.
-        origins, count = materialize_counted(wanted.select("_origin"))
-        table.replace(rows_of(origins), batch)
+        origins, count = materialize_counted(wanted)
+        table.replace(rows.join(origins, "_origin", "left_semi"), batch)
         return count
 
-    sides = {"enters": wanted.select("_origin"), "leaves": current.select("_origin")}
     moves, count = materialize_counted(
-        stack_labelled("_move", sides)
+        stack_labelled("side", {"wanted": wanted, "current": current.select("_origin")})
         .groupBy("_origin")
-        .agg(F.count("*").alias("_sides"), F.bool_or(F.col("_move") == "enters").alias("_enters"))
-        .filter(F.col("_sides") == 1)
+        .agg(F.count("*").alias("sides"), F.bool_or(F.col("side") == "wanted").alias("enters"))
+        .filter("sides = 1")
     )
-    if count or set(current.dtypes) != layout:
-        table.upsert(rows_of(moves.filter("_enters")), batch, moves.filter("NOT _enters"))
+    if count or current.dtypes != rows.dtypes:
+        entering = rows.join(moves.filter("enters"), "_origin", "left_semi")
+        table.upsert(entering, batch, removed=moves.filter("NOT enters"))
     return count

@@ -1,4 +1,4 @@
-"""The settings that decide which comments the ready tables hold."""
+"""The settings of the preparation job."""
 
 from __future__ import annotations
 
@@ -7,11 +7,16 @@ from datetime import timedelta
 
 MAX_DEPTH = 5
 COMMENT_WINDOW = timedelta(days=2)
+COMMUNITY_KEY = "community"
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Keep replies down to ``max_depth`` that were made within ``window`` of their post."""
+    """Keep replies down to ``max_depth`` that were made within ``window`` of their post.
+
+    ``community_key`` is the key under which the site embeds a post's community.
+    """
 
     max_depth: int = MAX_DEPTH
     window: timedelta = COMMENT_WINDOW
+    community_key: str = COMMUNITY_KEY

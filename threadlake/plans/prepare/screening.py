@@ -29,7 +29,7 @@ from threadlake.operators.joins import hot_keys, mark_matches, salted_join
 from threadlake.operators.keyed import first_per_key
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.rules import Rules
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 POST_RULE_KEYS = ("author_id", "created_at", "is_deleted", "author.id", "author.deletedAt")
 COMMENT_RULE_KEYS = ("post_id", *POST_RULE_KEYS)

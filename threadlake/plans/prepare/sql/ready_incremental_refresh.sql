@@ -1,7 +1,7 @@
-WITH earlier_posts AS (SELECT * FROM raw_posts WHERE fetch_at < TIMESTAMPTZ '2025-03-14 00:00:00Z'),
-earlier_comments AS (SELECT * FROM raw_comments WHERE fetch_at < TIMESTAMPTZ '2025-03-14 00:00:00Z'),
+WITH earlier_posts AS (SELECT * FROM raw_posts WHERE fetch_at < '2025-03-14 00:00:00Z'),
+earlier_trees AS (SELECT * FROM raw_comments WHERE fetch_at < '2025-03-14 00:00:00Z'),
 old_state AS (
-    WITH raw_posts AS (SELECT * FROM earlier_posts), raw_comments AS (SELECT * FROM earlier_comments)
+    WITH raw_posts AS (SELECT * FROM earlier_posts), raw_comments AS (SELECT * FROM earlier_trees)
     SELECT table_name, id, count(*) AS n, max(fetch_at) AS latest FROM ({{ready_rows}}) GROUP BY ALL
 ),
 new_state AS (

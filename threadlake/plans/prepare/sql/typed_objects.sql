@@ -4,7 +4,11 @@ WITH sorted AS (
     SELECT
         *,
         [
-            {'key': k, 'type': json_type(doc, '$.' || k), 'value': json_extract_string(doc, '$.' || k)}
+            {
+                'key': k,
+                'type': json_type(doc, '$.' || k),
+                'value': json_extract_string(doc, '$.' || k)
+            }
             FOR k IN [
                 'id', 'post_id', 'parent_id', 'author_id', 'created_at', 'title', 'content', 'url',
                 'upvotes', 'downvotes', 'comment_count', 'collapsed', 'is_deleted',
@@ -19,7 +23,9 @@ WITH sorted AS (
 ), maps AS (
     SELECT
         * EXCLUDE (found),
-        map_from_entries([(f.key, f.value) FOR f IN found IF f.type NOT IN ('OBJECT', 'ARRAY')]) AS t,
+        map_from_entries(
+            [(f.key, f.value) FOR f IN found IF f.type NOT IN ('OBJECT', 'ARRAY')]
+        ) AS t,
         map_from_entries(
             [(f.key, try_cast(f.value AS BIGINT)) FOR f IN found IF f.type LIKE '%BIGINT']
         ) AS i,

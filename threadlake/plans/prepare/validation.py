@@ -12,7 +12,7 @@ from threadlake.functions.json import is_json
 from threadlake.functions.text import preview
 from threadlake.operators.keyed import stack_labelled
 from threadlake.operators.parsing import compute_once, spread
-from threadlake.sources import files
+from threadlake.runtime import files
 from threadlake.sources.raw_store import RawStore
 
 REQUIRED_COLUMNS = {"posts": schemas.RAW_POSTS, "comments": schemas.RAW_COMMENTS}
@@ -83,8 +83,12 @@ def validate(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     for name in ROW_KEYS:
         if dict(tables[name].dtypes)["raw_data"] != "string":
             raise InvalidStoreError(f"{name}.raw_data is not a text column")
+    validate_payloads({name: tables[name] for name in ROW_KEYS})
 
-    checks = {name: json_problems(tables[name], key, "raw_data") for name, key in ROW_KEYS.items()}
+
+def validate_payloads(tables: Mapping[str, DataFrame]) -> None:
+    """Raise ``InvalidStoreError``, showing the first such row, if any payload is not valid JSON."""
+    checks = {name: json_problems(tables[name], ROW_KEYS[name], "raw_data") for name in tables}
     fault = stack_labelled("table_name", checks).orderBy(F.desc("table_name"), "row_id").first()
     if fault:
         detail = "null" if fault.problem == "not_text" else f"not valid JSON: {fault.preview!r}"

@@ -57,7 +57,8 @@ def coverage(raw_posts: DataFrame, raw_comments: DataFrame, rules: Rules = Rules
     posts = expand_posts(raw_posts, "is_deleted", "created_at", "comment_count")
     declared, stored = F.col("comment_count"), F.coalesce("stored", F.lit(0))
     seen_at = F.coalesce("trees_at", "fetch_at")
-    return posts.filter("NOT flagged").join(trees, F.col("id") == F.col("root_post_id"), "left").select(
+    paired = posts.filter("NOT flagged").join(trees, F.col("id") == F.col("root_post_id"), "left")
+    return paired.select(
         F.col("id").alias("post_id"),
         declared.alias("declared"),
         stored.alias("stored"),

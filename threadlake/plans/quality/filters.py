@@ -65,13 +65,17 @@ def flag_counts(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
     )
 
 
-def window_counts(raw_posts: DataFrame, raw_comments: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def window_counts(
+    raw_posts: DataFrame, raw_comments: DataFrame, rules: Rules = Rules()
+) -> DataFrame:
     """One row that counts the live comments by where they fall against their post's window."""
     placement = F.col("placement")
     return place_live_comments(raw_posts, raw_comments, rules=rules).agg(
         F.count_if(placement == "within").alias("within_window"),
         F.count_if(placement.isin("before_post", "too_late")).alias("outside_window"),
-        *(F.count_if(placement == name).alias(name) for name in ("before_post", "no_post", "no_time")),
+        F.count_if(placement == "before_post").alias("before_post"),
+        F.count_if(placement == "no_post").alias("no_post"),
+        F.count_if(placement == "no_time").alias("no_time"),
     )
 
 

@@ -12,11 +12,11 @@ from threadlake.functions.json import members
 from threadlake.operators.joins import mark_matches
 from threadlake.operators.parsing import compute_once
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 
 def key_census(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
-    """Every top-level key of posts, comments and their embedded objects: how often, what and when."""
+    """Each top-level key of posts, comments and embedded objects: how often, as what and when."""
     posts = _keys_of(
         expand_posts(raw_posts, also=["json"]),
         "post",
@@ -28,7 +28,11 @@ def key_census(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
     return (
         posts.unionByName(comments)
         .groupBy("entity", F.col("key").alias("key_name"), "type")
-        .agg(F.count("*").alias("n"), F.min("fetch_at").alias("first"), F.max("fetch_at").alias("last"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("fetch_at").alias("first"),
+            F.max("fetch_at").alias("last"),
+        )
         .groupBy("entity", "key_name")
         .agg(
             F.sum("n").alias("occurrences"),

@@ -1,12 +1,15 @@
-"""Evaluate many depth limits and time windows in a single pass over the comments."""
+"""Evaluate many depth limits and time windows from a single parse of the comments.
+
+Every rule is applied afresh per setting, yet no comment is copied per setting. Each setting is one
+bit, and a comment carries a ``mask`` of the settings that it has survived so far.
+"""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,90 +24,93 @@ from threadlake.plans.prepare.screening import (
     place_live_comments,
     snapshot_order,
 )
-from threadlake.sources.scratch import materialize
+from threadlake.runtime.scratch import materialize
 
 DEPTHS = (0, 1, 2, 5, 10)
 WINDOW_HOURS = (1, 6, 24, 48, 168)
 MOST_SETTINGS = 63
 
 
+class _Setting(NamedTuple):
+    bit: int
+    max_depth: int
+    window_hours: int
+
+
 def comments_by_setting(
     raw_posts: DataFrame,
     raw_comments: DataFrame,
     depths: Sequence[int] = DEPTHS,
     window_hours: Sequence[int] = WINDOW_HOURS,
 ) -> DataFrame:
-    """The ready comments, and their distinct posts and authors, for each depth with each window.
-
-    Every rule is applied afresh per setting, yet no comment is copied per setting: it carries a
-    ``mask`` with one bit for each setting that it has survived so far.
-    """
-    settings = {1 << n: pair for n, pair in enumerate(product(depths, window_hours))}
+    """The ready comments, and their distinct posts and authors, for each depth with each window."""
+    settings = [_Setting(1 << n, *pair) for n, pair in enumerate(product(depths, window_hours))]
     if not 0 < len(settings) <= MOST_SETTINGS:
         raise ValueError(f"Give between 1 and {MOST_SETTINGS} pairs of depth and window")
-
     deepest = Rules(max_depth=max(depths))
-    live = place_live_comments(raw_posts, raw_comments, *COMMENT_RULE_KEYS, rules=deepest)
-    shallow = _mask(settings, 0, lambda depth: F.col("level") <= depth)
-    timely = _mask(settings, 1, lambda n: F.col("delay_us").between(0, micros(timedelta(hours=n))))
-    placed = materialize(
-        live.filter(F.isnotnull("id")).select(
-            *("id", "root_id", "path", "fetch_at", "post_id", "author_id", "author"),
-            shallow.alias("mask"),
-            shallow.bitwiseAND(timely).alias("qualifies"),
-        )
+    placed = place_live_comments(raw_posts, raw_comments, *COMMENT_RULE_KEYS, rules=deepest)
+    return _count(_apply_author_filter(_apply_window(placed, settings), settings), settings)
+
+
+def _apply_window(placed: DataFrame, settings: list[_Setting]) -> DataFrame:
+    """A comment survives a setting if it is shallow enough and some copy of its ID qualifies."""
+    shallow = timely = F.lit(0).cast("bigint")
+    for depth in {setting.max_depth for setting in settings}:
+        bits = sum(setting.bit for setting in settings if setting.max_depth == depth)
+        shallow += F.when(F.col("level") <= depth, bits).otherwise(0)
+    for hours in {setting.window_hours for setting in settings}:
+        bits = sum(setting.bit for setting in settings if setting.window_hours == hours)
+        within = F.col("delay_us").between(0, micros(timedelta(hours=hours)))
+        timely += F.when(within, bits).otherwise(0)
+
+    kept = ("id", "root_id", "path", "fetch_at", "post_id", "author_id", "author")
+    masks = (shallow.alias("shallow"), shallow.bitwiseAND(timely).alias("qualifies"))
+    comments = materialize(placed.filter(F.isnotnull("id")).select(*kept, *masks))
+    # Only an ID whose copies disagree needs a verdict from another row.
+    split_ids = (
+        comments.groupBy("id")
+        .agg(F.bit_or("qualifies").alias("any_copy"), F.bit_and("qualifies").alias("every_copy"))
+        .filter("any_copy != every_copy")
     )
-    by_id = placed.groupBy("id").agg(F.bit_or("qualifies").alias("id_mask"))
-    eligible = materialize(
-        lookup(placed, by_id, "id")
-        .withColumn("mask", F.col("mask").bitwiseAND(F.col("id_mask")))
-        .filter("mask != 0")
+    mask = F.col("shallow").bitwiseAND(F.coalesce("any_copy", "qualifies"))
+    return lookup(comments, materialize(split_ids), "id", "left").select(*kept, mask.alias("mask"))
+
+
+def _apply_author_filter(comments: DataFrame, settings: list[_Setting]) -> DataFrame:
+    """Of an author's snapshots with equal masks, only the latest can be the latest of a setting."""
+    order = snapshot_order(comments)
+    contenders = first_per_key(comments, ["author.id", "mask"], *order)
+    deleted = (
+        first_per_key(contenders.select("*", _each_bit(settings)), ["author.id", "bit"], *order)
+        .filter(author_is_deleted())
+        .groupBy(F.col("author.id").alias("author_id"))
+        .agg(F.bit_or("bit").alias("deleted"))
     )
-    retained = _without_deleted_authors(eligible, list(settings))
+    spared = F.bitwise_not(F.coalesce("deleted", F.lit(0)))
+    marked = lookup(comments, materialize(deleted), "author_id", "left")
+    return marked.withColumn("mask", F.col("mask").bitwiseAND(spared))
 
-    masks = {"comments": retained.select("mask")}
+
+def _count(comments: DataFrame, settings: list[_Setting]) -> DataFrame:
+    """A post or author counts for every setting that any of their comments survives."""
+    masks = {"comments": comments.select("mask")}
     for measure, key in (("posts", "post_id"), ("authors", "author_id")):
-        masks[measure] = retained.dropna(subset=[key]).groupBy(key).agg(F.bit_or("mask").alias("mask"))
+        known = comments.filter(F.isnotnull(key))
+        masks[measure] = known.groupBy(key).agg(F.bit_or("mask").alias("mask"))
     counts = (
-        _per_bit(stack_labelled("measure", masks).groupBy("measure", "mask").count(), list(settings))
+        stack_labelled("measure", masks)
+        .groupBy("measure", "mask")
+        .count()
+        .select("measure", "count", _each_bit(settings))
         .groupBy("bit")
         .pivot("measure", list(masks))
         .sum("count")
     )
-    grid = F.array(*(F.struct(*map(F.lit, (bit, *pair))) for bit, pair in settings.items()))
-    return (
-        raw_posts.sparkSession.tvf.inline(grid)
-        .toDF("bit", "max_depth", "window_hours")
-        .join(counts, "bit", "left")
-        .drop("bit")
-        .fillna(0)
-    )
-
-
-def _mask(settings: dict[int, tuple[int, int]], part: int, holds: Callable[[int], Column]) -> Column:
-    """The bits of the settings whose depth (part 0) or window (part 1) meets a condition."""
-    bits: dict[int, int] = {}
-    for bit, pair in settings.items():
-        bits[pair[part]] = bits.get(pair[part], 0) | bit
-    terms = (F.when(holds(value), mask).otherwise(0).cast("bigint") for value, mask in bits.items())
-    return reduce(operator.add, terms)
-
-
-def _per_bit(rows: DataFrame, bits: list[int]) -> DataFrame:
-    chosen = F.filter(F.lit(bits), lambda bit: F.col("mask").bitwiseAND(bit) != 0)
-    return rows.withColumn("bit", F.explode(chosen))
+    listed = F.array(*(F.struct(*map(F.lit, setting)) for setting in settings))
+    grid = comments.sparkSession.tvf.inline(listed).toDF(*_Setting._fields)
+    return grid.join(counts, "bit", "left").drop("bit").fillna(0)
 
 
-def _without_deleted_authors(eligible: DataFrame, bits: list[int]) -> DataFrame:
-    """Of an author's snapshots with equal masks only the latest can be the latest of a setting."""
-    order = snapshot_order(eligible)
-    contenders = first_per_key(eligible, ["author.id", "mask"], *order)
-    deleted = (
-        first_per_key(_per_bit(contenders, bits), ["author.id", "bit"], *order)
-        .filter(author_is_deleted())
-        .groupBy(F.col("author.id").alias("author_id"))
-        .agg(F.bit_or("bit").alias("deleted_mask"))
-    )
-    spared = F.bitwise_not(F.coalesce("deleted_mask", F.lit(0)))
-    marked = lookup(eligible, materialize(deleted), "author_id", "left")
-    return marked.withColumn("mask", F.col("mask").bitwiseAND(spared))
+def _each_bit(settings: list[_Setting]) -> Column:
+    bits = F.lit([setting.bit for setting in settings])
+    return F.explode(F.filter(bits, lambda bit: F.col("mask").bitwiseAND(bit) != 0)).alias("bit")

@@ -3,7 +3,8 @@ WITH entities AS (
     UNION ALL SELECT 'post_author', fetch_at, doc -> '$.author' FROM wrapped_posts
     UNION ALL SELECT 'community', fetch_at, doc -> '$.community' FROM wrapped_posts
     UNION ALL SELECT 'comment', fetch_at, doc FROM comment_nodes WHERE level <= 5
-    UNION ALL SELECT 'comment_author', fetch_at, doc -> '$.author' FROM comment_nodes WHERE level <= 5
+    UNION ALL
+    SELECT 'comment_author', fetch_at, doc -> '$.author' FROM comment_nodes WHERE level <= 5
 ), keys AS (
     SELECT entity, fetch_at, unnest(json_keys(doc)) AS key_name, unnest(json_type(doc, '$.*')) AS t
     FROM entities

@@ -9,7 +9,8 @@ WITH settings AS (
     JOIN comment_nodes n ON n.level <= max_depth
     LEFT JOIN retained_posts p ON p.id = n.post_id
     WHERE NOT n.flagged AND n.id IS NOT NULL
-    QUALIFY bool_or(epoch_us(n.created) - epoch_us(p.created) BETWEEN 0 AND window_hours * 3600000000)
+    QUALIFY
+        bool_or(epoch_us(n.created) - epoch_us(p.created) BETWEEN 0 AND window_hours * 3600000000)
         OVER (PARTITION BY max_depth, window_hours, n.id)
 ), deleted AS (
     SELECT max_depth, window_hours, embedded_id AS author_id

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,3 +40,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, action: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """Run an action for several names at once, and return its results by name."""
+    actions = {name: partial(action, name) for name in names}
+    return dict(zip(actions, run_together(spark, *actions.values())))

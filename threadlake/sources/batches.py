@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.operators.keyed import first_per_key
-from threadlake.sources import files
+from threadlake.runtime import files
 
 
 @dataclass(frozen=True)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake import schemas
-from threadlake.session import run_together
-from threadlake.sources import files
+from threadlake.runtime import files
+from threadlake.runtime.session import run_each
 from threadlake.sources.tables import append_rows, empty_table
 
 TABLES = {
@@ -39,8 +38,7 @@ class RawStore:
 
     def create(self) -> None:
         """Create the missing tables and leave existing ones as they are."""
-        missing = [table for table in TABLES if not self.has(table)]
-        run_together(self.spark, *(partial(self._create, table) for table in missing))
+        run_each(self.spark, self._create, [table for table in TABLES if not self.has(table)])
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now; rows appended later do not show in the result."""

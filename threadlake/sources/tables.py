@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from threadlake.runtime import files
+from threadlake.runtime.session import run_each
 from threadlake.schemas import Fields
-from threadlake.session import run_together
-from threadlake.sources import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,8 +52,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace the table ``<folder>/<name>`` for each name, and return them as written."""
     spark = next(iter(tables.values())).sparkSession
-    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
-    return dict(zip(tables, run_together(spark, *writes)))
+    return run_each(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
 
 
 def append_rows(rows: DataFrame, path: str) -> int:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
-from threadlake.session import run_together
+from threadlake.runtime.scratch import scratch_folder
+from threadlake.runtime.session import run_each
 from threadlake.sources.raw_store import RawStore
-from threadlake.sources.scratch import scratch_folder
 from threadlake.sources.tables import read_table
 
 _EXPORTED_AS = {"posts": "raw_posts", "comments": "raw_comments", "fetch_status": "fetch_status"}
@@ -21,7 +19,7 @@ def copy_store(spark: SparkSession, data_dir: str, *tables: str) -> RawStore:
     def copy(table: str) -> None:
         read_table(spark, data_dir, _EXPORTED_AS[table]).write.parquet(store.location(table))
 
-    run_together(spark, *(partial(copy, table) for table in tables or _EXPORTED_AS))
+    run_each(spark, copy, tables or _EXPORTED_AS)
     return store
 
 

@@ -14,8 +14,8 @@ from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.ready import POST_VALUES, post_columns
 from threadlake.plans.prepare.rules import COMMENT_WINDOW
 from threadlake.plans.prepare.screening import POST_RULE_KEYS, author_is_deleted, latest_snapshots
+from threadlake.runtime.scratch import materialize_counted
 from threadlake.sources.batches import BatchTable, UpsertTable
-from threadlake.sources.scratch import materialize
 from threadlake.streaming.job import AggregatingJob, BatchwiseJob, StreamJob
 
 SALTS = 16
@@ -29,7 +29,8 @@ class LatestAuthorsStream(AggregatingJob):
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         keys = ("is_deleted", "author.id", "author.name", "author.karma", "author.deletedAt")
-        shown = F.struct("fetch_at", "author.name", "author.karma", author_is_deleted().alias("deleted"))
+        deleted = author_is_deleted().alias("deleted")
+        shown = F.struct("fetch_at", "author.name", "author.karma", deleted)
         latest_first = F.struct(-F.unix_micros("fetch_at"), "id", "root_id", "path")
         return (
             expand_comments(rows, *keys)
@@ -60,30 +61,29 @@ class ReadyPostsStream(BatchwiseJob):
         posts = expand_posts(rows, *POST_RULE_KEYS, *POST_VALUES, "community")
         self.unflagged.write(posts.filter("NOT flagged"), batch)
         affected = self.unflagged.read([batch])
-        self._update_authors(affected, batch)
-
-        deleted = materialize(self._deleted_authors(batch))
-        if batch:
-            both_lists = deleted.union(self._deleted_authors(batch - 1))
-            flipped = both_lists.groupBy("author_id").count().filter("count = 1").drop("count")
-            earlier = self.unflagged.read(range(batch))
-            affected = affected.unionByName(lookup(earlier, materialize(flipped), "author_id"))
-        judged = mark_matches(affected, deleted, "author_id", "withdrawn").dropDuplicates(["id"])
+
+        flipped = F.col("was_deleted") != author_is_deleted()
+        authors, flips = materialize_counted(self._authors_of(affected, batch), where=flipped)
+        self.authors.upsert(authors.drop("was_deleted"), batch)
+        if batch and flips:
+            earlier, names = self.unflagged.read(range(batch)), authors.filter(flipped)
+            affected = affected.unionByName(lookup(earlier, names, "author_id", "left_semi"))
+
+        deleted = authors.filter(author_is_deleted())
+        judged = mark_matches(affected, deleted, "author_id", "withdrawn")
         published = judged.filter("NOT withdrawn").select(*post_columns())
         self.table.upsert(published, batch, removed=judged.filter("withdrawn"))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _update_authors(self, posts: DataFrame, batch: int) -> None:
-        named = posts.filter(F.isnotnull("author.id"))
-        seen = named.select(F.col("author.id").alias("author_id"), "id", "fetch_at", "author")
-        if batch:
-            seen = stack([seen, self.authors.read(batch - 1, seen.select("author_id").distinct())])
-        self.authors.upsert(latest_snapshots(seen, "author"), batch)
-
-    def _deleted_authors(self, batch: int) -> DataFrame:
-        return self.authors.read(batch).filter(author_is_deleted()).select("author_id")
+    def _authors_of(self, posts: DataFrame, batch: int) -> DataFrame:
+        """The latest snapshot of each author that a batch names, with ``was_deleted`` before it."""
+        seen = posts.select(F.col("author.id").alias("author_id"), "id", "fetch_at", "author")
+        named = seen.select("author_id").union(posts.select("author_id")).distinct()
+        before = self.authors.read(batch - 1, among=named) if batch else seen.limit(0)
+        latest = latest_snapshots(stack([seen, before]).filter(F.isnotnull("author_id")), "author")
+        return mark_matches(latest, before.filter(author_is_deleted()), "author_id", "was_deleted")
 
 
 class CommentsInWindowStream(StreamJob):
@@ -132,14 +132,17 @@ class CommunityHourlyStream(AggregatingJob):
     inputs = (schemas.ARCHIVE_COMMENTS,)
     keys = ("community_id", "hour_start")
 
-    def __init__(self, spark: SparkSession, folder: str, posts: DataFrame, salts: int = SALTS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, posts: DataFrame, salts: int = SALTS
+    ) -> None:
         super().__init__(spark, folder)
         self.communities = posts.select(F.col("id").alias("post_id"), "community_id")
         self.salts = salts
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         names = F.create_map(F.lit("comments"), "id", F.lit("commenters"), "author_id")
-        counts = (F.count_if(F.col("counts") == name).alias(name) for name in ("comments", "commenters"))
+        measures = ("comments", "commenters")
+        counts = (F.count_if(F.col("counts") == measure).alias(measure) for measure in measures)
         return (
             salted_join(rows, self.communities, "post_id", "id", self.salts)
             .select(

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadlake.runtime.scratch import scratch_scope
 from threadlake.schemas import Fields, table_ddl
 from threadlake.sources.batches import UpsertTable
-from threadlake.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -78,7 +78,8 @@ class AggregatingJob(StreamJob):
         """The aggregate by ``keys``."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.aggregate(*streams).writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        changed_groups = self.aggregate(*streams).writeStream.outputMode("update")
+        return changed_groups.foreachBatch(self.table.upsert)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.plans.ingest.job import seed_store
-from threadlake.sources.scratch import scratch_folder
+from threadlake.runtime.scratch import scratch_folder
 from threadlake.sources.tables import read_archive, read_raw, read_table
 from threadlake.sources.working_copy import copy_id_list, copy_store
 from threadlake.streaming import content, responses
@@ -18,7 +18,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = copy_store(spark, data_dir)
     seed_store(store, copy_id_list(spark, data_dir))
     job = responses.IngestStream(spark, _folder(spark), store.path)
-    return replay(job, read_table(spark, data_dir, "api_responses"), order=F.unix_micros("fetch_at"))
+    landed = read_table(spark, data_dir, "api_responses")
+    return replay(job, landed, order=F.unix_micros("fetch_at"))
 
 
 def stream_chain_status(spark: SparkSession, data_dir: str) -> DataFrame:

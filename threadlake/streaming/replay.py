@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.parsing import spread
-from threadlake.session import run_together
-from threadlake.sources import files
-from threadlake.sources.scratch import scratch_folder
+from threadlake.runtime import files
+from threadlake.runtime.scratch import scratch_folder
+from threadlake.runtime.session import run_together
 from threadlake.streaming.job import StreamJob
 
 BATCHES = 3
@@ -37,7 +37,8 @@ def replay(
     landing = [scratch_folder(spark, "landing") for _ in tables]
     for batch in range(batches):
         for index, folder in enumerate(landing):
-            files.move_into(spark, files.matching(spark, f"{waiting}/{index}-{batch}/part-*"), folder)
+            parts = files.matching(spark, f"{waiting}/{index}-{batch}/part-*")
+            files.move_into(spark, parts, folder)
         job.catch_up(*landing)
     return job.result()
 

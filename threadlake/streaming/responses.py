@@ -23,25 +23,33 @@ class IngestStream(BatchwiseJob):
 
     A post's pages may land in different batches, and a late page can close the gap before earlier
     ones. So the pages of chains that a batch leaves unfinished are parked, and are read again
-    whenever another page of their post arrives.
+    whenever another page of their post arrives. Every ``repark_every`` batches, a number that must
+    stay fixed for a folder, all pages still needed are parked afresh. What a batch reads thus
+    follows the backlog and not the history.
     """
 
     inputs = (schemas.RESPONSES,)
 
-    def __init__(self, spark: SparkSession, folder: str, store_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, store_dir: str, repark_every: int = 20
+    ) -> None:
         super().__init__(spark, folder)
         self.store = RawStore(spark, store_dir)
         self.parked = BatchTable(spark, f"{folder}/parked_pages")
+        self.repark_every = repark_every
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        responses = rows
-        if earlier := [number for number in self.parked.batches() if number < batch]:
-            parked = self.parked.read(earlier).drop("_batch")
-            responses = rows.unionByName(lookup(parked, _paged_posts(rows), "post_id"))
+        responses, afresh = rows, batch % self.repark_every == 0
+        if batch:
+            last_afresh = (batch - 1) // self.repark_every * self.repark_every
+            parked = self.parked.read(range(last_afresh, batch)).drop("_batch")
+            needed = parked if afresh else lookup(parked, _paged_posts(rows), "post_id")
+            responses = rows.unionByName(needed)
         comments, posts = plan_work(self.store, responses)
         pages = best_pages(comments.judged)
         unfinished = lookup(pages, comments.finished_ids(), "post_id", "left_anti")
-        self.parked.write(with_bodies(unfinished, rows).select(*schemas.RESPONSES), batch)
+        parking = with_bodies(unfinished, responses if afresh else rows)
+        self.parked.write(parking.select(*schemas.RESPONSES), batch)
         do_work([comments, posts])
 
     def result(self) -> DataFrame:
@@ -88,11 +96,12 @@ class FirstSeenCommentsStream(StreamJob):
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         copy = F.struct("response_id", "position", "fetch_at", "post_id", "author_id", "upvotes")
+        seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
         new = (
             offered_comments(readable(streams[0], "comments"), "author_id", "upvotes")
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("comment_id")
-            .agg(F.min(copy).alias("copy"), (F.min("batch_time") == F.max("batch_time")).alias("new"))
+            .agg(F.min(copy).alias("copy"), seen_in_one_batch.alias("new"))
             .filter("new")
             .select("comment_id", "copy.*")
             .drop("position")
