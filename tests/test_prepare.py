@@ -223,6 +223,11 @@ def test_a_missing_store_is_named(spark, tmp_path):
         prepare(spark, str(tmp_path / "nowhere"), str(tmp_path / "ready"))
 
 
+def test_the_ready_tables_may_not_replace_the_raw_ones(spark, tmp_path):
+    with pytest.raises(ValueError, match="would replace"):
+        prepare(spark, str(tmp_path), f"file://{tmp_path}/")
+
+
 def test_refreshing_in_steps_equals_a_rebuild(spark, unruly_dir, tmp_path):
     posts, comments = read_raw(spark, unruly_dir)
     tables = RefreshedTables(spark, str(tmp_path / "kept"))

@@ -82,7 +82,7 @@ def merge_comments(archived: DataFrame, ready: DataFrame, path: str) -> DataFram
     merged = first_per_key(both, ["id"], F.desc("fetch_at"), ~is_archived, *ties).drop("source")
     dated = merged.withColumn("created_day", utc_day("created_at"))
     # Unlike a repartition, a rebalance splits a busy day over many tasks.
-    dated.hint("rebalance", "created_day").write.parquet(path, "overwrite", "created_day")
+    dated.hint("rebalance", "created_day").write.partitionBy("created_day").parquet(path)
     origins = both.groupBy("id").agg(
         F.max_by("source", F.struct("fetch_at", is_archived)).alias("source"),
         F.count("*").alias("copies"),

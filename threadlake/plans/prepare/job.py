@@ -21,10 +21,11 @@ from threadlake.plans.prepare.screening import (
     screen_comments,
     screen_posts,
 )
-from threadlake.plans.prepare.validation import stored_tables, validate
+from threadlake.plans.prepare.validation import validate
+from threadlake.runtime import files
 from threadlake.runtime.scratch import scratch_scope
 from threadlake.runtime.session import run_together
-from threadlake.sources.raw_store import RawStore
+from threadlake.sources.raw_store import stored_tables
 from threadlake.sources.tables import write_tables
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,9 @@ def prepare(
     spark: SparkSession, store_dir: str, ready_dir: str, rules: Rules = Rules()
 ) -> Prepared:
     """Replace the ready tables in ``ready_dir`` by those of the raw store in ``store_dir``."""
-    return prepare_tables(spark, stored_tables(RawStore(spark, store_dir)), ready_dir, rules)
+    if files.qualified(spark, store_dir) == files.qualified(spark, ready_dir):
+        raise ValueError(f"The ready tables would replace the raw ones in {store_dir}")
+    return prepare_tables(spark, stored_tables(spark, store_dir), ready_dir, rules)
 
 
 def prepare_tables(
@@ -72,7 +75,7 @@ def prepare_tables(
             partial(ready.open_columns, posts.rows, posts.retained, comments.rows),
         )
         tables = {name: rows.select(*columns[name]) for name, rows in sources.items()}
-        written = write_tables(tables, ready_dir)
+        written = write_tables(tables, ready_dir, replace=True)
         post_counts, comment_counts = run_together(
             spark,
             partial(_filter_counts, "post", posts, written["post_authors"]),

@@ -13,7 +13,7 @@ from threadlake.functions.flags import column_flag
 from threadlake.operators.discovery import with_common_types
 from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.prepare import payloads, ready
-from threadlake.plans.prepare.job import ingest_and_prepare, prepare_tables
+from threadlake.plans.prepare.job import ingest_and_prepare, prepare
 from threadlake.plans.prepare.refresh import RefreshedTables, changes_by_id
 from threadlake.plans.prepare.rules import MAX_DEPTH
 from threadlake.plans.prepare.screening import (
@@ -26,6 +26,7 @@ from threadlake.plans.prepare.screening import (
 from threadlake.plans.prepare.validation import ROW_KEYS, validate
 from threadlake.runtime.scratch import scratch_folder
 from threadlake.runtime.session import run_together
+from threadlake.sources.raw_store import stored_tables
 from threadlake.sources.tables import conform, read_raw, read_table, write_tables
 from threadlake.sources.working_copy import copy_id_list, copy_store
 
@@ -34,7 +35,7 @@ LAST_REFRESH = datetime(2025, 3, 14, tzinfo=UTC)
 
 def raw_to_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw tables, write the five ready tables, and describe each as written."""
-    prepared = prepare_tables(spark, _raw(spark, data_dir), scratch_folder(spark, "ready"))
+    prepared = prepare(spark, data_dir, scratch_folder(spark, "ready"))
     summaries = {
         name: conform(rows, {"id": "string", "fetch_at": "timestamp"}).agg(
             F.count("*").alias("row_count"),
@@ -76,7 +77,7 @@ def ready_incremental_refresh(
     spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:
     """Build the ready tables as of an earlier time, refresh them, and list what changed."""
-    raw, earlier = _raw(spark, data_dir), F.col("fetch_at") < last_refresh
+    raw, earlier = stored_tables(spark, data_dir), F.col("fetch_at") < last_refresh
     tables = RefreshedTables(spark, scratch_folder(spark, "ready"))
     tables.refresh(raw["posts"].filter(earlier), raw["comments"].filter(earlier))
     before = tables.read()
@@ -121,14 +122,14 @@ def expand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("_table", with_common_types(written))
 
 
-def flatten_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per comment down to ten levels, unfiltered, with its place in the reply tree."""
-    return payloads.flat_replies(read_table(spark, data_dir, "raw_comments"))
+def flatten_replies(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """One row per comment down to ``max_depth``, unfiltered, with its place in the reply tree."""
+    return payloads.flat_replies(read_table(spark, data_dir, "raw_comments"), max_depth)
 
 
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw tables, then list their rows with the size of each payload."""
-    raw = _raw(spark, data_dir)
+    raw = stored_tables(spark, data_dir)
     validate(spark, raw)
     size = F.octet_length("raw_data").alias("payload_bytes")
     listed = {
@@ -228,9 +229,5 @@ def _screened(spark: SparkSession, data_dir: str, *comment_keys: str) -> dict[st
     return prepare_both(*read_raw(spark, data_dir), *comment_keys)
 
 
-def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, f"raw_{name}") for name in ("posts", "comments")}
-
-
 def _posts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return payloads.expand_posts(read_table(spark, data_dir, "raw_posts"), *keys)

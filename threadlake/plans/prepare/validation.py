@@ -12,8 +12,6 @@ from threadlake.functions.json import is_json
 from threadlake.functions.text import preview
 from threadlake.operators.keyed import stack_labelled
 from threadlake.operators.parsing import compute_once, spread
-from threadlake.runtime import files
-from threadlake.sources.raw_store import RawStore
 
 REQUIRED_COLUMNS = {"posts": schemas.RAW_POSTS, "comments": schemas.RAW_COMMENTS}
 ROW_KEYS = {"posts": "post_id", "comments": "comment_id"}
@@ -29,14 +27,6 @@ class InvalidStoreError(ValueError):
     """The raw store is not fit for preparation."""
 
 
-def stored_tables(store: RawStore) -> dict[str, DataFrame]:
-    """The raw tables that a store has, with the columns that they really have."""
-    if not files.exists(store.spark, store.path):
-        raise FileNotFoundError(f"There is no raw store at {store.path}; run ingest first")
-    present = [table for table in REQUIRED_COLUMNS if store.has(table)]
-    return {table: store.spark.read.parquet(store.location(table)) for table in present}
-
-
 def table_problems(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per required table, with its first ``problem``, or ``ok``, and its ``row_count``."""
     reports = {}

@@ -18,6 +18,8 @@ TABLES = {
     "fetch_status": schemas.LEDGER,
     "rejects": schemas.REJECTS,
 }
+# The names of the store's tables in a folder of ``<name>.parquet`` tables.
+EXPORTED_AS = {"posts": "raw_posts", "comments": "raw_comments", "fetch_status": "fetch_status"}
 STATUS_COLUMNS = ("post_fetched", "comment_fetched")
 
 
@@ -58,6 +60,21 @@ class RawStore:
         empty_table(self.spark, TABLES[table]).write.parquet(self.location(table))
 
 
+def stored_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The raw ``posts`` and ``comments`` of a store or its export, as far as it has them.
+
+    No schema is imposed, so the tables show the columns that they really have.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no raw store at {path}; run ingest first")
+    return {
+        table: spark.read.parquet(location)
+        for table in ("posts", "comments")
+        for location in (f"{path}/{EXPORTED_AS[table]}.parquet", f"{path}/{table}")
+        if files.exists(spark, location)
+    }
+
+
 def fold_ledger(entries: DataFrame) -> DataFrame:
     """Reduce ledger entries to one row per ID. A flag that any entry set stays set."""
     return entries.groupBy("post_id").agg(*(F.max(flag).alias(flag) for flag in STATUS_COLUMNS))

@@ -6,20 +6,18 @@ from pyspark.sql import SparkSession
 
 from threadlake.runtime.scratch import scratch_folder
 from threadlake.runtime.session import run_each
-from threadlake.sources.raw_store import RawStore
+from threadlake.sources.raw_store import EXPORTED_AS, RawStore
 from threadlake.sources.tables import read_table
 
-_EXPORTED_AS = {"posts": "raw_posts", "comments": "raw_comments", "fetch_status": "fetch_status"}
-
 
 def copy_store(spark: SparkSession, data_dir: str, *tables: str) -> RawStore:
     """Copy the named tables of the exported raw store, or all three, into a scratch store."""
     store = RawStore(spark, scratch_folder(spark, "store"))
 
     def copy(table: str) -> None:
-        read_table(spark, data_dir, _EXPORTED_AS[table]).write.parquet(store.location(table))
+        read_table(spark, data_dir, EXPORTED_AS[table]).write.parquet(store.location(table))
 
-    run_each(spark, copy, tables or _EXPORTED_AS)
+    run_each(spark, copy, tables or EXPORTED_AS)
     return store
 
 
