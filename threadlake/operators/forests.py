@@ -1,4 +1,9 @@
-"""Follow parent IDs to the top of a flat table, over any number of steps."""
+"""Follow parent IDs to the top of a flat table, over any number of steps.
+
+The method is pointer doubling. Each node has a ``_jump``, at first to its parent. In a pass it
+meets the node that it lands on, ``_up``, and takes over that node's jump, which is twice as far
+from itself. A node without a jump has arrived at its top, so depth ``d`` takes ``log2(d)`` passes.
+"""
 
 from __future__ import annotations
 
@@ -19,11 +24,12 @@ def find_tops(nodes: DataFrame) -> DataFrame:
     parent is missing, and ``cycle`` if it never ends. ``top_id``, ``depth`` and the number of
     ``descendants`` are null for a cycle.
     """
-    status = F.when(F.isnull("parent_id"), "rooted").otherwise("orphaned")
+    # ``_below`` counts the nodes less than one jump below a node, itself included.
     start = _link(nodes).select(
         "id",
         "_jump",
-        F.struct(status.alias("status"), F.col("id").alias("top_id")).alias("_top"),
+        F.when(F.isnull("parent_id"), "rooted").otherwise("orphaned").alias("status"),
+        F.col("id").alias("top_id"),
         F.lit(0).alias("depth"),
         F.lit(1).cast("bigint").alias("_below"),
     )
@@ -31,22 +37,21 @@ def find_tops(nodes: DataFrame) -> DataFrame:
     def handed_up(climbing: DataFrame) -> DataFrame:
         return climbing.groupBy(F.col("_jump").alias("id")).agg(F.sum("_below").alias("_handed"))
 
-    def double(climbing: DataFrame, paired: DataFrame) -> DataFrame:
-        # ``_below`` counts the nodes less than one jump below a node, itself included.
-        return paired.join(handed_up(climbing), "id", "left").select(
-            "id",
-            "_up._jump",
-            "_up._top",
-            (F.col("depth") + 1 + F.col("_up.depth")).alias("depth"),
-            (F.col("_below") + F.coalesce("_handed", F.lit(0))).alias("_below"),
-        )
-
-    passes = _double_jumps(start, double)
-    handed = handed_up(stack(map(_climbing, passes)))
-    arrived = stack(map(_arrived, passes)).join(handed, "id", "left")
+    def absorb(paired: DataFrame, climbing: DataFrame) -> DataFrame:
+        updated = {
+            "status": F.col("_up.status"),
+            "top_id": F.col("_up.top_id"),
+            "depth": F.col("depth") + 1 + F.col("_up.depth"),
+            "_below": F.col("_below") + F.coalesce("_handed", F.lit(0)),
+        }
+        return paired.join(handed_up(climbing), "id", "left").withColumns(updated)
+
+    passes = _double_jumps(start, absorb)
+    handed = handed_up(_climbing(stack(passes)))
     descendants = F.coalesce("_handed", F.lit(0)).alias("descendants")
+    arrived = _arrived(stack(passes)).join(handed, "id", "left")
     circling = _climbing(passes[-1]).select("id", F.lit("cycle").alias("status"))
-    return stack([arrived.select("id", "_top.*", "depth", descendants), circling])
+    return stack([arrived.select("id", "status", "top_id", "depth", descendants), circling])
 
 
 def find_trails(nodes: DataFrame, label: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -55,40 +60,48 @@ def find_trails(nodes: DataFrame, label: Column, within: Sequence[str] = ()) ->
     A parent counts only if it agrees on the columns ``within``. Nodes on or below a cycle get no
     row. Sorting by trail lists every tree in reading order.
     """
-    linked = _link(nodes, within)
-    start = linked.select("id", "_jump", F.array(label).alias("trail"))
+    start = _link(nodes, within).select("id", "_jump", F.array(label).alias("trail"))
 
-    def double(_climbing: DataFrame, paired: DataFrame) -> DataFrame:
-        return paired.select("id", "_up._jump", F.concat("_up.trail", "trail").alias("trail"))
+    def absorb(paired: DataFrame, _climbing: DataFrame) -> DataFrame:
+        return paired.withColumn("trail", F.concat("_up.trail", "trail"))
 
-    return stack(map(_arrived, _double_jumps(start, double))).drop("_jump")
+    return _arrived(stack(_double_jumps(start, absorb))).select("id", "trail")
 
 
 def _link(nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``_jump``: the parent's ID if the parent exists."""
+    """Add the first ``_jump``: the parent's ID if the parent exists."""
     parents = nodes.select(F.col("id").alias("parent_id"), *within, F.col("id").alias("_jump"))
-    replies = lookup(nodes.dropna(subset=["parent_id"]), parents, ["parent_id", *within], "left")
-    return stack([replies, nodes.filter(F.isnull("parent_id"))])
+    replies = nodes.filter(F.isnotnull("parent_id"))
+    linked = lookup(replies, parents, ["parent_id", *within], "left")
+    return stack([linked, nodes.filter(F.isnull("parent_id"))])
 
 
 def _double_jumps(
-    start: DataFrame, double: Callable[[DataFrame, DataFrame], DataFrame]
+    start: DataFrame, absorb: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> list[DataFrame]:
-    """Pointer doubling: replace each node's jump by that of the node it lands on, ``_up``.
+    """Run the passes and return their tables. ``absorb`` folds ``_up`` into a node's own columns.
+
+    A pass touches only the nodes still climbing and those they can land on. A node that nothing
+    landed on in one pass has nothing twice as far below it, and is not looked at again.
 
-    Depth ``d`` takes ``log2(d)`` passes, and each writes only the nodes that were still climbing.
     While any node has a top left to reach, every pass brings some node to its top. So a pass that
-    brings none leaves only cycles. The tables of all passes are returned.
+    brings none leaves only cycles.
     """
-    passes, state, before = [], start, None
-    while True:
-        state, left = materialize_counted(state, where=F.isnotnull("_jump"))
+    state, left = materialize_counted(start, where=F.isnotnull("_jump"))
+    passes, landings, before = [state], state, None
+    while left not in (0, before):
+        targets = landings.select(F.col("id").alias("_jump"), F.struct("*").alias("_up"))
+        doubled = (
+            absorb(lookup(_climbing(state), targets, "_jump"), _climbing(state))
+            .withColumn("_jump", F.col("_up._jump"))
+            .select(*start.columns, F.when(F.isnull("_jump"), F.col("_up")).alias("_up"))
+        )
+        before = left
+        doubled, left = materialize_counted(doubled, where=F.isnotnull("_jump"))
+        state = doubled.drop("_up")
         passes.append(state)
-        if left in (0, before):
-            return passes
-        everyone = stack([*map(_arrived, passes[:-1]), state])
-        targets = everyone.select(F.col("id").alias("_jump"), F.struct("*").alias("_up"))
-        state, before = double(_climbing(state), lookup(_climbing(state), targets, "_jump")), left
+        landings = state.unionByName(_arrived(doubled).select("_up.*").distinct())
+    return passes
 
 
 def _arrived(state: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -126,25 +128,26 @@ class CommunityHourlyStream(AggregatingJob):
     """Count distinct comments and commenters per community and hour, exactly.
 
     A stream cannot count distinct values. So each row names its comment and its commenter, each
-    name passes a deduplication once per community and hour, and what passes is counted.
+    name passes a deduplication once per community and hour, and what passes is counted. The join to
+    the fixed ``posts`` is salted for the ``busy_posts``, which may differ from run to run.
     """
 
     inputs = (schemas.ARCHIVE_COMMENTS,)
     keys = ("community_id", "hour_start")
 
     def __init__(
-        self, spark: SparkSession, folder: str, posts: DataFrame, salts: int = SALTS
+        self, spark: SparkSession, folder: str, posts: DataFrame, busy_posts: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, folder)
         self.communities = posts.select(F.col("id").alias("post_id"), "community_id")
-        self.salts = salts
+        self.busy_posts = busy_posts
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         names = F.create_map(F.lit("comments"), "id", F.lit("commenters"), "author_id")
         measures = ("comments", "commenters")
         counts = (F.count_if(F.col("counts") == measure).alias(measure) for measure in measures)
         return (
-            salted_join(rows, self.communities, "post_id", "id", self.salts)
+            salted_join(rows, self.communities, "post_id", "id", SALTS, only=self.busy_posts)
             .select(
                 "community_id",
                 utc_hour("created_at").alias("hour_start"),

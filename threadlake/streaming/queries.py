@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.plans.ingest.job import seed_store
+from threadlake.plans.prepare.screening import find_busy_posts
 from threadlake.runtime.scratch import scratch_folder
 from threadlake.sources.tables import read_archive, read_raw, read_table
 from threadlake.sources.working_copy import copy_id_list, copy_store
@@ -61,7 +62,8 @@ def stream_comments_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_community_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts per community while comments arrive late and repeatedly."""
     posts, comments = read_archive(spark, data_dir)
-    return replay(content.CommunityHourlyStream(spark, _folder(spark), posts), comments)
+    job = content.CommunityHourlyStream(spark, _folder(spark), posts, find_busy_posts(comments))
+    return replay(job, comments)
 
 
 def _folder(spark: SparkSession) -> str:
