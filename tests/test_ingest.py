@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import sqlite3
+from contextlib import closing
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +15,8 @@ from threadlake import schemas
 from threadlake.plans.ingest.job import ingest
 from threadlake.plans.ingest.ledger import pending, work_batch
 from threadlake.plans.ingest.pages import open_requests
-from threadlake.sources.raw_store import TABLES, RawStore
+from threadlake.plans.ingest.upkeep import compact_store, import_sqlite_store
+from threadlake.sources.raw_store import EXPORTED_AS, TABLES, RawStore
 
 # Made-up responses, some of them faulty on purpose.
 LANDED = [
@@ -160,6 +164,24 @@ def test_a_refetch_repairs_a_broken_page(spark, id_file, tmp_path):
     assert tuples(store.ledger().filter("comment_fetched = 1"), "post_id") == [("gap",)]
 
 
+def test_a_compacted_store_holds_the_same_rows_and_one_entry_per_id(store, tmp_path):
+    compacted = compact_store(store, str(tmp_path))
+    assert contents(compacted) == contents(store) | {"fetch_status": LEDGER}
+
+
+def test_ingest_resumes_a_collection_imported_from_sqlite(spark, id_file, store, tmp_path):
+    expected = contents(store) | {"fetch_status": LEDGER}
+    with closing(sqlite3.connect(tmp_path / "old.db")) as connection, connection:
+        for table in EXPORTED_AS:
+            rows = [[str(v) if isinstance(v, datetime) else v for v in r] for r in expected[table]]
+            marks = ", ".join("?" * len(TABLES[table]))
+            connection.execute(f"CREATE TABLE {table} ({', '.join(TABLES[table])})")
+            connection.executemany(f"INSERT INTO {table} VALUES ({marks})", rows)
+    imported = import_sqlite_store(spark, str(tmp_path / "old.db"), str(tmp_path / "store"))
+    ingest(spark, id_file, responses(spark, *LANDED), imported.path)
+    assert all(tuples(imported.read(table)) == expected[table] for table in EXPORTED_AS)
+
+
 def test_unknown_modes_and_status_columns_are_refused(spark, id_file, tmp_path):
     with pytest.raises(ValueError, match="mode"):
         ingest(spark, id_file, responses(spark), str(tmp_path / "store"), "all")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +16,7 @@ from threadlake.runtime.scratch import scratch_folder, scratch_scope, shared_fol
 from threadlake.runtime.session import run_together
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.id_list import read_id_list, write_id_list
+from threadlake.sources.sqlite import read_sqlite
 from threadlake.sources.tables import append_rows
 
 PAIRS = {"key": "string", "value": "int"}
@@ -33,6 +36,16 @@ def test_id_list_round_trip(spark, tmp_path):
     assert tuples(read_id_list(spark, str(tmp_path / "ids"))) == ids
 
 
+@pytest.mark.parametrize("size", [0, 6, 7])
+def test_sqlite_ranges_cover_every_row_once(spark, tmp_path, size):
+    rows = [(None, "keyless"), *((f"k{n}", "é" * n or None) for n in range(size))]
+    with closing(sqlite3.connect(tmp_path / "a b.db")) as connection, connection:
+        connection.execute("CREATE TABLE pairs (key TEXT PRIMARY KEY, value)")
+        connection.executemany("INSERT INTO pairs VALUES (?, ?)", rows)
+    read = read_sqlite(spark, str(tmp_path / "a b.db"), "pairs", ["key", "value"], rows_per_task=3)
+    assert tuples(read) == rows
+
+
 def test_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
     table = tmp_path / "table"
     frame(spark, PAIRS, [("stored", 1)]).write.parquet(str(table))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake import catalog, schemas
 from threadlake.plans.ingest.job import MODES, ingest, seed_store
 from threadlake.plans.ingest.pages import open_requests
+from threadlake.plans.ingest.upkeep import compact_store, import_sqlite_store
 from threadlake.plans.prepare.job import ingest_and_prepare, prepare
 from threadlake.plans.prepare.refresh import RefreshedTables
 from threadlake.plans.prepare.rules import COMMENT_WINDOW, COMMUNITY_KEY, MAX_DEPTH, Rules
@@ -34,6 +35,8 @@ _OPTIONS = {
     "--community-key": {"default": COMMUNITY_KEY, "help": "key of a post's community object"},
     "--base-url": {"default": "", "help": "text to put before each request's path"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "--database": {"required": True, "help": "SQLite file, at the same path on all executors"},
+    "--to": {"required": True, "help": "folder for the new raw store"},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--out": {"help": "new folder for the result as Parquet; without it some rows are shown"},
     "name": {"help": "a query, as the command 'queries' lists them"},
@@ -92,6 +95,16 @@ def _refresh(args: argparse.Namespace) -> None:
     tables.refresh(store.read("posts"), store.read("comments"))
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Copy a raw store to a new one with few, well-sized files."""
+    compact_store(RawStore(get_session(), args.store), args.to)
+
+
+def _import_sqlite(args: argparse.Namespace) -> None:
+    """Copy a collection kept in a SQLite file to a new raw store."""
+    import_sqlite_store(get_session(), args.database, args.to)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run one query over a folder of tables."""
     _emit(catalog.queries()[args.name](get_session(), args.data), args)
@@ -111,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         "prepare": (_prepare, "--store", "--ready", *_RULES),
         "collect": (_collect, "--ids", "--responses", "--store", "--ready", *_RULES),
         "refresh": (_refresh, "--store", "--ready", *_RULES),
+        "compact": (_compact, "--store", "--to"),
+        "import-sqlite": (_import_sqlite, "--database", "--to"),
         "query": (_query, "name", "--data", "--out"),
         "queries": (_queries,),
     }
