@@ -49,4 +49,13 @@ def test_queries_are_listed_run_and_checked_by_name(unruly_dir, run, capsys):
     run("query", "", "audit_depth", f"--data={unruly_dir}")
     assert "children" in capsys.readouterr().out
     with pytest.raises(SystemExit):
-        run("query", "data", "no_such_query")
+        run("query", "", "no_such_query", f"--data={unruly_dir}")
+
+
+def test_a_kept_sample_is_a_folder_of_tables_for_other_queries(spark, unruly_dir, tmp_path, run):
+    sample, result = f"{tmp_path}/sample", f"{tmp_path}/result"
+    run("query", "", "sample_threads", f"--data={unruly_dir}", f"--out-dir={sample}", "--seed=3")
+    run("query", "", "post_engagement", f"--data={sample}", f"--out={result}")
+    drawn = catalog.queries()["sample_threads"](spark, unruly_dir, seed=3)
+    shown = ("post_id", "comments")
+    assert tuples(spark.read.parquet(result), *shown) == tuples(drawn, *shown)

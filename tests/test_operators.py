@@ -167,3 +167,10 @@ def test_hot_keys_are_those_above_one_percent(spark):
     lot = F.col("id") % 1000
     key = F.when(lot < 333, -1).when(lot < 353, -2).when(lot < 358, -3).when(lot < 900, F.col("id"))
     assert hot_keys(spark.range(1_500_000).select(key.alias("key")), "key") == [-1, None, -2]
+
+
+def test_shared_members_of_more_groups_than_one_product_takes(spark):
+    rows = [(str(n // 3), str(n)) for n in range(2400)]
+    table = frame(spark, {"member": "string", "group": "string"}, rows).coalesce(1)
+    expected = [(str(a), str(a // 3 * 3 + n), 1) for a in range(2400) for n in range(3)]
+    assert tuples(shared_members(table, "member", "group")) == sorted(expected)

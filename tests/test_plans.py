@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import final_plan
 from threadlake.operators.joins import lookup
 from threadlake.plans.analytics import queries as analytics
 from threadlake.plans.prepare import queries as prepare
 from threadlake.plans.quality import queries as quality
+from threadlake.runtime.session import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_SMALL_SIZES = {

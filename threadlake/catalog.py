@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +33,9 @@ def queries() -> dict[str, Query]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def options(query: Query) -> dict[str, Any]:
+    """A query's parameters after ``spark`` and ``data_dir``, with their defaults."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,13 @@ from threadlake.runtime.session import get_session
 from threadlake.sources.raw_store import RawStore
 from threadlake.streaming.responses import IngestStream
 
+
+def _instant(text: str) -> datetime:
+    """An ISO 8601 date or time, in UTC unless it has an offset."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 _OPTIONS = {
     "--ids": {"required": True, "help": "headerless CSV file, or folder of files, of post IDs"},
     "--responses": {"required": True, "help": "Parquet file or folder of landed responses"},
@@ -39,17 +46,17 @@ _OPTIONS = {
     "--to": {"required": True, "help": "folder for the new raw store"},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--out": {"help": "new folder for the result as Parquet; without it some rows are shown"},
-    "name": {"help": "a query, as the command 'queries' lists them"},
+    "--out-dir": {"help": "folder in which to keep the files that the query writes"},
+    "--seed": {"type": int, "help": "seed of the draw"},
+    "--cutoff": {"type": _instant, "help": "learn only from rows before this time"},
+    "--last-refresh": {"type": _instant, "help": "time of the earlier build"},
 }
 _RULES = ("--max-depth", "--window-hours", "--community-key")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.command is _query and args.name not in catalog.queries():
-        parser.error(f"unknown query {args.name!r}; the command 'queries' lists them")
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("threadlake").setLevel(logging.INFO)
     args.command(args)
@@ -107,7 +114,8 @@ def _import_sqlite(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run one query over a folder of tables."""
-    _emit(catalog.queries()[args.name](get_session(), args.data), args)
+    options = {name: getattr(args, name) for name in catalog.options(args.query)}
+    _emit(args.query(get_session(), args.data, **options), args)
 
 
 def _queries(_args: argparse.Namespace) -> None:
@@ -126,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, "--store", "--ready", *_RULES),
         "compact": (_compact, "--store", "--to"),
         "import-sqlite": (_import_sqlite, "--database", "--to"),
-        "query": (_query, "name", "--data", "--out"),
+        "query": (_query,),
         "queries": (_queries,),
     }
     parser = argparse.ArgumentParser(prog="threadlake")
@@ -136,9 +144,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
+    _add_queries(subparsers.choices["query"])
     return parser
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    subparsers = parser.add_subparsers(required=True, metavar="name")
+    for name, query in catalog.queries().items():
+        subparser, defaults = subparsers.add_parser(name), catalog.options(query)
+        for option in ("--data", "--out", *(f"--{key.replace('_', '-')}" for key in defaults)):
+            subparser.add_argument(option, **_OPTIONS[option])
+        subparser.set_defaults(query=query, **defaults)
+
+
 def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.responses).select(*schemas.RESPONSES)
 

@@ -171,7 +171,7 @@ def _is_one_value(text: Column, kind: str, holds: Callable[[Column, Column], Col
 
 
 def _opens_object(text: Column) -> Column:
-    return text.startswith("{") | F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return text.startswith("{") | F.btrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def _last_per_key(entries: Column) -> Column:

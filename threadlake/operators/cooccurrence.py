@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MEMBERS_PER_PRODUCT = 1024
+# The members, and the groups, that one matrix product takes in. It bounds the memory of a task.
+_BLOCK = 1024
 
 
 def shared_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -21,19 +22,21 @@ def shared_members(memberships: DataFrame, member: str, group: str) -> DataFrame
     ``M.T @ M`` counts all its pairs at once, so a task sends each pair of groups once per block.
     """
 
+    def products(lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        groups = lists.flatten().dictionary_encode()
+        names, lengths = groups.dictionary, lists.value_lengths().to_numpy()
+        matrix = np.zeros((len(lists), len(names)), np.float32)
+        matrix[np.repeat(np.arange(len(lists)), lengths), groups.indices.to_numpy()] = 1
+        for first in range(0, len(names), _BLOCK):
+            counts = matrix[:, first : first + _BLOCK].T @ matrix
+            a, b = np.nonzero(counts)
+            columns = [names.take(first + a), names.take(b), counts[a, b].astype(np.int64)]
+            yield pa.record_batch(columns, ["a", "b", "shared"])
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _MEMBERS_PER_PRODUCT):
-                lists = batch.column(0).slice(start, _MEMBERS_PER_PRODUCT)
-                groups = lists.flatten().dictionary_encode()
-                rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-                matrix = np.zeros((len(lists), len(groups.dictionary)), np.float32)
-                matrix[rows, groups.indices.to_numpy()] = 1
-                counts = matrix.T @ matrix
-                a, b = np.nonzero(counts)
-                names = groups.dictionary
-                columns = [names.take(a), names.take(b), pa.array(counts[a, b].astype(np.int64))]
-                yield pa.record_batch(columns, ["a", "b", "shared"])
+            for first in range(0, batch.num_rows, _BLOCK):
+                yield from products(batch["groups"].slice(first, _BLOCK))
 
     return (
         memberships.dropna(subset=[member, group])

@@ -77,9 +77,11 @@ def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.sessions(*read_archive(spark, data_dir))
 
 
-def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_authors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write a sketch per community and day, and estimate daily and weekly authors from these."""
-    path = f"{scratch_folder(spark, 'sketches')}/active_authors"
+    path = f"{out_dir or scratch_folder(spark, 'sketches')}/active_authors"
     written = write_table(sketches.author_sketches(*read_archive(spark, data_dir)), path)
     return sketches.active_authors(written)
 

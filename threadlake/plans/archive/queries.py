@@ -1,4 +1,4 @@
-"""Archive maintenance over a folder of tables. Results are written to a scratch folder."""
+"""Archive maintenance over a folder of tables. Files go to ``out_dir``, or to scratch space."""
 
 from __future__ import annotations
 
@@ -23,23 +23,27 @@ from threadlake.runtime.session import run_each
 from threadlake.sources.tables import read_archive, read_raw, read_table, read_tables
 
 
-def refresh_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_raw_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a copy of the raw posts that holds the latest available response for each."""
     raw_posts, responses = read_tables(spark, data_dir, "raw_posts", "api_responses")
-    merged = merges.merge_raw_posts(raw_posts, responses, _output(spark, "raw_posts"))
+    merged = merges.merge_raw_posts(raw_posts, responses, f"{_folder(spark, out_dir)}/raw_posts")
     return merged.select("post_id", "fetch_at", "response_id", "action", "raw_data")
 
 
-def archive_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_upsert_posts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the prepared posts into the archive: insert, update, and remove those since deleted."""
     raw_posts, archived = read_tables(spark, data_dir, "raw_posts", POSTS)
     posts = prepare_posts(raw_posts, *ready.POST_VALUES, "community")
     shown = ("author_id", "created_at", "title", "upvotes", "comment_count", "community_id")
-    merged = merges.merge_posts(archived, posts, _output(spark, POSTS))
+    merged = merges.merge_posts(archived, posts, f"{_folder(spark, out_dir)}/{POSTS}")
     return merged.select("id", "action", "fetch_at", *shown)
 
 
-def archive_upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_upsert_dimensions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the prepared authors and communities into the archive; the latest fetch wins."""
     raw_posts, raw_comments = read_raw(spark, data_dir)
     posts = prepare_posts(raw_posts, "author", "community")
@@ -51,48 +55,58 @@ def archive_upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def merge(name: str) -> DataFrame:
         stored = read_table(spark, data_dir, name)
-        return merges.merge_latest(stored, incoming[name], _output(spark, name))
+        return merges.merge_latest(stored, incoming[name], f"{_folder(spark, out_dir)}/{name}")
 
     return stack_labelled("table_name", run_each(spark, merge, incoming)).select(
         "table_name", "id", "action", "fetch_at", "name", "description", "karma"
     )
 
 
-def archive_merge_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_merge_comments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the prepared comments into the archive, one row per comment, stored by day."""
     archived, incoming = read_table(spark, data_dir, COMMENTS), ready_comments(spark, data_dir)
-    return merges.merge_comments(archived, incoming, _output(spark, COMMENTS)).select(
+    merged = merges.merge_comments(archived, incoming, f"{_folder(spark, out_dir)}/{COMMENTS}")
+    return merged.select(
         "id", "source", "copies", "fetch_at", "post_id", "author_id", "created_day", "upvotes"
     )
 
 
-def archive_purge_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_purge_authors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Carry the author deletions of the new collection back into the archive."""
     archive = read_named(spark, data_dir, POSTS, COMMENTS, POST_AUTHORS, COMMENT_AUTHORS)
     kinds = prepare_both(*read_raw(spark, data_dir))
     deleted = (kinds["posts"].deleted_author_ids, kinds["comments"].deleted_author_ids)
-    return merges.purge_authors(archive, *deleted, scratch_folder(spark, "archive"))
+    return merges.purge_authors(archive, *deleted, _folder(spark, out_dir))
 
 
-def export_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_id_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the archive's post IDs that the ledger does not know yet as the collector's input."""
-    ledger = read_table(spark, data_dir, "fetch_status")
-    return exports.export_unknown_ids(*read_archive(spark, data_dir), ledger, _output(spark, "ids"))
+    tables = read_tables(spark, data_dir, POSTS, COMMENTS, "fetch_status")
+    return exports.export_unknown_ids(*tables, f"{_folder(spark, out_dir)}/ids")
 
 
-def export_nested_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_nested_threads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild each archived post's reply tree and write it as one nested JSON document."""
-    return exports.export_threads(*read_archive(spark, data_dir), _output(spark, "threads"))
+    posts, comments = read_archive(spark, data_dir)
+    return exports.export_threads(posts, comments, f"{_folder(spark, out_dir)}/threads")
 
 
-def sample_threads(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def sample_threads(
+    spark: SparkSession, data_dir: str, seed: int = 0, out_dir: str | None = None
+) -> DataFrame:
     """Write a tenth of each community's posts with their comments and authors, and list them."""
-    folder = scratch_folder(spark, "sample")
+    folder = _folder(spark, out_dir)
     sample = exports.export_sample(read_named(spark, data_dir), folder, seed=seed)
     sizes = sample[COMMENTS].groupBy("post_id").agg(F.count("*").alias("comments"))
     posts = sample[POSTS].select(F.col("id").alias("post_id"), "community_id", "weight")
     return posts.join(sizes, "post_id", "left").fillna({"comments": 0})
 
 
-def _output(spark: SparkSession, name: str) -> str:
-    return f"{scratch_folder(spark, 'archive')}/{name}"
+def _folder(spark: SparkSession, out_dir: str | None) -> str:
+    return out_dir or scratch_folder(spark, "archive")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.operators.keyed import first_per_key
-from threadlake.sources.tables import read_table
+from threadlake.sources.tables import read_tables
 
 POSTS = "archive_posts"
 COMMENTS = "archive_comments"
@@ -18,7 +18,7 @@ COMMUNITIES = "archive_communities"
 def read_named(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Some of a folder's archive tables, or all five, by name."""
     names = names or (POSTS, COMMENTS, POST_AUTHORS, COMMENT_AUTHORS, COMMUNITIES)
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return dict(zip(names, read_tables(spark, data_dir, *names)))
 
 
 def current_comments(comments: DataFrame) -> DataFrame:

@@ -100,11 +100,11 @@ def request_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.open_requests(materialize(_seeded(spark, data_dir)), _responses(spark, data_dir))
 
 
-def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every faulty response, and tell which of them another attempt made good."""
     landed = _responses(spark, data_dir)
     faults = responses.faults(materialize(responses.judge_responses(landed).drop("body")))
-    path = f"{scratch_folder(spark, 'quarantine')}/rejects"
+    path = f"{out_dir or scratch_folder(spark, 'quarantine')}/rejects"
     return write_table(responses.with_bodies(faults, landed), path).drop("body")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.time import utc_day
@@ -53,41 +53,44 @@ def recommend(activities: DataFrame, count: int = 3, neighbours: int = 10) -> Da
     gains from each of the author's own communities that has it among the ``neighbours`` most alike
     in membership, the more so the more active the author is there.
 
-    The best are exact over all communities without pairing every author with each. One that gains
-    from none can be among them only if it is among the author's ``joined + count`` largest.
+    The best are exact over all communities, without pairing every author with each.
     """
     key = ["author_id", "community_id"]
-    own = materialize(activities.dropna(subset=key).groupBy(*key).count())
-    order = [F.desc("jaccard"), "community_b"]
-    alike = top_per_key(member_overlap(own), ["community_a"], order, neighbours).select(
-        F.col("community_a").alias("community_id"), "community_b", "jaccard"
-    )
-    by_likeness = lookup(own, alike, "community_id").select(
-        "author_id",
-        F.col("community_b").alias("community_id"),
-        (F.log1p("count") * F.col("jaccard")).alias("likeness"),
-    )
-
-    sizes = own.groupBy("community_id").agg(F.count("*").alias("members"))
-    reaches, figures = materialize_measured(
-        own.groupBy("author_id").agg((F.count("*") + count).cast("int").alias("reach")),
-        most=F.max("reach"),
-    )
-    by_size = [F.desc("members"), "community_id"]
-    largest = sizes.orderBy(*by_size).limit(figures["most"] or 0)
-    by_popularity = lookup(
-        reaches.select("author_id", F.explode(F.sequence(F.lit(1), "reach")).alias("rank")),
-        largest.select("community_id", F.row_number().over(Window.orderBy(*by_size)).alias("rank")),
-        "rank",
-    ).select(*key, F.lit(0.0).alias("likeness"))
-
+    joined = materialize(activities.dropna(subset=key).groupBy(*key).count())
+    sizes = joined.groupBy("community_id").agg(F.count("*").alias("members"))
     candidates = (
-        stack([by_likeness, by_popularity])
+        stack([_like_communities(joined, neighbours), _largest_communities(joined, sizes, count)])
         .groupBy(*key)
-        .agg(F.sum("likeness").alias("likeness"))
-        .join(own, key, "left_anti")
+        .agg(F.coalesce(F.sum("likeness"), F.lit(0.0)).alias("likeness"))
+        .join(joined, key, "left_anti")
     )
+    # Nine decimals keep the order of a sum's terms from deciding between equal scores.
     score = F.round(F.col("likeness") + _POPULARITY_WEIGHT * F.log1p("members"), 9)
     scored = lookup(candidates, sizes, "community_id").withColumn("score", score)
     best = top_per_key(scored, ["author_id"], [F.desc("score"), "community_id"], count)
     return best.select("author_id", "position", "community_id", "score")
+
+
+def _like_communities(joined: DataFrame, neighbours: int) -> DataFrame:
+    order = [F.desc("jaccard"), "community_b"]
+    alike = top_per_key(member_overlap(joined), ["community_a"], order, neighbours)
+    paired = lookup(joined, alike.withColumnRenamed("community_a", "community_id"), "community_id")
+    return paired.select(
+        "author_id",
+        F.col("community_b").alias("community_id"),
+        (F.log1p("count") * F.col("jaccard")).alias("likeness"),
+    )
+
+
+def _largest_communities(joined: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """For each author, enough of the largest communities to include ``count`` new ones.
+
+    A smaller community can beat these only through likeness, and is then a candidate anyway.
+    """
+    needs = joined.groupBy("author_id").agg((F.count("*") + count).cast("int").alias("needed"))
+    needs, figures = materialize_measured(needs, most=F.max("needed"))
+    rank = F.struct(-F.col("members"), "community_id")
+    largest = sizes.orderBy(rank).limit(figures["most"] or 0)
+    in_order = largest.agg(F.sort_array(F.collect_list(rank))["community_id"]).scalar()
+    own = F.slice(in_order, 1, F.col("needed"))
+    return needs.select("author_id", F.explode(own).alias("community_id"))

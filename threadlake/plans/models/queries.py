@@ -26,18 +26,21 @@ STORE_CUTOFF = datetime(2025, 3, 12, tzinfo=UTC)
 
 
 def predict_post_commented(
-    spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = ARCHIVE_CUTOFF,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Learn which archived posts draw any comment, and score those made from ``cutoff`` on."""
     posts, comments = read_archive(spark, data_dir)
     answered = current_comments(comments).select("post_id").distinct()
     posts = posts.withColumnRenamed("id", "post_id")
     labelled = mark_matches(posts, answered, "post_id", "commented")
-    return _learn_and_score(labelled, "commented", cutoff)
+    return _learn_and_score(labelled, "commented", cutoff, _model_dir(spark, out_dir))
 
 
 def predict_post_deletion(
-    spark: SparkSession, data_dir: str, cutoff: datetime = STORE_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = STORE_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
     """Learn which stored posts get deleted, and score those made from ``cutoff`` on."""
     keys = ("title", "content", "url", "author_id", "created_at", "is_deleted", "community.id")
@@ -45,14 +48,17 @@ def predict_post_deletion(
         {"community_id": F.col("community.id"), "created_at": F.col("created")}
     )
     labelled = posts.withColumnsRenamed({"id": "post_id", "flagged": "deleted"})
-    return _learn_and_score(materialize(labelled), "deleted", cutoff)
+    return _learn_and_score(materialize(labelled), "deleted", cutoff, _model_dir(spark, out_dir))
 
 
 def classify_post_community(
-    spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = ARCHIVE_CUTOFF,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Learn each community's wording, and suggest a community for every post not learnt from."""
-    posts, model_dir = read_table(spark, data_dir, POSTS), _model_dir(spark)
+    posts, model_dir = read_table(spark, data_dir, POSTS), _model_dir(spark, out_dir)
     known = (F.isnotnull("community_id") & (F.col("created_at") < cutoff)).eqNullSafe(True)
     train_community(posts.filter(known), model_dir)
     suggested = predict_community(posts.filter(~known), model_dir)
@@ -78,12 +84,12 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_shares(posts, topics.learn_topics(posts))
 
 
-def _learn_and_score(posts: DataFrame, outcome: str, cutoff: datetime) -> DataFrame:
-    model_dir, earlier = _model_dir(posts.sparkSession), F.col("created_at") < cutoff
+def _learn_and_score(posts: DataFrame, outcome: str, cutoff: datetime, model_dir: str) -> DataFrame:
+    earlier = F.col("created_at") < cutoff
     train_outcome(posts.filter(earlier), outcome, model_dir)
     scored = predict_outcome(posts.filter(~earlier), model_dir)
     return scored.select("post_id", outcome, "probability")
 
 
-def _model_dir(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'model')}/model"
+def _model_dir(spark: SparkSession, out_dir: str | None) -> str:
+    return f"{out_dir or scratch_folder(spark, 'model')}/model"

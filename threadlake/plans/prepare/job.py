@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.ingest.job import ingest
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
@@ -102,21 +101,17 @@ def ingest_and_prepare(
 
 def _filter_counts(kind: str, screened: Screened, authors: DataFrame) -> dict[str, FilterCount]:
     """The counts of one kind's filters, in the order in which they apply."""
-    parts = {"row": screened.judged, "deleted": screened.deleted_author_ids, "kept": authors}
     eligible = F.col("eligible")
-    rows, deleted, kept, unflagged, in_reach, retained = (
-        stack_labelled("part", parts)
-        .agg(
-            *(F.count_if(F.col("part") == part) for part in parts),
-            F.count_if(~F.col("flagged")),
-            F.count_if(eligible),
-            F.count_if(eligible & ~F.col("by_deleted_author")),
-        )
-        .first()
-    )
+    rows, unflagged, in_window, retained = screened.judged.agg(
+        F.count("*"),
+        F.count_if(~F.col("flagged")),
+        F.count_if(eligible),
+        F.count_if(eligible & ~F.col("by_deleted_author")),
+    ).first()
+    deleted_authors = screened.deleted_author_ids.count()
     counts = {f"flagged_{kind}s": FilterCount(rows - unflagged, unflagged)}
     if kind == "comment":
-        counts["comment_window"] = FilterCount(unflagged - in_reach, in_reach)
-    counts[f"deleted_{kind}_authors"] = FilterCount(deleted, kept)
-    counts[f"{kind}s_by_deleted_authors"] = FilterCount(in_reach - retained, retained)
+        counts["comment_window"] = FilterCount(unflagged - in_window, in_window)
+    counts[f"deleted_{kind}_authors"] = FilterCount(deleted_authors, authors.count())
+    counts[f"{kind}s_by_deleted_authors"] = FilterCount(in_window - retained, retained)
     return counts

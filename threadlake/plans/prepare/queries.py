@@ -33,9 +33,9 @@ from threadlake.sources.working_copy import copy_id_list, copy_store
 LAST_REFRESH = datetime(2025, 3, 14, tzinfo=UTC)
 
 
-def raw_to_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_ready(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw tables, write the five ready tables, and describe each as written."""
-    prepared = prepare(spark, data_dir, scratch_folder(spark, "ready"))
+    prepared = prepare(spark, data_dir, out_dir or scratch_folder(spark, "ready"))
     summaries = {
         name: conform(rows, {"id": "string", "fetch_at": "timestamp"}).agg(
             F.count("*").alias("row_count"),
@@ -110,7 +110,7 @@ def ready_comment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ready.authors_table(_screened(spark, data_dir, "author")["comments"])
 
 
-def expand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all posts and all reply levels as two unfiltered wide tables, and show them as one."""
     raw_posts, raw_comments = read_raw(spark, data_dir)
     posts, comments = run_together(
@@ -118,7 +118,8 @@ def expand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(payloads.wide_posts, raw_posts),
         partial(payloads.wide_comments, raw_comments),
     )
-    written = write_tables({"posts": posts, "comments": comments}, scratch_folder(spark, "wide"))
+    folder = out_dir or scratch_folder(spark, "wide")
+    written = write_tables({"posts": posts, "comments": comments}, folder)
     return stack_labelled("_table", with_common_types(written))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from threadlake.schemas import Fields
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<name>.parquet`` of a folder, one file or many, or else its subfolder ``<name>``."""
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.parquet(path if files.exists(spark, path) else f"{data_dir}/{name}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables of one folder."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several tables of one folder, listing their files at the same time."""
+    return list(run_each(spark, partial(read_table, spark, data_dir), names).values())
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -7,14 +7,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.parsing import spread
+from threadlake.operators.parsing import estimated_bytes, spread
 from threadlake.runtime import files
 from threadlake.runtime.scratch import scratch_folder
-from threadlake.runtime.session import run_together
+from threadlake.runtime.session import run_together, settings
 from threadlake.streaming.job import StreamJob
 
 BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
 
 def replay(
     job: StreamJob, *tables: DataFrame, order: Column | None = None, batches: int = BATCHES
@@ -25,27 +28,41 @@ def replay(
     be. Batches follow the numeric ``order`` if one is given. Otherwise they are dealt by a hash of
     each table's first column, so that most rows come late.
     """
-    spark, waiting = job.spark, scratch_folder(job.spark, "replay")
-    writes = []
-    for index, rows in enumerate(tables):
-        number = _batch_number(rows, order, batches)
-        for batch in range(batches):
-            part = spread(rows.filter(number == batch))
-            writes.append(partial(part.write.parquet, f"{waiting}/{index}-{batch}"))
-    run_together(spark, *writes)
-
+    spark = job.spark
+    waiting = run_together(spark, *(partial(_cut, rows, order, batches) for rows in tables))
     landing = [scratch_folder(spark, "landing") for _ in tables]
     for batch in range(batches):
-        for index, folder in enumerate(landing):
-            parts = files.matching(spark, f"{waiting}/{index}-{batch}/part-*")
-            files.move_into(spark, parts, folder)
-        job.catch_up(*landing)
+        for parts, folder in zip(waiting, landing):
+            files.move_into(spark, parts[batch], folder)
+        # A stream copies the session's settings when it starts.
+        with settings(spark, {_PARTITIONS: str(_state_partitions(*tables))}):
+            query = job.start(*landing)
+        query.awaitTermination()
     return job.result()
 
 
+def _cut(rows: DataFrame, order: Column | None, batches: int) -> list[list[str]]:
+    """Write a table as batches, and return the files of each."""
+    spark, number = rows.sparkSession, _batch_number(rows, order, batches)
+    folder = scratch_folder(spark, "replay")
+
+    def write(batch: int) -> list[str]:
+        spread(rows.filter(number == batch)).write.parquet(f"{folder}/{batch}")
+        return files.matching(spark, f"{folder}/{batch}/part-*")
+
+    return run_together(spark, *(partial(write, batch) for batch in range(batches)))
+
+
 def _batch_number(rows: DataFrame, order: Column | None, batches: int) -> Column:
     if order is None:
         return F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches))
     quantiles = [(batch + 1) / batches for batch in range(batches)]
     ends = rows.select(F.percentile_approx(order, quantiles)).first()[0] or []
     return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
+def _state_partitions(*tables: DataFrame) -> int:
+    """The session's partitions, or fewer for a small input: state stores are never coalesced."""
+    spark = tables[0].sparkSession
+    needed = sum(map(estimated_bytes, tables)) // _BYTES_PER_PARTITION
+    return min(int(spark.conf.get(_PARTITIONS)), max(needed, spark.sparkContext.defaultParallelism))
