@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan, stated
+from threadlake import catalog
 from threadlake.operators.joins import lookup
 from threadlake.plans.analytics import queries as analytics
 from threadlake.plans.prepare import queries as prepare
@@ -55,3 +56,9 @@ def test_copies_are_dropped_before_the_shuffle_and_texts_are_not_read(spark, unr
 
 def test_reconciling_reads_no_payload(spark, unruly_dir):
     assert "raw_data" not in final_plan(quality.ledger_reconcile(spark, unruly_dir))
+
+
+@pytest.mark.parametrize("name", ["ingest_round", "ready_comments", "thread_roots"])
+def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, unruly_dir, name):
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(catalog.queries()[name](spark, unruly_dir), stated(name, unruly_dir))

@@ -31,6 +31,12 @@ def lookup(
     return joined.drop("_digest")
 
 
+def is_broadcast(dimension: DataFrame) -> bool:
+    """Whether Spark finds a dimension small enough to join without shuffling the facts."""
+    limit = dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(dimension) <= limit
+
+
 def mark_matches(facts: DataFrame, distinct_keys: DataFrame, on: str, name: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key is listed. A null key never is."""
     marks = distinct_keys.select(on, F.lit(True).alias(name))
@@ -54,7 +60,7 @@ def salted_join(
     dimension: DataFrame,
     on: str,
     spread_by: Column | str,
-    salts: int,
+    salts: int = 1024,
     how: str = "inner",
     only: Sequence | None = None,
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import insert_if_absent
-from threadlake.plans.ingest.ledger import completion_entries, new_entries, pending
+from threadlake.plans.ingest.ledger import entries, new_entries, pending
 from threadlake.plans.ingest.pages import reached_pages
 from threadlake.plans.ingest.responses import (
     ARRIVAL,
@@ -45,11 +45,9 @@ class Work(ABC):
 
     def __init__(self, store: RawStore, responses: DataFrame) -> None:
         self.store = store
-        self.ledger = store.ledger()
         self.responses = responses.filter(F.col("kind") == self.kind)
-        judged = judge_responses(self.responses).drop("body")
-        wanted = pending(self.ledger, self.status_column)
-        self.judged = materialize(lookup(judged, wanted, "post_id"))
+        wanted = materialize(pending(store.ledger(), self.status_column))
+        self.judged = materialize(judge_responses(self.responses, only=wanted).drop("body"))
 
     @abstractmethod
     def new_rows(self) -> DataFrame:
@@ -57,7 +55,7 @@ class Work(ABC):
 
     @abstractmethod
     def finished_ids(self) -> DataFrame:
-        """The IDs whose work is done once the new rows are saved."""
+        """The distinct pending IDs whose work is done once the new rows are saved."""
 
     def save(self) -> int:
         """Append the new raw rows."""
@@ -71,8 +69,7 @@ class Work(ABC):
 
     def mark(self) -> int:
         """Set the ledger's flag for the finished IDs."""
-        done = completion_entries(self.ledger, self.finished_ids(), self.status_column)
-        return self.store.append("fetch_status", done)
+        return self.store.append("fetch_status", entries(self.finished_ids(), self.status_column))
 
 
 class CommentWork(Work):
@@ -104,7 +101,7 @@ class PostWork(Work):
         return with_bodies(new, self.responses).withColumnRenamed("body", "raw_data")
 
     def finished_ids(self) -> DataFrame:
-        return self.judged.dropna(subset=["post_key"]).select("post_id")
+        return self.judged.dropna(subset=["post_key"]).select("post_id").distinct()
 
 
 MODES = {"comments": (CommentWork,), "posts": (PostWork,), "both": (CommentWork, PostWork)}

@@ -13,9 +13,9 @@ from threadlake.plans.ingest.responses import ARRIVAL, REQUEST, judge_responses,
 from threadlake.runtime.scratch import materialize
 
 
-def judge_pages(responses: DataFrame) -> DataFrame:
+def judge_pages(responses: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The comment responses without their bodies, with the number of comments each ``offered``."""
-    judged = judge_responses(responses.filter(F.col("kind") == "comments"))
+    judged = judge_responses(responses.filter(F.col("kind") == "comments"), only)
     return judged.withColumn("offered", F.size(offers(F.col("body")))).drop("body", "post_key")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.json import JsonValue, parse
 from threadlake.operators import keyed
-from threadlake.operators.joins import lookup
 from threadlake.operators.parsing import compute_once, spread
 from threadlake.plans.ingest import ledger, pages, responses
 from threadlake.plans.ingest.job import ingest, seed_store
@@ -84,9 +83,8 @@ def seed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that a pending post's chain reaches, with the number of comments it offers."""
-    judged = pages.judge_pages(_responses(spark, data_dir))
-    wanted = lookup(judged, ledger.pending(_seeded(spark, data_dir), "comment_fetched"), "post_id")
-    reached = pages.reached_pages(wanted)
+    judged = pages.judge_pages(_responses(spark, data_dir), _pending_chains(spark, data_dir))
+    reached = pages.reached_pages(judged)
     return reached.select("post_id", "page_no", "response_id", "page_cursor", "has_more", "offered")
 
 
@@ -153,8 +151,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the landed pages take the chain of each post whose comments are pending."""
-    wanted = materialize(ledger.pending(_seeded(spark, data_dir), "comment_fetched"))
-    judged = lookup(pages.judge_pages(_responses(spark, data_dir)), wanted, "post_id")
+    wanted = _pending_chains(spark, data_dir)
+    judged = pages.judge_pages(_responses(spark, data_dir), wanted)
     return pages.chain_status(wanted, judged, offered=F.sum("offered"))
 
 
@@ -187,6 +185,10 @@ def _seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.seeded(read_table(spark, data_dir, "fetch_status"), id_list_scan(spark, data_dir))
 
 
+def _pending_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(ledger.pending(_seeded(spark, data_dir), "comment_fetched"))
+
+
 def _mark_new(rows: DataFrame, before: DataFrame, key: str) -> DataFrame:
     known = before.select(key, F.lit(False).alias("is_new"))
     return rows.join(known, key, "left").fillna({"is_new": True})

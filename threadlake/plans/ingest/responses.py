@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake import schemas
 from threadlake.functions.json import JsonValue, is_json_object, let, parse
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import is_broadcast, lookup
 from threadlake.operators.keyed import first_per_key
 from threadlake.operators.parsing import compute_once, spread
 
@@ -22,14 +22,26 @@ _ENVELOPE = {
 }
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def judge_responses(responses: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Add what ingest needs to know about each response, so that later steps can skip the body.
 
     * ``reason``: null if it is sound, else ``not_object``, ``no_post_id`` or ``no_cursor``;
     * ``post_key``: for a sound post, ``post.id``, or ``id`` if the body has no key ``post``;
     * ``has_more``: for a page, whether it says that more pages follow;
     * ``next_cursor``: the cursor to follow, if so.
+
+    ``only`` keeps the responses for its distinct ``post_id`` values. A list small enough to be
+    broadcast is applied first and saves the parsing of all others. A larger one is applied last,
+    so that callers who drop the body do not shuffle it.
     """
+    if only is None:
+        return _judge(spread(responses))
+    if is_broadcast(only):
+        return _judge(lookup(spread(responses), only, "post_id"))
+    return lookup(_judge(spread(responses)), only, "post_id")
+
+
+def _judge(responses: DataFrame) -> DataFrame:
     text, is_post = F.col("body"), F.col("kind") == "post"
     body = JsonValue(text, F.col("_envelope"))
     wrapped_id, cursor = body["post"]["id"], body["next_cursor"]
@@ -47,7 +59,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("_findings.has_more") & F.isnull("_findings.next_cursor"), "no_cursor")
     )
     envelope = F.when(is_json_object(text), parse(text, _ENVELOPE))
-    parsed = compute_once(spread(responses), "_envelope", envelope)
+    parsed = compute_once(responses, "_envelope", envelope)
     return compute_once(parsed, "_findings", findings).select(
         *responses.columns, reason.alias("reason"), "_findings.*"
     )

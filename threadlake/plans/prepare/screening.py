@@ -34,8 +34,6 @@ from threadlake.runtime.scratch import materialize
 POST_RULE_KEYS = ("author_id", "created_at", "is_deleted", "author.id", "author.deletedAt")
 COMMENT_RULE_KEYS = ("post_id", *POST_RULE_KEYS)
 
-_SALTS_PER_BUSY_POST = 1024
-
 
 @dataclass(frozen=True)
 class Screened:
@@ -127,9 +125,7 @@ def place_comments(
         .when(delay > micros(window), "too_late")
         .otherwise("within")
     )
-    placed = salted_join(
-        comments, times, "post_id", "root_id", _SALTS_PER_BUSY_POST, "left", only=busy_posts
-    )
+    placed = salted_join(comments, times, "post_id", "root_id", how="left", only=busy_posts)
     return placed.withColumns({"delay_us": delay, "placement": placement}).drop("_posted", "_known")
 
 

@@ -14,20 +14,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-def get_session(app_name: str = "threadlake") -> SparkSession:
-    """The session that ``spark-submit`` configured.
-
-    The streams accept rows of any lateness, so their state is kept on disk unless the cluster
-    chose a state store itself.
-    """
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    return spark
+def get_session() -> SparkSession:
+    """The session that ``spark-submit`` configured, or else a local one."""
+    return SparkSession.builder.appName("threadlake").getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

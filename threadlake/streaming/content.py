@@ -20,7 +20,7 @@ from threadlake.runtime.scratch import materialize_counted
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.streaming.job import AggregatingJob, BatchwiseJob, StreamJob
 
-SALTS = 16
+SALTS_PER_POST = 8
 
 
 class LatestAuthorsStream(AggregatingJob):
@@ -97,7 +97,7 @@ class CommentsInWindowStream(StreamJob):
 
     inputs = (schemas.RAW_POSTS, schemas.RAW_COMMENTS)
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int = SALTS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, salts: int = SALTS_PER_POST) -> None:
         super().__init__(spark, folder)
         self.salts = salts
 
@@ -147,7 +147,7 @@ class CommunityHourlyStream(AggregatingJob):
         measures = ("comments", "commenters")
         counts = (F.count_if(F.col("counts") == measure).alias(measure) for measure in measures)
         return (
-            salted_join(rows, self.communities, "post_id", "id", SALTS, only=self.busy_posts)
+            salted_join(rows, self.communities, "post_id", "id", only=self.busy_posts)
             .select(
                 "community_id",
                 utc_hour("created_at").alias("hour_start"),

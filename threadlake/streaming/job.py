@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadlake.runtime.scratch import scratch_scope
+from threadlake.runtime.session import settings
 from threadlake.schemas import Fields, table_ddl
 from threadlake.sources.batches import UpsertTable
 
+# Without a watermark state only grows, so it belongs on disk. The session's own choice wins.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Read folders of landing Parquet files, one for each layout in ``inputs``."""
@@ -42,7 +51,10 @@ class StreamJob(ABC):
             streams.append(reader.parquet(path))
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        state = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        # A stream copies the session's settings when it starts.
+        with settings(self.spark, state):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *landing: str) -> None:
         """Process everything that has landed since the last run."""

@@ -34,7 +34,6 @@ def replay(
     for batch in range(batches):
         for parts, folder in zip(waiting, landing):
             files.move_into(spark, parts[batch], folder)
-        # A stream copies the session's settings when it starts.
         with settings(spark, {_PARTITIONS: str(_state_partitions(*tables))}):
             query = job.start(*landing)
         query.awaitTermination()
