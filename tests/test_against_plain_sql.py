@@ -1,7 +1,9 @@
-"""Every query that plain SQL can state must return what that SQL returns."""
+"""Every query that plain SQL can state returns that, without cross joins or per-row Python."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support import assert_same_rows, stated
@@ -12,4 +14,7 @@ QUERIES = catalog.queries()
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in plain_sql.names()])
 def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), stated(name, data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, stated(name, data_dir))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("NestedLoop|Cartesian|BatchEvalPython", plan)

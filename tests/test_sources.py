@@ -12,7 +12,13 @@ import pytest
 
 from tests.support import frame, tuples
 from threadlake.runtime import files
-from threadlake.runtime.scratch import scratch_folder, scratch_scope, shared_folder
+from threadlake.runtime.scratch import (
+    discard,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from threadlake.runtime.session import run_together
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.id_list import read_id_list, write_id_list
@@ -94,6 +100,15 @@ def test_a_scope_removes_only_its_own_folders(spark):
     assert files.exists(spark, outer) and not files.exists(spark, inner)
 
 
+def test_only_a_materialized_table_can_be_discarded(spark, tmp_path):
+    table = materialize(frame(spark, PAIRS, [("a", 1)]))
+    table.write.parquet(str(tmp_path / "kept"))
+    kept = spark.read.parquet(str(tmp_path / "kept"))
+    discard(kept)
+    discard(table)
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (kept, table)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
 from threadlake.operators.parsing import compute_once
-from threadlake.runtime.scratch import materialize, materialize_counted
+from threadlake.runtime.scratch import discard, materialize, materialize_counted
 
 MOST_LINKS_IN_ONE_ROW = 10_000
 
@@ -78,6 +78,7 @@ def _walk_by_doubling(links: DataFrame, key: str, node: str, successor: str) ->
         )
         further = state.select(key, F.col("_node").alias("_ahead"), F.col("_ahead").alias("_next"))
         doubled = lookup(state, further, [key, "_ahead"], "left")
+        previous = state
         state, newly_reached = materialize_counted(
             doubled.join(arrivals, [key, "_node"], "left").select(
                 key,
@@ -87,6 +88,7 @@ def _walk_by_doubling(links: DataFrame, key: str, node: str, successor: str) ->
             ),
             where=F.col("step") > stride,
         )
+        discard(previous)
         stride *= 2
     steps = state.dropna(subset=["step"]).drop("_ahead")
     return links.select("*", own).join(steps, [key, "_node"]).drop("_node")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlake.operators.graphs.numbering import ENDS, both_ways, number_nodes
 from threadlake.operators.joins import lookup
-from threadlake.runtime.scratch import materialize, materialize_counted
+from threadlake.runtime.scratch import discard, materialize, materialize_counted
 
 STEPS_PER_PASS = 4
 MANY_LINKS = 20_000_000
@@ -29,17 +31,17 @@ def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
     # A loop on each node brings its own bound along, to tell whether a step has moved it.
     links = neighbours.union(graph.names.select("node", "node"))
 
-    bounds = _lower_bounds(degrees.withColumnRenamed("degree", "bound"), links)
-    while True:
-        bounds, moved = materialize_counted(bounds, where=F.col("bound") < F.col("before"))
-        if not moved:
-            cores = bounds.select("node", F.col("bound").cast("int").alias("core_number"))
-            return graph.named(degrees.join(cores, "node"))
-        if size >= many_links:
-            bounds = _lower_affected(bounds, links)
+    bounds, moved = degrees.withColumnRenamed("degree", "bound"), None
+    while moved != 0:
+        if moved and size >= many_links:
+            lowered = _lower_affected(bounds, links)
         else:
-            for _ in range(STEPS_PER_PASS):
-                bounds = _lower_bounds(bounds, links)
+            lowered = reduce(_lower_bounds, [links] * STEPS_PER_PASS, bounds)
+        lowered, moved = materialize_counted(lowered, where=F.col("bound") < F.col("before"))
+        discard(bounds)
+        bounds = lowered
+    cores = bounds.select("node", F.col("bound").cast("int").alias("core_number"))
+    return graph.named(degrees.join(cores, "node"))
 
 
 def _lower_affected(bounds: DataFrame, links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlake.operators.graphs.numbering import number_nodes
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack
-from threadlake.runtime.scratch import materialize, materialize_measured
+from threadlake.runtime.scratch import discard, materialize, materialize_measured
 
 STEPS_PER_PASS = 11
 
@@ -38,12 +38,14 @@ def pagerank(
     shares = lookup(weighted, sent, "source").select("source", "target", share)
     links = materialize(stack([shares, loops]))
 
-    scores, start, blending, allowed = graph.names, F.lit(1.0), True, float("inf")
+    scores, start = graph.names.select("node"), F.lit(1.0)
+    blending, allowed = True, float("inf")
     for _ in range(most_passes):
-        scores = scores.select("node", start.alias("s0"))
+        previous, scores = scores, scores.select("node", start.alias("s0"))
         for step in range(STEPS_PER_PASS):
             scores = _step(scores, links, step, damping)
         scores, figures = materialize_measured(scores, **_figures())
+        discard(previous)
         if figures["total"] is None or figures["worst"] <= tolerance:
             score = F.col(f"s{STEPS_PER_PASS}") / F.lit(figures["total"])
             return graph.named(scores.select("node", score.alias("score")))

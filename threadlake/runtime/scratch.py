@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from threadlake.runtime.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,11 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder. It lasts until its ``scratch_scope``, or else the application, ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"threadlake-{label}")
-    scope = _scope.get()
-    if scope is not None:
-        scope.append(folder)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -63,9 +61,11 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several uses."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[table] = folder
+    return table
 
 
 def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -80,3 +80,17 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     count = F.count("*") if where is None else F.count_if(where)
     table, figures = materialize_measured(rows, count=count)
     return table, figures["count"]
+
+
+def discard(table: DataFrame) -> None:
+    """Free a materialized table that nothing reads any more; other DataFrames are left alone."""
+    if folder := _folder_of.pop(table, None):
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), f"threadlake-{label}")
+    scope = _scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
