@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threadlake.functions.json import UNREAD, JsonValue, is_json, parse
@@ -10,12 +10,10 @@ from threadlake.functions.text import preview
 from threadlake.schemas import Fields, ddl
 
 
-def flatten_tree(
-    rows: DataFrame, text: str, fields: Fields, children: str, max_depth: int | None
-) -> DataFrame:
-    """Replace a column of JSON trees by one row per object, down to ``max_depth`` or without end.
+def tree_nodes(text: str, fields: Fields, children: str, max_depth: int | None) -> Column:
+    """List the objects of the JSON tree in a column, down to ``max_depth`` or without end.
 
-    Each row keeps the other columns of its tree and gains:
+    Each comes with:
 
     * ``path``: ``0`` for the root, else the parent's path, a dot and the position in its list;
     * ``level``: 0 for the root;
@@ -33,8 +31,13 @@ def flatten_tree(
     nodes_type = f"array<{ddl({**layout, 'parsed': fields})}>"
 
     def node(path: Column, level: Column, enclosing_id: Column, json: Column) -> Column:
-        values = zip((path, level, enclosing_id, json, parse(json, fields)), (*layout, "parsed"))
-        return F.struct(*(value.alias(name) for value, name in values))
+        return F.struct(
+            path.alias("path"),
+            level.alias("level"),
+            enclosing_id.alias("enclosing_id"),
+            json.alias("json"),
+            parse(json, fields).alias("parsed"),
+        )
 
     def children_of(parent: Column) -> Column:
         value = JsonValue(parent["json"], parent["parsed"])
@@ -64,5 +67,4 @@ def flatten_tree(
     root = node(F.lit("0"), F.lit(0), F.lit(None), F.col(text))
     roots = F.filter(F.array(root).cast(nodes_type), is_readable)
     start = F.array(roots).cast(f"array<{nodes_type}>")
-    nodes = F.aggregate(F.array_repeat(F.lit(0), steps), start, descend, F.flatten)
-    return rows.select("*", F.inline(nodes)).drop(text)
+    return F.aggregate(F.array_repeat(F.lit(0), steps), start, descend, F.flatten)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,30 +43,6 @@ def judge_responses(responses: DataFrame, only: DataFrame | None = None) -> Data
     return lookup(_judge(spread(responses)), only, "post_id")
 
 
-def _judge(responses: DataFrame) -> DataFrame:
-    text, is_post = F.col("body"), F.col("kind") == "post"
-    body = JsonValue(text, F.col("_envelope"))
-    wrapped_id, cursor = body["post"]["id"], body["next_cursor"]
-    is_bare = body["id"].truthy() & ~F.array_contains(F.json_object_keys(text), "post")
-    post_key = F.when(wrapped_id.truthy(), wrapped_id.parsed).when(is_bare, body["id"].parsed)
-    has_more = ~is_post & body["has_more"].truthy()
-    findings = F.struct(
-        F.when(is_post, post_key).alias("post_key"),
-        has_more.alias("has_more"),
-        F.when(has_more & cursor.truthy(), cursor.parsed).alias("next_cursor"),
-    )
-    reason = (
-        F.when(body.parsed.isNull(), "not_object")
-        .when(is_post & F.isnull("_findings.post_key"), "no_post_id")
-        .when(F.col("_findings.has_more") & F.isnull("_findings.next_cursor"), "no_cursor")
-    )
-    envelope = F.when(is_json_object(text), parse(text, _ENVELOPE))
-    parsed = compute_once(responses, "_envelope", envelope)
-    return compute_once(parsed, "_findings", findings).select(
-        *responses.columns, reason.alias("reason"), "_findings.*"
-    )
-
-
 def first_answers(judged: DataFrame) -> DataFrame:
     """The earliest sound post response for each ID that was asked for."""
     sound = judged.dropna(subset=["post_key"]).select("post_id", "post_key", *ARRIVAL)
@@ -127,3 +105,31 @@ def faults(judged: DataFrame) -> DataFrame:
         "left",
     )
     return matched.drop("_request").fillna({"repaired": False})
+
+
+def _judge(responses: DataFrame) -> DataFrame:
+    envelope, findings, reason = _verdict_expressions()
+    judged = compute_once(compute_once(responses, "_envelope", envelope), "_findings", findings)
+    return judged.select(*responses.columns, reason.alias("reason"), "_findings.*")
+
+
+@cache
+def _verdict_expressions() -> tuple[Column, Column, Column]:
+    """The parsed ``_envelope`` of a body, the ``_findings`` in it, and the reason in those."""
+    text, is_post = F.col("body"), F.col("kind") == "post"
+    body = JsonValue(text, F.col("_envelope"))
+    wrapped_id, cursor = body["post"]["id"], body["next_cursor"]
+    is_bare = body["id"].truthy() & ~F.array_contains(F.json_object_keys(text), "post")
+    post_key = F.when(wrapped_id.truthy(), wrapped_id.parsed).when(is_bare, body["id"].parsed)
+    has_more = ~is_post & body["has_more"].truthy()
+    findings = F.struct(
+        F.when(is_post, post_key).alias("post_key"),
+        has_more.alias("has_more"),
+        F.when(has_more & cursor.truthy(), cursor.parsed).alias("next_cursor"),
+    )
+    reason = (
+        F.when(body.parsed.isNull(), "not_object")
+        .when(is_post & F.isnull("_findings.post_key"), "no_post_id")
+        .when(F.col("_findings.has_more") & F.isnull("_findings.next_cursor"), "no_cursor")
+    )
+    return F.when(is_json_object(text), parse(text, _ENVELOPE)), findings, reason

@@ -1,8 +1,9 @@
-"""Expand raw JSON rows into one row per post or comment. Nothing here filters or shuffles."""
+"""Expand raw JSON rows into one row per post or comment. No rule is applied here."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from threadlake import schemas
 from threadlake.functions.flags import text_flag
 from threadlake.functions.json import JsonValue, members, parse
 from threadlake.functions.time import to_instant
+from threadlake.functions.trees import tree_nodes
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
 from threadlake.operators.parsing import compute_once, spread
-from threadlake.operators.trees import flatten_tree
 from threadlake.plans.prepare.rules import COMMUNITY_KEY, MAX_DEPTH
 from threadlake.runtime.scratch import materialize
 
@@ -30,14 +31,12 @@ def expand_posts(
     brings the boolean ``flagged`` with it, and ``created_at`` the instant ``created``. ``also``
     adds columns over the raw row and the post's text, ``json``.
     """
-    picked, text = schemas.pick(schemas.POST, ("id", *keys)), F.col("raw_data")
-    fields = {community_key if key == "community" else key: kind for key, kind in picked.items()}
-    post = JsonValue(text, F.col("_response"))["post"]
+    response, values = _post_expressions(frozenset(keys), community_key)
     return (
-        compute_once(spread(raw_posts), "_response", parse(text, {"post": fields}))
-        .filter(post.parsed.isNotNull())
-        .withColumn("json", parse(text, {"post": "string"})["post"])
-        .select("fetch_at", *_typed_columns(post, fields), *also)
+        compute_once(spread(raw_posts), "_response", response)
+        .filter(F.isnotnull("_response.post"))
+        .withColumn("json", parse(F.col("raw_data"), {"post": "string"})["post"])
+        .select("fetch_at", *values, *also)
         .withColumnRenamed(community_key, "community")
     )
 
@@ -55,13 +54,13 @@ def expand_comments(
     text ``json``, its number of ``replies``, the ``enclosing_id`` and the raw row's
     ``root_post_id``. With ``max_depth=None`` no reply is too deep.
     """
-    fields = schemas.pick(schemas.COMMENT, ("id", *keys))
-    trees = raw_comments.withColumnsRenamed({"comment_id": "root_id", "post_id": "root_post_id"})
-    node = JsonValue(F.col("json"), F.col("parsed"))
+    nodes, replies, values = _comment_expressions(frozenset(keys), max_depth)
     return (
-        flatten_tree(spread(trees), "raw_data", fields, "replies", max_depth)
-        .withColumn("replies", F.size(node["replies"].objects()))
-        .select("root_id", "path", "level", "fetch_at", *_typed_columns(node, fields), *also)
+        spread(raw_comments)
+        .withColumnsRenamed({"comment_id": "root_id", "post_id": "root_post_id"})
+        .select("*", F.inline(nodes))
+        .withColumn("replies", replies)
+        .select("root_id", "path", "level", "fetch_at", *values, *also)
     )
 
 
@@ -97,6 +96,25 @@ def _widen(objects: DataFrame, *carried: str) -> DataFrame:
     return listed.select(*carried, *name_columns(columns, carried))
 
 
+# Building these takes thousands of calls into the JVM, and a stream needs them for every batch.
+@cache
+def _post_expressions(keys: frozenset[str], community_key: str) -> tuple[Column, list[Column]]:
+    picked, text = schemas.pick(schemas.POST, ("id", *keys)), F.col("raw_data")
+    fields = {community_key if key == "community" else key: kind for key, kind in picked.items()}
+    post = JsonValue(text, F.col("_response"))["post"]
+    return parse(text, {"post": fields}), _typed_columns(post, fields)
+
+
+@cache
+def _comment_expressions(
+    keys: frozenset[str], max_depth: int | None
+) -> tuple[Column, Column, list[Column]]:
+    fields = schemas.pick(schemas.COMMENT, ("id", *keys))
+    node = JsonValue(F.col("json"), F.col("parsed"))
+    nodes = tree_nodes("raw_data", fields, "replies", max_depth)
+    return nodes, F.size(node["replies"].objects()), _typed_columns(node, fields)
+
+
 def _typed_columns(value: JsonValue, fields: schemas.Fields) -> list[Column]:
     columns = [value[key].read(kind).alias(key) for key, kind in fields.items()]
     if "is_deleted" in fields:
