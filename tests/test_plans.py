@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan, stated
 from threadlake import catalog
 from threadlake.operators.joins import lookup
+from threadlake.operators.parsing import spread
 from threadlake.plans.analytics import queries as analytics
 from threadlake.plans.prepare import queries as prepare
 from threadlake.plans.quality import queries as quality
@@ -32,6 +33,17 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, how):
     assert "skew=true" in plan
 
 
+def test_one_large_row_group_among_small_files_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(150_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.repartition(cores).write.parquet(f"{tmp_path}/even")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/uneven")
+    rows.limit(cores).repartition(cores).write.parquet(f"{tmp_path}/uneven", "append")
+    even, uneven = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("even", "uneven"))
+    assert spread(even) is even
+    assert cores == 1 or "RoundRobin" in final_plan(spread(uneven).agg(F.max("text")))
+
+
 def test_flattening_is_one_scan_without_a_shuffle_or_python(spark, unruly_dir):
     plan = final_plan(prepare.flatten_replies(spark, unruly_dir))
     assert plan.count("FileScan") == 1

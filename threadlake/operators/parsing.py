@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEAST_BYTES_PER_TASK = 256 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_WORTH_MEASURING = 4 * 1024 * 1024
+_LARGEST_ROW_GROUP = 256 * 1024 * 1024
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,15 +25,22 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has too few files to keep the cores busy.
+    """Deal out an input whose files or row groups are too few to keep the cores busy.
 
-    A large input already has enough splits, and is returned without a shuffle.
+    A large input has enough of them anyway, and is returned untouched.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if size >= cores * _ROW_GROUP_BYTES or not 0 < len(rows.inputFiles()) < tasks:
+    if tasks < 2 or size >= cores * _LARGEST_ROW_GROUP or not (files := rows.inputFiles()):
         return rows
-    return rows.repartition(tasks)
+    uneven = len(files) < tasks if size < _WORTH_MEASURING else _largest_share(rows) >= 2 / tasks
+    return rows.repartition(tasks) if uneven else rows
+
+
+def _largest_share(rows: DataFrame) -> float:
+    """The share of the rows in the largest partition. No column is read to count them."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    return sizes.agg(F.max("count") / F.sum("count")).first()[0] or 0.0
