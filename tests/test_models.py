@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, records, run_sql, shared_tables, stated, tuples
 from threadlake.plans.models import authors, posts, queries, topics
 from threadlake.plans.models.queries import ARCHIVE_CUTOFF, STORE_CUTOFF
+from threadlake.sources.tables import read_archive
 
 POST = dict.fromkeys(("title", "content", "url", "author_id", "community_id"), "string")
 
@@ -159,3 +160,16 @@ def test_topic_shares_add_up_per_community_and_week(spark, data_dir):
     totals = queries.post_topics(spark, data_dir).groupBy("community_id", "week").sum("share")
     sums = [row[-1] for row in tuples(totals)]
     assert sums and sums == pytest.approx([1] * len(sums))
+
+
+def test_scores_owe_nothing_to_votes_counts_or_other_scored_posts(spark, tmp_path):
+    archived, comments = read_archive(spark, shared_tables("sf0.01"))
+    hidden = dict.fromkeys(("upvotes", "downvotes", "comment_count"), F.lit(0))
+    fewer = archived.filter((F.col("created_at") < ARCHIVE_CUTOFF) | (F.col("id") < "8"))
+    fewer.withColumns(hidden).repartition(3).write.parquet(f"{tmp_path}/archive_posts")
+    comments.write.parquet(f"{tmp_path}/archive_comments")
+    whole, altered = (
+        dict(tuples(queries.predict_post_commented(spark, folder), "post_id", "probability"))
+        for folder in (shared_tables("sf0.01"), str(tmp_path))
+    )
+    assert altered and altered == pytest.approx({name: whole[name] for name in altered}, abs=1e-9)

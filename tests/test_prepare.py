@@ -24,11 +24,17 @@ from tests.support import (
 from threadlake import schemas
 from threadlake.plans.prepare import queries, ready
 from threadlake.plans.prepare.job import prepare, prepare_tables
-from threadlake.plans.prepare.payloads import expand_comments, flat_replies, wide_posts
+from threadlake.plans.prepare.payloads import (
+    expand_comments,
+    flat_replies,
+    wide_comments,
+    wide_posts,
+)
 from threadlake.plans.prepare.refresh import RefreshedTables
 from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import place_comments, prepare_both, prepare_posts
 from threadlake.plans.prepare.validation import InvalidStoreError
+from threadlake.sources.batches import UpsertTable
 from threadlake.sources.tables import read_raw
 
 
@@ -268,3 +274,32 @@ def test_salting_busy_posts_changes_no_verdict(spark, unruly_dir):
     plain = place_comments(*inputs, timedelta(days=2), busy_posts=[])
     salted = place_comments(*inputs, timedelta(days=2), busy_posts=["p00", "p03", None])
     assert_same_rows(salted, plain)
+
+
+def test_a_refresh_that_stopped_half_way_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    posts = raw_posts(spark, {"id": "p"} | by("a"), {"id": "q"} | by("a", deletedAt="x"))
+    comments, tables = raw_comments(spark, comment("c")), RefreshedTables(spark, str(tmp_path))
+    tables.refresh(posts.filter("post_id = 'p'"), comments)
+
+    def fail(*_args, **_keys):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(UpsertTable, "upsert", fail)
+        tables.refresh(posts, comments)
+    tables.refresh(posts, comments)
+    assert all(rows.isEmpty() for rows in tables.read().values())
+
+
+def test_wide_comments_carry_further_raw_columns(spark):
+    raw = raw_comments(spark, comment("a", comment("b"))).withColumn("worker", F.lit(7))
+    assert tuples(wide_comments(raw), "id", "worker", "replies") == [("a", 7, 1), ("b", 7, 0)]
+
+
+def test_a_key_with_two_types_keeps_each_in_its_own_wide_table(spark, tmp_path):
+    raw_posts(spark, {"id": "p", "a.b": 1}).write.parquet(f"{tmp_path}/raw_posts")
+    raw_comments(spark, comment("c") | {"a.b": True}).write.parquet(f"{tmp_path}/raw_comments")
+    both = queries.expand_payloads(spark, str(tmp_path), f"{tmp_path}/wide")
+    assert tuples(both, "id", "a.b") == [("c", "true"), ("p", "1")]
+    for name, kind in (("posts", "bigint"), ("comments", "boolean")):
+        assert ("a.b", kind) in spark.read.parquet(f"{tmp_path}/wide/{name}").dtypes
