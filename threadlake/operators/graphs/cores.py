@@ -12,7 +12,7 @@ from threadlake.operators.joins import lookup
 from threadlake.runtime.scratch import discard, materialize, materialize_counted
 
 STEPS_PER_PASS = 4
-MANY_LINKS = 20_000_000
+MANY_LINKS = 2_000_000
 
 
 def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
