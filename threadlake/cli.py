@@ -47,6 +47,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--out": {"help": "new folder for the result as Parquet; without it some rows are shown"},
     "--out-dir": {"help": "folder in which to keep the files that the query writes"},
+    "--size": {"type": int, "help": "IDs for each kind of work"},
     "--seed": {"type": int, "help": "seed of the draw"},
     "--cutoff": {"type": _instant, "help": "learn only from rows before this time"},
     "--last-refresh": {"type": _instant, "help": "time of the earlier build"},

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlake import schemas
 from threadlake.functions.json import JsonValue, parse
 from threadlake.operators import keyed
+from threadlake.operators.joins import mark_matches
 from threadlake.operators.parsing import compute_once, spread
 from threadlake.plans.ingest import ledger, pages, responses
 from threadlake.plans.ingest.job import ingest, seed_store
@@ -33,29 +35,21 @@ def ingest_new_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest comments only, and list the raw comment table with its new rows marked."""
-    store = copy_store(spark, data_dir, "comments", "fetch_status")
-    before = store.read("comments")
-    id_file = copy_id_list(spark, data_dir)
-    ingest(spark, id_file, _responses(spark, data_dir), store.path, "comments")
+    rows = _ingest_one_table(spark, data_dir, "comments", "comment_id")
     comment = JsonValue(F.col("raw_data"), F.col("_comment"))
-    rows = _mark_new(spread(store.read("comments")), before, "comment_id")
-    return compute_once(rows, "_comment", parse(comment.text, {"replies": "array<string>"})).select(
-        *before.columns, F.size(comment["replies"].objects()).alias("replies"), "is_new"
-    )
+    parsed = compute_once(rows, "_comment", parse(comment.text, {"replies": "array<string>"}))
+    replies = F.size(comment["replies"].objects())
+    return parsed.select(*schemas.RAW_COMMENTS, replies.alias("replies"), "is_new")
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest posts only, and list the raw post table with its new rows marked."""
-    store = copy_store(spark, data_dir, "posts", "fetch_status")
-    before = store.read("posts")
-    ingest(spark, copy_id_list(spark, data_dir), _responses(spark, data_dir), store.path, "posts")
-    body = JsonValue(F.col("raw_data"), F.col("_body"))
-    parsed = parse(body.text, {"post": {"title": "string"}, "title": "string"})
-    title = F.nvl2(
-        body["post"].parsed, body["post"]["title"].read("string"), body["title"].read("string")
-    )
-    rows = compute_once(_mark_new(store.read("posts"), before, "post_id"), "_body", parsed)
-    return rows.select(*before.columns, title.alias("title"), "is_new")
+    rows = _ingest_one_table(spark, data_dir, "posts", "post_id")
+    body, titled = JsonValue(F.col("raw_data"), F.col("_body")), {"title": "string"}
+    parsed = compute_once(rows, "_body", parse(body.text, {"post": titled, **titled}))
+    wrapped, bare = body["post"]["title"].read("string"), body["title"].read("string")
+    title = F.nvl2(body["post"].parsed, wrapped, bare)
+    return parsed.select(*schemas.RAW_POSTS, title.alias("title"), "is_new")
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +72,8 @@ def seed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     seed_store(store, id_file)
     listed = read_id_list(spark, id_file).groupBy("post_id").agg(F.count("*").alias("times_listed"))
     counted = store.ledger().join(listed, "post_id", "left").fillna({"times_listed": 0})
-    return _mark_new(counted, before, "post_id")
+    added = _added_keys(before, store.read("fetch_status"), "post_id")
+    return mark_matches(counted, added, "post_id", "is_new")
 
 
 def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +83,9 @@ def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reached.select("post_id", "page_no", "response_id", "page_cursor", "has_more", "offered")
 
 
-def next_work_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next 50 pending IDs for each kind of work, with the size of its backlog."""
-    return ledger.work_batch(read_table(spark, data_dir, "fetch_status"))
+def next_work_batch(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
+    """The next ``size`` pending IDs for each kind of work, with the length of its backlog."""
+    return ledger.work_batch(read_table(spark, data_dir, "fetch_status"), size=size)
 
 
 def request_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +184,13 @@ def _pending_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(ledger.pending(_seeded(spark, data_dir), "comment_fetched"))
 
 
-def _mark_new(rows: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    known = before.select(key, F.lit(False).alias("is_new"))
-    return rows.join(known, key, "left").fillna({"is_new": True})
+def _ingest_one_table(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    store = copy_store(spark, data_dir, table, "fetch_status")
+    before = store.read(table)
+    ingest(spark, copy_id_list(spark, data_dir), _responses(spark, data_dir), store.path, table)
+    after = store.read(table)
+    return mark_matches(spread(after), _added_keys(before, after, key), key, "is_new")
+
+
+def _added_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    return materialize(after.select(key).join(before, key, "left_anti"))

@@ -86,7 +86,10 @@ class UpsertTable:
         self._snapshots.write(rows.withColumn("_removed", F.lit(False)), batch)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table after a batch, by default the last; optionally only the keys in ``among``."""
+        """The table after a batch, by default the last.
+
+        ``among`` has some or all key columns, and limits the rows before they are merged.
+        """
         last = self.next_batch() - 1 if as_of is None else as_of
         start = max((batch for batch in self._snapshots.batches() if batch <= last), default=-1)
         changes = [batch for batch in self._changes.batches() if start < batch <= last]
@@ -94,7 +97,7 @@ class UpsertTable:
         if start >= 0 and changes:
             rows = self._changes.read(changes).unionByName(rows, allowMissingColumns=True)
         if among is not None:
-            rows = rows.join(among, self.keys, "left_semi")
+            rows = rows.join(among, among.columns, "left_semi")
         if len(changes) + (start >= 0) > 1:
             rows = first_per_key(rows, self.keys, F.desc("_batch"))
         return rows.filter(~F.col("_removed")).drop("_removed", "_batch")

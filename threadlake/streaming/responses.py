@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from threadlake import schemas
 from threadlake.functions.json import is_json_object
 from threadlake.operators.joins import lookup
+from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.ingest.job import do_work, plan_work
 from threadlake.plans.ingest.ledger import store_progress
 from threadlake.plans.ingest.pages import best_pages, chain_status, judge_pages
 from threadlake.plans.ingest.responses import offered_comments, readable, with_bodies
+from threadlake.runtime.scratch import materialize
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.raw_store import RawStore
 from threadlake.streaming.job import AggregatingJob, BatchwiseJob, StreamJob
@@ -67,14 +69,16 @@ class ChainStatusStream(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.links = BatchTable(spark, f"{folder}/links")
+        self.links = UpsertTable(spark, f"{folder}/links", ["post_id", "page_cursor"])
         self.table = UpsertTable(spark, f"{folder}/table", ["post_id"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.links.write(judge_pages(rows), batch)
-        touched = _paged_posts(self.links.read([batch]))
-        known = lookup(self.links.read(), touched, "post_id")
-        status = chain_status(touched, known, offered=F.sum("offered"))
+        landed = materialize(judge_pages(rows))
+        touched = _paged_posts(landed)
+        known = self.links.read(batch - 1, among=touched) if batch else landed.limit(0)
+        pages = materialize(best_pages(stack_labelled("age", {"old": known, "new": landed})))
+        self.links.upsert(pages.filter("age = 'new'").drop("age"), batch)
+        status = chain_status(touched, pages, offered=F.sum("offered"))
         self.table.upsert(status.drop("last_cursor"), batch)
 
     def result(self) -> DataFrame:
