@@ -1,6 +1,6 @@
 """Batch jobs and reports, one package per subject.
 
 Each package keeps its logic in functions over DataFrames. Its ``queries`` module binds them to a
-folder of tables as ``query(spark, data_dir)``, and its ``sql`` folder restates the results in
-plain SQL for the tests.
+folder of tables as ``query(spark, data_dir)``, and its ``sql`` folder restates for the tests
+those results that plain SQL can state.
 """
