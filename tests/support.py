@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -94,6 +95,25 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every action in it, writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    began = spark._jvm.System.currentTimeMillis()
+    yield plans
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest_first = store.executionsList().reverseIterator()
+    while latest_first.hasNext() and (run := latest_first.next()).submissionTime() >= began:
+        plans.append(run.physicalPlanDescription())
+
+
+def deep_tree(levels: int, name: str = "deep") -> str:
+    """The text of one chain of replies on the post ``p``, too deep for ``json.dumps`` to write."""
+    openings = (json.dumps(comment(f"{name}{n}", author_id=f"a{n % 3}")) for n in range(levels))
+    heads, tails = zip(*(text.split("[]") for text in openings))
+    return "[".join(heads) + "[]" + "]".join(reversed(tails))
+
+
 def shared_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 import sqlite3
 from contextlib import closing
 from pathlib import Path
@@ -19,11 +20,11 @@ from threadlake.runtime.scratch import (
     scratch_scope,
     shared_folder,
 )
-from threadlake.runtime.session import run_together
+from threadlake.runtime.session import run_together, settings
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.id_list import read_id_list, write_id_list
+from threadlake.sources.parts import PartedTable
 from threadlake.sources.sqlite import read_sqlite
-from threadlake.sources.tables import append_rows
 
 PAIRS = {"key": "string", "value": "int"}
 
@@ -33,13 +34,25 @@ def test_id_list_agrees_with_a_standard_csv_reader(spark, tmp_path):
     path.write_bytes(b'\ta ,x,y\r\n\n"b,1"\n"c""d","two\nlines"\n,e\n#f\n a\ng\\\n "h"\nnull\nlast')
     with path.open(newline="") as text:
         expected = [(row[0].strip(),) for row in csv.reader(text) if row and row[0].strip()]
-    assert tuples(read_id_list(spark, str(path))) == sorted(expected)
+    assert tuples(read_id_list(spark, str(path), quoted_line_breaks=True)) == sorted(expected)
+
+
+def test_any_one_line_record_is_read_like_a_standard_csv_reader_does(spark, tmp_path):
+    rng = random.Random(0)
+    lines = ["".join(rng.choices('ab""", \\é', k=rng.randrange(9))) for _ in range(5000)]
+    lines += ['"a2" ,x', "wide" + ",x" * 30_000, '"' + '""' * 30_000 + '"']
+    (tmp_path / "ids.csv").write_text("\n".join(lines), encoding="utf-8")
+    firsts = (field.strip() for line in lines for row in csv.reader([line]) for field in row[:1])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        ids = read_id_list(spark, str(tmp_path / "ids.csv"))
+        assert tuples(ids) == sorted((first,) for first in firsts if first)
+        assert len(set(ids.selectExpr("spark_partition_id()").collect())) > 1
 
 
 def test_id_list_round_trip(spark, tmp_path):
     ids = sorted((name,) for name in ['"q"', "a,b", "two\nlines", "back\\", "#hash", "é", "null"])
     write_id_list(frame(spark, {"post_id": "string"}, ids), str(tmp_path / "ids"))
-    assert tuples(read_id_list(spark, str(tmp_path / "ids"))) == ids
+    assert tuples(read_id_list(spark, str(tmp_path / "ids"), quoted_line_breaks=True)) == ids
 
 
 @pytest.mark.parametrize("size", [0, 6, 7])
@@ -53,17 +66,21 @@ def test_sqlite_ranges_cover_every_row_once(spark, tmp_path, size):
 
 
 def test_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
-    table = tmp_path / "table"
-    frame(spark, PAIRS, [("stored", 1)]).write.parquet(str(table))
-    left_behind = table / "_temporary/0/task_1_0001_m_000000"
-    frame(spark, PAIRS, [("lost", 2)]).write.parquet(str(left_behind))
-    assert append_rows(frame(spark, PAIRS, [("new", 3)]), str(table)) == 1
-    assert tuples(spark.read.parquet(str(table))) == [("new", 3), ("stored", 1)]
+    table = PartedTable(spark, f"{tmp_path}/table", PAIRS)
+    frame(spark, PAIRS, [("stored", 1)]).write.parquet(table.path)
+    for left_behind in ("_temporary/0/task_1_0001_m_000000", "_part=0"):
+        frame(spark, PAIRS, [("lost", 2)]).write.parquet(f"{table.path}/{left_behind}")
+        Path(table.path, left_behind, "_SUCCESS").unlink()
+    assert table.append(frame(spark, PAIRS, [("new", 3)])) == 1
+    assert tuples(table.read()) == [("new", 3), ("stored", 1)]
 
 
 def test_appending_nothing_leaves_no_file(spark, tmp_path):
-    assert append_rows(frame(spark, PAIRS, []), str(tmp_path)) == 0
-    assert not list(tmp_path.iterdir())
+    table = PartedTable(spark, str(tmp_path), PAIRS)
+    table.append(frame(spark, PAIRS, [("a", 1)]))
+    before = sorted(tmp_path.rglob("*"))
+    assert table.append(frame(spark, PAIRS, [])) == 0
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):

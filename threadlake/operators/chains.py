@@ -9,7 +9,7 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.parsing import compute_once
 from threadlake.runtime.scratch import discard, materialize, materialize_counted
 
-MOST_LINKS_IN_ONE_ROW = 10_000
+MOST_LINKS_IN_ONE_ROW = 1000
 
 
 def walk_chains(

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.parsing import estimated_bytes
+from threadlake.runtime.session import shuffle_partitions
 
-_MOST_HOT_KEYS = 100
+_LEAST_SALTS = 1024
+_MOST_HOT_KEYS = 100_000
+_BLOOM_WORDS = 1 << 20
 _LEAST_BYTES_TO_SALT = 8 * 1024 * 1024
 
 
@@ -37,6 +41,21 @@ def is_broadcast(dimension: DataFrame) -> bool:
     return estimated_bytes(dimension) <= limit
 
 
+def likely_matches(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The facts whose key is listed, and some others, found without shuffling the facts.
+
+    The keys are folded into a Bloom filter of at most a million words, which is all that is
+    broadcast. It lets few others pass up to some ten million keys, and more beyond that.
+    """
+    word = F.pmod(F.xxhash64(on), F.lit(_BLOOM_WORDS)).alias("_word")
+    one = F.lit(1).cast("bigint")
+    each_bit = (F.call_function("shiftleft", one, F.hash(F.lit(n), on)) for n in range(3))
+    bits = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), each_bit)
+    bloom = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = facts.select("*", word).join(F.broadcast(bloom), "_word")
+    return probed.filter(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
 def mark_matches(facts: DataFrame, distinct_keys: DataFrame, on: str, name: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key is listed. A null key never is."""
     marks = distinct_keys.select(on, F.lit(True).alias(name))
@@ -44,15 +63,18 @@ def mark_matches(facts: DataFrame, distinct_keys: DataFrame, on: str, name: str)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, that hold over 1% of a table, from a sketch of that one column.
+    """The keys, null included, with over 1% of a table or more than a shuffle partition's share.
 
-    A small table is not read and has none, since no key of it can slow a task down.
+    They come from a sketch of that one column. A small table is not read and has none, since no
+    key of it can slow a task down.
     """
     if estimated_bytes(rows) < _LEAST_BYTES_TO_SALT:
         return []
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_HOT_KEYS))
+    most = min(max(100, shuffle_partitions(rows.sparkSession)), _MOST_HOT_KEYS)
+    tracked = max(10 * most, 10_000)
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(tracked))
     frequent, total = rows.agg(sketch, F.count("*")).first()
-    return [value for value, count in frequent if count > total / _MOST_HOT_KEYS]
+    return [value for value, count in frequent if count > total / most]
 
 
 def salted_join(
@@ -60,7 +82,7 @@ def salted_join(
     dimension: DataFrame,
     on: str,
     spread_by: Column | str,
-    salts: int = 1024,
+    salts: Column | int | None = None,
     how: str = "inner",
     only: Sequence | None = None,
 ) -> DataFrame:
@@ -68,11 +90,14 @@ def salted_join(
 
     It does not wait for adaptive execution, which stateful streams run without and which acts only
     on very large partitions. A dimension row is repeated once per salt, so either keep the
-    dimension narrow or salt ``only`` the ``hot_keys``.
+    dimension narrow or salt ``only`` the ``hot_keys``. By default there are salts enough to reach
+    every shuffle partition.
     """
     if only is not None and not only:
         return lookup(facts, dimension, on, how)
     is_hot = F.lit(True) if only is None else F.col(on).isin(*only) | F.isnull(on)
+    if salts is None:
+        salts = max(_LEAST_SALTS, 4 * shuffle_partitions(facts.sparkSession))
     count = F.when(is_hot, salts).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), count))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))

@@ -25,20 +25,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def move_into(spark: SparkSession, paths: list[str], folder: str) -> None:
-    """Move files into a folder of the same file system."""
-    system, target = _locate(spark, folder)
-    as_path = spark._jvm.org.apache.hadoop.fs.Path
-    for path in paths:
-        source = as_path(path)
-        if not system.rename(source, as_path(target, source.getName())):
-            raise OSError(f"Could not move {path} into {folder}")
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
 
 
 class OwnFolder:
     """A folder that this run creates, and the only kind that the library ever removes.
 
-    It goes when ``remove`` is called, or else when the application ends.
+    It goes when ``remove`` is called, or else when the application ends, unless it is kept.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
@@ -52,6 +54,10 @@ class OwnFolder:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._system.cancelDeleteOnExit(self._location)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="threadlake-")
+        folder = OwnFolder(spark, tempfile.gettempdir(), "threadlake").path
         context.setCheckpointDir(folder)
     return folder
 

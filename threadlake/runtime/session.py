@@ -20,6 +20,11 @@ def get_session() -> SparkSession:
     return SparkSession.builder.appName("threadlake").getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds, before any coalescing."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one's last tasks leave no executors idle.
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import first_per_key
 from threadlake.runtime import files
 
@@ -97,7 +98,7 @@ class UpsertTable:
         if start >= 0 and changes:
             rows = self._changes.read(changes).unionByName(rows, allowMissingColumns=True)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = lookup(rows, among, among.columns, "left_semi")
         if len(changes) + (start >= 0) > 1:
             rows = first_per_key(rows, self.keys, F.desc("_batch"))
         return rows.filter(~F.col("_removed")).drop("_removed", "_batch")

@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.text import strip
 
+# A field may open with a quoted part, in which a doubled quote is one. Plain text follows.
+_FIRST_FIELD = r'\A(?:"((?:[^"]++|"")*+)"?)?([^,]*)'
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"?)?[^,\r\n]*+'
 
-def read_id_list(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+
+def read_id_list(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
     """One ``post_id`` per record that has one. Repeats stay, and further fields are ignored.
 
-    Where quoted fields may hold line breaks, Spark reads each file in one task. Supply a long
-    list as many files, or pass ``quoted_line_breaks=False`` to have large files split.
+    A record is a line, so many tasks share a large file. With ``quoted_line_breaks`` a quoted field
+    may span lines, and each file is read whole by one task.
     """
-    records = spark.read.csv(path, "post_id string", escape='"', multiLine=quoted_line_breaks)
-    return clean_ids(records)
+    records, record = spark.read.text(path, wholetext=quoted_line_breaks), F.col("value")
+    if quoted_line_breaks:
+        found = F.regexp_extract_all(record, F.lit(f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"), 0)
+        records = records.select(F.explode(found).alias("value"))
+    quoted, plain = (F.regexp_extract(record, _FIRST_FIELD, group) for group in (1, 2))
+    field = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+    return clean_ids(records.select(field.alias("post_id")))
 
 
 def write_id_list(ids: DataFrame, path: str) -> None:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from threadlake.runtime import files
 from threadlake.schemas import Fields, table_ddl
@@ -14,7 +15,7 @@ from threadlake.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class PartedTable:
-    """The rows of all committed parts of a folder.
+    """The rows of all committed parts of a folder, and of any Parquet files directly in it.
 
     A part counts once Spark has marked it complete, so a killed append leaves nothing visible.
     Parts have names of their own, so several writers may append at once.
@@ -24,18 +25,36 @@ class PartedTable:
     path: str
     fields: Fields
 
-    def parts(self) -> list[str]:
-        """The folders of the committed parts."""
-        markers = files.matching(self.spark, f"{self.path}/_part=*/_SUCCESS")
-        return sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as one new part."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/_part={uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        """The table as it is now, which is empty before the first append."""
-        if parts := self.parts():
-            return self.spark.read.schema(table_ddl(self.fields)).parquet(*parts)
-        return empty_table(self.spark, self.fields)
+    def append(self, rows: DataFrame) -> int:
+        """Add rows as one new part, and return how many there were.
+
+        No rows leave no part, except as the first, which records the columns.
+        """
+        part = files.OwnFolder(self.spark, self.path, f"_part={time.time_ns()}")
+        seen = Observation()
+        try:
+            writer = rows.observe(seen, F.count("*").alias("rows")).write.mode("append")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(part.path)
+        except BaseException:
+            part.remove()
+            raise
+        part.keep()
+        if not seen.get["rows"] and len(self._locations()) > 1:
+            part.remove()
+        return seen.get["rows"]
+
+    def read(self, as_written: bool = False) -> DataFrame:
+        """The table as it is now, with its ``fields`` or with the columns of its oldest rows."""
+        locations = self._locations()
+        if not locations:
+            return empty_table(self.spark, self.fields)
+        oldest = self.spark.read.parquet(locations[0]).schema if as_written else None
+        return self.spark.read.schema(oldest or table_ddl(self.fields)).parquet(*locations)
+
+    def _locations(self) -> list[str]:
+        """Where the rows are, oldest first."""
+        loose = f"{self.path}/*.parquet"
+        markers = sorted(files.matching(self.spark, f"{self.path}/_part=*/_SUCCESS"))
+        parts = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return [loose, *parts] if files.any_match(self.spark, loose) else parts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from threadlake import schemas
 from threadlake.runtime import files
 from threadlake.runtime.session import run_each
-from threadlake.sources.tables import append_rows, empty_table
+from threadlake.sources.parts import PartedTable
+from threadlake.sources.tables import empty_table
 
 TABLES = {
     "posts": schemas.RAW_POSTS,
@@ -42,22 +44,37 @@ class RawStore:
         """Create the missing tables and leave existing ones as they are."""
         run_each(self.spark, self._create, [table for table in TABLES if not self.has(table)])
 
-    def read(self, table: str) -> DataFrame:
-        """A table as it is now; rows appended later do not show in the result."""
-        reader = self.spark.read.schema(schemas.table_ddl(TABLES[table]))
-        return reader.parquet(self.location(table))
+    def read(self, table: str, as_written: bool = False) -> DataFrame:
+        """A table as it is now, with the usual columns or those that it really has."""
+        return self._parts(table).read(as_written)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add rows without touching the stored ones, and return how many there were."""
         columns = (F.col(name).cast(kind) for name, kind in TABLES[table].items())
-        return append_rows(rows.select(*columns), self.location(table))
+        return self._parts(table).append(rows.select(*columns))
 
     def ledger(self) -> DataFrame:
         """The progress ledger, with one row per post ID."""
         return fold_ledger(self.read("fetch_status"))
 
     def _create(self, table: str) -> None:
-        empty_table(self.spark, TABLES[table]).write.parquet(self.location(table))
+        self.append(table, empty_table(self.spark, TABLES[table]))
+
+    def _parts(self, table: str) -> PartedTable:
+        return PartedTable(self.spark, self.location(table), TABLES[table])
+
+
+def write_store(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> RawStore:
+    """Start a store with the given rows. It must not have any of these tables yet."""
+    store = RawStore(spark, path)
+    if taken := [store.location(table) for table in tables if store.has(table)]:
+        raise FileExistsError(f"A new store cannot be written over {', '.join(taken)}")
+
+    def write(table: str) -> int:
+        return PartedTable(spark, store.location(table), TABLES[table]).append(tables[table])
+
+    run_each(spark, write, tables)
+    return store
 
 
 def stored_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -67,12 +84,14 @@ def stored_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no raw store at {path}; run ingest first")
-    return {
-        table: spark.read.parquet(location)
-        for table in ("posts", "comments")
-        for location in (f"{path}/{EXPORTED_AS[table]}.parquet", f"{path}/{table}")
-        if files.exists(spark, location)
-    }
+    store, tables = RawStore(spark, path), {}
+    for table in ("posts", "comments"):
+        exported = f"{path}/{EXPORTED_AS[table]}.parquet"
+        if store.has(table):
+            tables[table] = store.read(table, as_written=True)
+        elif files.exists(spark, exported):
+            tables[table] = spark.read.parquet(exported)
+    return tables
 
 
 def fold_ledger(entries: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Read a table of a SQLite file in parallel, for moving a single-machine collection to Spark."""
+"""Read tables of SQLite files in parallel, for moving a single-machine collection to Spark.
+
+SQLite opens only ordinary paths, so the files must lie on a volume that the executors have mounted
+too. They are opened read-only and must not be written meanwhile.
+"""
 
 from __future__ import annotations
 
@@ -11,45 +15,56 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlake.runtime.scratch import materialize_counted
+
 ROWS_PER_TASK = 100_000
 _ROWS_PER_FETCH = 1000
 
 
+def sqlite_columns(path: str, table: str) -> list[str]:
+    """The columns of a table; none if the file lacks it."""
+    with closing(sqlite3.connect(_read_only(path), uri=True)) as connection:
+        described = connection.execute("SELECT name FROM pragma_table_info(?)", [table])
+        return [name for (name,) in described]
+
+
 def read_sqlite(
     spark: SparkSession,
-    path: str,
+    paths: str | Sequence[str],
     table: str,
     columns: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """The given columns as text. The first must be the table's primary key.
+    """The given columns as text, from one file or many. The first must be the primary key.
 
-    Each task opens the file read-only and reads one range of keys, so the file must lie at the
-    same path on all executors and must not be written meanwhile.
+    A task per file cuts its keys into ranges, from the index alone, and a task per range reads.
     """
-    uri, key = f"{Path(path).resolve(strict=True).as_uri()}?mode=ro", columns[0]
-    as_text = ", ".join(f"CAST([{name}] AS TEXT)" for name in columns)
-    select = f"SELECT {as_text} FROM [{table}] WHERE [{key}]"
-    starts = _range_starts(uri, table, key, rows_per_task)
-    queries = [(f"{select} IS NULL", ())]
-    queries += [(f"{select} >= ? AND [{key}] < ?", limits) for limits in pairwise(starts)]
-    queries += [(f"{select} >= ?", (start,)) for start in starts[-1:]]
+    uris = [_read_only(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    key, as_text = f"[{columns[0]}]", ", ".join(f"CAST([{name}] AS TEXT)" for name in columns)
+    numbered = f"SELECT {key} AS k, row_number() OVER (ORDER BY {key}) - 1 AS n FROM [{table}]"
+    every_nth = f"SELECT quote(k) FROM ({numbered} WHERE k IS NOT NULL) WHERE n % ? = 0 ORDER BY n"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uris[number] for batch in batches for number in batch["id"].to_pylist()):
+            with closing(sqlite3.connect(uri, uri=True)) as connection:
+                starts = [start for (start,) in connection.execute(every_nth, [rows_per_task])]
+            ranges = [f"{key} >= {first} AND {key} < {end}" for first, end in pairwise(starts)]
+            ranges += [f"{key} IS NULL", *(f"{key} >= {last}" for last in starts[-1:])]
+            yield pa.record_batch({"uri": [uri] * len(ranges), "range": ranges})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(sqlite3.connect(uri, uri=True)) as connection:
-            for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                cursor = connection.execute(*queries[number])
-                while rows := cursor.fetchmany(_ROWS_PER_FETCH):
+        for task in (task for batch in batches for task in batch.to_pylist()):
+            with closing(sqlite3.connect(task["uri"], uri=True)) as connection:
+                found = connection.execute(f"SELECT {as_text} FROM [{table}] WHERE {task['range']}")
+                while rows := found.fetchmany(_ROWS_PER_FETCH):
                     arrays = [pa.array(values, pa.string()) for values in zip(*rows)]
                     yield pa.record_batch(arrays, list(columns))
 
-    tasks = spark.range(len(queries), numPartitions=len(queries))
-    return tasks.mapInArrow(read, ", ".join(f"`{name}` string" for name in columns))
+    per_file = spark.range(len(uris), numPartitions=max(len(uris), 1))
+    tasks, count = materialize_counted(per_file.mapInArrow(cut, "uri string, range string"))
+    layout = ", ".join(f"`{name}` string" for name in columns)
+    return tasks.repartition(max(count, 1)).mapInArrow(read, layout)
 
 
-def _range_starts(uri: str, table: str, key: str, rows_per_task: int) -> list:
-    """Every ``rows_per_task``-th key, found in the key's index without reading any row."""
-    numbered = f"SELECT [{key}] AS k, row_number() OVER (ORDER BY [{key}]) - 1 AS n FROM [{table}]"
-    query = f"SELECT k FROM ({numbered} WHERE [{key}] IS NOT NULL) WHERE n % ? = 0 ORDER BY n"
-    with closing(sqlite3.connect(uri, uri=True)) as connection:
-        return [start for (start,) in connection.execute(query, (rows_per_task,))]
+def _read_only(path: str) -> str:
+    return f"{Path(path).resolve(strict=True).as_uri()}?mode=ro"

@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from threadlake.runtime.scratch import scratch_folder
-from threadlake.runtime.session import run_each
-from threadlake.sources.raw_store import EXPORTED_AS, RawStore
-from threadlake.sources.tables import read_table
+from threadlake.sources.raw_store import EXPORTED_AS, RawStore, write_store
+from threadlake.sources.tables import read_table, read_tables
 
 
 def copy_store(spark: SparkSession, data_dir: str, *tables: str) -> RawStore:
     """Copy the named tables of the exported raw store, or all three, into a scratch store."""
-    store = RawStore(spark, scratch_folder(spark, "store"))
-
-    def copy(table: str) -> None:
-        read_table(spark, data_dir, EXPORTED_AS[table]).write.parquet(store.location(table))
-
-    run_each(spark, copy, tables or EXPORTED_AS)
-    return store
+    names = tables or tuple(EXPORTED_AS)
+    exported = read_tables(spark, data_dir, *(EXPORTED_AS[name] for name in names))
+    return write_store(spark, scratch_folder(spark, "store"), dict(zip(names, exported)))
 
 
 def copy_id_list(spark: SparkSession, data_dir: str) -> str:
