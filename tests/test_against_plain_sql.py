@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, plans_run, stated
 from threadlake import catalog, plain_sql
 
 QUERIES = catalog.queries()
@@ -14,7 +14,6 @@ QUERIES = catalog.queries()
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in plain_sql.names()])
 def test_query_equals_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, stated(name, data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("NestedLoop|Cartesian|BatchEvalPython", plan)
+    with plans_run(spark) as plans:
+        assert_same_rows(QUERIES[name](spark, data_dir), stated(name, data_dir))
+    assert plans and not re.search("NestedLoop|Cartesian|BatchEvalPython", "".join(plans))

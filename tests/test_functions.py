@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, records
 from threadlake.functions.flags import column_flag
-from threadlake.functions.json import JsonValue, is_json, is_json_object, members, parse, type_at
+from threadlake.functions.json import (
+    JsonValue,
+    is_json,
+    is_json_object,
+    members,
+    parse,
+    top_level_keys,
+    type_at,
+)
 from threadlake.functions.text import has_text, preview, strip, words
 from threadlake.functions.time import to_instant, utc_day, utc_hour, utc_week
 
@@ -43,7 +51,7 @@ def test_validity_agrees_with_a_standard_parser(spark):
     sound = ['{"a": [1, -2.5e3, {"b": null}], "a": "x\\n\\"y"}', " [true, 0] ", '"s"', "10", "null"]
     texts = [None, "", " ", "{'a': 1}", "NaN", '{"a": NaN}', "-Infinity", "01", '"a\tb"', "{} {}"]
     texts += ["{},{}", "1,2", "1]", "1],[2", '{},{"_seal":"1"}]', "{}\f", "\ufeff{}"]
-    texts += ["/**/{}", "{}//"]
+    texts += ["/**/{}", "{}//", '1,"a":2', '1],"a":[2', "1}", "]"]
     texts += ['{"_seal": [1]}', '{"_seal": nul, "a": 1}', '{"_seal": [nul], "a": 1}']
     rng = random.Random(0)
     for _ in range(3000):
@@ -56,9 +64,27 @@ def test_validity_agrees_with_a_standard_parser(spark):
     check(spark, is_json_object, {text: standard_type(text) is dict for text in texts})
 
 
-def test_nesting_beyond_the_parsers_limit_is_malformed(spark):
-    texts = ['{"a":' * depth + "1" + "}" * depth for depth in (990, 1001)]
-    assert evaluate(spark, is_json_object, texts) == [True, False]
+def test_nesting_of_any_depth_is_judged_like_any_other_text(spark):
+    deep_object, deep_list = '{"a":' * 20_000 + "1" + "}" * 20_000, "[" * 5000 + "]" * 5000
+    texts = [deep_object, deep_object[:-1], deep_list, deep_list + "]", "9" * 2000]
+    assert evaluate(spark, is_json, texts) == [True, False, True, False, True]
+
+
+def test_values_beside_a_very_deep_one_are_read(spark):
+    deep = '{"[\\"": ' * 3000 + "[]" + "}" * 3000
+    [found] = evaluate(spark, members, [f'{{"a": {deep}, "b": "}}", "c": [1]}}'])
+    assert [member["value"] for member in found] == [deep, "}", "[1]"]
+    assert evaluate(spark, top_level_keys, [f'{{"a": {deep}, "b": 1}}']) == [["a", "b"]]
+
+
+def test_numbers_keep_their_spelling(spark):
+    rng = random.Random(0)
+    texts = ["1.00", "1e0", "12345678.5", "1e400", "0.1234567890123456789", "-0.0001", "2E-3"]
+    numbers = [rng.uniform(-1, 1) * 10 ** rng.randint(-4, 9) for _ in range(2000)]
+    texts += [f"{number:.{rng.randint(1, 12)}f}" for number in numbers]
+    check(spark, lambda text: field(text).read("string"), {text: text for text in texts})
+    listed = evaluate(spark, lambda text: field(text, "array<string>").parsed, ['[{"n":1e400}]'])
+    assert listed == [['{"n":1e400}']]
 
 
 def test_truthiness_follows_the_value_and_not_its_spelling(spark):
@@ -136,6 +162,8 @@ def test_words_are_letter_runs_cut_before_lower_casing(spark):
 def test_instants_honour_offsets(spark):
     noon = datetime(2025, 3, 9, 12, tzinfo=UTC)
     same = ["2025-03-09T12:00:00Z", "2025-03-09T14:00:00.000+02:00", "2025-03-09T12:00:00"]
+    same += ["2025-03-09T12:00Z", "2025-03-09T14:00+02:00", "2025-03-09 12:00"]
+    check(spark, to_instant, {"2025-03-09": noon.replace(hour=0)})
     unreadable = ["2025", "now", "2025-02-30T00:00:00Z", "", None]
     check(spark, to_instant, dict.fromkeys(same, noon) | dict.fromkeys(unreadable))
 

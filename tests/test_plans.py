@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, stated
+from tests.support import assert_same_rows, final_plan, plans_run, stated
 from threadlake import catalog
 from threadlake.operators.joins import lookup
 from threadlake.operators.parsing import spread
@@ -55,9 +57,27 @@ def test_filters_do_not_parse_a_post_again(spark, unruly_dir):
     assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
 
 
-def test_ready_comments_are_read_from_parsed_columns_without_shuffling_text(spark, unruly_dir):
-    plan = final_plan(prepare.ready_comments(spark, unruly_dir))
-    assert "from_json" not in plan and "Exchange hashpartitioning" not in plan
+def shuffled_columns(plans: list[str]) -> list[str]:
+    """The input columns of every shuffle in the plans as they finally ran."""
+    found = []
+    for plan in plans:
+        for number in re.findall(r"\bExchange (\(\d+\))", plan.partition("== Initial Plan")[0]):
+            found += re.findall(rf"^{re.escape(number)} Exchange\nInput (.*)", plan, re.MULTILINE)
+    return found
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("ready_comments", 1), ("ready_comment_authors", 0), ("raw_to_ready", 1)]
+)
+def test_comment_text_is_shuffled_at_most_once(spark, unruly_dir, name, shuffles):
+    with settings(spark, NO_BROADCAST), plans_run(spark) as plans:
+        catalog.queries()[name](spark, unruly_dir).collect()
+    of_comments = [columns for columns in shuffled_columns(plans) if "title#" not in columns]
+    assert sum("content#" in columns for columns in of_comments) == shuffles
+
+
+def test_tree_shapes_need_no_shuffle(spark, unruly_dir):
+    assert "Exchange" not in final_plan(analytics.thread_shapes(spark, unruly_dir))
 
 
 def test_copies_are_dropped_before_the_shuffle_and_texts_are_not_read(spark, unruly_dir):

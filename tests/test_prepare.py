@@ -10,31 +10,32 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import (
+    answer,
     assert_same_rows,
     at,
     by,
     comment,
+    deep_tree,
     frame,
     raw_comments,
     raw_posts,
     records,
+    responses,
     stated,
     tuples,
 )
 from threadlake import schemas
+from threadlake.plans.analytics.threads import tree_shapes
 from threadlake.plans.prepare import queries, ready
-from threadlake.plans.prepare.job import prepare, prepare_tables
-from threadlake.plans.prepare.payloads import (
-    expand_comments,
-    flat_replies,
-    wide_comments,
-    wide_posts,
-)
+from threadlake.plans.prepare.job import ingest_and_prepare, prepare, prepare_tables
+from threadlake.plans.prepare.payloads import expand_comments, flat_replies, wide_comments
 from threadlake.plans.prepare.refresh import RefreshedTables
 from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import place_comments, prepare_both, prepare_posts
-from threadlake.plans.prepare.validation import InvalidStoreError
+from threadlake.plans.prepare.validation import InvalidStoreError, store_problems
+from threadlake.plans.quality.filters import comment_outcomes
 from threadlake.sources.batches import UpsertTable
+from threadlake.sources.raw_store import stored_tables
 from threadlake.sources.tables import read_raw
 
 
@@ -58,14 +59,38 @@ def test_depth_limits(spark):
     assert kept_ids(spark, line(7)) == list("012345")
 
 
-def test_a_very_deep_tree_is_read_whole_or_refused_but_never_cut(spark):
-    def trees(depth):
-        text = '{"id": "k", "replies": [' * depth + "]}" * depth
-        return frame(spark, schemas.RAW_COMMENTS, [("k", "p", at(), text)])
+@pytest.mark.parametrize("levels", [520, 5000])
+def test_a_very_deep_tree_is_ingested_prepared_and_counted_whole(spark, tmp_path, levels):
+    (tmp_path / "ids.csv").write_text("p")
+    body = f'{{"comments": [{deep_tree(levels)}, {json.dumps(comment("plain"))}]}}'
+    post = answer("p", {"post": {"id": "p", "created_at": at().isoformat()}})
+    landed = responses(spark, ("comments", "p", None, body), post)
+    folders = (f"{tmp_path}/raw", f"{tmp_path}/ready")
+    prepared = ingest_and_prepare(spark, f"{tmp_path}/ids.csv", landed, *folders)
+    expected = [*(f"deep{level}" for level in range(6)), "plain"]
+    assert tuples(prepared.tables["comments"], "id") == [(name,) for name in expected]
+    assert prepared.replies == dict.fromkeys(range(1, 6), 1)
+
+    posts, comments = stored_tables(spark, folders[0]).values()
+    assert tuples(comments, "comment_id", "raw_data")[0] == ("deep0", deep_tree(levels))
+    outcomes = tuples(comment_outcomes(posts, comments), "outcome", "nodes")
+    assert outcomes == [("kept", 7), ("too_deep", levels - 6)]
+    shape = ("deep0", levels, levels - 1, 1, 1, 3, pytest.approx((levels + 1) / 3))
+    assert tuples(tree_shapes(comments))[0] == shape
+
+
+def test_cutting_a_tree_up_gives_the_same_nodes_as_unfolding_it(spark, unruly_dir):
+    _, trees = read_raw(spark, unruly_dir)
+    padded = F.regexp_replace("raw_data", r"}\s*\z", ', "padding": "' + "[]" * 1001 + '"}')
+    whole = flat_replies(trees, None)
+    assert_same_rows(flat_replies(trees.withColumn("raw_data", padded), None), whole)
+
 
-    assert flat_replies(trees(490), None).count() == 490
-    with pytest.raises(SparkRuntimeException, match="raw_data is not valid JSON"):
-        flat_replies(trees(700), None).count()
+def test_a_tree_that_is_cut_off_is_refused(spark):
+    trees = frame(spark, schemas.RAW_COMMENTS, [("k", "p", at(), deep_tree(700)[:-1])])
+    for max_depth in (5, None):
+        with pytest.raises(SparkRuntimeException, match="raw_data is not valid JSON"):
+            flat_replies(trees, max_depth).count()
 
 
 def test_the_window_includes_both_ends_in_elapsed_time(spark):
@@ -171,9 +196,11 @@ def test_a_site_may_embed_communities_under_another_key(spark, tmp_path):
     assert tuples(tables["post_communities"], "id", "name") == [("b", "n")]
 
 
-def test_data_used_as_keys_is_refused(spark):
-    with pytest.raises(ValueError, match="distinct top-level keys"):
-        wide_posts(raw_posts(spark, {"id": "p"} | {f"key{n}": n for n in range(2001)}))
+def test_a_post_may_have_any_number_of_keys(spark, tmp_path):
+    posts = raw_posts(spark, {"id": "p"} | {f"key{n}": n for n in range(2001)})
+    raw = {"posts": posts, "comments": raw_comments(spark, comment("a"))}
+    [post] = records(prepare_tables(spark, raw, str(tmp_path)).tables["posts"])
+    assert [post[f"key{n}"] for n in range(2001)] == list(range(2001))
 
 
 @pytest.mark.parametrize(
@@ -200,7 +227,15 @@ def test_wide_tables_lose_no_value(spark, data_dir, query, max_depth):
     for source in objects:
         row = found[place(source)]
         for key, value in json.loads(source["doc"]).items():
-            assert key == "replies" or row[key] == value or json.loads(row[key]) == value
+            if key != "replies":
+                assert row[key] == value or json.loads(row[key]) == value
+            elif max_depth != 0:
+                listed = value if isinstance(value, list) else []
+                assert row[key] == sum(isinstance(reply, dict) for reply in listed)
+            elif isinstance(row[key], list):
+                assert list(map(json.loads, row[key])) == value
+            else:
+                assert row[key] == value or json.loads(row[key]) == value
 
 
 @pytest.mark.parametrize(
@@ -224,6 +259,23 @@ def test_an_invalid_store_is_refused_before_any_write(spark, tmp_path, spoil, me
     assert not (tmp_path / "ready").exists()
 
 
+def test_each_store_is_reported_with_the_first_problem_of_each_table(spark):
+    posts, comments = raw_posts(spark, {"id": "p"}), raw_comments(spark, comment("a"))
+    stores = {
+        "sound": {"posts": posts, "comments": comments},
+        "narrow": {"posts": posts.drop("raw_data", "post_id"), "comments": comments},
+        "hollow": {"posts": posts.limit(0)},
+    }
+    assert tuples(store_problems(spark, stores)) == [
+        ("hollow", "comments", "missing_table", None, None, False),
+        ("hollow", "posts", "empty", None, 0, False),
+        ("narrow", "comments", "ok", None, 1, False),
+        ("narrow", "posts", "missing_columns", "post_id,raw_data", 1, False),
+        ("sound", "comments", "ok", None, 1, True),
+        ("sound", "posts", "ok", None, 1, True),
+    ]
+
+
 def test_a_missing_store_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         prepare(spark, str(tmp_path / "nowhere"), str(tmp_path / "ready"))
@@ -291,9 +343,14 @@ def test_a_refresh_that_stopped_half_way_is_completed_by_the_next(spark, tmp_pat
     assert all(rows.isEmpty() for rows in tables.read().values())
 
 
-def test_wide_comments_carry_further_raw_columns(spark):
-    raw = raw_comments(spark, comment("a", comment("b"))).withColumn("worker", F.lit(7))
-    assert tuples(wide_comments(raw), "id", "worker", "replies") == [("a", 7, 1), ("b", 7, 0)]
+def test_further_raw_columns_pass_to_top_level_comments_only(spark, tmp_path):
+    further = {"worker.no": F.lit(7), "id": F.lit("x"), "level": F.lit("y")}
+    raw = raw_comments(spark, comment("a", comment("b"))).withColumns(further)
+    expected = [("a", 7, "x", "y"), ("b", None, None, None)]
+    assert tuples(wide_comments(raw), "id", "worker.no", "id_2", "level_2") == expected
+    store = {"posts": raw_posts(spark, {"id": "p"}), "comments": raw}
+    ready_comments = prepare_tables(spark, store, str(tmp_path)).tables["comments"]
+    assert tuples(ready_comments, "id", "worker.no", "id_2", "level") == expected
 
 
 def test_a_key_with_two_types_keeps_each_in_its_own_wide_table(spark, tmp_path):

@@ -5,18 +5,18 @@
 parsed again with its strings marked (see ``_mark_strings``). The second parse sits behind a
 condition, so only ambiguous values pay for it.
 
-Spark handles at most 1,000 nested brackets, which is nearly 500 levels of replies. Deeper text
-counts as malformed.
+Text may nest to any depth, and numbers keep their spelling (see ``verbatim``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadlake.functions.binding import let
+from threadlake.functions.verbatim import is_fragile, may_be_deep, quote_values
 from threadlake.schemas import Fields, ddl
 
 # Add this string field to a layout to learn whether the parser had to skip over anything.
@@ -26,26 +26,53 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": UNREAD,
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
-# How the parser spells the falsy values other than null and the empty string.
-_FALSY_SPELLINGS = ("false", "0", "0.0", "-0.0", "[]", "{}")
+# The spellings of the falsy values other than null and the empty string.
+_FALSY = r"\A(false|-?0(\.0+)?([eE][-+]?\d+)?|\[\s*]|\{\s*})\z"
 
 
-def parse(text: Column, fields: Fields | str) -> Column:
-    """Read the given fields. A value of the wrong type is null and spares its siblings."""
-    return F.from_json(text, ddl(fields), _STANDARD_JSON)
+def parse(text: Column, fields: Fields | str, fragile: Column | None = None) -> Column:
+    """Read the given fields. A value of the wrong type is null and spares its siblings.
+
+    A list or object in one of the most deeply nested string fields gives its JSON text. A caller
+    who has tested an enclosing text with ``is_fragile`` can pass that verdict on.
+    """
+    fragile = is_fragile(text) if fragile is None else fragile
+    return _read(F.when(fragile, quote_values(text, _depth(fields))).otherwise(text), fields)
 
 
 def is_json(text: Column) -> Column:
-    """Whether a text is exactly one standard JSON value. Never null."""
-    other_value = _is_one_value(text, "string", lambda found, seal: found.contains(seal))
-    return F.when(_opens_object(text), is_json_object(text)).otherwise(other_value)
+    """Whether a text is exactly one standard JSON value. Never null.
+
+    Only a single value can stand both as a member of an object and as the content of a list.
+    """
+    as_member = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    as_element = F.concat(F.lit('{"v":['), text, F.lit("]}"))
+    objects = F.when(_opens_object(text), F.array(text)).otherwise(F.array(as_member, as_element))
+    return F.forall(objects, is_json_object)
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether a text is exactly one standard JSON object. Never null."""
-    whole = _is_one_value(text, "struct<_seal: string>", lambda found, seal: found["_seal"] == seal)
-    return text.isNotNull() & _opens_object(text) & whole
+    """Whether a text is exactly one standard JSON object. Never null.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
+    the first element of a list, before a seal made from its hash. The second element holds the seal
+    only if the text is one whole value and nothing more.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    whole = let(
+        _read(sealed, {"list": "array<struct<_seal: string>>", UNREAD: "string"}),
+        lambda parsed: parsed[UNREAD].isNull() & (F.get(parsed["list"], 1)["_seal"] == seal),
+    )
+    return text.isNotNull() & _opens_object(text) & whole.eqNullSafe(True)
+
+
+def top_level_keys(text: Column) -> Column:
+    """The keys of an object; null for anything else."""
+    return F.json_object_keys(F.when(may_be_deep(text), quote_values(text, 1)).otherwise(text))
 
 
 def members(text: Column) -> Column:
@@ -61,11 +88,6 @@ def members(text: Column) -> Column:
     return let(entries, _last_per_key)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 @dataclass(frozen=True)
 class JsonValue:
     """A value read by ``parse``, with the text it came from and its path in that text."""
@@ -79,7 +101,7 @@ class JsonValue:
 
     def truthy(self) -> Column:
         """Whether a string field holds anything but null, false, 0, ``""``, ``[]`` or ``{}``."""
-        return F.when(self.parsed.isin(*_FALSY_SPELLINGS), self._is_string()).otherwise(
+        return F.when(self.parsed.rlike(_FALSY), self._is_string()).otherwise(
             self.parsed.isNotNull() & (self.parsed != "")
         )
 
@@ -111,7 +133,7 @@ class JsonValue:
         return F.coalesce(F.array_compact(listed), F.array())
 
     def _is_string(self) -> Column:
-        return _marked_value(self.text, self.path, "string").startswith(" ")
+        return _marked_value(self.text, self.path, "string").startswith(" ").eqNullSafe(True)
 
     def _may_quote_object(self) -> Column:
         return self.text.contains('"{')
@@ -128,9 +150,11 @@ def type_at(text: Column, key: str) -> Column:
 
 
 def _marked_value(text: Column, path: tuple[str, ...], kind: Fields | str) -> Column:
+    # Of a single value only the first character is wanted, and a failed copy is no string either.
+    read = _read if kind == "string" else parse
     for key in reversed(path):
         kind = {f" {key}": kind}
-    value = parse(_mark_strings(text), kind)
+    value = read(_mark_strings(text), kind)
     for key in path:
         value = value[f" {key}"]
     return value
@@ -156,18 +180,13 @@ def _marked_type(marked: Column) -> Column:
     )
 
 
-def _is_one_value(text: Column, kind: str, holds: Callable[[Column, Column], Column]) -> Column:
-    """Parse a text as the first element of a list of ``kind``, before a seal made from its hash.
+def _read(text: Column, fields: Fields | str) -> Column:
+    return F.from_json(text, ddl(fields), _STANDARD_JSON)
+
 
-    Spark's parser stops after the first value and ignores what follows. The second element
-    ``holds`` the seal only if the text is one whole value and nothing more.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    return let(
-        parse(sealed, {"list": f"array<{kind}>", UNREAD: "string"}),
-        lambda parsed: parsed[UNREAD].isNull() & holds(F.get(parsed["list"], 1), seal),
-    ).eqNullSafe(True)
+def _depth(fields: Fields | str) -> int:
+    """The number of brackets around the most deeply nested values of a layout."""
+    return fields.count("<") if isinstance(fields, str) else 1 + max(map(_depth, fields.values()))
 
 
 def _opens_object(text: Column) -> Column:

@@ -11,8 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_DATE = r"\A\d{4}-\d\d-\d\d"
+_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
+_SECOND = rf"{_MINUTE}:\d\d(\.\d+)?"
+_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
 def micros(span: timedelta) -> int:
@@ -21,9 +23,16 @@ def micros(span: timedelta) -> int:
 
 
 def to_instant(text: Column) -> Column:
-    """Read an ISO 8601 date and time, as UTC if it has no offset; anything else is null."""
-    zoned = F.when(text.rlike(rf"{_ISO_DATE_TIME}{_ISO_OFFSET}\z"), text).when(
-        text.rlike(rf"{_ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z"))
+    """Read an ISO 8601 date or time, as UTC if it has no offset; anything else is null.
+
+    A date alone means midnight, and missing seconds mean 0.
+    """
+    zoned = (
+        F.when(text.rlike(rf"{_SECOND}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _MINUTE, "$0:00"))
+        .when(text.rlike(rf"{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp_ltz")
 

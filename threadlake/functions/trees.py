@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.functions.binding import let
+from threadlake.functions.deep_trees import cut_nodes
 from threadlake.functions.json import UNREAD, JsonValue, is_json, parse
 from threadlake.functions.text import preview
+from threadlake.functions.verbatim import is_fragile, may_be_deep
+from threadlake.operators.parsing import compute_once
 from threadlake.schemas import Fields, ddl
 
+_PLACE = {"path": "string", "level": "int", "enclosing_id": "string", "json": "string"}
+_FEW_LEVELS = 64
+
 
-def tree_nodes(text: str, fields: Fields, children: str, max_depth: int | None) -> Column:
+class TreeReader:
     """List the objects of the JSON tree in a column, down to ``max_depth`` or without end.
 
     Each comes with:
@@ -18,53 +28,85 @@ def tree_nodes(text: str, fields: Fields, children: str, max_depth: int | None)
     * ``path``: ``0`` for the root, else the parent's path, a dot and the position in its list;
     * ``level``: 0 for the root;
     * ``enclosing_id``: the ``id`` of the parent, which ``fields`` must include;
-    * ``json`` and ``parsed``: the object's text, and its ``fields`` and ``children``.
+    * ``json`` and ``parsed``: the object's text, and its ``fields`` and ``children``. Of the
+      children in these, only the number and the positions are certain.
 
-    A struct type cannot recurse, so children stay text until their own level is read. The levels
-    are unfolded inside one expression: one scan and no shuffle, whatever the depth. A tree that
-    cannot be parsed is an error rather than a tree cut short.
+    Nothing is shuffled. A tree that cannot be parsed is an error rather than a tree cut short.
     """
-    if max_depth is not None and max_depth < 0:
-        raise ValueError(f"max_depth must not be negative: {max_depth}")
-    fields = {**fields, children: "array<string>", UNREAD: "string"}
-    layout = {"path": "string", "level": "int", "enclosing_id": "string", "json": "string"}
-    nodes_type = f"array<{ddl({**layout, 'parsed': fields})}>"
-
-    def node(path: Column, level: Column, enclosing_id: Column, json: Column) -> Column:
-        return F.struct(
-            path.alias("path"),
-            level.alias("level"),
-            enclosing_id.alias("enclosing_id"),
-            json.alias("json"),
-            parse(json, fields).alias("parsed"),
+
+    def __init__(self, text: str, fields: Fields, children: str, max_depth: int | None) -> None:
+        if max_depth is not None and max_depth < 0:
+            raise ValueError(f"max_depth must not be negative: {max_depth}")
+        self._column, self._text = text, F.col(text)
+        self._fields = {**fields, children: "array<string>", UNREAD: "string"}
+        self._children, self._max_depth = children, max_depth
+        self._nodes_type = f"array<{ddl({**_PLACE, 'parsed': self._fields})}>"
+
+    def read(self, rows: DataFrame, emit: Callable[[Column], Column] = F.inline) -> DataFrame:
+        """Add what ``emit`` makes of each row's objects, listed level by level: by default, rows.
+
+        Unfolding reads a node again for each level above it. Where that could be many levels, the
+        few trees with brackets enough are instead cut up in a single pass.
+        """
+        if self._max_depth is not None and self._max_depth <= _FEW_LEVELS:
+            return rows.select("*", emit(self._unfolded))
+        deep = may_be_deep(self._text)
+        valid = F.when(is_json(self._text), self._text).otherwise(self._refusal())
+        places = cut_nodes(F.col("_cut"), self._children, self._max_depth)
+        cut_up = compute_once(compute_once(rows.filter(deep), "_cut", valid), "_cut", places)
+        return (
+            rows.filter(~deep)
+            .select("*", emit(self._unfolded))
+            .unionByName(cut_up.select("*", emit(self._parsed(F.col("_cut")))).drop("_cut"))
         )
 
-    def children_of(parent: Column) -> Column:
+    @cached_property
+    def _unfolded(self) -> Column:
+        """A struct type cannot recurse, so children stay text until their own level is read."""
+        # Every level opens a list, so the number of brackets bounds the depth.
+        brackets = F.regexp_count(self._text, F.lit(r"\["))
+        steps = brackets if self._max_depth is None else F.lit(self._max_depth)
+        top = _place(F.lit("0"), F.lit(0), F.lit(None), self._text)
+
+        def unfold(fragile: Column) -> Column:
+            def descend(levels: Column, _step: Column) -> Column:
+                deepest = F.element_at(levels, -1)
+                below = self._parsed(F.flatten(F.transform(deepest, self._places_below)), fragile)
+                return F.when(F.size(deepest) > 0, F.array_append(levels, below)).otherwise(levels)
+
+            roots = self._parsed(F.array(top), fragile).cast(self._nodes_type)
+            start = F.array(F.filter(roots, self._is_readable)).cast(f"array<{self._nodes_type}>")
+            return F.aggregate(F.array_repeat(F.lit(0), steps), start, descend, F.flatten)
+
+        return let(is_fragile(self._text), unfold)
+
+    def _parsed(self, places: Column, fragile: Column | None = None) -> Column:
+        def with_fields(place: Column) -> Column:
+            return place.withField("parsed", parse(place["json"], self._fields, fragile))
+
+        return F.transform(places, with_fields)
+
+    def _places_below(self, parent: Column) -> Column:
         value = JsonValue(parent["json"], parent["parsed"])
         below = F.transform(
-            value[children].objects(),
-            lambda child: node(
+            value[self._children].objects(),
+            lambda child: _place(
                 F.concat_ws(".", parent["path"], child["position"]),
                 parent["level"] + 1,
                 value["id"].read("string"),
                 child["text"],
             ),
         )
-        return F.when(F.size(value[children].parsed) > 0, below).otherwise(F.array())
-
-    def descend(levels: Column, _step: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        deeper = F.array_append(levels, F.flatten(F.transform(deepest, children_of)))
-        return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
+        return F.when(F.size(value[self._children].parsed) > 0, below).otherwise(F.array())
 
-    def is_readable(root: Column) -> Column:
-        message = F.concat(F.lit(f"{text} is not valid JSON: "), preview(root["json"]))
+    def _is_readable(self, root: Column) -> Column:
         sound = root["parsed"][UNREAD].isNull() | is_json(root["json"])
-        return F.when(sound, root["parsed"].isNotNull()).otherwise(F.raise_error(message))
-
-    # Every level opens a list, so the number of brackets bounds the depth.
-    steps = F.regexp_count(text, F.lit(r"\[")) if max_depth is None else F.lit(max_depth)
-    root = node(F.lit("0"), F.lit(0), F.lit(None), F.col(text))
-    roots = F.filter(F.array(root).cast(nodes_type), is_readable)
-    start = F.array(roots).cast(f"array<{nodes_type}>")
-    return F.aggregate(F.array_repeat(F.lit(0), steps), start, descend, F.flatten)
+        return F.when(sound, root["parsed"].isNotNull()).otherwise(self._refusal())
+
+    def _refusal(self) -> Column:
+        opening = F.lit(f"{self._column} is not valid JSON: ")
+        return F.raise_error(F.concat(opening, preview(self._text)))
+
+
+def _place(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, _PLACE)))

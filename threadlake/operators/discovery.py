@@ -10,33 +10,24 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.json import parse
 
-MOST_COLUMNS = 2000
-
 
 def discover_columns(rows: DataFrame, members: str) -> dict[str, str]:
     """Find every key in a column of ``members`` and the Spark type that holds all its values.
 
     Integers are ``bigint``, or ``double`` once a fraction is among them. Lists are
     ``array<string>``. Objects stay whole as JSON text, and so do keys of mixed types. All rows are
-    read. Keys beyond ``MOST_COLUMNS`` mean that data is being used as keys, which is an error.
+    read, and what leaves the cluster is one entry per column of the table to be made.
     """
     kind, value = F.col("type"), F.col("value")
     column_type = (
         F.when(kind == "boolean", "boolean")
         .when(kind == "array", "array<string>")
         .when(kind != "number", "string")
-        .when(value.contains("."), "double")
+        .when(value.rlike("[.eE]"), "double")
         .when(value.try_cast("bigint").isNotNull(), "bigint")
         .when(value.isNotNull(), "string")
     )
-    found = (
-        rows.select(F.inline(members))
-        .groupBy("key")
-        .agg(F.collect_set(column_type))
-        .take(MOST_COLUMNS + 1)
-    )
-    if len(found) > MOST_COLUMNS:
-        raise ValueError(f"The payloads have more than {MOST_COLUMNS} distinct top-level keys")
+    found = rows.select(F.inline(members)).groupBy("key").agg(F.collect_set(column_type)).collect()
     return {key: _common_type(set(types)) for key, types in sorted(found)}
 
 
@@ -47,15 +38,17 @@ def member_column(members: str, key: str, kind: str) -> Column:
     return parse(value, kind) if kind.startswith("array") else value.cast(kind)
 
 
-def name_columns(columns: Mapping[str, Column], taken: Iterable[str]) -> list[Column]:
-    """Name each column after its key.
+def name_columns(
+    columns: Mapping[str, Column], taken: Iterable[str], then: Mapping[str, Column] | None = None
+) -> list[Column]:
+    """Name each column after its key, and after these the columns in ``then``.
 
     Spark ignores case in column names, so a key that clashes with an earlier one, or with a name
     in ``taken``, gets the suffix ``_2``, ``_3`` and so on.
     """
     used = {name.lower() for name in taken}
     named = []
-    for key, column in columns.items():
+    for key, column in [*columns.items(), *(then or {}).items()]:
         name, copy = key, 1
         while not name or name.lower() in used:
             copy += 1

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.functions.binding import let
+from threadlake.functions.json import JsonValue
 from threadlake.functions.time import micros_between
+from threadlake.functions.trees import TreeReader
 from threadlake.operators.joins import lookup
 from threadlake.operators.ordered import exact_median
+from threadlake.operators.parsing import compute_once, spread
 from threadlake.plans.archive.tables import current_comments
-from threadlake.plans.prepare.payloads import expand_comments
 from threadlake.runtime.scratch import materialize
 
 
@@ -56,25 +59,58 @@ def tree_shapes(raw_comments: DataFrame) -> DataFrame:
 
     ``mean_distance`` averages over all pairs of comments without listing one. The edge above a
     subtree of ``s`` of the ``n`` nodes lies between ``s * (n - s)`` pairs, so the sizes of the
-    subtrees suffice. Every group here is part of a single raw row.
+    subtrees suffice. A tree is one raw row, so everything is computed inside that row.
     """
-    nodes = expand_comments(raw_comments, "author_id", max_depth=None)
-    own = F.col("subtree_level") == F.col("level")
-    subtrees = (
-        nodes.repartition("root_id")
-        .withColumn("subtree_level", F.explode(F.sequence(F.lit(0), "level")))
-        .withColumn("subtree", F.expr("substring_index(path, '.', subtree_level + 1)"))
-        .groupBy("root_id", "subtree_level", "subtree")
-        .agg(F.count("*").alias("size"), F.max(F.when(own, F.col("author_id"))).alias("author_id"))
-    )
-    size, total = F.col("size"), F.count("*")
-    width = F.count("*").over(Window.partitionBy("root_id", "subtree_level"))
-    distances = total * F.sum(size) - F.sum(size * size)
-    return subtrees.withColumn("width", width).groupBy("root_id").agg(
+    reader = TreeReader("raw_data", {"id": "string", "author_id": "string"}, "replies", None)
+    trees = reader.read(spread(raw_comments), lambda nodes: F.explode(F.array(nodes)).alias("tree"))
+    trees = compute_once(trees, "sizes", _subtree_sizes(F.col("tree.path")))
+
+    def author_of(node: Column) -> Column:
+        return JsonValue(node["json"], node["parsed"])["author_id"].read("string")
+
+    def count(values: Column | str) -> Column:
+        return F.size(values).cast("bigint")
+
+    total = count("sizes")
+    distances = F.aggregate("sizes", F.lit(0.0), lambda so_far, it: so_far + it * (total - it))
+    return trees.filter(total > 0).select(
+        F.col("comment_id").alias("root_id"),
         total.alias("nodes"),
-        F.max("subtree_level").alias("depth"),
-        F.count_if(size == 1).alias("leaves"),
-        F.max("width").alias("max_width"),
-        F.count_distinct("author_id").alias("authors"),
+        F.array_max("tree.level").alias("depth"),
+        count(F.filter("sizes", lambda size: size == 1)).alias("leaves"),
+        _longest_run(F.col("tree.level")).cast("bigint").alias("max_width"),
+        count(F.array_distinct(F.array_compact(F.transform("tree", author_of)))).alias("authors"),
         F.try_divide(2 * distances, total * (total - 1)).alias("mean_distance"),
     )
+
+
+def _subtree_sizes(paths: Column) -> Column:
+    """The number of nodes at or below each path, in no particular order.
+
+    Every path gets two marks, which sort before and after all the paths below it. The distance
+    between their ranks tells how many those are.
+    """
+
+    def both_marks(path: Column, node: Column) -> Column:
+        marks = (F.concat(path, F.lit(end)).alias("mark") for end in "./")
+        return F.array(*(F.struct(mark, node.alias("node")) for mark in marks))
+
+    def sizes(ranks: Column) -> Column:
+        return F.transform(paths, lambda _, n: F.ceil((ranks[2 * n + 1] - ranks[2 * n]) / 2))
+
+    in_order = F.sort_array(F.flatten(F.transform(paths, both_marks)))["node"]
+    ranked = F.transform(in_order, lambda node, rank: F.struct(node, rank.alias("rank")))
+    return let(F.sort_array(ranked)["rank"], sizes)
+
+
+def _longest_run(values: Column) -> Column:
+    """The most equal values that follow each other in a list of integers."""
+
+    def state(value: Column, run: Column, longest: Column) -> Column:
+        return F.struct(value.alias("value"), run.alias("run"), longest.alias("longest"))
+
+    def extend(before: Column, value: Column) -> Column:
+        run = F.when(value == before["value"], before["run"] + 1).otherwise(1)
+        return state(value, run, F.greatest(run, before["longest"]))
+
+    return F.aggregate(values, state(F.lit(0), F.lit(0), F.lit(0)), extend)["longest"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.plans.history import snapshots
+from threadlake.plans.prepare.rules import COMMUNITY_KEY
 from threadlake.sources.tables import read_raw, read_table
 
 
@@ -13,9 +14,11 @@ def author_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.author_versions(*read_raw(spark, data_dir))
 
 
-def community_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_name_history(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Every name that a community was seen under, to trace posts that carry an old one."""
-    return snapshots.community_names(read_table(spark, data_dir, "raw_posts"))
+    return snapshots.community_names(read_table(spark, data_dir, "raw_posts"), community_key)
 
 
 def karma_at_posting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import first_per_key, stack
 from threadlake.operators.ordered import as_of_join, versions
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
+from threadlake.plans.prepare.rules import COMMUNITY_KEY
 from threadlake.plans.prepare.screening import author_is_deleted, snapshot_order
 from threadlake.runtime.scratch import materialize
 
@@ -30,11 +31,11 @@ def author_versions(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
     return versions(sightings, "author_id", "fetch_at", tracked)
 
 
-def community_names(raw_posts: DataFrame) -> DataFrame:
+def community_names(raw_posts: DataFrame, community_key: str = COMMUNITY_KEY) -> DataFrame:
     """Each pair of names that a community was seen under, and which of them is current."""
     recency = F.struct((-F.unix_micros("fetch_at")).alias("age"), "id")
     names = materialize(
-        expand_posts(raw_posts, "community")
+        expand_posts(raw_posts, "community", community_key=community_key)
         .filter(F.isnotnull("community.id"))
         .groupBy(
             F.col("community.id").alias("community_id"),

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake import schemas
-from threadlake.functions.json import JsonValue, is_json_object, let, parse
-from threadlake.operators.joins import is_broadcast, lookup
+from threadlake.functions.binding import let
+from threadlake.functions.json import JsonValue, is_json_object, parse, top_level_keys
+from threadlake.operators.joins import is_broadcast, likely_matches, lookup
 from threadlake.operators.keyed import first_per_key
 from threadlake.operators.parsing import compute_once, spread
 
@@ -34,13 +35,13 @@ def judge_responses(responses: DataFrame, only: DataFrame | None = None) -> Data
 
     ``only`` keeps the responses for its distinct ``post_id`` values. A list small enough to be
     broadcast is applied first and saves the parsing of all others. A larger one is applied last,
-    so that callers who drop the body do not shuffle it.
+    so that callers who drop the body do not shuffle it, and a Bloom filter of it saves the parsing.
     """
     if only is None:
         return _judge(spread(responses))
     if is_broadcast(only):
         return _judge(lookup(spread(responses), only, "post_id"))
-    return lookup(_judge(spread(responses)), only, "post_id")
+    return lookup(_judge(likely_matches(spread(responses), only, "post_id")), only, "post_id")
 
 
 def first_answers(judged: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def _verdict_expressions() -> tuple[Column, Column, Column]:
     text, is_post = F.col("body"), F.col("kind") == "post"
     body = JsonValue(text, F.col("_envelope"))
     wrapped_id, cursor = body["post"]["id"], body["next_cursor"]
-    is_bare = body["id"].truthy() & ~F.array_contains(F.json_object_keys(text), "post")
+    is_bare = body["id"].truthy() & ~F.array_contains(top_level_keys(text), "post")
     post_key = F.when(wrapped_id.truthy(), wrapped_id.parsed).when(is_bare, body["id"].parsed)
     has_more = ~is_post & body["has_more"].truthy()
     findings = F.struct(

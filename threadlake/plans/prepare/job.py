@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.plans.ingest.job import ingest
@@ -39,10 +39,11 @@ class FilterCount(NamedTuple):
 
 @dataclass(frozen=True)
 class Prepared:
-    """The ready tables as written, and the counts of each filter."""
+    """The ready tables as written, the counts of each filter, and the replies read per level."""
 
     tables: dict[str, DataFrame]
     filters: dict[str, FilterCount]
+    replies: dict[int, int]
 
 
 def prepare(
@@ -68,22 +69,27 @@ def prepare_tables(
         nodes = ready.expand_whole_comments(raw["comments"], rules)
         busy_posts = find_busy_posts(raw["comments"])
         comments = screen_comments(nodes, posts.retained, rules.window, busy_posts)
-        sources, columns = run_together(
+        levels = range(1, rules.max_depth + 1)
+        per_level = F.array(*(F.count_if(F.col("level") == level) for level in levels))
+        (settled, comment_totals), post_totals, columns = run_together(
             spark,
-            partial(ready.source_rows, posts, comments),
-            partial(ready.open_columns, posts.rows, posts.retained, comments.rows),
+            partial(comments.settled, **_totals(), replies=per_level),
+            posts.judged.agg(*(total.alias(name) for name, total in _totals().items())).first,
+            partial(ready.open_columns, posts.rows, posts.retained, comments.whole),
         )
+        sources = ready.source_rows(posts, settled)
         tables = {name: rows.select(*columns[name]) for name, rows in sources.items()}
         written = write_tables(tables, ready_dir, replace=True)
         post_counts, comment_counts = run_together(
             spark,
-            partial(_filter_counts, "post", posts, written["post_authors"]),
-            partial(_filter_counts, "comment", comments, written["comment_authors"]),
+            partial(_filter_counts, "post", post_totals, posts, written),
+            partial(_filter_counts, "comment", comment_totals, comments, written),
         )
-    filters = post_counts | comment_counts
+    filters, replies = post_counts | comment_counts, dict(zip(levels, comment_totals["replies"]))
+    log.info("Replies per level, before any filter: %s", replies)
     for name, count in filters.items():
         log.info("Filter %s excluded %d and retained %d", name, count.excluded, count.retained)
-    return Prepared(written, filters)
+    return Prepared(written, filters, replies)
 
 
 def ingest_and_prepare(
@@ -99,15 +105,22 @@ def ingest_and_prepare(
     return prepare(spark, store_dir, ready_dir, rules)
 
 
-def _filter_counts(kind: str, screened: Screened, authors: DataFrame) -> dict[str, FilterCount]:
+def _totals() -> dict[str, Column]:
+    """How many judged rows there are, and how many pass each filter."""
+    return {
+        "all": F.count("*"),
+        "unflagged": F.count_if(~F.col("flagged")),
+        "in_window": F.count_if("eligible"),
+        "retained": F.count_if(F.col("eligible") & ~F.col("by_deleted_author")),
+    }
+
+
+def _filter_counts(
+    kind: str, totals: Mapping[str, int], screened: Screened, written: Mapping[str, DataFrame]
+) -> dict[str, FilterCount]:
     """The counts of one kind's filters, in the order in which they apply."""
-    eligible = F.col("eligible")
-    rows, unflagged, in_window, retained = screened.judged.agg(
-        F.count("*"),
-        F.count_if(~F.col("flagged")),
-        F.count_if(eligible),
-        F.count_if(eligible & ~F.col("by_deleted_author")),
-    ).first()
+    rows, unflagged, in_window, retained = (totals[name] for name in _totals())
+    authors = written[f"{kind}_authors"]
     deleted_authors = screened.deleted_author_ids.count()
     counts = {f"flagged_{kind}s": FilterCount(rows - unflagged, unflagged)}
     if kind == "comment":

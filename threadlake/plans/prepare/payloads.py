@@ -12,12 +12,14 @@ from threadlake import schemas
 from threadlake.functions.flags import text_flag
 from threadlake.functions.json import JsonValue, members, parse
 from threadlake.functions.time import to_instant
-from threadlake.functions.trees import tree_nodes
+from threadlake.functions.trees import TreeReader
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
 from threadlake.operators.parsing import compute_once, spread
 from threadlake.plans.prepare.rules import COMMUNITY_KEY, MAX_DEPTH
 from threadlake.runtime.scratch import materialize
 
+_NODE_COLUMNS = ("root_id", "root_post_id", "path", "level", "enclosing_id", "json", "parsed")
+
 
 def expand_posts(
     raw_posts: DataFrame,
@@ -31,11 +33,11 @@ def expand_posts(
     brings the boolean ``flagged`` with it, and ``created_at`` the instant ``created``. ``also``
     adds columns over the raw row and the post's text, ``json``.
     """
-    response, values = _post_expressions(frozenset(keys), community_key)
+    response, text, values = _post_expressions(frozenset(keys), community_key)
     return (
         compute_once(spread(raw_posts), "_response", response)
         .filter(F.isnotnull("_response.post"))
-        .withColumn("json", parse(F.col("raw_data"), {"post": "string"})["post"])
+        .withColumn("json", text if also else F.lit(None))
         .select("fetch_at", *values, *also)
         .withColumnRenamed(community_key, "community")
     )
@@ -54,11 +56,10 @@ def expand_comments(
     text ``json``, its number of ``replies``, the ``enclosing_id`` and the raw row's
     ``root_post_id``. With ``max_depth=None`` no reply is too deep.
     """
-    nodes, replies, values = _comment_expressions(frozenset(keys), max_depth)
+    reader, replies, values = _comment_expressions(frozenset(keys), max_depth)
     return (
-        spread(raw_comments)
+        reader.read(spread(raw_comments).drop(*_NODE_COLUMNS))
         .withColumnsRenamed({"comment_id": "root_id", "post_id": "root_post_id"})
-        .select("*", F.inline(nodes))
         .withColumn("replies", replies)
         .select("root_id", "path", "level", "fetch_at", *values, *also)
     )
@@ -78,41 +79,64 @@ def wide_posts(raw_posts: DataFrame) -> DataFrame:
 def wide_comments(raw_comments: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every comment and reply with a typed column for each top-level key that any of them has.
 
-    Columns that the raw table has beyond the usual four are carried along.
+    Where replies get rows of their own, ``replies`` is their number; at depth 0 it stays the list.
+    Top-level comments also keep the columns that the raw table has beyond the usual four.
+    """
+    raw, carried = with_extra_columns(raw_comments)
+    counted = [] if max_depth == 0 else ["replies"]
+    nodes = expand_comments(raw, max_depth=max_depth, also=["json", *counted, *carried])
+    return _widen(nodes, "root_id", "path", "level", "fetch_at", *counted)
+
+
+def with_extra_columns(raw_comments: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Gather any further raw columns in ``raw_extra``, with what to expand ``also`` to keep them.
+
+    They describe the raw row, so they pass to its own comment and not to the replies.
     """
-    carried = [name for name in raw_comments.columns if name not in schemas.RAW_COMMENTS]
-    nodes = expand_comments(raw_comments, max_depth=max_depth, also=["json", "replies", *carried])
-    return _widen(nodes, "root_id", "path", "level", "fetch_at", *carried, "replies")
+    names = [name for name in raw_comments.columns if name not in schemas.RAW_COMMENTS]
+    if not names:
+        return raw_comments, []
+    extra = F.struct(*(F.struct("*")[name].alias(name) for name in names)).alias("raw_extra")
+    carried = F.when(F.col("level") == 0, F.col("raw_extra")).alias("raw_extra")
+    return raw_comments.select(*schemas.RAW_COMMENTS, extra), [carried]
 
 
-def _widen(objects: DataFrame, *carried: str) -> DataFrame:
+def extra_columns(expanded: DataFrame) -> dict[str, Column]:
+    """The further raw columns that expanded comments carry, by name."""
+    names = expanded.schema["raw_extra"].dataType.names if "raw_extra" in expanded.columns else []
+    return {name: F.col("raw_extra")[name] for name in names}
+
+
+def _widen(objects: DataFrame, *placed: str) -> DataFrame:
     own = members(F.col("json"))
-    if "replies" in carried:
-        # Replies are rows of their own, so each level shows their number and not their text.
+    if "replies" in placed:
         own = F.filter(own, lambda member: member["key"] != "replies")
-    listed = materialize(objects.select(*carried, own.alias("members")))
+    listed = materialize(objects.withColumn("members", own).drop("json", "id"))
     found = discover_columns(listed, "members")
-    columns = {key: member_column("members", key, kind) for key, kind in found.items()}
-    return listed.select(*carried, *name_columns(columns, carried))
+    keys = {key: member_column("members", key, kind) for key, kind in found.items()}
+    return listed.select(*placed, *name_columns(keys, placed, then=extra_columns(listed)))
 
 
 # Building these takes thousands of calls into the JVM, and a stream needs them for every batch.
 @cache
-def _post_expressions(keys: frozenset[str], community_key: str) -> tuple[Column, list[Column]]:
+def _post_expressions(
+    keys: frozenset[str], community_key: str
+) -> tuple[Column, Column, list[Column]]:
     picked, text = schemas.pick(schemas.POST, ("id", *keys)), F.col("raw_data")
     fields = {community_key if key == "community" else key: kind for key, kind in picked.items()}
     post = JsonValue(text, F.col("_response"))["post"]
-    return parse(text, {"post": fields}), _typed_columns(post, fields)
+    own_text = parse(text, {"post": "string"})["post"]
+    return parse(text, {"post": fields}), own_text, _typed_columns(post, fields)
 
 
 @cache
 def _comment_expressions(
     keys: frozenset[str], max_depth: int | None
-) -> tuple[Column, Column, list[Column]]:
+) -> tuple[TreeReader, Column, list[Column]]:
     fields = schemas.pick(schemas.COMMENT, ("id", *keys))
     node = JsonValue(F.col("json"), F.col("parsed"))
-    nodes = tree_nodes("raw_data", fields, "replies", max_depth)
-    return nodes, F.size(node["replies"].objects()), _typed_columns(node, fields)
+    reader = TreeReader("raw_data", fields, "replies", max_depth)
+    return reader, F.size(node["replies"].objects()), _typed_columns(node, fields)
 
 
 def _typed_columns(value: JsonValue, fields: schemas.Fields) -> list[Column]:

@@ -15,7 +15,7 @@ from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.prepare import payloads, ready
 from threadlake.plans.prepare.job import ingest_and_prepare, prepare
 from threadlake.plans.prepare.refresh import RefreshedTables, changes_by_id
-from threadlake.plans.prepare.rules import MAX_DEPTH
+from threadlake.plans.prepare.rules import COMMUNITY_KEY, MAX_DEPTH, Rules
 from threadlake.plans.prepare.screening import (
     Screened,
     latest_snapshots,
@@ -33,9 +33,15 @@ from threadlake.sources.working_copy import copy_id_list, copy_store
 LAST_REFRESH = datetime(2025, 3, 14, tzinfo=UTC)
 
 
-def raw_to_ready(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def raw_to_ready(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    community_key: str = COMMUNITY_KEY,
+) -> DataFrame:
     """Validate the raw tables, write the five ready tables, and describe each as written."""
-    prepared = prepare(spark, data_dir, out_dir or scratch_folder(spark, "ready"))
+    rules = Rules(community_key=community_key)
+    prepared = prepare(spark, data_dir, out_dir or scratch_folder(spark, "ready"), rules)
     summaries = {
         name: conform(rows, {"id": "string", "fetch_at": "timestamp"}).agg(
             F.count("*").alias("row_count"),
@@ -48,7 +54,9 @@ def raw_to_ready(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return stack_labelled("table_name", summaries)
 
 
-def ids_to_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+def ids_to_ready(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Ingest and prepare in one go, and list the ready posts with the size of their discussion."""
     store = copy_store(spark, data_dir)
     known = store.read("posts").select(F.col("post_id").alias("id"), F.lit(False).alias("is_new"))
@@ -58,6 +66,7 @@ def ids_to_ready(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "api_responses"),
         store.path,
         scratch_folder(spark, "ready"),
+        Rules(community_key=community_key),
     ).tables
     discussions = (
         conform(tables["comments"], {"post_id": "string", "author_id": "string"})
@@ -74,20 +83,27 @@ def ids_to_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ready_incremental_refresh(
-    spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH
+    spark: SparkSession,
+    data_dir: str,
+    last_refresh: datetime = LAST_REFRESH,
+    community_key: str = COMMUNITY_KEY,
 ) -> DataFrame:
     """Build the ready tables as of an earlier time, refresh them, and list what changed."""
     raw, earlier = stored_tables(spark, data_dir), F.col("fetch_at") < last_refresh
-    tables = RefreshedTables(spark, scratch_folder(spark, "ready"))
+    rules = Rules(community_key=community_key)
+    tables = RefreshedTables(spark, scratch_folder(spark, "ready"), rules)
     tables.refresh(raw["posts"].filter(earlier), raw["comments"].filter(earlier))
     before = tables.read()
     tables.refresh(raw["posts"].filter(~earlier), raw["comments"].filter(~earlier))
     return changes_by_id(before, tables.read())
 
 
-def ready_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ready_posts(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Flat posts, without deleted posts and the posts of deleted authors."""
-    return ready.posts_table(_screened_posts(spark, data_dir, *ready.POST_VALUES, "community"))
+    keys = (*ready.POST_VALUES, "community")
+    return ready.posts_table(_screened_posts(spark, data_dir, *keys, community_key=community_key))
 
 
 def ready_post_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +111,12 @@ def ready_post_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ready.authors_table(_screened_posts(spark, data_dir, "author"))
 
 
-def ready_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def ready_communities(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Each community's latest snapshot on a retained post."""
-    return ready.communities_table(_screened_posts(spark, data_dir, "community"))
+    posts = _screened_posts(spark, data_dir, "community", community_key=community_key)
+    return ready.communities_table(posts)
 
 
 def ready_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,15 +197,21 @@ def conform_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select(F.col("id").alias("post_id"), *ready.author_columns())
 
 
-def lift_community(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_community(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """The ID and names of each post's community, as the post saw them."""
-    return _posts(spark, data_dir, "community").select("id", *ready.lifted_community())
+    posts = _posts(spark, data_dir, "community", community_key=community_key)
+    return posts.select("id", *ready.lifted_community())
 
 
-def latest_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_entity(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """The latest snapshot of every author and community on any post, before all filters."""
+    posts = partial(_posts, spark, data_dir, community_key=community_key)
     latest = {
-        entity: latest_snapshots(_posts(spark, data_dir, entity), entity).select(
+        entity: latest_snapshots(posts(entity), entity).select(
             f"{entity}.id", "fetch_at", f"{entity}.name", f"{entity}.description"
         )
         for entity in ("author", "community")
@@ -222,13 +247,13 @@ def drop_by_deleted_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("kind", retained)
 
 
-def _screened_posts(spark: SparkSession, data_dir: str, *keys: str) -> Screened:
-    return prepare_posts(read_table(spark, data_dir, "raw_posts"), *keys)
+def _screened_posts(spark: SparkSession, data_dir: str, *keys: str, **rules: str) -> Screened:
+    return prepare_posts(read_table(spark, data_dir, "raw_posts"), *keys, rules=Rules(**rules))
 
 
 def _screened(spark: SparkSession, data_dir: str, *comment_keys: str) -> dict[str, Screened]:
     return prepare_both(*read_raw(spark, data_dir), *comment_keys)
 
 
-def _posts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    return payloads.expand_posts(read_table(spark, data_dir, "raw_posts"), *keys)
+def _posts(spark: SparkSession, data_dir: str, *keys: str, **options: str) -> DataFrame:
+    return payloads.expand_posts(read_table(spark, data_dir, "raw_posts"), *keys, **options)

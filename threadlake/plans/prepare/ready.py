@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake import schemas
-from threadlake.functions.json import let, members, object_at
+from threadlake.functions.binding import let
+from threadlake.functions.json import members, object_at, top_level_keys
 from threadlake.operators.discovery import discover_columns, member_column, name_columns
 from threadlake.operators.keyed import stack
-from threadlake.plans.prepare.payloads import expand_comments, expand_posts
+from threadlake.plans.prepare.payloads import (
+    expand_comments,
+    expand_posts,
+    extra_columns,
+    with_extra_columns,
+)
 from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import Screened, latest_snapshots
 from threadlake.runtime.session import run_together
@@ -73,17 +79,15 @@ def communities_table(posts: Screened) -> DataFrame:
 
 def expand_whole_posts(raw_posts: DataFrame, rules: Rules) -> DataFrame:
     """Expand posts so that ``open_columns`` can show every key, known or not."""
-    text, community = F.col("json"), rules.community_key
-    inner = let(object_at(text, community), lambda found: _key_list(found, schemas.COMMUNITY))
-    own = _key_list(text, schemas.POST, unlisted=("author", community))
-    also = [own.alias("keys"), inner.alias("community_keys")]
-    return expand_posts(raw_posts, *schemas.POST, community_key=community, also=also)
+    also = _post_key_lists(rules.community_key)
+    return expand_posts(raw_posts, *schemas.POST, community_key=rules.community_key, also=also)
 
 
 def expand_whole_comments(raw_comments: DataFrame, rules: Rules) -> DataFrame:
     """Expand comments so that ``open_columns`` can show every key, known or not."""
     keys = _key_list(F.col("json"), schemas.COMMENT, unlisted=("author", "replies")).alias("keys")
-    return expand_comments(raw_comments, *schemas.COMMENT, max_depth=rules.max_depth, also=[keys])
+    raw, carried = with_extra_columns(raw_comments)
+    return expand_comments(raw, *schemas.COMMENT, max_depth=rules.max_depth, also=[keys, *carried])
 
 
 def source_rows(posts: Screened, comments: Screened) -> dict[str, DataFrame]:
@@ -104,6 +108,7 @@ def open_columns(
 
     A key counts even if it is always null or only on rows that were dropped, except that
     communities are seen on retained posts alone. Author tables always have the same 13 columns.
+    Comments end with any further columns of the raw table, which are null for replies.
     """
     post_keys, community_keys, comment_keys = run_together(
         posts.sparkSession,
@@ -119,7 +124,7 @@ def open_columns(
         "posts": [fetch_at, *name_columns(post, ["fetch_at", *lifted]), *lifted_community()],
         "post_authors": author_columns(),
         "post_communities": [fetch_at, *name_columns(community, ["fetch_at"])],
-        "comments": [fetch_at, *name_columns(comment, ["fetch_at"])],
+        "comments": [fetch_at, *name_columns(comment, ["fetch_at"], then=extra_columns(comments))],
         "comment_authors": author_columns(),
     }
 
@@ -128,6 +133,14 @@ def _scalars(fields: schemas.Fields) -> list[str]:
     return [key for key, kind in fields.items() if isinstance(kind, str)]
 
 
+@cache
+def _post_key_lists(community_key: str) -> tuple[Column, Column]:
+    text = F.col("json")
+    inner = let(object_at(text, community_key), lambda found: _key_list(found, schemas.COMMUNITY))
+    own = _key_list(text, schemas.POST, unlisted=("author", community_key))
+    return own.alias("keys"), inner.alias("community_keys")
+
+
 def _key_list(text: Column, fields: schemas.Fields, unlisted: Sequence[str] = ()) -> Column:
     """An object's keys: the ``known`` ones in one short text, the ``extra`` ones as ``members``.
 
@@ -141,7 +154,7 @@ def _key_list(text: Column, fields: schemas.Fields, unlisted: Sequence[str] = ()
         extra = F.filter(members(text), lambda member: ~member["key"].isin(expected))
         return F.struct(known.alias("known"), F.when(has_extra, extra).alias("extra"))
 
-    return let(F.json_object_keys(text), listed)
+    return let(top_level_keys(text), listed)
 
 
 def _found_keys(rows: DataFrame, key_list: str) -> dict[str, str]:

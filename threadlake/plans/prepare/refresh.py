@@ -63,8 +63,9 @@ class RefreshedTables:
             sources, columns = self._decide(expanded["posts"], expanded["comments"])
 
             def update(name: str) -> int:
-                rows = expanded[ready.MADE_FROM[name]].select("_origin", *columns[name])
-                return _update(self._tables[name], sources[name].select("_origin"), rows)
+                kind = ready.MADE_FROM[name]
+                rows = expanded[kind].select("_origin", *columns[name])
+                return _update(self._tables[name], sources[name].select(_origin(kind)), rows)
 
             changed = run_each(self.spark, update, self._tables)
         log.info("Rows that entered or left: %s", changed)
@@ -130,19 +131,24 @@ def changes_by_id(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
     )
 
 
+def _origin(kind: str) -> Column:
+    place = F.col("id") if kind == "posts" else F.concat_ws("/", "root_id", "path")
+    return place.alias("_origin")
+
+
 def _expand_posts(raw_posts: DataFrame, rules: Rules) -> DataFrame:
-    keys = {"_raw_key": F.col("id"), "_origin": F.col("id")}
+    keys = {"_raw_key": F.col("id"), "_origin": _origin("posts")}
     return ready.expand_whole_posts(raw_posts, rules).withColumns(keys)
 
 
 def _expand_comments(raw_comments: DataFrame, rules: Rules) -> DataFrame:
-    keys = {"_raw_key": F.col("root_id"), "_origin": F.concat_ws("/", "root_id", "path")}
+    keys = {"_raw_key": F.col("root_id"), "_origin": _origin("comments")}
     return ready.expand_whole_comments(raw_comments, rules).withColumns(keys)
 
 
 def _rule_columns(rows: DataFrame, *more: str) -> DataFrame:
     author = F.struct("author.id", "author.deletedAt").alias("author")
-    shared = ("_origin", "id", "fetch_at", "author_id", "created", "flagged")
+    shared = ("id", "fetch_at", "author_id", "created", "flagged")
     return rows.select(*shared, author, *more)
 
 

@@ -9,8 +9,8 @@ The order of the filters is part of the result:
 5. comments go whose author's latest snapshot, among the comments left, is deleted.
 
 Each filter adds its verdict as a column, so audits and ready tables read the same decisions. The
-IDs behind a verdict are found on narrow columns and written out. They are usually few, and Spark
-can then see that and broadcast them, so that post and comment texts are not shuffled for them.
+verdicts on comments are taken on narrow columns. Texts and snapshots wait in a table of their own
+and are attached once, to the rows that are wanted.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,31 +30,42 @@ from threadlake.operators.joins import hot_keys, mark_matches, salted_join
 from threadlake.operators.keyed import first_per_key
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.rules import Rules
-from threadlake.runtime.scratch import materialize
+from threadlake.runtime.scratch import materialize, materialize_measured
 
 POST_RULE_KEYS = ("author_id", "created_at", "is_deleted", "author.id", "author.deletedAt")
 COMMENT_RULE_KEYS = ("post_id", *POST_RULE_KEYS)
 
+_AUTHOR_STATE = ("id", "deletedAt")
+_NARROW = (
+    *("root_id", "root_post_id", "path", "level", "id", "post_id", "author_id", "fetch_at"),
+    *("created_at", "created", "is_deleted", "flagged"),
+)
+
 
 @dataclass(frozen=True)
 class Screened:
     """All posts, or all comments, on their way through the author filter.
 
     The column ``eligible`` of ``rows`` tells whether a row passed every filter before that one.
+    Where there is a ``whole`` table, ``rows`` has only narrow columns, and the ``_row`` under which
+    the rest is found there. Only ``retained`` and the two tables of authors attach it.
     """
 
     rows: DataFrame
+    whole: DataFrame | None = None
 
     @cached_property
     def deleted_author_ids(self) -> DataFrame:
         """The ``author_id`` of each author whose latest snapshot is deleted, computed once."""
-        states = self.eligible.withColumn("author", F.struct("author.id", "author.deletedAt"))
+        states = self.eligible.withColumn("author", _author_state())
         deleted = latest_snapshots(states, "author").filter(author_is_deleted())
         return materialize(deleted.select(F.col("author.id").alias("author_id")))
 
     @property
     def judged(self) -> DataFrame:
         """All rows, with ``by_deleted_author``: whether ``author_id`` names a deleted author."""
+        if "by_deleted_author" in self.rows.columns:
+            return self.rows
         return mark_matches(self.rows, self.deleted_author_ids, "author_id", "by_deleted_author")
 
     @property
@@ -64,18 +76,26 @@ class Screened:
     @property
     def retained(self) -> DataFrame:
         """The rows that pass every filter."""
-        return self.judged.filter(F.col("eligible") & ~F.col("by_deleted_author"))
+        return self._attach(self.judged.filter(F.col("eligible") & ~F.col("by_deleted_author")))
 
     @property
     def authors(self) -> DataFrame:
         """The eligible rows that carry an author's latest snapshot."""
-        return latest_snapshots(self.eligible, "author")
+        return self._attach(latest_snapshots(self.eligible, "author"))
 
     @property
     def retained_authors(self) -> DataFrame:
         """Those of ``authors`` whose snapshot is not deleted."""
         return self.authors.filter(~author_is_deleted())
 
+    def settled(self, **figures: Column) -> tuple[Screened, dict[str, Any]]:
+        """Write all verdicts out for several uses, and evaluate aggregates over them meanwhile."""
+        judged, measured = materialize_measured(self.judged, **figures)
+        return Screened(judged, self.whole), measured
+
+    def _attach(self, chosen: DataFrame) -> DataFrame:
+        return chosen if self.whole is None else self.whole.join(chosen, "_row", "left_semi")
+
 
 def author_is_deleted() -> Column:
     """Whether a row's embedded author has a ``deletedAt``, which need not be a date."""
@@ -133,6 +153,11 @@ def screen_comments(
     comments: DataFrame, posts: DataFrame, window: timedelta, busy_posts: Sequence[str]
 ) -> Screened:
     """Judge expanded comments, which must have the ``COMMENT_RULE_KEYS``, by the retained posts."""
+    narrow, whole = [name for name in _NARROW if name in comments.columns], None
+    author_keys = comments.schema["author"].dataType.names
+    if len(comments.columns) > len(narrow) + 1 or len(author_keys) > len(_AUTHOR_STATE):
+        whole = materialize(comments.withColumn("_row", F.monotonically_increasing_id()))
+        comments = whole.select("_row", *narrow, _author_state().alias("author"))
     placed = materialize(place_comments(comments, posts, window, busy_posts))
     live, within = ~F.col("flagged") & F.isnotnull("id"), F.col("placement") == "within"
     # Only an ID with copies on both sides of the window needs a verdict from another row.
@@ -144,12 +169,13 @@ def screen_comments(
     )
     marked = mark_matches(placed, materialize(split_ids), "id", "_split")
     eligible = live & (within | F.col("_split"))
-    return Screened(marked.withColumn("eligible", eligible).drop("_split"))
+    return Screened(marked.withColumn("eligible", eligible).drop("_split"), whole)
 
 
-def prepare_posts(raw_posts: DataFrame, *keys: str) -> Screened:
+def prepare_posts(raw_posts: DataFrame, *keys: str, rules: Rules = Rules()) -> Screened:
     """Expand and judge raw posts, reading ``keys`` besides those that the rules need."""
-    return screen_posts(expand_posts(raw_posts, *POST_RULE_KEYS, *keys))
+    posts = expand_posts(raw_posts, *POST_RULE_KEYS, *keys, community_key=rules.community_key)
+    return screen_posts(posts)
 
 
 def prepare_comments(
@@ -177,3 +203,7 @@ def prepare_both(
     posts = prepare_posts(raw_posts)
     comments = prepare_comments(raw_comments, posts, *comment_keys, rules=rules)
     return {"posts": posts, "comments": comments}
+
+
+def _author_state() -> Column:
+    return F.struct(*(f"author.{key}" for key in _AUTHOR_STATE))

@@ -12,15 +12,18 @@ from threadlake.functions.json import members
 from threadlake.operators.joins import mark_matches
 from threadlake.operators.parsing import compute_once
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
+from threadlake.plans.prepare.rules import COMMUNITY_KEY
 from threadlake.runtime.scratch import materialize
 
 
-def key_census(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
+def key_census(
+    raw_posts: DataFrame, raw_comments: DataFrame, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Each top-level key of posts, comments and embedded objects: how often, as what and when."""
     posts = _keys_of(
         expand_posts(raw_posts, also=["json"]),
         "post",
-        {"author": "post_author", "community": "community"},
+        {"author": "post_author", community_key: "community"},
     )
     comments = _keys_of(
         expand_comments(raw_comments, also=["json"]), "comment", {"author": "comment_author"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.operators.keyed import stack_labelled
+from threadlake.plans.prepare.rules import COMMUNITY_KEY
 from threadlake.plans.prepare.screening import prepare_both
 from threadlake.plans.prepare.validation import json_problems
 from threadlake.plans.quality import collection, filters, payloads, sensitivity
@@ -26,9 +27,11 @@ def check_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("table_name", problems).distinct()
 
 
-def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_keys(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Every top-level payload key, with its JSON types and when it was seen."""
-    return payloads.key_census(*read_raw(spark, data_dir))
+    return payloads.key_census(*read_raw(spark, data_dir), community_key)
 
 
 def payload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
