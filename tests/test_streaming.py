@@ -24,6 +24,7 @@ from tests.support import (
     tuples,
 )
 from threadlake.plans.ingest.job import seed_store
+from threadlake.runtime.session import settings
 from threadlake.sources.tables import read_table
 from threadlake.streaming import content, queries
 from threadlake.streaming.responses import (
@@ -111,6 +112,31 @@ def test_a_late_page_closes_the_gap_before_parked_ones(spark, ingest_stream, fee
     assert tuples(rejects, "response_id", "reason") == [(2, "no_cursor")]
 
 
+def test_an_id_seeded_after_its_responses_passed_is_still_ingested(spark, tmp_path):
+    job = IngestStream(spark, str(tmp_path), f"{tmp_path}/store")
+
+    def seed(post_id):
+        Path(tmp_path, f"{post_id}.csv").write_text(post_id)
+        seed_store(job.store, f"{tmp_path}/{post_id}.csv")
+
+    seed("p")
+    early = responses(spark, answer("q"), page("q", None, "c1", then="2"), page("q", "3", "c3"))
+    assert tuples(feed(job, early)) == [("p", 0, 0, False, 0)]
+    seed("q")
+    job.catch_up(f"{job.folder}/landing0")
+    assert tuples(job.result())[1] == ("q", 1, 0, True, 1)
+    closing = responses(spark, page("q", "2", "c2", then="3"), first=10)
+    assert tuples(feed(job, closing))[1] == ("q", 1, 1, True, 3)
+
+
+def test_salts_follow_the_partitions_of_the_first_start(spark, tmp_path):
+    posts = spark.createDataFrame([("busy",), ("quiet",)], "post_id string")
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        content.CommentsInWindowStream(spark, str(tmp_path), ["busy"]).salts()
+    salts = content.CommentsInWindowStream(spark, str(tmp_path), ["quiet"]).salts()
+    assert tuples(posts.withColumn("salts", salts)) == [("busy", 1600), ("quiet", 20)]
+
+
 def test_chain_status_after_each_batch(spark, tmp_path):
     job = ChainStatusStream(spark, str(tmp_path))
     steps = [

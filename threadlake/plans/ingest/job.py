@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import likely_matches, lookup
 from threadlake.operators.keyed import insert_if_absent
 from threadlake.plans.ingest.ledger import entries, new_entries, pending
 from threadlake.plans.ingest.pages import reached_pages
@@ -28,7 +28,7 @@ from threadlake.plans.ingest.responses import (
 from threadlake.runtime.scratch import materialize, scratch_scope
 from threadlake.runtime.session import run_together
 from threadlake.sources.id_list import read_id_list
-from threadlake.sources.raw_store import RawStore
+from threadlake.sources.raw_store import RawStore, fold_ledger
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +36,20 @@ log = logging.getLogger(__name__)
 class Work(ABC):
     """One kind of ingest work. Creating it decides what to store and writes nothing to the store.
 
-    The decisions are made on narrow rows, so that no body is ever shuffled by its post.
+    The decisions are made on narrow rows, so that no body is ever shuffled by its post. Responses
+    that are ``few`` beside the store, as a micro-batch is, first cut the ledger and the stored keys
+    down to their own, so that neither is shuffled whole.
     """
 
     kind: str
     table: str
     status_column: str
 
-    def __init__(self, store: RawStore, responses: DataFrame) -> None:
-        self.store = store
+    def __init__(self, store: RawStore, responses: DataFrame, few: bool = False) -> None:
+        self.store, self.few = store, few
         self.responses = responses.filter(F.col("kind") == self.kind)
-        wanted = materialize(pending(store.ledger(), self.status_column))
+        ledger = fold_ledger(self._stored_beside(self.responses, "fetch_status", "post_id"))
+        wanted = materialize(pending(ledger, self.status_column))
         self.judged = materialize(judge_responses(self.responses, only=wanted).drop("body"))
 
     @abstractmethod
@@ -64,27 +67,36 @@ class Work(ABC):
     def reject(self) -> int:
         """Append the faulty responses to the rejects table."""
         faulty = self.judged.dropna(subset=["reason"])
-        new = insert_if_absent(faulty, self.store.read("rejects"), "response_id", *ARRIVAL)
+        new = self._absent(faulty, "rejects", "response_id", *ARRIVAL)
         return self.store.append("rejects", with_bodies(new, self.responses))
 
     def mark(self) -> int:
         """Set the ledger's flag for the finished IDs."""
         return self.store.append("fetch_status", entries(self.finished_ids(), self.status_column))
 
+    def _absent(self, candidates: DataFrame, table: str, key: str, *arrival: str) -> DataFrame:
+        candidates = materialize(candidates) if self.few else candidates
+        stored = self._stored_beside(candidates, table, key)
+        return insert_if_absent(candidates, stored, key, *arrival)
+
+    def _stored_beside(self, rows: DataFrame, table: str, key: str) -> DataFrame:
+        """At least the stored rows that share a key with the given ones."""
+        stored = self.store.read(table)
+        return likely_matches(stored, rows, key) if self.few else stored
+
 
 class CommentWork(Work):
     """Store the top-level comments on every page that a pending post's chain reaches."""
 
     kind, table, status_column = "comments", "comments", "comment_fetched"
 
-    def __init__(self, store: RawStore, responses: DataFrame) -> None:
-        super().__init__(store, responses)
+    def __init__(self, store: RawStore, responses: DataFrame, few: bool = False) -> None:
+        super().__init__(store, responses, few)
         self.reached = materialize(reached_pages(self.judged))
 
     def new_rows(self) -> DataFrame:
         pages = lookup(self.responses, self.reached.select("response_id"), "response_id")
-        stored = self.store.read(self.table)
-        return insert_if_absent(offered_comments(pages), stored, "comment_id", *ARRIVAL, "position")
+        return self._absent(offered_comments(pages), self.table, "comment_id", *ARRIVAL, "position")
 
     def finished_ids(self) -> DataFrame:
         return self.reached.filter(~F.col("has_more")).select("post_id")
@@ -97,7 +109,7 @@ class PostWork(Work):
 
     def new_rows(self) -> DataFrame:
         keyed = first_answers(self.judged).select(F.col("post_key").alias("post_id"), *ARRIVAL)
-        new = insert_if_absent(keyed, self.store.read(self.table), "post_id", *ARRIVAL)
+        new = self._absent(keyed, self.table, "post_id", *ARRIVAL)
         return with_bodies(new, self.responses).withColumnRenamed("body", "raw_data")
 
     def finished_ids(self) -> DataFrame:
@@ -114,9 +126,12 @@ def seed_store(store: RawStore, id_file: str) -> int:
     return store.append("fetch_status", new_entries(store.read("fetch_status"), ids))
 
 
-def plan_work(store: RawStore, responses: DataFrame, mode: str = "both") -> list[Work]:
+def plan_work(
+    store: RawStore, responses: DataFrame, mode: str = "both", few: bool = False
+) -> list[Work]:
     """The work that a mode asks for, comments first."""
-    return run_together(store.spark, *(partial(work, store, responses) for work in MODES[mode]))
+    planners = (partial(work, store, responses, few) for work in MODES[mode])
+    return run_together(store.spark, *planners)
 
 
 def do_work(planned: list[Work], stop_before_marking: str | None = None) -> dict[str, int]:

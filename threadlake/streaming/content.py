@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,14 +15,13 @@ from threadlake.operators.joins import lookup, mark_matches, salted_join
 from threadlake.operators.keyed import stack
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.ready import POST_VALUES, post_columns
-from threadlake.plans.prepare.rules import COMMENT_WINDOW
+from threadlake.plans.prepare.rules import COMMENT_WINDOW, COMMUNITY_KEY
 from threadlake.plans.prepare.screening import POST_RULE_KEYS, author_is_deleted, latest_snapshots
 from threadlake.runtime.scratch import materialize_counted
+from threadlake.runtime.session import shuffle_partitions
 from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.streaming.job import AggregatingJob, BatchwiseJob, StreamJob
 
-SALTS_PER_POST = 8
-
 
 class LatestAuthorsStream(AggregatingJob):
     """Keep each comment author's latest snapshot. An older one that lands later never wins."""
@@ -53,14 +53,18 @@ class ReadyPostsStream(BatchwiseJob):
 
     inputs = (schemas.RAW_POSTS,)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, community_key: str = COMMUNITY_KEY
+    ) -> None:
         super().__init__(spark, folder)
+        self.community_key = community_key
         self.unflagged = BatchTable(spark, f"{folder}/unflagged_posts")
         self.authors = UpsertTable(spark, f"{folder}/authors", ["author_id"])
         self.table = UpsertTable(spark, f"{folder}/table", ["id"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        posts = expand_posts(rows, *POST_RULE_KEYS, *POST_VALUES, "community")
+        keys = (*POST_RULE_KEYS, *POST_VALUES, "community")
+        posts = expand_posts(rows, *keys, community_key=self.community_key)
         self.unflagged.write(posts.filter("NOT flagged"), batch)
         affected = self.unflagged.read([batch])
 
@@ -91,20 +95,43 @@ class ReadyPostsStream(BatchwiseJob):
 class CommentsInWindowStream(StreamJob):
     """Publish the live comments made within two days of a live post, whichever lands first.
 
-    Both sides wait in the state store for good, since a watermark would lose late matches. Each
-    post's comments are dealt over ``salts`` keys, a number that must stay fixed for a folder.
+    Both sides wait in the state store for good, since a watermark would lose late matches. The
+    comments of the ``busy_posts`` are dealt over all partitions. Any other post may turn busy, so
+    it gets the square root of that many. The state depends on these choices, so the first start
+    records them in the folder and later ones follow the record.
     """
 
     inputs = (schemas.RAW_POSTS, schemas.RAW_COMMENTS)
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int = SALTS_PER_POST) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        busy_posts: Sequence[str] = (),
+        community_key: str = COMMUNITY_KEY,
+    ) -> None:
         super().__init__(spark, folder)
-        self.salts = salts
+        self.busy_posts = busy_posts
+        self.community_key = community_key
+
+    def salts(self) -> Column:
+        """The number of keys that a ``post_id`` is dealt over."""
+        record = BatchTable(self.spark, f"{self.folder}/salts")
+        if not record.batches():
+            choices = self.spark.range(1, numPartitions=1).select(
+                F.lit(shuffle_partitions(self.spark)).alias("partitions"),
+                F.lit(list(self.busy_posts)).cast("array<string>").alias("busy_posts"),
+            )
+            record.write(choices, 0)
+        partitions, busy_posts, _ = record.read().first()
+        is_busy = F.col("post_id").isin(busy_posts)
+        return F.when(is_busy, 4 * partitions).otherwise(math.isqrt(partitions))
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         raw_posts, raw_comments = streams
         usable = ~F.col("flagged") & F.isnotnull("id") & F.isnotnull("created")
-        posts = expand_posts(raw_posts, "created_at", "is_deleted", "community.id").filter(usable)
+        keys = ("created_at", "is_deleted", "community.id")
+        posts = expand_posts(raw_posts, *keys, community_key=self.community_key).filter(usable)
         posts = posts.select(
             F.col("id").alias("post_id"),
             F.col("created").alias("posted"),
@@ -113,7 +140,7 @@ class CommentsInWindowStream(StreamJob):
         nodes = expand_comments(raw_comments, "post_id", "created_at", "is_deleted").filter(usable)
         comments = nodes.select("root_id", F.col("id").alias("comment_id"), "post_id", "created")
         matches = (
-            salted_join(comments, posts, "post_id", "root_id", self.salts)
+            salted_join(comments, posts, "post_id", "root_id", self.salts())
             .withColumn("delay_us", micros_between("posted", "created"))
             .filter(F.col("delay_us").between(0, micros(COMMENT_WINDOW)))
             .select("root_id", "comment_id", "post_id", "community_id", "delay_us")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.plans.ingest.job import seed_store
+from threadlake.plans.prepare.rules import COMMUNITY_KEY
 from threadlake.plans.prepare.screening import find_busy_posts
 from threadlake.runtime.scratch import scratch_folder
 from threadlake.sources.tables import read_archive, read_raw, read_table
@@ -47,16 +48,23 @@ def stream_latest_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_table(spark, data_dir, "raw_comments"))
 
 
-def stream_ready_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ready_posts(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Keep the ready posts current, withdrawing and restoring posts as their authors change."""
-    job = content.ReadyPostsStream(spark, _folder(spark))
+    job = content.ReadyPostsStream(spark, _folder(spark), community_key)
     posts = replay(job, read_table(spark, data_dir, "raw_posts"))
     return posts.select("id", "fetch_at", "author_id", "created_at", "title", "community_id")
 
 
-def stream_comments_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_comments_in_window(
+    spark: SparkSession, data_dir: str, community_key: str = COMMUNITY_KEY
+) -> DataFrame:
     """Match arriving comments with arriving posts, and publish those made within two days."""
-    return replay(content.CommentsInWindowStream(spark, _folder(spark)), *read_raw(spark, data_dir))
+    raw_posts, raw_comments = read_raw(spark, data_dir)
+    busy_posts = find_busy_posts(raw_comments)
+    job = content.CommentsInWindowStream(spark, _folder(spark), busy_posts, community_key)
+    return replay(job, raw_posts, raw_comments)
 
 
 def stream_community_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

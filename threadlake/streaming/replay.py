@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.parsing import estimated_bytes, spread
-from threadlake.runtime import files
 from threadlake.runtime.scratch import scratch_folder
-from threadlake.runtime.session import run_together, settings
+from threadlake.runtime.session import run_together, settings, shuffle_partitions
 from threadlake.streaming.job import StreamJob
 
 BATCHES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
@@ -29,29 +27,20 @@ def replay(
     each table's first column, so that most rows come late.
     """
     spark = job.spark
-    waiting = run_together(spark, *(partial(_cut, rows, order, batches) for rows in tables))
+    numbers = [_batch_number(rows, order, batches) for rows in tables]
     landing = [scratch_folder(spark, "landing") for _ in tables]
     for batch in range(batches):
-        for parts, folder in zip(waiting, landing):
-            files.move_into(spark, parts[batch], folder)
-        with settings(spark, {_PARTITIONS: str(_state_partitions(*tables))}):
-            query = job.start(*landing)
+        landings = (
+            partial(spread(rows.filter(number == batch)).write.parquet, f"{folder}/{batch}")
+            for rows, number, folder in zip(tables, numbers, landing)
+        )
+        run_together(spark, *landings)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(*tables))}):
+            query = job.start(*(f"{folder}/*" for folder in landing))
         query.awaitTermination()
     return job.result()
 
 
-def _cut(rows: DataFrame, order: Column | None, batches: int) -> list[list[str]]:
-    """Write a table as batches, and return the files of each."""
-    spark, number = rows.sparkSession, _batch_number(rows, order, batches)
-    folder = scratch_folder(spark, "replay")
-
-    def write(batch: int) -> list[str]:
-        spread(rows.filter(number == batch)).write.parquet(f"{folder}/{batch}")
-        return files.matching(spark, f"{folder}/{batch}/part-*")
-
-    return run_together(spark, *(partial(write, batch) for batch in range(batches)))
-
-
 def _batch_number(rows: DataFrame, order: Column | None, batches: int) -> Column:
     if order is None:
         return F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches))
@@ -64,4 +53,4 @@ def _state_partitions(*tables: DataFrame) -> int:
     """The session's partitions, or fewer for a small input: state stores are never coalesced."""
     spark = tables[0].sparkSession
     needed = sum(map(estimated_bytes, tables)) // _BYTES_PER_PARTITION
-    return min(int(spark.conf.get(_PARTITIONS)), max(needed, spark.sparkContext.defaultParallelism))
+    return min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))

@@ -4,30 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadlake import schemas
 from threadlake.functions.json import is_json_object
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import likely_matches, lookup
 from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.ingest.job import do_work, plan_work
 from threadlake.plans.ingest.ledger import store_progress
 from threadlake.plans.ingest.pages import best_pages, chain_status, judge_pages
 from threadlake.plans.ingest.responses import offered_comments, readable, with_bodies
-from threadlake.runtime.scratch import materialize
+from threadlake.runtime import files
+from threadlake.runtime.scratch import materialize, materialize_counted, scratch_scope
 from threadlake.sources.batches import BatchTable, UpsertTable
+from threadlake.sources.parts import PartedTable
 from threadlake.sources.raw_store import RawStore
 from threadlake.streaming.job import AggregatingJob, BatchwiseJob, StreamJob
 
 
 class IngestStream(BatchwiseJob):
-    """Ingest responses into a raw store as they land. Seed its ledger first.
+    """Ingest responses into a raw store as they land. Seed its ledger before each start.
 
     A post's pages may land in different batches, and a late page can close the gap before earlier
     ones. So the pages of chains that a batch leaves unfinished are parked, and are read again
     whenever another page of their post arrives. Every ``repark_every`` batches, a number that must
     stay fixed for a folder, all pages still needed are parked afresh. What a batch reads thus
     follows the backlog and not the history.
+
+    An ID may be seeded after its responses have passed. So a start looks up what has landed for
+    the IDs that are new since the last one, and feeds that to the stream again.
     """
 
     inputs = (schemas.RESPONSES,)
@@ -39,6 +44,16 @@ class IngestStream(BatchwiseJob):
         self.store = RawStore(spark, store_dir)
         self.parked = BatchTable(spark, f"{folder}/parked_pages")
         self.repark_every = repark_every
+        self.known_ids = PartedTable(spark, f"{folder}/known_ids", {"post_id": "string"})
+        self.recalled = PartedTable(spark, f"{folder}/recalled", schemas.RESPONSES)
+
+    def start(self, *landing: str, **pace) -> StreamingQuery:
+        self._recall(self.spark.read.schema(schemas.table_ddl(schemas.RESPONSES)).parquet(*landing))
+        return super().start(*landing, **pace)
+
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        reader = self.spark.readStream.schema(streams[0].schema).option("recursiveFileLookup", True)
+        return super().writer(streams[0].unionByName(reader.parquet(self.recalled.path)))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         responses, afresh = rows, batch % self.repark_every == 0
@@ -47,7 +62,7 @@ class IngestStream(BatchwiseJob):
             parked = self.parked.read(range(last_afresh, batch)).drop("_batch")
             needed = parked if afresh else lookup(parked, _paged_posts(rows), "post_id")
             responses = rows.unionByName(needed)
-        comments, posts = plan_work(self.store, responses)
+        comments, posts = plan_work(self.store, responses, few=True)
         pages = best_pages(comments.judged)
         unfinished = lookup(pages, comments.finished_ids(), "post_id", "left_anti")
         parking = with_bodies(unfinished, responses if afresh else rows)
@@ -57,6 +72,17 @@ class IngestStream(BatchwiseJob):
     def result(self) -> DataFrame:
         return store_progress(self.store)
 
+    def _recall(self, landed: DataFrame) -> None:
+        """Responses are recalled before their IDs count as known, so a stop only repeats some."""
+        has_run = files.exists(self.spark, self.known_ids.path)
+        with scratch_scope():
+            ids = self.store.read("fetch_status").select("post_id").subtract(self.known_ids.read())
+            new, count = materialize_counted(ids)
+            if count or not has_run:
+                again = lookup(likely_matches(landed, new, "post_id"), new, "post_id")
+                self.recalled.append(again if has_run else landed.limit(0))
+                self.known_ids.append(new)
+
 
 class ChainStatusStream(BatchwiseJob):
     """Track whether each post's chain of pages is complete, broken, circular or waiting.
