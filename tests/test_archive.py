@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, records, run_sql, stated, tuples
-from threadlake import schemas
+from tests.support import assert_same_rows, frame, records, run_sql, stated, tuples
+from threadlake import catalog, schemas
 from threadlake.plans.archive import exports, merges, queries
 from threadlake.plans.archive.tables import (
     COMMENT_AUTHORS,
@@ -20,10 +21,11 @@ from threadlake.plans.archive.tables import (
     POSTS,
     read_named,
 )
+from threadlake.plans.archive.update import current_version, update_archive
 from threadlake.plans.prepare import queries as prepared
 from threadlake.plans.prepare.screening import prepare_both, prepare_posts
 from threadlake.sources.id_list import read_id_list
-from threadlake.sources.tables import read_archive, read_raw, read_table, read_tables
+from threadlake.sources.tables import conform, read_archive, read_raw, read_table, read_tables
 
 
 def merge_twice(spark, merge, stored, incoming, folder):
@@ -120,6 +122,50 @@ def test_nested_threads_equal_a_recursive_build(spark, data_dir, tmp_path):
     assert written == [row["document"] for row in expected]
 
 
+def test_a_very_long_chain_of_replies_is_exported(spark, tmp_path):
+    length = 50_000
+    chain = spark.range(length).selectExpr(
+        "string(id) AS id", "string(id - 1) AS parent_id", "'p' AS post_id", "'é' AS content"
+    )
+    posts = frame(spark, {"id": "string"}, [("p",)])
+    comments = conform(chain, schemas.ARCHIVE_COMMENTS)
+    [row] = tuples(exports.export_threads(posts, comments, f"{tmp_path}/threads"))
+    nested = "".join(f'{{"id":"{n}","content":"é","replies":[' for n in range(length))
+    assert row[1] == '{"id":"p","comments":[' + nested + "]}" * (length + 1)
+    assert row[2:] == (length, 1, length - 1, str(length - 1))
+
+
+def test_an_update_is_published_whole_or_not_at_all(spark, unruly_dir, tmp_path, monkeypatch):
+    archive = str(shutil.copytree(unruly_dir, tmp_path / "archive"))
+    first = update_archive(spark, unruly_dir, archive)
+    published = current_version(spark, archive)
+    for name, rows in read_named(spark, archive).items():
+        assert set(rows.dtypes) <= set(first[name].dtypes)
+
+    def fail(*_args):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(merges, "write_by_day", fail)
+        update_archive(spark, unruly_dir, archive)
+    assert current_version(spark, archive) == published != archive
+    for name, rows in update_archive(spark, unruly_dir, archive).items():
+        stored = first[name].drop("source")
+        assert_same_rows(rows.select(*stored.columns), stored)
+
+
+@pytest.mark.parametrize(
+    "name", ["raw_to_archive", "community_name_history", "stream_ready_posts", "ready_communities"]
+)
+def test_the_community_key_is_a_parameter(spark, unruly_dir, tmp_path, name):
+    folder = shutil.copytree(unruly_dir, tmp_path / "site", ignore=shutil.ignore_patterns("raw_p*"))
+    renamed = F.regexp_replace("raw_data", '"community"', '"board"')
+    raw_posts = read_table(spark, unruly_dir, "raw_posts").withColumn("raw_data", renamed)
+    raw_posts.write.parquet(f"{folder}/raw_posts.parquet")
+    result = catalog.queries()[name](spark, str(folder), community_key="board")
+    assert_same_rows(result, stated(name, unruly_dir))
+
+
 def test_a_sample_has_a_tenth_of_each_community_with_whole_threads(spark, data_dir):
     posts = tuples(run_sql("SELECT community_id FROM archive_posts", data_dir))
     sizes = Counter(community for (community,) in posts)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, tuples
 from threadlake.operators.chains import walk_chains
 from threadlake.operators.cooccurrence import shared_members
-from threadlake.operators.forests import find_tops, find_trails
-from threadlake.operators.joins import hot_keys, mark_matches, salted_join
+from threadlake.operators.forests import find_tops, sums_from_top
+from threadlake.operators.joins import hot_keys, likely_matches, mark_matches, salted_join
 from threadlake.operators.keyed import apply_changes, insert_if_absent, newer_rows
 from threadlake.operators.ordered import as_of_join, exact_median, session_slots, versions
+from threadlake.runtime.session import settings
 
 
 @pytest.fixture
@@ -78,10 +79,10 @@ def test_tops_depths_and_descendants(spark, forest):
     assert tuples(find_tops(nodes)) == sorted(expected)
 
 
-def test_trails_lead_from_the_top(spark, forest):
+def test_sums_run_down_from_the_top(spark, forest):
     nodes = frame(spark, {"id": "string", "parent_id": "string"}, forest.items())
-    expected = {node: line[::-1] for node, line in lines_to_top(forest).items()}
-    assert dict(tuples(find_trails(nodes, F.col("id")))) == expected
+    expected = {node: sum(map(len, line)) for node, line in lines_to_top(forest).items()}
+    assert dict(tuples(sums_from_top(nodes.withColumn("own", F.length("id")), "own"))) == expected
 
 
 @pytest.mark.parametrize("block", [timedelta(minutes=1), timedelta(minutes=7), timedelta(days=1)])
@@ -163,10 +164,18 @@ def test_joins_keep_repeats_and_never_match_null(spark):
     assert tuples(salted_join(facts, keys, "key", "n", 4)) == [("a", 1), ("a", 1)]
 
 
-def test_hot_keys_are_those_above_one_percent(spark):
+def test_hot_keys_are_those_above_one_percent_or_a_partitions_share(spark):
     lot = F.col("id") % 1000
     key = F.when(lot < 333, -1).when(lot < 353, -2).when(lot < 358, -3).when(lot < 900, F.col("id"))
     assert hot_keys(spark.range(1_500_000).select(key.alias("key")), "key") == [-1, None, -2]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert hot_keys(spark.range(1_500_000).select(key.alias("key")), "key")[3:] == [-3]
+
+
+def test_a_bloom_filter_keeps_all_matches_and_few_others(spark):
+    facts, keys = spark.range(400_000), spark.range(0, 400_000, 2)
+    passed = dict(likely_matches(facts, keys, "id").groupBy(F.col("id") % 2).count().collect())
+    assert passed[0] == 200_000 and passed.get(1, 0) < 200
 
 
 def test_shared_members_of_more_groups_than_one_product_takes(spark):

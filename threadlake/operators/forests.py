@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
@@ -17,15 +17,15 @@ from threadlake.operators.keyed import stack
 from threadlake.runtime.scratch import materialize_counted
 
 
-def find_tops(nodes: DataFrame) -> DataFrame:
+def find_tops(nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Where the walk along ``parent_id`` ends for each unique ``id``.
 
     ``status`` is ``rooted`` if it ends at a node without a parent, ``orphaned`` if at one whose
     parent is missing, and ``cycle`` if it never ends. ``top_id``, ``depth`` and the number of
-    ``descendants`` are null for a cycle.
+    ``descendants`` are null for a cycle. A parent counts only if it agrees on ``within``.
     """
     # ``_below`` counts the nodes less than one jump below a node, itself included.
-    start = _link(nodes).select(
+    start = _link(nodes, within).select(
         "id",
         "_jump",
         F.when(F.isnull("parent_id"), "rooted").otherwise("orphaned").alias("status"),
@@ -54,18 +54,17 @@ def find_tops(nodes: DataFrame) -> DataFrame:
     return stack([arrived.select("id", "status", "top_id", "depth", descendants), circling])
 
 
-def find_trails(nodes: DataFrame, label: Column, within: Sequence[str] = ()) -> DataFrame:
-    """For each unique ``id``, the ``trail`` of labels from its top down to itself.
+def sums_from_top(nodes: DataFrame, value: str) -> DataFrame:
+    """For each unique ``id``, the ``total`` of a column over itself and all the nodes above it.
 
-    A parent counts only if it agrees on the columns ``within``. Nodes on or below a cycle get no
-    row. Sorting by trail lists every tree in reading order.
+    Nodes on or below a cycle get no row.
     """
-    start = _link(nodes, within).select("id", "_jump", F.array(label).alias("trail"))
+    start = _link(nodes).select("id", "_jump", F.col(value).alias("total"))
 
     def absorb(paired: DataFrame, _climbing: DataFrame) -> DataFrame:
-        return paired.withColumn("trail", F.concat("_up.trail", "trail"))
+        return paired.withColumn("total", F.col("_up.total") + F.col("total"))
 
-    return _arrived(stack(_double_jumps(start, absorb))).select("id", "trail")
+    return _arrived(stack(_double_jumps(start, absorb))).select("id", "total")
 
 
 def _link(nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:

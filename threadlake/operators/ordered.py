@@ -132,6 +132,27 @@ def versions(
     )
 
 
+def sums_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[Column | str],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the same keys.
+
+    ``order`` must be total, ``block`` must never fall along it, and neither keys nor blocks may be
+    null. ``rows`` is read twice.
+    """
+    blocked, place = rows.withColumn("_block", block), [*keys, "_block"]
+    across = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("_sum")
+    sums = blocked.groupBy(*place).agg(F.sum(value).alias("_sum"))
+    in_block = F.sum(value).over(Window.partitionBy(*place).orderBy(*order)) - F.col(value)
+    based = blocked.join(sums.select(*place, across.alias("_base")), place)
+    return based.select(*rows.columns, (F.col("_base") + in_block).alias(name))
+
+
 def rank_range(
     rows: DataFrame,
     key: str,

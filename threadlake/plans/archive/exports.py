@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.time import time_slot
-from threadlake.operators.forests import find_trails
+from threadlake.operators.forests import find_tops, sums_from_top
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack
-from threadlake.operators.ordered import rank_range
+from threadlake.operators.ordered import TIME_BLOCK, rank_range, sums_before
 from threadlake.plans.archive.tables import (
     COMMENT_AUTHORS,
     COMMENTS,
@@ -25,7 +24,7 @@ from threadlake.runtime.scratch import materialize
 from threadlake.sources.id_list import clean_ids, write_id_list
 from threadlake.sources.tables import write_tables
 
-_PART_SPAN = timedelta(minutes=10)
+_PIECES_PER_PART = 4096
 _DRAW_BLOCK_BITS = 12
 
 
@@ -45,41 +44,36 @@ def export_unknown_ids(
 
 
 def thread_parts(comments: DataFrame) -> DataFrame:
-    """Rebuild the reply trees as JSON, in parts whose ``text`` lists some top-level comments.
+    """Rebuild the reply trees as JSON, in parts whose texts together list the top-level comments.
 
     A comment is top-level if its parent is not a current comment of the same post. Siblings are in
     order of creation, nulls last, then of ID. Comments on or below a cycle are left out.
 
-    Each comment gives an opening and a closing piece of text, and sorting the pieces by their trail
-    nests them. A ``part`` holds the trees begun in the same ten minutes, so a busy post is sorted
-    and spelled by many tasks.
+    Each comment gives an opening and a closing piece of text, and each piece has a number in its
+    thread. A ``part`` holds a fixed run of these, however large or deep the thread is.
     """
     current = materialize(
-        current_comments(comments).select("id", "post_id", "parent_id", "created_at", "content")
+        current_comments(comments)
+        .filter(F.isnotnull("post_id"))
+        .select("id", "post_id", "parent_id", "created_at", "content")
     )
-    # Among siblings, tier 0 has a time and tier 1 has none. Tier 2 closes their parent.
-    label = F.struct(F.isnull("created_at").cast("int").alias("tier"), "created_at", "id")
-    after_all_replies = F.array_append("trail", label.withField("tier", F.lit(2)))
     empty = F.struct("id", "content", F.array().cast("array<int>").alias("replies"))
-    opening = _left_open(F.to_json(empty, {"ignoreNullFields": "false"}))
-    pieces = F.array(
-        F.struct("trail", opening.alias("text")),
-        F.struct(after_all_replies.alias("trail"), F.lit("]}").alias("text")),
-    )
-    text = F.array_join(F.sort_array(F.flatten(F.collect_list(pieces)))["text"], "")
-    top = F.col("trail")[0]
-    part = F.struct(top["tier"], time_slot(top["created_at"], _PART_SPAN).alias("slot"))
+    comma = F.when(F.col("earlier") > 0, ",").otherwise("")
+    opening = F.concat(comma, _left_open(F.to_json(empty, {"ignoreNullFields": "false"})))
+    closes_at = F.col("opens_at") + 2 * F.col("size") - 1
+    pieces = F.explode(F.create_map("opens_at", opening, closes_at, F.lit("]}")))
+    opens = F.col("at") == F.col("opens_at")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "text")))
     return (
-        current.filter(F.isnotnull("post_id"))
-        .join(find_trails(current, label, within=["post_id"]), "id")
-        .groupBy("post_id", part.alias("part"))
+        current.join(_reading_order(current.drop("content")), "id")
+        .select("post_id", "id", "depth", "opens_at", pieces.alias("at", "text"))
+        .groupBy("post_id", F.floor(F.col("at") / _PIECES_PER_PART).alias("part"))
         .agg(
-            # Quotes inside strings are escaped, so this matches only where two siblings meet.
-            F.replace(text, F.lit(']}{"id":'), F.lit(']},{"id":')).alias("text"),
-            F.count("*").alias("comments"),
-            F.count_if(F.size("trail") == 1).alias("top_level"),
-            F.max(F.size("trail") - 1).alias("max_level"),
-            F.max_by("id", "trail").alias("last_id"),
+            F.array_join(in_order["text"], "").alias("text"),
+            F.count_if(opens).alias("comments"),
+            F.count_if(opens & (F.col("depth") == 0)).alias("top_level"),
+            F.max("depth").alias("max_level"),
+            F.max_by("id", F.when(opens, F.col("at"))).alias("last_id"),
         )
     )
 
@@ -92,11 +86,11 @@ def export_threads(posts: DataFrame, comments: DataFrame, path: str) -> DataFram
     """
     parts = F.sort_array(F.collect_list(F.struct("part", "text")))
     threads = thread_parts(comments).groupBy("post_id").agg(
-        F.array_join(parts["text"], ",").alias("text"),
+        F.array_join(parts["text"], "").alias("text"),
         F.sum("comments").alias("comments"),
         F.sum("top_level").alias("top_level"),
         F.max("max_level").alias("max_level"),
-        F.max_by("last_id", "part").alias("last_id"),
+        F.max_by("last_id", F.when(F.col("comments") > 0, F.col("part"))).alias("last_id"),
     )
     empty = F.struct(F.col("post_id").alias("id"), F.array().cast("array<int>").alias("comments"))
     document = F.concat(_left_open(F.to_json(empty)), "text", F.lit("]}")).alias("document")
@@ -154,6 +148,31 @@ def export_sample(
     return facts | write_tables(dimensions, folder)
 
 
+def _reading_order(comments: DataFrame) -> DataFrame:
+    """Each comment's ``depth``, the ``size`` of its subtree, and the piece that it ``opens_at``.
+
+    That is one after its parent's, and two more for each comment under its ``earlier`` siblings.
+    """
+    sized = find_tops(comments, within=["post_id"]).dropna(subset="depth")
+    parent = F.when(F.col("depth") > 0, F.col("parent_id"))
+    nodes = materialize(
+        comments.join(sized, "id").select(
+            "id",
+            "created_at",
+            "depth",
+            (F.col("descendants") + 1).alias("size"),
+            parent.alias("parent_id"),
+            F.array("post_id", parent).alias("family"),
+        )
+    )
+    block = F.coalesce(time_slot("created_at", TIME_BLOCK), F.lit(2**62))
+    order = [F.asc_nulls_last("created_at"), "id"]
+    placed = materialize(sums_before(nodes, ["family"], block, order, "size", "earlier"))
+    openings = sums_from_top(placed.withColumn("step", 1 + 2 * F.col("earlier")), "step")
+    shapes = placed.select("id", "depth", "size", "earlier")
+    return shapes.join(openings.toDF("id", "opens_at"), "id")
+
+
 def _left_open(text: Column) -> Column:
     """Cut the closing ``]}`` off an object that ends in an empty list."""
     return F.left(text, F.length(text) - 2)

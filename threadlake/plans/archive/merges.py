@@ -30,29 +30,38 @@ from threadlake.plans.archive.tables import (
 from threadlake.plans.ingest.responses import judge_responses, with_bodies
 from threadlake.plans.prepare.ready import COMMENT_VALUES, posts_table
 from threadlake.plans.prepare.screening import Screened
+from threadlake.runtime import files
 from threadlake.runtime.scratch import materialize
 from threadlake.sources.tables import write_table, write_tables
 
 
+def latest_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The snapshots that a dimension lacks or has from an earlier fetch, with their ``action``."""
+    return newer_rows(stored, incoming.filter(F.isnotnull("id")), "id", "fetch_at")
+
+
 def merge_latest(stored: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
     """Write a dimension with later snapshots merged in, and return each row with its ``action``."""
-    changes = newer_rows(stored, incoming.filter(F.isnotnull("id")), "id", "fetch_at")
-    return _write_merged(stored, changes, "id", path)
-
+    return _write_merged(stored, latest_changes(stored, incoming), "id", path)
 
-def merge_posts(archived: DataFrame, posts: Screened, path: str) -> DataFrame:
-    """Write the archived posts with new and refetched ones merged in, less those since flagged.
 
-    The result has every written row with its ``action``, and the ``deleted`` rows as they were.
-    """
-    upserts = newer_rows(archived, _with_instants(posts_table(posts)), "id", "fetch_at")
+def post_changes(archived: DataFrame, posts: Screened) -> DataFrame:
+    """The new and refetched posts, and as ``deleted`` the archived ones that were since flagged."""
     flagged = posts.rows.filter("flagged").select("id", F.col("fetch_at").alias("flagged_at"))
     deletions = (
         archived.join(flagged, "id")
         .filter("flagged_at > fetch_at")
         .select(*archived.columns, F.lit("deleted").alias("action"))
     )
-    return _write_merged(archived, stack([upserts, deletions]), "id", path)
+    return stack([latest_changes(archived, _with_instants(posts_table(posts))), deletions])
+
+
+def merge_posts(archived: DataFrame, posts: Screened, path: str) -> DataFrame:
+    """Write the archived posts with new and refetched ones merged in, less those since flagged.
+
+    The result has every written row with its ``action``, and the ``deleted`` rows as they were.
+    """
+    return _write_merged(archived, post_changes(archived, posts), "id", path)
 
 
 def merge_raw_posts(raw_posts: DataFrame, responses: DataFrame, path: str) -> DataFrame:
@@ -76,18 +85,34 @@ def merge_comments(archived: DataFrame, ready: DataFrame, path: str) -> DataFram
 
     The result has every written row with its ``source`` and the number of ``copies`` it replaces.
     """
-    both = stack_labelled("source", {"archive": archived, "ready": _with_instants(ready)})
-    is_archived = F.col("source") == "archive"
+    copies = comment_copies(archived, ready)
+    origins = copies.groupBy("id").agg(
+        F.max_by("source", F.struct("fetch_at", F.col("source") == "archive")).alias("source"),
+        F.count("*").alias("copies"),
+    )
+    return write_by_day(latest_copies(copies).drop("source"), path).join(origins, "id")
+
+
+def comment_copies(archived: DataFrame, ready: DataFrame) -> DataFrame:
+    """All rows of both tables, with ``archive`` or ``ready`` as their ``source``."""
+    tables = {"archive": archived.drop("source"), "ready": _with_instants(ready)}
+    return stack_labelled("source", tables)
+
+
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """Of ``comment_copies``, the latest fetch of each ID, and the archive's on a tie."""
     ties = map(F.asc_nulls_last, COMMENT_VALUES)
-    merged = first_per_key(both, ["id"], F.desc("fetch_at"), ~is_archived, *ties).drop("source")
-    dated = merged.withColumn("created_day", utc_day("created_at"))
+    return first_per_key(copies, ["id"], F.desc("fetch_at"), F.col("source") != "archive", *ties)
+
+
+def write_by_day(comments: DataFrame, path: str) -> DataFrame:
+    """Write comments in one folder per UTC day of creation, and return them as written."""
+    spark, dated = comments.sparkSession, comments.withColumn("created_day", utc_day("created_at"))
     # Unlike a repartition, a rebalance splits a busy day over many tasks.
     dated.hint("rebalance", "created_day").write.partitionBy("created_day").parquet(path)
-    origins = both.groupBy("id").agg(
-        F.max_by("source", F.struct("fetch_at", is_archived)).alias("source"),
-        F.count("*").alias("copies"),
-    )
-    return dated.sparkSession.read.schema(dated.schema).parquet(path).join(origins, "id")
+    if not files.any_match(spark, f"{path}/created_day=*"):
+        dated.limit(0).write.parquet(path, "append")
+    return spark.read.schema(dated.schema).parquet(path)
 
 
 def purge_authors(

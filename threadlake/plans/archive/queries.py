@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.archive import exports, merges
+from threadlake.plans.archive.references import dangling_references
 from threadlake.plans.archive.tables import (
     COMMENT_AUTHORS,
     COMMENTS,
@@ -15,14 +16,35 @@ from threadlake.plans.archive.tables import (
     POSTS,
     read_named,
 )
+from threadlake.plans.archive.update import update_archive
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.queries import ready_comments
+from threadlake.plans.prepare.rules import COMMUNITY_KEY, Rules
 from threadlake.plans.prepare.screening import prepare_both, prepare_comments, prepare_posts
 from threadlake.runtime.scratch import scratch_folder
 from threadlake.runtime.session import run_each
 from threadlake.sources.tables import read_archive, read_raw, read_table, read_tables
 
 
+def raw_to_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    community_key: str = COMMUNITY_KEY,
+) -> DataFrame:
+    """Merge the raw store into all five archive tables, publish them together and list the rows."""
+    rules = Rules(community_key=community_key)
+    tables = update_archive(spark, data_dir, data_dir, rules, _folder(spark, out_dir))
+    return stack_labelled("table_name", tables).select(
+        "table_name", "id", "source", "fetch_at", "author_id", "post_id", "community_id"
+    )
+
+
+def check_archive_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reference between the archive's tables that leads nowhere."""
+    return dangling_references(read_named(spark, data_dir))
+
+
 def refresh_raw_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a copy of the raw posts that holds the latest available response for each."""
     raw_posts, responses = read_tables(spark, data_dir, "raw_posts", "api_responses")
@@ -31,22 +53,30 @@ def refresh_raw_posts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def archive_upsert_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    community_key: str = COMMUNITY_KEY,
 ) -> DataFrame:
     """Merge the prepared posts into the archive: insert, update, and remove those since deleted."""
     raw_posts, archived = read_tables(spark, data_dir, "raw_posts", POSTS)
-    posts = prepare_posts(raw_posts, *ready.POST_VALUES, "community")
+    rules = Rules(community_key=community_key)
+    posts = prepare_posts(raw_posts, *ready.POST_VALUES, "community", rules=rules)
     shown = ("author_id", "created_at", "title", "upvotes", "comment_count", "community_id")
     merged = merges.merge_posts(archived, posts, f"{_folder(spark, out_dir)}/{POSTS}")
     return merged.select("id", "action", "fetch_at", *shown)
 
 
 def archive_upsert_dimensions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    community_key: str = COMMUNITY_KEY,
 ) -> DataFrame:
     """Merge the prepared authors and communities into the archive; the latest fetch wins."""
     raw_posts, raw_comments = read_raw(spark, data_dir)
-    posts = prepare_posts(raw_posts, "author", "community")
+    rules = Rules(community_key=community_key)
+    posts = prepare_posts(raw_posts, "author", "community", rules=rules)
     incoming = {
         POST_AUTHORS: ready.authors_table(posts),
         COMMENT_AUTHORS: ready.authors_table(prepare_comments(raw_comments, posts, "author")),
