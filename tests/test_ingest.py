@@ -15,7 +15,12 @@ from threadlake import schemas
 from threadlake.plans.ingest.job import ingest
 from threadlake.plans.ingest.ledger import pending, work_batch
 from threadlake.plans.ingest.pages import open_requests
-from threadlake.plans.ingest.upkeep import compact_store, import_sqlite_store
+from threadlake.plans.ingest.upkeep import (
+    compact_store,
+    import_sqlite_store,
+    merge_stores,
+    reopen_incomplete,
+)
 from threadlake.sources.raw_store import EXPORTED_AS, TABLES, RawStore
 
 # Made-up responses, some of them faulty on purpose.
@@ -182,6 +187,38 @@ def test_ingest_resumes_a_collection_imported_from_sqlite(spark, id_file, store,
     assert all(tuples(imported.read(table)) == expected[table] for table in EXPORTED_AS)
 
 
+@pytest.mark.parametrize(
+    ("statement", "message"),
+    [("CREATE TABLE other (a)", "lacks the table posts"), ("CREATE TABLE posts (a)", "raw_data")],
+)
+def test_an_incomplete_sqlite_file_is_refused(spark, tmp_path, statement, message):
+    with pytest.raises(FileNotFoundError, match="old.db"):
+        import_sqlite_store(spark, [f"{tmp_path}/old.db"], f"{tmp_path}/store")
+    with closing(sqlite3.connect(tmp_path / "old.db")) as connection:
+        connection.execute(statement)
+    with pytest.raises(ValueError, match=message):
+        import_sqlite_store(spark, [f"{tmp_path}/old.db"], f"{tmp_path}/store")
+    assert not (tmp_path / "store").exists()
+
+
+def test_merged_runs_equal_one_run_however_often_merged(spark, id_file, store, tmp_path):
+    runs = [RawStore(spark, f"{tmp_path}/{mode}") for mode in ("posts", "comments")]
+    for run in runs:
+        ingest(spark, id_file, responses(spark, *LANDED), run.path, Path(run.path).name)
+    merged = merge_stores(runs, f"{tmp_path}/merged")
+    assert contents(merged) == contents(store) | {"fetch_status": LEDGER, "rejects": []}
+    assert contents(merge_stores([runs[1], merged, store], f"{tmp_path}/again")) == contents(merged)
+    with pytest.raises(FileExistsError):
+        merge_stores(runs, merged.path)
+
+
+def test_reopened_work_is_pending_and_is_reopened_only_once(spark, store, tmp_path):
+    assert tuples(reopen_incomplete(store, f"{tmp_path}/once")) == [("ended", True, False, 0)]
+    reopened = RawStore(spark, f"{tmp_path}/once")
+    assert ("ended", 0, 1) in tuples(reopened.ledger())
+    assert reopen_incomplete(reopened, f"{tmp_path}/twice").isEmpty()
+
+
 def test_unknown_modes_and_status_columns_are_refused(spark, id_file, tmp_path):
     with pytest.raises(ValueError, match="mode"):
         ingest(spark, id_file, responses(spark), str(tmp_path / "store"), "all")

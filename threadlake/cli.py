@@ -10,9 +10,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake import catalog, schemas
+from threadlake.plans.archive.update import update_archive
+from threadlake.plans.ingest import upkeep
 from threadlake.plans.ingest.job import MODES, ingest, seed_store
 from threadlake.plans.ingest.pages import open_requests
-from threadlake.plans.ingest.upkeep import compact_store, import_sqlite_store
 from threadlake.plans.prepare.job import ingest_and_prepare, prepare
 from threadlake.plans.prepare.refresh import RefreshedTables
 from threadlake.plans.prepare.rules import COMMENT_WINDOW, COMMUNITY_KEY, MAX_DEPTH, Rules
@@ -42,7 +43,9 @@ _OPTIONS = {
     "--community-key": {"default": COMMUNITY_KEY, "help": "key of a post's community object"},
     "--base-url": {"default": "", "help": "text to put before each request's path"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
-    "--database": {"required": True, "help": "SQLite file, at the same path on all executors"},
+    "--database": {"required": True, "nargs": "+", "help": "SQLite files on a shared volume"},
+    "--stores": {"required": True, "nargs": "+", "help": "raw stores; the first wins a tie"},
+    "--archive": {"required": True, "help": "folder of the archive"},
     "--to": {"required": True, "help": "folder for the new raw store"},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--out": {"help": "new folder for the result as Parquet; without it some rows are shown"},
@@ -105,12 +108,27 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Copy a raw store to a new one with few, well-sized files."""
-    compact_store(RawStore(get_session(), args.store), args.to)
+    upkeep.compact_store(RawStore(get_session(), args.store), args.to)
 
 
 def _import_sqlite(args: argparse.Namespace) -> None:
-    """Copy a collection kept in a SQLite file to a new raw store."""
-    import_sqlite_store(get_session(), args.database, args.to)
+    """Copy a collection kept in SQLite files to a new raw store."""
+    upkeep.import_sqlite_store(get_session(), args.database, args.to)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Combine the raw stores of separate runs into a new one."""
+    upkeep.merge_stores([RawStore(get_session(), path) for path in args.stores], args.to)
+
+
+def _reopen(args: argparse.Namespace) -> None:
+    """Copy a raw store to a new one in which work marked done too soon is pending again."""
+    upkeep.reopen_incomplete(RawStore(get_session(), args.store), args.to, _rules(args))
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Merge a raw store into an archive and publish its five tables as a new version."""
+    update_archive(get_session(), args.store, args.archive, _rules(args))
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -135,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, "--store", "--ready", *_RULES),
         "compact": (_compact, "--store", "--to"),
         "import-sqlite": (_import_sqlite, "--database", "--to"),
+        "merge": (_merge, "--stores", "--to"),
+        "reopen": (_reopen, "--store", "--to", *_RULES),
+        "archive": (_archive, "--store", "--archive", *_RULES),
         "query": (_query,),
         "queries": (_queries,),
     }

@@ -10,7 +10,7 @@ from threadlake.functions.json import JsonValue, parse
 from threadlake.operators import keyed
 from threadlake.operators.joins import mark_matches
 from threadlake.operators.parsing import compute_once, spread
-from threadlake.plans.ingest import ledger, pages, responses
+from threadlake.plans.ingest import ledger, pages, responses, upkeep
 from threadlake.plans.ingest.job import ingest, seed_store
 from threadlake.runtime.scratch import materialize, scratch_folder
 from threadlake.sources.id_list import read_id_list
@@ -65,6 +65,17 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.stack_labelled("table_name", tables)
 
 
+def reopen_incomplete_posts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Make the IDs pending again whose post is missing or whose comments were fetched too early."""
+    target = RawStore(spark, out_dir or scratch_folder(spark, "store"))
+    reopened = upkeep.reopen_incomplete(copy_store(spark, data_dir), target.path)
+    changes = {"post_reopened": False, "comments_reopened": False, "roots_removed": 0}
+    progress = ledger.store_progress(target).join(reopened, "post_id", "left").fillna(changes)
+    return progress.select("post_id", *STATUS_COLUMNS, *changes, "stored_roots")
+
+
 def seed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ID list into the ledger, and show how often each ID was listed and if it is new."""
     store, id_file = copy_store(spark, data_dir, "fetch_status"), copy_id_list(spark, data_dir)

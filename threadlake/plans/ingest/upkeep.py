@@ -1,14 +1,29 @@
-"""Start a raw store from another one. The source is left as it is and the target must be new."""
+"""Start a raw store from others. The sources are left as they are and the target must be new."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.time import to_instant
-from threadlake.sources.raw_store import EXPORTED_AS, TABLES, RawStore
-from threadlake.sources.sqlite import read_sqlite
-from threadlake.sources.tables import conform, write_tables
+from threadlake.operators.joins import lookup, mark_matches
+from threadlake.operators.keyed import first_per_key, stack, stack_labelled
+from threadlake.plans.prepare.rules import Rules
+from threadlake.plans.quality.collection import coverage
+from threadlake.runtime.scratch import materialize, scratch_scope
+from threadlake.runtime.session import run_each
+from threadlake.sources.raw_store import EXPORTED_AS, TABLES, RawStore, fold_ledger, write_store
+from threadlake.sources.sqlite import read_sqlite, sqlite_columns
+from threadlake.sources.tables import conform
+
+ROW_KEYS = {
+    "posts": "post_id",
+    "comments": "comment_id",
+    "fetch_status": "post_id",
+    "rejects": "response_id",
+}
 
 
 def compact_store(store: RawStore, target_dir: str) -> RawStore:
@@ -16,24 +31,111 @@ def compact_store(store: RawStore, target_dir: str) -> RawStore:
 
     Run it between ingests, and point later ones at the result.
     """
-    tables = {name: store.read(name) for name in TABLES if store.has(name)}
-    tables["fetch_status"] = store.ledger()
-    write_tables({name: rows.hint("rebalance") for name, rows in tables.items()}, target_dir)
-    return RawStore(store.spark, target_dir)
+    tables = {name: rows.hint("rebalance") for name, rows in _contents(store).items()}
+    return write_store(store.spark, target_dir, tables)
 
 
-def import_sqlite_store(spark: SparkSession, database: str, target_dir: str) -> RawStore:
-    """Copy the tables ``posts``, ``comments`` and ``fetch_status`` of a SQLite file to a store.
+def import_sqlite_store(
+    spark: SparkSession, databases: str | Sequence[str], target_dir: str
+) -> RawStore:
+    """Copy the tables ``posts``, ``comments`` and ``fetch_status`` of SQLite files to a store.
 
-    They have the columns of the store's tables, with ``fetch_at`` as ISO 8601 text. Ingest then
-    resumes where the collection stopped.
+    They have the columns of the store's tables, with ``fetch_at`` as ISO 8601 text; only the ledger
+    may be absent. The files hold different rows of one collection, and nothing is filtered or
+    repaired. Ingest then resumes where the collection stopped.
     """
+    holders = {table: [] for table in EXPORTED_AS}
+    for path in [databases] if isinstance(databases, str) else databases:
+        for table in EXPORTED_AS:
+            if found := sqlite_columns(path, table):
+                holders[table].append(path)
+            elif table != "fetch_status":
+                raise ValueError(f"{path} lacks the table {table}")
+            if found and (lacking := sorted(set(TABLES[table]) - set(found))):
+                raise ValueError(f"Table {table} of {path} lacks the column(s) {','.join(lacking)}")
 
     def read(table: str) -> DataFrame:
-        rows = read_sqlite(spark, database, table, list(TABLES[table]))
+        rows = read_sqlite(spark, holders[table], table, list(TABLES[table]))
         if "fetch_at" in rows.columns:
             rows = rows.withColumn("fetch_at", to_instant(F.col("fetch_at")))
         return conform(rows, TABLES[table])
 
-    write_tables({table: read(table) for table in EXPORTED_AS}, target_dir)
-    return RawStore(spark, target_dir)
+    with scratch_scope():
+        return write_store(spark, target_dir, run_each(spark, read, EXPORTED_AS))
+
+
+def merge_stores(stores: Sequence[RawStore], target_dir: str) -> RawStore:
+    """Combine the stores of separate runs, so that no progress is lost.
+
+    Of each post and reply tree the earliest fetch wins whole, the first store's on a tie. A flag is
+    set if any ledger has it. Rejected responses stay with their own run, which numbered them.
+    """
+    tables = {
+        name: first_per_key(_copies(stores, name), [ROW_KEYS[name]], "fetch_at", "source")
+        for name in ("posts", "comments")
+    }
+    tables = {name: rows.drop("source") for name, rows in tables.items()}
+    tables["fetch_status"] = fold_ledger(stack(store.read("fetch_status") for store in stores))
+    return write_store(stores[0].spark, target_dir, tables)
+
+
+def merge_origins(stores: Sequence[RawStore]) -> DataFrame:
+    """Per row of a merge, how many ``stores`` had it and, from 1, the ``source`` of a raw one."""
+
+    def origins(table: str) -> DataFrame:
+        figures = [F.count_distinct("source").cast("int").alias("stores")]
+        if table != "fetch_status":
+            figures.append(F.min_by("source", F.struct("fetch_at", "source")).alias("source"))
+        return _copies(stores, table).groupBy(F.col(ROW_KEYS[table]).alias("row_id")).agg(*figures)
+
+    return stack_labelled("table_name", {table: origins(table) for table in EXPORTED_AS})
+
+
+def reopen_incomplete(store: RawStore, target_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """Write a store in which work that was marked done too soon is pending again.
+
+    A post is reopened if it is not stored. Comments are reopened if they were fetched while their
+    window was still open, and their trees are left out, since they would block newer copies. The
+    result lists the IDs concerned, with ``post_reopened``, ``comments_reopened`` and
+    ``roots_removed``. A second run finds none.
+    """
+    tables = _contents(store)
+    early = coverage(store.read("posts"), store.read("comments"), rules).filter("window_open")
+    ledger = mark_matches(tables["fetch_status"], tables["posts"], "post_id", "stored")
+    verdicts = {
+        "post_reopened": (F.col("post_fetched") == 1) & ~F.col("stored"),
+        "comments_reopened": (F.col("comment_fetched") == 1) & F.col("early"),
+    }
+    ledger = materialize(mark_matches(ledger, early, "post_id", "early").withColumns(verdicts))
+
+    emptied = materialize(ledger.filter("comments_reopened").select("post_id"))
+    removed = lookup(tables["comments"], emptied, "post_id").groupBy("post_id")
+    tables["comments"] = lookup(tables["comments"], emptied, "post_id", "left_anti")
+    tables["fetch_status"] = ledger.selectExpr(
+        "post_id",
+        "if(post_reopened, 0, post_fetched) AS post_fetched",
+        "if(comments_reopened, 0, comment_fetched) AS comment_fetched",
+    )
+    write_store(store.spark, target_dir, tables)
+    return (
+        ledger.filter("post_reopened OR comments_reopened")
+        .select("post_id", *verdicts)
+        .join(removed.agg(F.count("*").alias("roots_removed")), "post_id", "left")
+        .fillna({"roots_removed": 0})
+    )
+
+
+def list_rows(store: RawStore) -> DataFrame:
+    """The raw rows and the ledger of a store as one table, by ``table_name`` and ``row_id``."""
+    tables = {name: store.read(name) for name in EXPORTED_AS} | {"fetch_status": store.ledger()}
+    keyed = {name: tables[name].selectExpr(f"{ROW_KEYS[name]} AS row_id", "*") for name in tables}
+    return stack_labelled("table_name", keyed).drop("comment_id")
+
+
+def _contents(store: RawStore) -> dict[str, DataFrame]:
+    tables = {name: store.read(name, as_written=True) for name in TABLES}
+    return tables | {"fetch_status": store.ledger()}
+
+
+def _copies(stores: Sequence[RawStore], table: str) -> DataFrame:
+    return stack_labelled("source", {n: store.read(table) for n, store in enumerate(stores, 1)})
