@@ -156,6 +156,16 @@ def test_planted_topics_are_found_in_unseen_posts(spark):
     assert all(set(words.split()[:6]) == set(themes[name].split()) for name, _, words in leading)
 
 
+def test_every_post_and_every_word_reaches_the_topic_model(spark):
+    own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    many = spark.range(16_000).select(own_word.alias("title"), F.lit("the").alias("content"))
+    hasher, counter, lda = topics.learn_topics(many, topics=2).pipeline.stages
+    slots = hasher.transform(many.select(F.array("title").alias("terms"))).select("slots").collect()
+    assert set(counter.vocabulary) == {slot for ([slot],) in slots}
+    # A word that no pass has read would keep just the prior, which is 1 over both topics.
+    assert lda.topicsMatrix().toArray().sum(axis=1).min() > 1.01
+
+
 def test_topic_shares_add_up_per_community_and_week(spark, data_dir):
     totals = queries.post_topics(spark, data_dir).groupBy("community_id", "week").sum("share")
     sums = [row[-1] for row in tuples(totals)]

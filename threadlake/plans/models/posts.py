@@ -10,7 +10,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from threadlake.functions.text import words
 from threadlake.operators.parsing import spread
 from threadlake.runtime.scratch import materialize_counted
 
-# These bound the size of a model, which every task receives.
-VOCABULARY_SIZE = 1 << 18
+# These bound the size of a model, which every task receives. Terms share slots and none is cut.
+TERM_SLOTS = 1 << 20
 MOST_WEIGHTS = 1 << 24
 LEAST_POSTS_PER_TERM = 5
 
@@ -30,6 +30,12 @@ def post_words() -> Column:
     return words(F.concat_ws(" ", "title", "content"))
 
 
+def term_hasher(slots: int) -> SQLTransformer:
+    """A pipeline stage that hashes the ``terms`` of each row into so many ``slots``."""
+    hashed = f"transform(terms, term -> string(pmod(xxhash64(term), {slots})))"
+    return SQLTransformer(statement=f"SELECT *, {hashed} AS slots FROM __THIS__")
+
+
 def train_outcome(posts: DataFrame, outcome: str, model_dir: str) -> None:
     """Learn the chance of a boolean column from a post's words, link, author and community.
 
@@ -41,7 +47,7 @@ def train_outcome(posts: DataFrame, outcome: str, model_dir: str) -> None:
     regression = LogisticRegression(
         family="binomial", regParam=1 / math.sqrt(count), elasticNetParam=0.8, maxIter=25, tol=1e-4
     )
-    Pipeline(stages=[_vectorizer(count), regression]).fit(examples).save(model_dir)
+    Pipeline(stages=[*_vectorizer(count), regression]).fit(examples).save(model_dir)
 
 
 def predict_outcome(posts: DataFrame, model_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def train_community(posts: DataFrame, model_dir: str) -> None:
     names = IndexToString(inputCol="prediction", outputCol="predicted_id", labels=labels.labels)
     rarity = IDF(inputCol="features", outputCol="weighted")
     bayes = NaiveBayes(featuresCol="weighted", modelType="complement")
-    pipeline = Pipeline(stages=[_vectorizer(count, len(labels.labels)), rarity, bayes, names])
+    pipeline = Pipeline(stages=[*_vectorizer(count, len(labels.labels)), rarity, bayes, names])
     pipeline.fit(labels.transform(examples)).save(model_dir)
 
 
@@ -97,10 +103,8 @@ def _examples(rows: DataFrame) -> tuple[DataFrame, int]:
     return examples, count
 
 
-def _vectorizer(posts: int, classes: int = 1) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=min(VOCABULARY_SIZE, MOST_WEIGHTS // classes),
-        minDF=min(LEAST_POSTS_PER_TERM, posts),
-    )
+def _vectorizer(posts: int, classes: int = 1) -> tuple[SQLTransformer, CountVectorizer]:
+    """The vocabulary has room for every slot. It only keeps a small model free of unused ones."""
+    slots, least = min(TERM_SLOTS, MOST_WEIGHTS // classes), min(LEAST_POSTS_PER_TERM, posts)
+    counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=slots, minDF=least)
+    return term_hasher(slots), counter

@@ -18,6 +18,7 @@ from threadlake.plans.models.posts import (
     train_outcome,
 )
 from threadlake.plans.prepare.payloads import expand_posts
+from threadlake.plans.prepare.rules import COMMUNITY_KEY
 from threadlake.runtime.scratch import materialize, scratch_folder
 from threadlake.sources.tables import read_archive, read_table
 
@@ -40,11 +41,16 @@ def predict_post_commented(
 
 
 def predict_post_deletion(
-    spark: SparkSession, data_dir: str, cutoff: datetime = STORE_CUTOFF, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = STORE_CUTOFF,
+    out_dir: str | None = None,
+    community_key: str = COMMUNITY_KEY,
 ) -> DataFrame:
     """Learn which stored posts get deleted, and score those made from ``cutoff`` on."""
     keys = ("title", "content", "url", "author_id", "created_at", "is_deleted", "community.id")
-    posts = expand_posts(read_table(spark, data_dir, "raw_posts"), *keys).withColumns(
+    raw_posts = read_table(spark, data_dir, "raw_posts")
+    posts = expand_posts(raw_posts, *keys, community_key=community_key).withColumns(
         {"community_id": F.col("community.id"), "created_at": F.col("created")}
     )
     labelled = posts.withColumnsRenamed({"id": "post_id", "flagged": "deleted"})

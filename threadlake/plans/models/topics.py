@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -10,53 +12,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.time import utc_week
+from threadlake.operators.keyed import first_per_key
 from threadlake.operators.parsing import compute_once, spread
-from threadlake.plans.models.posts import LEAST_POSTS_PER_TERM, post_words
+from threadlake.plans.models.posts import post_words, term_hasher
 from threadlake.runtime.scratch import materialize_counted
 
-VOCABULARY_SIZE = 1 << 16
+WORD_SLOTS = 1 << 18
 WORDS_PER_TOPIC = 8
-# A word in more than this share of the posts is a function word, in whatever language.
-_MOST_POSTS_SHARE = 0.1
-_UPDATES = 30
-_LEAST_POSTS_PER_UPDATE = 1000
+# A word in more than this share of the posts and so many more is a function word, in any language.
+_MOST_POSTS_SHARE, _MOST_POSTS_MARGIN = 0.1, 100
+_PASSES = 30
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """What turns a post's ``terms`` into its mix of topics, and each topic's typical words."""
 
+    pipeline: PipelineModel
+    top_words: list[str]
 
-def learn_topics(posts: DataFrame, topics: int = 20, seed: int = 0) -> PipelineModel:
-    """Fit a vocabulary and a topic model to whole titles and contents.
 
-    Online learning reads a fresh part of the posts for each update. The parts are sized so that
-    together they come to more than the whole table.
+def learn_topics(posts: DataFrame, topics: int = 20, seed: int = 0) -> TopicModel:
+    """Fit a topic model to the whole titles and contents of all posts.
+
+    Every word but the function words takes part, hashed into a fixed number of slots. Each pass
+    draws as many posts as there are, so that every post counts about once per pass.
     """
-    texts = compute_once(spread(posts), "words", post_words()).select("words")
-    texts, count = materialize_counted(texts.filter(F.size("words") > 0))
-    if not count:
+    hasher = term_hasher(WORD_SLOTS)
+    texts = compute_once(spread(posts), "terms", post_words()).select("terms")
+    texts, count = materialize_counted(hasher.transform(texts.filter(F.size("terms") > 0)))
+    most_posts = count * _MOST_POSTS_SHARE + _MOST_POSTS_MARGIN
+    counter = CountVectorizer(
+        inputCol="slots", outputCol="features", vocabSize=WORD_SLOTS, maxDF=most_posts
+    ).fit(texts)
+    slots = counter.vocabulary
+    if not slots:
         raise ValueError("There are no words to learn topics from")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    most_posts = max(count * _MOST_POSTS_SHARE, LEAST_POSTS_PER_TERM)
-    telling = {counter.minDF: LEAST_POSTS_PER_TERM, counter.maxDF: most_posts}
-    vocabulary = counter.fit(texts, telling)
-    if len(vocabulary.vocabulary) < topics * WORDS_PER_TOPIC:
-        vocabulary = counter.fit(texts)
-    part = min(1.0, max(2 / _UPDATES, _LEAST_POSTS_PER_UPDATE / count))
-    lda = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=part, learningOffset=1.0)
-    return PipelineModel([vocabulary, lda.fit(vocabulary.transform(texts))])
-
-
-def topic_words(model: PipelineModel) -> list[str]:
-    """The most typical words of each topic, in the order of the topics."""
-    vocabulary, lda = model.stages
-    terms = vocabulary.vocabulary
-    described = sorted(lda.describeTopics(WORDS_PER_TOPIC).collect())
-    return [" ".join(terms[index] for index in row.termIndices) for row in described]
-
-
-def topic_shares(posts: DataFrame, model: PipelineModel) -> DataFrame:
+    lda = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
+    fitted = lda.fit(counter.transform(texts))
+
+    described = sorted(fitted.describeTopics(WORDS_PER_TOPIC).collect())
+    typical = [[slots[index] for index in row.termIndices] for row in described]
+    word_of = _commonest_words(texts, {slot for own in typical for slot in own})
+    top_words = [" ".join(word_of[slot] for slot in own) for own in typical]
+    return TopicModel(PipelineModel([hasher, counter, fitted]), top_words)
+
+
+def topic_shares(posts: DataFrame, model: TopicModel) -> DataFrame:
     """Per community, week and topic, its mean ``share`` in the ``posts`` that have a known word.
 
     The shares of a community and week add up to 1. An unknown community or week is a group too.
     """
-    mixes = model.transform(spread(posts).withColumn("words", post_words()))
+    mixes = model.pipeline.transform(spread(posts).withColumn("terms", post_words()))
     return (
         compute_once(mixes, "mix", vector_to_array(F.col("topicDistribution")))
         .filter(F.array_max("mix") > 0)
@@ -67,5 +74,12 @@ def topic_shares(posts: DataFrame, model: PipelineModel) -> DataFrame:
         )
         .groupBy("community_id", "week", "topic")
         .agg(F.count("*").alias("posts"), F.avg("share").alias("share"))
-        .withColumn("top_words", F.lit(topic_words(model))[F.col("topic")])
+        .withColumn("top_words", F.lit(model.top_words)[F.col("topic")])
     )
+
+
+def _commonest_words(texts: DataFrame, slots: set[str]) -> dict[str, str]:
+    """The word that each of a few slots stands for most often."""
+    uses = texts.select(F.inline(F.arrays_zip("slots", "terms"))).filter(F.col("slots").isin(slots))
+    counted = uses.groupBy("slots", "terms").count()
+    return dict(first_per_key(counted, ["slots"], F.desc("count"), "terms").drop("count").collect())
