@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.support import frame, shared_tables, stated, tuples
+from tests.support import frame, plans_run, shared_tables, stated, tuples
 from threadlake.operators.graphs.cores import core_numbers
 from threadlake.plans.network import replies
 
@@ -115,8 +116,32 @@ def test_circles_are_modular_connected_and_repeatable(spark, weights):
         assert modularity(members.values()) >= 0.3
 
 
+@pytest.mark.parametrize("per_author", [10, 20, 50, 200])
+def test_planted_circles_are_found_at_any_density(spark, per_author):
+    rng, weights = random.Random(0), Counter()
+    for author in [*range(2000)] * per_author:
+        near = author // 200 * 200 + rng.randrange(200)
+        if (other := near if rng.random() < 0.95 else rng.randrange(2000)) != author:
+            weights[str(author), str(other)] += 1
+    rows = tuples(replies.circles(as_edges(spark, weights)))
+    circles, masses, total = {row[0]: row[2] for row in rows}, Counter(), weights.total()
+    for _, strength, circle, _ in rows:
+        masses[circle] += strength
+    inside = sum(count for (a, b), count in weights.items() if circles[a] == circles[b])
+    assert inside / total - sum((mass / (2 * total)) ** 2 for mass in masses.values()) >= 0.7
+
+
+def test_core_numbers_of_a_long_path_take_few_passes(spark):
+    path_to_ring = dict.fromkeys(((str(n), str(n + 1)) for n in range(10_000)), 1)
+    with plans_run(spark) as plans:
+        cores = tuples(replies.cores(as_edges(spark, path_to_ring | {("10000", "9000"): 1})))
+    assert all(core == (1 if int(node) < 9000 else 2) for node, _, core in cores)
+    assert len(cores) == 10_001 and len(plans) < 100
+
+
 @pytest.mark.parametrize(
-    "job", [replies.attention, replies.mutual_groups, replies.cores, replies.circles]
+    "job",
+    [replies.attention, replies.mutual_groups, replies.cores, replies.circles, replies.clustering],
 )
 def test_an_empty_network_gives_no_rows(spark, job):
     assert job(as_edges(spark, {})).isEmpty()

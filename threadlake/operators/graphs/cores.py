@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlake.operators.graphs.components import connected_components
 from threadlake.operators.graphs.numbering import ENDS, both_ways, number_nodes
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import lookup, mark_matches
 from threadlake.runtime.scratch import discard, materialize, materialize_counted
 
 STEPS_PER_PASS = 4
 MANY_LINKS = 2_000_000
+_STEPS_BEFORE_SHORTCUT = 24
 
 
 def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
@@ -24,6 +26,8 @@ def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
 
     Most steps move few bounds. From ``many_links`` on, it pays to find the nodes that those moves
     can affect and to shuffle only their links. A smaller graph takes several whole steps per pass.
+    A step carries a fall only one link along a path, so if bounds still move after many steps, all
+    that must fall together are lowered at once.
     """
     graph = number_nodes(edges.select(*ENDS).filter("source != target"))
     neighbours, size = materialize_counted(both_ways(graph.edges).distinct())
@@ -32,11 +36,15 @@ def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
     links = neighbours.union(graph.names.select("node", "node"))
 
     bounds, moved = degrees.withColumnRenamed("degree", "bound"), None
+    steps = 0
     while moved != 0:
-        if moved and size >= many_links:
-            lowered = _lower_affected(bounds, links)
+        if steps >= _STEPS_BEFORE_SHORTCUT:
+            lowered, steps = _lower_together(bounds, neighbours), 0
+        elif moved and size >= many_links:
+            lowered, steps = _lower_affected(bounds, links), steps + 1
         else:
             lowered = reduce(_lower_bounds, [links] * STEPS_PER_PASS, bounds)
+            steps += STEPS_PER_PASS
         lowered, moved = materialize_counted(lowered, where=F.col("bound") < F.col("before"))
         discard(bounds)
         bounds = lowered
@@ -44,6 +52,28 @@ def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
     return graph.named(degrees.join(cores, "node"))
 
 
+def _lower_together(bounds: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Lower by one every bound that is unsupported, or hangs on one that is.
+
+    A node with no supporter to spare falls as soon as a neighbour with its bound does. Such nodes
+    form components, which are found in a logarithmic number of passes and fall as a whole.
+    """
+    for end in ENDS:
+        ends = bounds.select(F.col("node").alias(end), F.col("bound").alias(f"{end}_bound"))
+        neighbours = lookup(neighbours, ends, end)
+    spare = F.count_if(F.col("target_bound") >= F.col("source_bound")) - F.max("source_bound")
+    by_node = neighbours.groupBy(F.col("source").alias("id")).agg(spare.alias("spare"))
+    tight = materialize(by_node.filter("spare <= 0"))
+    ties = neighbours.filter("source_bound = target_bound")
+    for end in ENDS:
+        ties = lookup(ties, tight.withColumnRenamed("id", end), end, "left_semi")
+
+    groups = materialize(connected_components(tight, ties).join(tight, "id"))
+    doomed = lookup(groups, groups.filter("spare < 0").select("label").distinct(), "label")
+    marked = mark_matches(bounds, doomed.withColumnRenamed("id", "node"), "node", "falls")
+    return marked.selectExpr("node", "bound - int(falls) AS bound", "bound AS before")
+
+
 def _lower_affected(bounds: DataFrame, links: DataFrame) -> DataFrame:
     """One step for just the nodes with a neighbour whose bound has newly fallen below their own."""
     moves = bounds.selectExpr("node AS source", "before", "bound AS after").filter("after < before")

@@ -11,15 +11,15 @@ from threadlake.operators.graphs.components import compose_labels, relabel
 from threadlake.operators.graphs.numbering import ENDS, both_ways, number_nodes
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack
-from threadlake.runtime.scratch import materialize, materialize_measured
+from threadlake.runtime.scratch import discard, materialize, materialize_measured
 
 
-def modular_groups(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
+def modular_groups(edges: DataFrame) -> DataFrame:
     """Each ``id`` with its ``strength`` and its group's ``label``, given whole-number weights.
 
-    Direction is ignored. Nodes move to the neighbouring group that raises modularity most, and
-    then each group becomes a node of a smaller graph. Both stop when they gain less than
-    ``least_gain``. Labels only travel along edges, so unconnected nodes never share one. All
+    Direction is ignored. Nodes move to the neighbouring group that raises modularity most, for as
+    long as that raises it at all. Then each group becomes a node of a smaller graph, until no two
+    nodes join any more. Labels only travel along edges, so unconnected nodes never share one. All
     chance comes from hashes of the IDs, so the same edges give the same groups.
     """
     graph = number_nodes(edges.select(*ENDS, "weight"))
@@ -30,9 +30,9 @@ def modular_groups(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
         by_node = links.groupBy(F.col("source").alias("node"))
         strengths = by_node.agg(F.sum("weight").alias("strength"))
         alone = materialize(strengths.join(lots, "node").withColumn("label", F.col("node")))
-        nodes, gain = _move_until_settled(alone, links, figures["total"] or 1, least_gain)
+        nodes = _move_until_settled(alone, links, figures["total"] or 1)
         levels.append(nodes)
-        if gain < least_gain:
+        if nodes is alone:
             labelled = levels[0].select("node", "strength").join(compose_labels(levels), "node")
             return graph.named(labelled)
         links = materialize(_summed(relabel(links, nodes)))
@@ -42,33 +42,40 @@ def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
 
 
-def _move_until_settled(
-    nodes: DataFrame, links: DataFrame, total: int, least_gain: float
-) -> tuple[DataFrame, float]:
-    """The best labelling that moves lead to, and how much modularity it gains over the first."""
-    tried: list[tuple[float, DataFrame]] = []
+def _move_until_settled(nodes: DataFrame, links: DataFrame, total: int) -> DataFrame:
+    """The last labelling that was better than the one before it, or else the given one."""
+    best, best_score = nodes, None
     for turn in count():
+        members = materialize(_with_groups(nodes))
         # Working out the next moves also measures the labelling that they start from.
         moved, sums = materialize_measured(
-            _move(nodes, links, total, turn), inside=F.sum("inside"), expected=F.sum("expected")
+            _move(members, links, total, turn),
+            inside=F.sum("inside"),
+            expected=F.sum("expected"),
+            moves=F.count_if(F.col("label") != F.col("home")),
         )
-        modularity = (sums["inside"] or 0) / total - int(sums["expected"] or 0) / total**2
-        tried.append((modularity, nodes))
-        if turn and modularity < tried[-2][0] + least_gain:
-            break
-        nodes = moved
-    best, labelling = max(tried, key=lambda attempt: attempt[0])
-    return labelling, best - tried[0][0]
+        discard(members)
+        score = (sums["inside"] or 0) * total - int(sums["expected"] or 0)
+        if turn and score <= best_score:
+            return best
+        if turn:
+            discard(best)
+        if not sums["moves"]:
+            return nodes
+        best, best_score, nodes = nodes, score, moved
 
 
-def _move(nodes: DataFrame, links: DataFrame, total: int, turn: int) -> DataFrame:
+def _with_groups(nodes: DataFrame) -> DataFrame:
+    groups = nodes.groupBy("label").agg(F.sum("strength").alias("mass"), F.min("lot").alias("draw"))
+    return lookup(nodes.select("node", "strength", "lot", "label"), groups, "label")
+
+
+def _move(members: DataFrame, links: DataFrame, total: int, turn: int) -> DataFrame:
     """Let all nodes choose a group at once.
 
     Two neighbours who each joined the other's group would only swap. So a move to a heavier group
     is always allowed, and one to a lighter group only on the toss of a coin.
     """
-    groups = nodes.groupBy("label").agg(F.sum("strength").alias("mass"), F.min("lot").alias("draw"))
-    members = materialize(lookup(nodes.select("node", "strength", "lot", "label"), groups, "label"))
     group = ("label", "mass", "draw")
     pulls = lookup(
         links, members.select(F.col("node").alias("target"), *group), "target"
@@ -95,6 +102,7 @@ def _move(nodes: DataFrame, links: DataFrame, total: int, turn: int) -> DataFram
         .groupBy("node", "strength", "lot")
         .agg(
             F.max(F.struct(gain, stays, "draw", "label"))["label"].alias("label"),
+            F.max("home.label").alias("home"),
             F.sum(F.when(stays, F.col("inside"))).alias("inside"),
             F.sum(F.when(stays, strength.cast("decimal(19)") * F.col("mass"))).alias("expected"),
         )

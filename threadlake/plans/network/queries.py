@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.plans.network import replies
-from threadlake.sources.tables import read_archive
+from threadlake.plans.network.coordination import coordinated_pairs
+from threadlake.sources.tables import read_archive, read_table
 
 
 def reply_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,13 @@ def author_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of authors who mostly reply among themselves, whatever communities they post in."""
     return replies.circles(reply_network(spark, data_dir))
+
+
+def author_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each author's reply partners also answer each other."""
+    return replies.clustering(reply_network(spark, data_dir))
+
+
+def coordinated_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of accounts that commented within a minute of each other on several posts."""
+    return coordinated_pairs(read_table(spark, data_dir, "archive_comments"))

@@ -10,6 +10,7 @@ from threadlake.operators.graphs.cores import core_numbers
 from threadlake.operators.graphs.modularity import modular_groups
 from threadlake.operators.graphs.numbering import ENDS
 from threadlake.operators.graphs.pagerank import pagerank
+from threadlake.operators.graphs.triangles import count_triangles
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import stack_labelled
 from threadlake.plans.archive.tables import current_comments
@@ -72,5 +73,12 @@ def circles(edges: DataFrame) -> DataFrame:
     return _by_author(name_groups(labelled, "circle"))
 
 
+def clustering(edges: DataFrame) -> DataFrame:
+    """Each author's triangles, and their share of all pairs of that author's neighbours."""
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    share = F.try_divide("triangles", pairs)
+    return _by_author(count_triangles(edges)).withColumn("clustering", share)
+
+
 def _by_author(nodes: DataFrame) -> DataFrame:
     return nodes.withColumnRenamed("id", "author_id")
