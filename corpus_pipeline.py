@@ -6,6 +6,8 @@ given. A null text counts as empty throughout, and an empty table passes through
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from threadlake.llm.secrets import SecretLedger, redact
 from threadlake.llm.simhash import SimHash
 from threadlake.operators.parsing import spread
 from threadlake.runtime.scratch import discard, materialize, scratch_folder
+from threadlake.runtime.session import get_session, short_lived_shuffles
 from threadlake.sources.tables import read_table
 
 
@@ -66,12 +69,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, writing each result to shared scratch space."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        with short_lived_shuffles(spark):
+            result = materialize(stage(spark, docs, sf_dir))
         discard(docs)
         docs = result
     return docs
 
 
+def main() -> None:
+    """Run the pipeline over a folder of tables, and write the token IDs as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the result")
+    args = parser.parse_args()
+    run(get_session(), args.data).write.parquet(args.out)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The text, and the whole row out of reach of the columns that an operator adds."""
     return spread(docs).select(whole_row(), "text")
+
+
+if __name__ == "__main__":
+    main()
