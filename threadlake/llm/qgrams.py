@@ -20,6 +20,7 @@ MATCH = np.dtype([(name, np.int64) for name in ("passage", "edits", "start", "en
 
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 4096
+_PASSAGES_PER_SECTION = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -53,36 +54,34 @@ class EditBudget:
 
 
 class PassageIndex:
-    """The q-grams of some items, which are arrays of positive character codes."""
+    """The q-grams of some items, which are arrays of positive character codes.
+
+    Neighbouring passages share most of their q-grams, so these are listed once for a section of
+    several. A short item is one section.
+    """
 
     def __init__(self, items: Sequence[np.ndarray], budget: EditBudget) -> None:
         self.budget = budget
-        self.characters = np.concatenate([np.empty(0, np.uint32), *items])
-        lengths = np.array([len(item) for item in items], np.int64)
-        self.item_starts = offsets(lengths)[:-1]
-        self.widths = np.minimum(lengths, budget.passage_chars)
-        searched = lengths >= budget.least_chars
+        self._characters = np.concatenate([np.empty(0, np.uint32), *items])
+        self._most_edits = budget.edits(budget.passage_chars)
+        self._strip_bits = self._most_edits.bit_length()
 
-        stride, slack = max(1, budget.passage_chars // 4), lengths - self.widths
-        self.passage_counts = searched * (1 - (-slack // stride))
-        self.first_passages = offsets(self.passage_counts)[:-1]
+        lengths = np.array([len(item) for item in items], np.int64)
+        widths = np.minimum(lengths, budget.passage_chars)
+        stride, slack = max(1, budget.passage_chars // 4), lengths - widths
+        self.passage_counts = (lengths >= budget.least_chars) * (1 - (-slack // stride))
         self.passage_items = owners(self.passage_counts)
         numbers = ranges(np.zeros_like(lengths), self.passage_counts)
         self.passage_starts = np.minimum(numbers * stride, slack[self.passage_items])
+        self._passages_at = offsets(lengths)[self.passage_items] + self.passage_starts
+        self._widths = widths[self.passage_items]
 
-        gram_counts = searched * (lengths - budget.q + 1)
-        places = ranges(self.item_starts, gram_counts)
-        self._slot_bits = min(len(places).bit_length() + 4, 24)
-        slots = self._slots(self.characters)[places]
-        order = np.argsort(slots, kind="stable")
-        self._gram_items = owners(gram_counts)[order]
-        self._gram_places = places[order] - self.item_starts[self._gram_items]
-        slot_sizes = np.bincount(slots, minlength=1 << self._slot_bits)
-        self._slot_is_used, self._slot_starts = slot_sizes > 0, offsets(slot_sizes).astype(np.int32)
-
-        self._place_bits = int(lengths.max(initial=0)).bit_length()
-        self._most_edits = budget.edits(budget.passage_chars)
-        self._strip_bits = self._most_edits.bit_length()
+        firsts, sizes = runs(self.passage_items, numbers // _PASSAGES_PER_SECTION)
+        self._first_passages, self._section_sizes = firsts, sizes
+        self._places = self._passages_at - np.repeat(self._passages_at[firsts], sizes)
+        section_lengths = (self._places + self._widths)[firsts + sizes - 1]
+        self._place_bits = int(section_lengths.max(initial=0)).bit_length()
+        self._list_grams(self._passages_at[firsts], section_lengths - budget.q + 1)
 
     def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
         """``MATCH`` records, possibly repeated, that include the best of every occurrence."""
@@ -100,6 +99,16 @@ class PassageIndex:
                 some = slice(first, first + _ALIGNMENTS_AT_ONCE)
                 yield self._verify(text, passages[some], diagonals[some])
 
+    def _list_grams(self, sections_at: np.ndarray, counts: np.ndarray) -> None:
+        """Sort the q-grams by their hash, each with its section and its place in that."""
+        self._slot_bits = min(int(counts.sum()).bit_length() + 4, 24)
+        slots = self._slots(self._characters)[ranges(sections_at, counts)]
+        order = np.argsort(slots, kind="stable")
+        self._gram_sections = owners(counts)[order]
+        self._gram_places = ranges(np.zeros_like(counts), counts)[order]
+        slot_sizes = np.bincount(slots, minlength=1 << self._slot_bits)
+        self._slot_is_used, self._slot_starts = slot_sizes > 0, offsets(slot_sizes).astype(np.int32)
+
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         """A hash of each q-gram. A collision adds to a count, so it cannot lose a match."""
         hashes = np.zeros(max(0, len(characters) - self.budget.q + 1), np.uint32)
@@ -113,38 +122,36 @@ class PassageIndex:
 
         The diagonals are cut into strips wider than any edit budget. A band is two neighbouring
         strips, so bands overlap by half and one of them holds all the q-grams of an occurrence.
-        Bands are counted for whole items first, and those that pass, passage by passage.
+        Bands are counted for whole sections first, and those that pass, passage by passage.
         """
         places, origin = self._gram_places[grams], at[0] - (1 << self._place_bits)
-        strips_per_item = ((at[-1] - origin) >> self._strip_bits) + 2
+        strip_count = ((at[-1] - origin) >> self._strip_bits) + 2
         strips = (at - places - origin) >> self._strip_bits
-        cells = self._gram_items[grams] * strips_per_item + strips
+        cells = self._gram_sections[grams] * strip_count + strips
         hits = np.sort(cells << self._place_bits | places)
 
         starts, shared = runs(hits >> self._place_bits)
         cells = hits[starts] >> self._place_bits
         shared[:-1] += shared[1:] * (np.diff(cells) == 1)
-        needed = self.budget.least_shared(self.widths)
-        cells = cells[shared >= needed[cells // strips_per_item]]
+        needed = self.budget.least_shared(self._widths)
+        cells = cells[shared >= needed[self._first_passages][cells // strip_count]]
 
-        items = cells // strips_per_item
-        passages = ranges(self.first_passages[items], self.passage_counts[items])
-        cells, items = np.repeat(cells, self.passage_counts[items]), self.passage_items[passages]
-        shared = 0
+        sections = cells // strip_count
+        passages = ranges(self._first_passages[sections], self._section_sizes[sections])
+        cells, shared = np.repeat(cells, self._section_sizes[sections]), 0
         for strip in (cells, cells + 1):
-            first = (strip << self._place_bits) + self.passage_starts[passages]
-            end = first + self.widths[items] - self.budget.q + 1
+            first = (strip << self._place_bits) + self._places[passages]
+            end = first + self._widths[passages] - self.budget.q + 1
             shared = shared + np.searchsorted(hits, end) - np.searchsorted(hits, first)
-        kept = shared >= needed[items]
-        return passages[kept], origin + ((cells[kept] % strips_per_item) << self._strip_bits)
+        kept = shared >= needed[passages]
+        return passages[kept], origin + ((cells[kept] % strip_count) << self._strip_bits)
 
     def _verify(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align each candidate around its band's first strip, and keep those within the budget."""
-        items, starts = self.passage_items[passages], self.passage_starts[passages]
-        widths, lanes = self.widths[items], (1 << self._strip_bits) + 2 * self._most_edits
+        widths, lanes = self._widths[passages], (1 << self._strip_bits) + 2 * self._most_edits
         steps = np.arange(widths.max() + lanes)[:, None]
-        patterns = self.characters.take(self.item_starts[items] + starts + steps, mode="clip")
-        first = diagonals + starts - self._most_edits
+        patterns = self._characters.take(self._passages_at[passages] + steps, mode="clip")
+        first = diagonals + self._places[passages] - self._most_edits
         places = first + steps
         windows = text.take(places, mode="clip") * ((places >= 0) & (places < len(text)))
 
