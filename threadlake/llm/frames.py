@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadlake.llm.arrays import portions
+from threadlake.runtime.session import shuffle_partitions
 
 SLICE_SIZE = 1 << 20
 
@@ -68,5 +69,4 @@ def with_computed(
 
 def group_count(rows: DataFrame, total: int, most_per_group: int) -> int:
     """The number of groups that keeps each one small enough and every shuffle partition busy."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, -(-total // most_per_group))
+    return max(shuffle_partitions(rows.sparkSession), -(-total // most_per_group))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType, TimestampType
 
 from threadlake.llm.frames import unwrap_row, whole_row
+from threadlake.operators.ordered import sums_before
 from threadlake.runtime.scratch import materialize, materialize_measured, scratch_scope
 from threadlake.runtime.session import short_lived_shuffles
 
@@ -111,12 +112,8 @@ def _key_per_copy(keyed: DataFrame) -> DataFrame:
 
 def _first_positions(counts: DataFrame) -> DataFrame:
     """The number of rows before each bucket. Only one total per 4,096 buckets meets in a task."""
-    counts = counts.withColumn("block", F.floor(F.col("bucket") / _BLOCK))
-    totals = counts.groupBy("block").agg(F.sum("count").alias("total"))
-    earlier = F.sum("total").over(Window.orderBy("block")) - F.col("total")
-    within = F.sum("count").over(Window.partitionBy("block").orderBy("bucket")) - F.col("count")
-    based = counts.join(totals.select("block", earlier.alias("base")), "block")
-    return based.select("bucket", "count", (F.col("base") + within).alias("position"))
+    block = F.floor(F.col("bucket") / _BLOCK)
+    return sums_before(counts, [], block, ["bucket"], "count", "position")
 
 
 def _shard_and_slot(total: int, shards: int) -> dict[str, Column]:
