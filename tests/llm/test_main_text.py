@@ -21,6 +21,8 @@ LAYOUTS = {
     "meaningless classes": """<div class="a1">{menu}</div><div class="b2">{note}</div>
         <div class="c3"><div class="d4">{title}{body}</div><div class="e5"><h3>More</h3>{menu}
         <p>{note}</p></div></div><div class="f6">{comments}</div><div class="g7">{note}</div>""",
+    "no names at all": """<div><div><p>{note}</p></div><div>{menu}</div><div>{title}{body}</div>
+        <div><h3>More</h3><p>{note}</p><p>{note}</p></div><div>{note}</div></div>""",
     "layout table": """<table><tr><td colspan=2>{note}<tr><td class="l">{menu}<td>{title}{body}
         <tr><td colspan=2>{note}</table>""",
     "page in a form": """<form><div>{menu}</div><div id="x">{title}{body}</div></form>""",
@@ -66,6 +68,19 @@ def test_markup_rules(html, text):
     assert main_text(html) == text
 
 
+def test_a_short_article_beats_longer_comments_by_following_the_title():
+    long = " ".join(prose(random.Random(0), 30).split())
+    comments = f"<div class=b><p>{long}</div>" * 9
+    article = "<div class=a><h1>Title</h1><p>One short sentence, and no more.<p>Or two, or three."
+    assert main_text(f"{article}</div>{comments}").startswith("Title\nOne short")
+
+
+def test_plain_divisions_serve_as_paragraphs():
+    lines = [" ".join(prose(random.Random(0), words).split()) for words in (80, 1, 40)]
+    article = "".join(f"<div>{line}</div>" for line in lines)
+    assert main_text(f"<div>Enter.</div><div>{article}</div><div>Legal.</div>") == "\n".join(lines)
+
+
 def test_odd_long_and_deep_pages_through_spark(spark):
     long, deep = "<p>Some words." * 50_000, "<div><b>" * 30_000 + "Deep." + "</i>" * 30_000
     pages = corpus(spark, [None, "", "<p>a", "<p>a", long, deep]).withColumnRenamed("text", "html")

@@ -35,7 +35,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. Two share a ``path`` if all tags and classes down to them agree."""
+    """A block-level element. Two share a ``path`` if all tags and names down to them agree."""
 
     tag: str
     attributes: dict[str, str | None]
@@ -101,7 +101,7 @@ class _Reader(HTMLParser):
         _, element, hidden, linked = self._open[-1]
         if tag in _BLOCKS and not hidden:
             self.end_block()
-            step = (element.path, tag, attributes.get("class"))
+            step = (element.path, tag, _name(attributes))
             path = self._paths.setdefault(step, len(self._paths) + 1)
             element = Element(tag, attributes, element, path)
             self.page.elements.append(element)
@@ -135,5 +135,10 @@ class _Reader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
+def _name(attributes: dict[str, str | None]) -> str:
+    """The class, or else the ID without the digits that only number it."""
+    return attributes.get("class") or (attributes.get("id") or "").strip("0123456789")
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -9,6 +9,7 @@ share in the score of its paragraphs, and cut at a threshold.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import dropwhile
 from math import prod
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ _PUNCTUATION = ",.;:!?，。；：！？、،؟।"
 _IN_FLOW = HEADINGS | {"p", "pre"}
 _IN_FLOW_IF_PLAIN = {"blockquote", "dd", "dl", "figure", "li", "ol", "section", "ul"}
 _MOSTLY_LINKS = 0.8
+_OPENING_BONUS = 3
 
 
 def extract_main_text(
@@ -56,7 +58,8 @@ def path_scores(page: Page, weights: dict[Element, float]) -> dict[int, float]:
     """Fuse four ratios of each tag path by their geometric mean.
 
     They are the text and the punctuation outside links, each per block and per parent element.
-    Reader comments may together outweigh an article, but they are spread over many parents.
+    Reader comments may together outweigh an article, but they are spread over many parents. The
+    path of the first paragraph after the title counts more.
     """
     chars, marks, blocks, parents = Counter(), Counter(), Counter(), defaultdict(set)
     for block in page.blocks:
@@ -66,12 +69,15 @@ def path_scores(page: Page, weights: dict[Element, float]) -> dict[int, float]:
             marks[path] += unlinked * sum(map(block.text.count, _PUNCTUATION))
             blocks[path] += 1
             parents[path].add(block.element.parent)
+    shown = (block.element for block in page.blocks if weights[block.element])
 
     def fused(path: int) -> float:
         totals, holders = (chars[path], 1 + marks[path]), (blocks[path], len(parents[path]))
         return prod(total / count for total in totals for count in holders) ** (1 / 4)
 
-    return {path: fused(path) for path in blocks}
+    after_title = dropwhile(lambda element: element.tag != "h1", shown)
+    opening = next((element.path for element in after_title if element.tag == "p"), None)
+    return {path: fused(path) * (_OPENING_BONUS if path == opening else 1) for path in blocks}
 
 
 def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float]) -> list[float]:
@@ -79,11 +85,7 @@ def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float
 
     A heading also takes the score of the text right after it. Menus of links take no other's.
     """
-    containers, strength = _containers(page), defaultdict(float)
-    for block in page.blocks:
-        own = scores.get(block.element.path, 0) * weights[block.element]
-        around = containers[block.element]
-        strength[around] = max(strength[around], own)
+    strength = _container_scores(page, scores, weights)
     for element in page.elements[1:]:
         if element.parent is not page.elements[0] or element.tag != "div":
             strength[element] = max(strength[element], strength[element.parent])
@@ -102,12 +104,38 @@ def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float
     return smoothed[::-1]
 
 
+def _container_scores(
+    page: Page, scores: dict[int, float], weights: dict[Element, float]
+) -> dict[Element, float]:
+    """The best score in each container.
+
+    Unnamed containers share a path whatever they are for, so one with much less text than the
+    fullest gets less of that path's score.
+    """
+    containers, held, fullest = _containers(page), Counter(), Counter()
+    for block in page.blocks:
+        place = (containers[block.element], block.element.path)
+        held[place] += len(block.text)
+        fullest[block.element.path] = max(fullest[block.element.path], held[place])
+
+    best = defaultdict(float)
+    for element in (block.element for block in page.blocks):
+        around, score = containers[element], scores.get(element.path, 0) * weights[element]
+        if not around.attributes.keys() & {"class", "id"}:
+            score *= (held[around, element.path] / fullest[element.path]) ** 0.75
+        best[around] = max(best[around], score)
+    return best
+
+
 def _containers(page: Page) -> dict[Element, Element]:
     """For each element, the article that it lies in, or else the element whose flow it joins."""
-    containers = {page.elements[0]: page.elements[0]}
+    root, parents = page.elements[0], {element.parent for element in page.elements}
+    with_branches = {element.parent for element in parents - {None} if element.tag == "div"}
+    containers = {root: root}
     for element in page.elements[1:]:
-        outer = containers[element.parent]
-        plain = element.tag in _IN_FLOW_IF_PLAIN and not element.attributes
+        outer, parent = containers[element.parent], element.parent
+        as_paragraph = element.tag == "div" and parent is not root and parent not in with_branches
+        plain = (element.tag in _IN_FLOW_IF_PLAIN or as_paragraph) and not element.attributes
         joins = outer.tag == "article" or element.tag in _IN_FLOW or plain
         containers[element] = outer if joins else element
     return containers
