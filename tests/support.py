@@ -170,7 +170,7 @@ def _comparable(table: pa.Table) -> list[tuple[str, list[float]]]:
     rows = []
     for row in table.to_pylist():
         for name in JSON_COLUMNS & row.keys():
-            row[name] = json.loads(row[name])
+            row[name] = row[name] and json.loads(row[name])
         fractions = [row.pop(name) for name in list(row) if isinstance(row[name], float)]
         rows.append((json.dumps(row, sort_keys=True, default=str), fractions))
     return sorted(rows)

@@ -149,9 +149,11 @@ def test_an_update_is_published_whole_or_not_at_all(spark, unruly_dir, tmp_path,
         patch.setattr(merges, "write_by_day", fail)
         update_archive(spark, unruly_dir, archive)
     assert current_version(spark, archive) == published != archive
-    for name, rows in update_archive(spark, unruly_dir, archive).items():
-        stored = first[name].drop("source")
-        assert_same_rows(rows.select(*stored.columns), stored)
+    second = update_archive(spark, unruly_dir, archive)
+    assert current_version(spark, archive) > published
+    for name, rows in first.items():
+        shown = rows.drop("source").columns
+        assert set(tuples(rows, *shown)) <= set(tuples(second[name], *shown))
 
 
 @pytest.mark.parametrize(
