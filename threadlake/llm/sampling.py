@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
 from threadlake.operators.keyed import top_per_key
+from threadlake.runtime.scratch import materialize
 
 _TICKETS = 1 << 62
 
@@ -19,10 +20,10 @@ def held_out(id_col: str = "doc_id") -> Column:
 def sample_per_class(rows: DataFrame, label: str, most: int, seed: int = 0) -> DataFrame:
     """At most ``most`` distinct rows of each non-null ``label``: those with the least hashes.
 
-    Each class is first thinned to about twice that many, so ranking it is a small task however
-    large the table. The sample depends on the rows alone, not on their order or partitioning.
+    Each class is thinned to about twice that many before any shuffle, so ranking it is always a
+    small task. The sample depends on the rows alone, not on their order or partitioning.
     """
-    sizes = rows.groupBy(label).agg(F.count("*").alias("_size"))
+    sizes = materialize(rows.groupBy(label).agg(F.count("*").alias("_size")).repartition(1))
     ticket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_TICKETS))
     drawn = lookup(rows, sizes, label).filter(ticket / _TICKETS < 2 * most / F.col("_size"))
     distinct = drawn.select(*rows.columns).distinct()
