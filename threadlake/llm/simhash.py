@@ -74,7 +74,9 @@ class SimHash:
         """
         _, leaders = self._members_and_leaders(docs)
         chosen = leaders.select(F.col("leader").alias("member")).distinct()
-        rows = first_per_key(docs.select(whole_row(), self._identity()), ["member"], "member")
+        # With one type on both sides, the ranking and the join share a single shuffle of the texts.
+        member = self._identity().cast(chosen.schema["member"].dataType).alias("member")
+        rows = first_per_key(docs.select(whole_row(), member), ["member"], "member")
         return unwrap_row(rows.join(chosen, "member", "left_semi"))
 
     def links(self, fingerprints: DataFrame, count: int) -> DataFrame:
