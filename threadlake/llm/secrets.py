@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadlake.llm.frames import text_or_empty, unwrap_row, whole_row
 from threadlake.operators.joins import is_broadcast, lookup
 from threadlake.operators.keyed import first_per_key
-from threadlake.runtime.scratch import materialize_measured, scratch_scope
+from threadlake.runtime.scratch import materialize, materialize_measured, scratch_scope
 from threadlake.runtime.session import short_lived_shuffles
 from threadlake.sources.parts import PartedTable
 
@@ -128,7 +128,8 @@ class SecretLedger:
             return F.struct(kind.alias("kind"), *(span[name].alias(name) for name in _PLACE))
 
         ordered = F.sort_array(F.collect_set(F.struct("start", "rule", *_PLACE[1:])))
-        found = (
+        # Few blobs have findings. Written out, they can be broadcast and no text is shuffled.
+        found = materialize(
             self._table.read()
             .select("blob", F.inline("spans"))
             .withColumn("rule", F.array_position(F.lit(list(self.rules)), F.col("version")))
