@@ -7,6 +7,8 @@ is, though. So where either could happen, such values are first turned into stri
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,5 +64,9 @@ def is_fragile(text: Column) -> Column:
 
 def quote_values(text: Column, depth: int) -> Column:
     """Turn the lists and objects inside ``depth`` brackets, and all fractions, into strings."""
-    quote = F.expr(f"(source, depth) -> {_QUOTED}")
-    return F.call_function("zip_with", F.array(text), F.lit([depth]), quote)[0]
+    return F.call_function("zip_with", F.array(text), F.lit([depth]), _quote())[0]
+
+
+@cache
+def _quote() -> Column:
+    return F.expr(f"(source, depth) -> {_QUOTED}")

@@ -20,7 +20,7 @@ from threadlake.plans.archive.update import update_archive
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.queries import ready_comments
 from threadlake.plans.prepare.rules import COMMUNITY_KEY, Rules
-from threadlake.plans.prepare.screening import prepare_both, prepare_comments, prepare_posts
+from threadlake.plans.prepare.screening import prepare_both, prepare_posts
 from threadlake.runtime.scratch import scratch_folder
 from threadlake.runtime.session import run_each
 from threadlake.sources.tables import read_archive, read_raw, read_table, read_tables
@@ -74,12 +74,12 @@ def archive_upsert_dimensions(
     community_key: str = COMMUNITY_KEY,
 ) -> DataFrame:
     """Merge the prepared authors and communities into the archive; the latest fetch wins."""
-    raw_posts, raw_comments = read_raw(spark, data_dir)
-    rules = Rules(community_key=community_key)
-    posts = prepare_posts(raw_posts, "author", "community", rules=rules)
+    raw, rules = read_raw(spark, data_dir), Rules(community_key=community_key)
+    kinds = prepare_both(*raw, "author", post_keys=["author", "community"], rules=rules)
+    posts, comments = kinds.values()
     incoming = {
         POST_AUTHORS: ready.authors_table(posts),
-        COMMENT_AUTHORS: ready.authors_table(prepare_comments(raw_comments, posts, "author")),
+        COMMENT_AUTHORS: ready.authors_table(comments),
         COMMUNITIES: ready.communities_table(posts),
     }
 

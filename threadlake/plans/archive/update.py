@@ -25,7 +25,7 @@ from threadlake.plans.archive.tables import (
 )
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
-from threadlake.plans.prepare.screening import Screened, prepare_comments, prepare_posts
+from threadlake.plans.prepare.screening import Screened, prepare_both
 from threadlake.plans.prepare.validation import validate
 from threadlake.runtime import files
 from threadlake.runtime.scratch import materialize, scratch_scope
@@ -62,10 +62,10 @@ def update_archive(
     numbers = (int(path.split("-")[-2]) for path in files.matching(spark, f"{target}/version-*-*"))
     version = f"{target}/version-{max(numbers, default=0) + 1:06}-{uuid4().hex}"
     with scratch_scope():
-        posts = prepare_posts(raw["posts"], *ready.POST_VALUES, "author", "community", rules=rules)
-        keys = (*ready.COMMENT_VALUES, "author")
-        comments = prepare_comments(raw["comments"], posts, *keys, rules=rules)
-        tables = _next_tables(archive, posts, comments)
+        post_keys = (*ready.POST_VALUES, "author", "community")
+        comment_keys = (*ready.COMMENT_VALUES, "author")
+        kinds = prepare_both(*raw.values(), *comment_keys, post_keys=post_keys, rules=rules)
+        tables = _next_tables(archive, **kinds)
         by_day = tables.pop(COMMENTS)
         run_together(
             spark,

@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from threadlake.plans.ingest.job import ingest
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
-from threadlake.plans.prepare.screening import (
-    Screened,
-    find_busy_posts,
-    screen_comments,
-    screen_posts,
-)
+from threadlake.plans.prepare.screening import Screened, screen_both
 from threadlake.plans.prepare.validation import validate
 from threadlake.runtime import files
 from threadlake.runtime.scratch import scratch_scope
@@ -65,10 +60,12 @@ def prepare_tables(
     """
     validate(spark, raw)
     with scratch_scope():
-        posts = screen_posts(ready.expand_whole_posts(raw["posts"], rules))
-        nodes = ready.expand_whole_comments(raw["comments"], rules)
-        busy_posts = find_busy_posts(raw["comments"])
-        comments = screen_comments(nodes, posts.retained, rules.window, busy_posts)
+        posts, comments = screen_both(
+            partial(ready.expand_whole_posts, raw["posts"], rules),
+            partial(ready.expand_whole_comments, raw["comments"], rules),
+            raw["comments"],
+            rules.window,
+        ).values()
         levels = range(1, rules.max_depth + 1)
         per_level = F.array(*(F.count_if(F.col("level") == level) for level in levels))
         (settled, comment_totals), post_totals, columns = run_together(

@@ -60,7 +60,7 @@ def expand_comments(
     return (
         reader.read(spread(raw_comments).drop(*_NODE_COLUMNS))
         .withColumnsRenamed({"comment_id": "root_id", "post_id": "root_post_id"})
-        .withColumn("replies", replies)
+        .withColumn("replies", replies if also else F.lit(None))
         .select("root_id", "path", "level", "fetch_at", *values, *also)
     )
 

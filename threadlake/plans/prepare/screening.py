@@ -15,10 +15,10 @@ and are attached once, to the rows that are wanted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,7 @@ from threadlake.operators.keyed import first_per_key
 from threadlake.plans.prepare.payloads import expand_comments, expand_posts
 from threadlake.plans.prepare.rules import Rules
 from threadlake.runtime.scratch import materialize, materialize_measured
+from threadlake.runtime.session import run_together
 
 POST_RULE_KEYS = ("author_id", "created_at", "is_deleted", "author.id", "author.deletedAt")
 COMMENT_RULE_KEYS = ("post_id", *POST_RULE_KEYS)
@@ -149,14 +150,44 @@ def place_comments(
     return placed.withColumns({"delay_us": delay, "placement": placement}).drop("_posted", "_known")
 
 
+def set_aside(comments: DataFrame) -> DataFrame:
+    """Write comments out, each with a ``_row`` number, if they have more than the rules need."""
+    author_keys = comments.schema["author"].dataType.names
+    is_wide = set(comments.columns) - {*_NARROW, "author"} or set(author_keys) - {*_AUTHOR_STATE}
+    if "_row" in comments.columns or not is_wide:
+        return comments
+    return materialize(comments.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def screen_both(
+    posts: Callable[[], DataFrame],
+    comments: Callable[[], DataFrame],
+    raw_comments: DataFrame,
+    window: timedelta,
+) -> dict[str, Screened]:
+    """Judge ``posts`` and ``comments``, calling the functions that expand them at the same time."""
+
+    def judge_posts() -> tuple[Screened, DataFrame]:
+        screened = screen_posts(posts())
+        return screened, screened.retained
+
+    (screened, retained), nodes, busy_posts = run_together(
+        raw_comments.sparkSession,
+        judge_posts,
+        lambda: set_aside(comments()),
+        partial(find_busy_posts, raw_comments),
+    )
+    return {"posts": screened, "comments": screen_comments(nodes, retained, window, busy_posts)}
+
+
 def screen_comments(
     comments: DataFrame, posts: DataFrame, window: timedelta, busy_posts: Sequence[str]
 ) -> Screened:
     """Judge expanded comments, which must have the ``COMMENT_RULE_KEYS``, by the retained posts."""
-    narrow, whole = [name for name in _NARROW if name in comments.columns], None
-    author_keys = comments.schema["author"].dataType.names
-    if len(comments.columns) > len(narrow) + 1 or len(author_keys) > len(_AUTHOR_STATE):
-        whole = materialize(comments.withColumn("_row", F.monotonically_increasing_id()))
+    whole, comments = None, set_aside(comments)
+    if "_row" in comments.columns:
+        narrow = (name for name in _NARROW if name in comments.columns)
+        whole = comments
         comments = whole.select("_row", *narrow, _author_state().alias("author"))
     placed = materialize(place_comments(comments, posts, window, busy_posts))
     live, within = ~F.col("flagged") & F.isnotnull("id"), F.col("placement") == "within"
@@ -178,31 +209,35 @@ def prepare_posts(raw_posts: DataFrame, *keys: str, rules: Rules = Rules()) -> S
     return screen_posts(posts)
 
 
-def prepare_comments(
-    raw_comments: DataFrame, posts: Screened, *keys: str, rules: Rules = Rules()
-) -> Screened:
-    """Flatten and judge raw comments, reading ``keys`` besides those that the rules need."""
-    comments = expand_comments(raw_comments, *COMMENT_RULE_KEYS, *keys, max_depth=rules.max_depth)
-    return screen_comments(comments, posts.retained, rules.window, find_busy_posts(raw_comments))
-
-
 def place_live_comments(
     raw_posts: DataFrame, raw_comments: DataFrame, *keys: str, rules: Rules = Rules()
 ) -> DataFrame:
     """The unflagged comments with the given keys, each placed against its retained post."""
     keys = ("post_id", "created_at", "is_deleted", *keys)
-    live = expand_comments(raw_comments, *keys, max_depth=rules.max_depth).filter("NOT flagged")
-    posts = prepare_posts(raw_posts).retained
+    posts, nodes = run_together(
+        raw_posts.sparkSession,
+        lambda: prepare_posts(raw_posts).retained,
+        partial(expand_comments, raw_comments, *keys, max_depth=rules.max_depth),
+    )
+    live = nodes.filter("NOT flagged")
     return place_comments(live, posts, rules.window, find_busy_posts(raw_comments))
 
 
 def prepare_both(
-    raw_posts: DataFrame, raw_comments: DataFrame, *comment_keys: str, rules: Rules = Rules()
+    raw_posts: DataFrame,
+    raw_comments: DataFrame,
+    *comment_keys: str,
+    post_keys: Sequence[str] = (),
+    rules: Rules = Rules(),
 ) -> dict[str, Screened]:
-    """Judge both raw tables, and return them as ``posts`` and ``comments``."""
-    posts = prepare_posts(raw_posts)
-    comments = prepare_comments(raw_comments, posts, *comment_keys, rules=rules)
-    return {"posts": posts, "comments": comments}
+    """Judge both raw tables, reading the given keys too, and return ``posts`` and ``comments``."""
+    post_keys, comment_keys = (*POST_RULE_KEYS, *post_keys), (*COMMENT_RULE_KEYS, *comment_keys)
+    return screen_both(
+        partial(expand_posts, raw_posts, *post_keys, community_key=rules.community_key),
+        partial(expand_comments, raw_comments, *comment_keys, max_depth=rules.max_depth),
+        raw_comments,
+        rules.window,
+    )
 
 
 def _author_state() -> Column:
