@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -107,6 +108,15 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(run.physicalPlanDescription())
 
 
+def shuffled_columns(plans: list[str]) -> list[str]:
+    """The input columns of every shuffle in the plans as they finally ran."""
+    found = []
+    for plan in plans:
+        for number in re.findall(r"\bExchange (\(\d+\))", plan.partition("== Initial Plan")[0]):
+            found += re.findall(rf"^{re.escape(number)} Exchange\nInput (.*)", plan, re.MULTILINE)
+    return found
+
+
 def deep_tree(levels: int, name: str = "deep") -> str:
     """The text of one chain of replies on the post ``p``, too deep for ``json.dumps`` to write."""
     openings = (json.dumps(comment(f"{name}{n}", author_id=f"a{n % 3}")) for n in range(levels))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, plans_run, stated
+from tests.support import assert_same_rows, final_plan, plans_run, shuffled_columns, stated
 from threadlake import catalog
 from threadlake.operators.joins import lookup
 from threadlake.operators.parsing import spread
@@ -57,15 +55,6 @@ def test_filters_do_not_parse_a_post_again(spark, unruly_dir):
     assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
 
 
-def shuffled_columns(plans: list[str]) -> list[str]:
-    """The input columns of every shuffle in the plans as they finally ran."""
-    found = []
-    for plan in plans:
-        for number in re.findall(r"\bExchange (\(\d+\))", plan.partition("== Initial Plan")[0]):
-            found += re.findall(rf"^{re.escape(number)} Exchange\nInput (.*)", plan, re.MULTILINE)
-    return found
-
-
 @pytest.mark.parametrize(
     ("name", "shuffles"), [("ready_comments", 1), ("ready_comment_authors", 0), ("raw_to_ready", 1)]
 )

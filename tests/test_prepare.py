@@ -87,6 +87,7 @@ def test_cutting_a_tree_up_gives_the_same_nodes_as_unfolding_it(spark, unruly_di
 
 
 def test_a_tree_that_is_cut_off_is_refused(spark):
+    # The text is made up, and corrupted on purpose.
     trees = frame(spark, schemas.RAW_COMMENTS, [("k", "p", at(), deep_tree(700)[:-1])])
     for max_depth in (5, None):
         with pytest.raises(SparkRuntimeException, match="raw_data is not valid JSON"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support import (
     by,
     comment,
     page,
+    plans_run,
     raw_comments,
     raw_posts,
     records,
@@ -23,8 +25,10 @@ from tests.support import (
     stated,
     tuples,
 )
-from threadlake.plans.ingest.job import seed_store
+from threadlake.plans.ingest.job import plan_work, seed_store
+from threadlake.plans.ingest.ledger import entries
 from threadlake.runtime.session import settings
+from threadlake.sources.raw_store import write_store
 from threadlake.sources.tables import read_table
 from threadlake.streaming import content, queries
 from threadlake.streaming.responses import (
@@ -129,6 +133,17 @@ def test_an_id_seeded_after_its_responses_passed_is_still_ingested(spark, tmp_pa
     assert tuples(feed(job, closing))[1] == ("q", 1, 1, True, 3)
 
 
+def test_a_micro_batch_meets_only_its_own_part_of_the_store(spark, tmp_path):
+    ids = spark.range(20_000).selectExpr("string(id) AS post_id")
+    store = write_store(spark, str(tmp_path), {"fetch_status": entries(ids)})
+    with plans_run(spark) as plans:
+        [work] = plan_work(store, responses(spark, answer("7")), "posts", few=True)
+    assert tuples(work.finished_ids()) == [("7",)]
+    [folding] = [plan for plan in plans if "max(post_fetched" in plan]
+    above_ledger = re.findall("Exchange|BroadcastHashJoin", folding.partition("Scan parquet")[0])
+    assert above_ledger[-1] == "BroadcastHashJoin"
+
+
 def test_salts_follow_the_partitions_of_the_first_start(spark, tmp_path):
     posts = spark.createDataFrame([("busy",), ("quiet",)], "post_id string")
     with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
