@@ -45,7 +45,7 @@ def benchmark_of(spark, rows):
 def test_search_equals_full_alignment(monkeypatch, letters, budget):
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 20_000 if letters == "ab" else 300)
     draws = random.Random(0)
-    items = ["".join(draws.choices(letters, k=size)) for size in (3, 30, 31, 64, 100, 128, 170)]
+    items = ["".join(draws.choices(letters, k=size)) for size in (3, 30, 31, 64, 100, 128, 210)]
     copies = [edited(item, draws.randint(0, len(item) // 5), draws, letters) for item in items * 6]
     text = items[4][5:] + "".join(copies) + items[3][:-4]
 

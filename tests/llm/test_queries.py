@@ -15,8 +15,16 @@ from tokenizers import Tokenizer
 from tests.llm.support import by_id
 from tests.llm.test_secrets import plain_findings
 from tests.llm.test_simhash import plain_fingerprint
-from tests.support import assert_same_rows, records, shared_tables, stated
+from tests.support import (
+    assert_same_rows,
+    plans_run,
+    records,
+    shared_tables,
+    shuffled_columns,
+    stated,
+)
 from threadlake.llm import queries
+from threadlake.runtime.session import settings
 
 QUERIES = [
     queries.near_duplicate_classes,
@@ -58,6 +66,26 @@ def test_empty_tables_give_no_rows(spark, folder, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (queries.near_duplicate_classes, 0),
+        (queries.quality_verdicts, 0),
+        (queries.document_languages, 0),
+        (queries.token_round_trip, 0),
+        (queries.repeated_passages, 1),
+        (queries.secret_findings, 1),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_texts_are_shuffled_at_most_once_and_never_cross_joined(spark, query, shuffles):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), plans_run(spark) as plans:
+        query(spark, shared_tables("sf0.001")).collect()
+    assert sum("text#" in columns for columns in shuffled_columns(plans)) == shuffles
+    assert not re.search("NestedLoop|Cartesian|BatchEvalPython", "".join(plans))
+
+
 def test_near_duplicate_classes(spark, folder):
     first_copy = {}
     for doc, row in beside_results(queries.near_duplicate_classes, spark, folder)[:200]:

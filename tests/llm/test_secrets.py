@@ -6,7 +6,7 @@ import random
 import re
 
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, by_id, corpus, with_clashes
-from tests.support import final_plan
+from tests.support import plans_run
 from threadlake.llm.secrets import RULES, SecretLedger, SecretRule, redact
 
 MADE_UP = {
@@ -44,9 +44,10 @@ def test_findings_and_redaction_equal_brute_force(spark, tmp_path):
     texts = ["".join(draws.choices(pieces, k=draws.randrange(14))) for _ in range(300)]
     texts += [*ODD_TEXTS, *texts[:5], "secret=token = abcdefgh", "é passwd=made-up " * 30_000]
     rows = with_clashes(corpus(spark, texts), "findings")
-    scanned = SecretLedger(spark, str(tmp_path)).scan(rows)
-    assert_clashes_survive(scanned, "blob")
-    assert not re.search("Python|Arrow|Pandas", final_plan(scanned.select("doc_id", "blob")))
+    with plans_run(spark) as plans:
+        scanned = SecretLedger(spark, str(tmp_path)).scan(rows)
+        assert_clashes_survive(scanned, "blob")
+    assert not re.search("EvalPython|InArrow|InPandas", "".join(plans))
 
     found = by_id(scanned.withColumn("text", redact("text")))
     assert {it["kind"] for row in found.values() for it in row["findings"]} == set(MADE_UP)
