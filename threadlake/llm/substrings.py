@@ -22,11 +22,11 @@ from threadlake.operators.joins import lookup
 from threadlake.runtime.scratch import materialize
 from threadlake.runtime.session import short_lived_shuffles
 
-# A source's windows are asked for in blocks of 64, as the set bits of one number.
+# Passages end at every 64th window of their source, which bounds how many one source can have.
 _BLOCK = 64
 _AUTOMATON_BYTES = 1 << 20
 _REQUEST = pa.schema(
-    {"id": pa.int64(), "digest": pa.int32(), "block": pa.int64(), "windows": pa.int64()}
+    {"id": pa.int64(), "digest": pa.int32(), "first": pa.int64(), "last": pa.int64()}
 )
 _PHRASES = _REQUEST.append(pa.field("phrase", pa.binary()))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -90,21 +90,33 @@ class RepeatedPassages:
 
 
 def _requests(repeats: DataFrame, shard: Column) -> DataFrame:
-    """Which windows of which source each shard needs; those read side by side share a row."""
+    """The passages that each shard needs, by their source and their ``first`` and ``last`` window.
+
+    Windows that lie equally far from their source's are gathered as the bits of one number per
+    block, and each run of set bits is a passage.
+    """
     bit = F.expr(f"shiftleft(1L, source_start % {_BLOCK})")
     shift = (F.col("start") - F.col("source_start")).alias("shift")
     block = F.floor(F.col("source_start") / _BLOCK).alias("block")
+
+    def without_neighbour(neighbours: Column) -> Column:
+        alone = F.col("windows").bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.lit(list(range(_BLOCK))), lambda place: F.getbit(alone, place) == 1)
+        return F.transform(places, lambda place: F.col("block") * _BLOCK + place)
+
+    firsts = without_neighbour(F.shiftleft("windows", 1))
+    lasts = without_neighbour(F.shiftrightunsigned("windows", 1))
     return (
         repeats.groupBy("id", "digest", "source_id", "source_digest", shift, block)
         .agg(F.bit_or(bit).alias("windows"))
-        .select(shard, "source_id", "source_digest", "block", "windows")
+        .select(shard, "source_id", "source_digest", F.inline(F.arrays_zip(firsts, lasts)))
         .toDF("shard", *_REQUEST.names)
         .distinct()
     )
 
 
 def _read_phrases(sources: pa.Table, requests: pa.Table, width: int) -> pa.Table:
-    """The words of each unbroken run of requested windows."""
+    """The words of each requested passage."""
     asked = defaultdict(list)
     for request in requests.to_pylist():
         asked[request["id"], request["digest"]].append(request)
@@ -112,12 +124,11 @@ def _read_phrases(sources: pa.Table, requests: pa.Table, width: int) -> pa.Table
     for source in sources.to_pylist():
         if own := asked.get((source["id"], source["digest"])):
             words = source["text"].split()
-            for request in own:
-                first = request["block"] * _BLOCK
-                for run in re.finditer("1+", f"{request['windows'] % (1 << _BLOCK):b}"[::-1]):
-                    passage = words[first + run.start() : first + run.end() + width - 1]
-                    if len(passage) >= width:
-                        phrases.append(request | {"phrase": b" ".join(passage)})
+            phrases += (
+                request | {"phrase": b" ".join(words[request["first"] : request["last"] + width])}
+                for request in own
+                if request["last"] + width <= len(words)
+            )
     return pa.Table.from_pylist(phrases, _PHRASES)
 
 
