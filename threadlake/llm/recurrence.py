@@ -80,8 +80,7 @@ def _windows(texts: pa.RecordBatch, width: int, homes: int) -> np.ndarray:
 
 def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Part the windows into those that may still be the first, and the repeats with a source."""
-    codes = pa.array(windows["hash"]).dictionary_encode().indices.to_numpy()
-    shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
+    shared = _perhaps_shared(np.ascontiguousarray(windows["hash"]))
     order = np.lexsort([windows[name][shared] for name in reversed(_WINDOW.names)])
     shared = shared[order]
     rivals = windows[shared]
@@ -98,6 +97,13 @@ def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(windows, shared[later | listed_twice]), repeats
 
 
+def _perhaps_shared(hashes: np.ndarray) -> np.ndarray:
+    """The positions of all hashes that occur twice, and of a few that only end like one."""
+    in_order, marked = np.sort(hashes), np.zeros(1 << 23, bool)
+    marked[in_order[1:][np.diff(in_order) == 0] % len(marked)] = True
+    return np.flatnonzero(marked[hashes % len(marked)])
+
+
 def _send(windows: np.ndarray, repeats: np.ndarray, lane: int, stride: int) -> pa.Table:
     """Address packs to the groups that have a home's digits down to ``stride``, then the lane's.
 
