@@ -75,7 +75,8 @@ def test_windows_that_travel_in_several_steps_find_true_sources(spark):
     draws = random.Random(3)
     texts = [" ".join(draws.choices("abc", k=40)) for _ in range(50)]
     docs = corpus(spark, texts).selectExpr("doc_id AS id", "0 AS digest", "binary(text) AS text")
-    repeats = repeated_windows(docs, 6, groups=27, most_fan=3).collect()
+    found = repeated_windows(docs, 6, groups=27, most_fan=3)
+    repeats = found.selectExpr("*", "source_start + shift AS start").collect()
 
     starts = repeated_starts(list(enumerate(texts)), 6)
     expected = [(doc_id, start) for (doc_id, _), own in starts.items() for start in own]

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadlake.llm.arrays import portions, ranges, runs
 from threadlake.llm.text import word_windows
@@ -29,18 +30,19 @@ _WINDOW = np.dtype([("hash", "<u8"), ("home", "<u4"), *_PLACE])
 _REPEAT = np.dtype([*_PLACE, *((f"source_{name}", kind) for name, kind in _PLACE)])
 _PACKS = pa.schema({"group": pa.int64(), "windows": pa.binary(), "repeats": pa.binary()})
 _PACK_FIELDS = "group long, windows binary, repeats binary"
-_REPEAT_FIELDS = (
-    "id long, digest int, start int, source_id long, source_digest int, source_start int"
-)
+_PAIR = ["id", "digest", "source_id", "source_digest", "shift"]
+_PAIR_FIELDS = "id long, digest int, source_id long, source_digest int, shift int, at array<int>"
 
 
 def repeated_windows(texts: DataFrame, width: int, groups: int, most_fan: int = 1024) -> DataFrame:
-    """For each window that a smaller ``id`` also has, its place and one such source's place.
+    """A row for each window that a smaller ``id`` also has, with one such source.
 
-    ``texts`` has ``id``, ``digest`` and the binary ``text``. A place is the first two and the
-    ``start`` of the window in words. Each window's home is one of about ``groups`` groups. If they
-    are many it gets there in several steps, each of which fixes one digit of the group's number,
-    so that no group sends to or hears from more than ``most_fan`` others.
+    ``texts`` has ``id``, ``digest`` and the binary ``text``. The window starts at word
+    ``source_start`` of the source, and ``shift`` words later in its own text.
+
+    Each window's home is one of about ``groups`` groups. If they are many it gets there in several
+    steps, each of which fixes one digit of the group's number, so that no group sends to or hears
+    from more than ``most_fan`` others.
 
     The home comes from other bits than the hash. The chance that a window meets another with its
     hash is thus about 1e-13 whatever the size of the corpus.
@@ -60,7 +62,8 @@ def repeated_windows(texts: DataFrame, width: int, groups: int, most_fan: int =
     packs = texts.sortWithinPartitions("id", "digest").mapInArrow(scan, _PACK_FIELDS)
     for stride in strides:
         packs = _relay(packs, stride)
-    return packs.groupBy("group").applyInArrow(_report, _REPEAT_FIELDS)
+    pairs = packs.groupBy("group").applyInArrow(_report, _PAIR_FIELDS)
+    return pairs.repartition("id", "digest").select(*_PAIR, F.explode("at").alias("source_start"))
 
 
 def _windows(texts: pa.RecordBatch, width: int, homes: int) -> np.ndarray:
@@ -134,8 +137,12 @@ def _relay(packs: DataFrame, stride: int) -> DataFrame:
 
 
 def _report(packs: pa.Table) -> pa.Table:
+    """One row for all the windows that a document shares with a source at the same distance."""
     _, repeats = _receive(packs)
-    return pa.table({name: repeats[name] for name in _REPEAT.names})
+    columns = {name: repeats[name] for name in _REPEAT.names}
+    table = pa.table(columns | {"shift": repeats["start"] - repeats["source_start"]})
+    listed = table.group_by(_PAIR, use_threads=False).aggregate([("source_start", "list")])
+    return listed.rename_columns([*_PAIR, "at"])
 
 
 def _pack(records: np.ndarray) -> bytes:

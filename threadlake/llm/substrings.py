@@ -96,7 +96,6 @@ def _requests(repeats: DataFrame, shard: Column) -> DataFrame:
     block, and each run of set bits is a passage.
     """
     bit = F.expr(f"shiftleft(1L, source_start % {_BLOCK})")
-    shift = (F.col("start") - F.col("source_start")).alias("shift")
     block = F.floor(F.col("source_start") / _BLOCK).alias("block")
 
     def without_neighbour(neighbours: Column) -> Column:
@@ -107,7 +106,7 @@ def _requests(repeats: DataFrame, shard: Column) -> DataFrame:
     firsts = without_neighbour(F.shiftleft("windows", 1))
     lasts = without_neighbour(F.shiftrightunsigned("windows", 1))
     return (
-        repeats.groupBy("id", "digest", "source_id", "source_digest", shift, block)
+        repeats.groupBy("id", "digest", "source_id", "source_digest", "shift", block)
         .agg(F.bit_or(bit).alias("windows"))
         .select(shard, "source_id", "source_digest", F.inline(F.arrays_zip(firsts, lasts)))
         .toDF("shard", *_REQUEST.names)
