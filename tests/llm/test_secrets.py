@@ -57,6 +57,20 @@ def test_findings_and_redaction_equal_brute_force(spark, tmp_path):
         assert found[number]["text"] == (text and plain_redaction(text))
 
 
+def test_escaped_and_encrypted_private_keys_are_redacted_whole(spark, tmp_path):
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,MADEUP"
+    bodies = {
+        "PRIVATE KEY": r"\nMADE+UP\nMADE/UP=\n",
+        "RSA PRIVATE KEY": f"\n{headers}\n\n" + "MADE+UP\n" * 50_000,
+        "PGP PRIVATE KEY BLOCK": "\nVersion: 1.0\n\nMADE+UP\n=MADE\n",
+    }
+    keys = [f"a -----BEGIN {name}-----{body}-----END {name}----- b" for name, body in bodies.items()]
+    unfinished = "-----BEGIN PRIVATE KEY----- starts a key. " * 20_000
+    scanned = SecretLedger(spark, str(tmp_path)).scan(corpus(spark, [*keys, unfinished]))
+    redacted = by_id(scanned.withColumn("text", redact("text")), "text")
+    assert redacted == dict(enumerate([*["a [REDACTED] b"] * len(keys), unfinished]))
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def spans(ledger: SecretLedger, rows) -> dict:
         found = by_id(ledger.findings(rows), "findings")

@@ -64,9 +64,12 @@ FORMAT_RULES = (
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"Bearer +([A-Za-z0-9._~+/-]{24,}=*)", group=1),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", group=1, least_chars=4),
+    # The body may have escaped line ends, as in JSON, and the hyphenated headers of encrypted keys.
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"[\w\s\\+/=:,.]++(?:-[\w\s\\+/=:,.]++){0,8}"
+        r"-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----",
     ),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
