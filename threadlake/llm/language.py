@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 _SEQUENCE = 64
 _SEQUENCES_AT_ONCE = 1024
 _SEQUENCES_PER_STEP = 96
-_EXCERPT = 1024
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -84,15 +83,18 @@ def fit_language_model(
     seed: int = 0,
     lang_col: str = "lang",
     text_col: str = "text",
+    excerpt_bytes: int = 1024,
 ) -> LanguageModel:
     """Train a network with ``units`` in each direction, giving all languages the same weight.
 
-    It learns from a fixed sample of at most ``most_per_language`` distinct excerpts of 1 KB, each
-    from a random place in a document. Rows without a language or without a letter are ignored.
+    It learns from a fixed sample of at most ``most_per_language`` distinct excerpts of
+    ``excerpt_bytes``, each from a random place in a document. Rows without a language or without a
+    letter are ignored.
     """
     text = text_or_empty(text_col)
-    start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.octet_length(text) - _EXCERPT + 1, F.lit(1)))
-    excerpt = F.substring(text.cast("binary"), start.cast("int"), _EXCERPT)
+    places = F.greatest(F.octet_length(text) - excerpt_bytes + 1, F.lit(1))
+    start = 1 + F.pmod(F.xxhash64(text), places)
+    excerpt = F.substring(text.cast("binary"), start.cast("int"), excerpt_bytes)
     excerpts = docs.filter(text.rlike(_LETTER.pattern)).select(
         F.col(lang_col).cast("string").alias("lang"), excerpt.alias("excerpt")
     )
