@@ -21,11 +21,12 @@ from threadlake.plans.archive.tables import (
     POSTS,
     read_named,
 )
-from threadlake.plans.archive.update import current_version, update_archive
+from threadlake.plans.archive.update import update_archive
 from threadlake.plans.prepare import queries as prepared
 from threadlake.plans.prepare.screening import prepare_both, prepare_posts
 from threadlake.sources.id_list import read_id_list
 from threadlake.sources.tables import conform, read_archive, read_raw, read_table, read_tables
+from threadlake.sources.versions import current_version
 
 
 def merge_twice(spark, merge, stored, incoming, folder):

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import answer, at, page, responses, tuples
 from threadlake import catalog, cli
+from threadlake.plans.prepare.job import read_ready
 from threadlake.plans.prepare.refresh import RefreshedTables
 
 
@@ -25,9 +26,9 @@ def run(spark, tmp_path, monkeypatch):
 
 def test_collect_and_then_prepare_with_a_shorter_window(spark, tmp_path, run):
     run("collect", "ids responses store ready")
-    assert tuples(spark.read.parquet(f"{tmp_path}/ready/comments"), "id") == [("c",)]
+    assert tuples(read_ready(spark, f"{tmp_path}/ready")["comments"], "id") == [("c",)]
     run("prepare", "store ready", "--window-hours=0.5")
-    assert spark.read.parquet(f"{tmp_path}/ready/comments").isEmpty()
+    assert read_ready(spark, f"{tmp_path}/ready")["comments"].isEmpty()
 
 
 def test_ingest_and_then_list_the_open_requests(spark, tmp_path, run):

@@ -27,7 +27,7 @@ from tests.support import (
 from threadlake import schemas
 from threadlake.plans.analytics.threads import tree_shapes
 from threadlake.plans.prepare import queries, ready
-from threadlake.plans.prepare.job import ingest_and_prepare, prepare, prepare_tables
+from threadlake.plans.prepare.job import ingest_and_prepare, prepare, prepare_tables, read_ready
 from threadlake.plans.prepare.payloads import expand_comments, flat_replies, wide_comments
 from threadlake.plans.prepare.refresh import RefreshedTables
 from threadlake.plans.prepare.rules import Rules
@@ -157,9 +157,10 @@ def test_written_tables_hold_the_rows_of_the_five_queries(spark, unruly_dir, tmp
     raw = dict(zip(("posts", "comments"), read_raw(spark, unruly_dir)))
     spark.range(1).write.parquet(str(tmp_path / "posts"))
     prepared = prepare_tables(spark, raw, str(tmp_path))
-    for name in prepared.tables:
+    published = read_ready(spark, str(tmp_path))
+    assert published.keys() == prepared.tables.keys()
+    for name, written in published.items():
         expected = stated(f"ready_{name}".replace("post_communities", "communities"), unruly_dir)
-        written = spark.read.parquet(str(tmp_path / name))
         assert_same_rows(written.select(*expected.column_names), expected)
     for row in records(stated("audit_authors", unruly_dir)):
         kind, *counts = row.values()

@@ -25,6 +25,7 @@ from threadlake.sources.batches import BatchTable, UpsertTable
 from threadlake.sources.id_list import read_id_list, write_id_list
 from threadlake.sources.parts import PartedTable
 from threadlake.sources.sqlite import read_sqlite
+from threadlake.sources.versions import current_version, new_version
 
 PAIRS = {"key": "string", "value": "int"}
 
@@ -86,12 +87,36 @@ def test_appending_nothing_leaves_no_file(spark, tmp_path):
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(frame(spark, PAIRS, [("first try", 0)]), 0)
+    opened_before = table.read()
     table.write(frame(spark, PAIRS, [("replay", 0)]), 0)
     unfinished = frame(spark, PAIRS, [("unfinished", 1)]).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(str(tmp_path / "_batch=1"))
+    for attempt in ("_batch=0/_attempt=3", "_batch=1/_attempt=1"):
+        unfinished.parquet(str(tmp_path / attempt))
     assert tuples(table.read(), "key") == [("replay",)]
+    assert tuples(opened_before, "key") == [("first try",)]
     assert table.next_batch() == 1
+    table.write(frame(spark, PAIRS, [("finished", 1)]), 1)
+    assert tuples(table.read()) == [("finished", 1, 1), ("replay", 0, 0)]
+
+
+def test_a_version_is_published_whole_or_not_at_all_and_removes_no_other(spark, tmp_path):
+    def publish(number: int, fail: bool = False) -> None:
+        with new_version(spark, str(tmp_path)) as version:
+            spark.range(number, number + 1).write.parquet(f"{version}/rows")
+            if fail:
+                raise OSError("made-up failure")
+
+    def current():
+        return spark.read.parquet(f"{current_version(spark, str(tmp_path))}/rows")
+
+    publish(1)
+    with pytest.raises(OSError, match="made-up"):
+        publish(2, fail=True)
+    opened_before = current()
+    publish(3)
+    assert (tuples(opened_before), tuples(current())) == ([(1,)], [(3,)])
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_upserts_across_snapshots_and_replays(spark, tmp_path):

@@ -1,13 +1,11 @@
 """The whole archive update: merge a new collection into all five tables and publish them at once.
 
-An archive is a folder of numbered versions. A version counts only once its marker exists, and the
-marker is written last, so a reader sees either all the new tables or all the earlier ones.
+An archive is a folder of numbered versions (see ``sources.versions``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +25,11 @@ from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import Screened, prepare_both
 from threadlake.plans.prepare.validation import validate
-from threadlake.runtime import files
 from threadlake.runtime.scratch import materialize, scratch_scope
 from threadlake.runtime.session import run_together
 from threadlake.sources.raw_store import stored_tables
 from threadlake.sources.tables import write_tables
-
-_MARKER = "_PUBLISHED"
-
-
-def current_version(spark: SparkSession, archive_dir: str) -> str:
-    """The folder of the latest published tables: before any update, the archive's own."""
-    markers = files.matching(spark, f"{archive_dir}/version-*/{_MARKER}")
-    return max(markers).removesuffix(f"/{_MARKER}") if markers else archive_dir
+from threadlake.sources.versions import current_version, new_version
 
 
 def update_archive(
@@ -58,10 +48,7 @@ def update_archive(
     raw = stored_tables(spark, store_dir)
     validate(spark, raw)
     archive = read_named(spark, current_version(spark, archive_dir))
-    target = publish_dir or archive_dir
-    numbers = (int(path.split("-")[-2]) for path in files.matching(spark, f"{target}/version-*-*"))
-    version = f"{target}/version-{max(numbers, default=0) + 1:06}-{uuid4().hex}"
-    with scratch_scope():
+    with scratch_scope(), new_version(spark, publish_dir or archive_dir) as version:
         post_keys = (*ready.POST_VALUES, "author", "community")
         comment_keys = (*ready.COMMENT_VALUES, "author")
         kinds = prepare_both(*raw.values(), *comment_keys, post_keys=post_keys, rules=rules)
@@ -72,7 +59,6 @@ def update_archive(
             lambda: merges.write_by_day(by_day, f"{version}/{COMMENTS}"),
             lambda: write_tables(tables, version),
         )
-    files.mark(spark, f"{version}/{_MARKER}")
     return read_named(spark, version)
 
 

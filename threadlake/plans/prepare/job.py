@@ -20,7 +20,8 @@ from threadlake.runtime import files
 from threadlake.runtime.scratch import scratch_scope
 from threadlake.runtime.session import run_together
 from threadlake.sources.raw_store import stored_tables
-from threadlake.sources.tables import write_tables
+from threadlake.sources.tables import read_tables, write_tables
+from threadlake.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,11 @@ class Prepared:
 def prepare(
     spark: SparkSession, store_dir: str, ready_dir: str, rules: Rules = Rules()
 ) -> Prepared:
-    """Replace the ready tables in ``ready_dir`` by those of the raw store in ``store_dir``."""
+    """Replace the ready tables in ``ready_dir`` by those of the raw store in ``store_dir``.
+
+    All five are published at once as a new version, which ``read_ready`` finds. A run that fails
+    leaves the earlier tables in force.
+    """
     if files.qualified(spark, store_dir) == files.qualified(spark, ready_dir):
         raise ValueError(f"The ready tables would replace the raw ones in {store_dir}")
     return prepare_tables(spark, stored_tables(spark, store_dir), ready_dir, rules)
@@ -76,7 +81,8 @@ def prepare_tables(
         )
         sources = ready.source_rows(posts, settled)
         tables = {name: rows.select(*columns[name]) for name, rows in sources.items()}
-        written = write_tables(tables, ready_dir, replace=True)
+        with new_version(spark, ready_dir) as version:
+            written = write_tables(tables, version)
         post_counts, comment_counts = run_together(
             spark,
             partial(_filter_counts, "post", post_totals, posts, written),
@@ -89,6 +95,12 @@ def prepare_tables(
     return Prepared(written, filters, replies)
 
 
+def read_ready(spark: SparkSession, ready_dir: str) -> dict[str, DataFrame]:
+    """The five tables of the latest finished preparation, which later ones leave readable."""
+    version = current_version(spark, ready_dir)
+    return dict(zip(ready.MADE_FROM, read_tables(spark, version, *ready.MADE_FROM)))
+
+
 def ingest_and_prepare(
     spark: SparkSession,
     id_file: str,

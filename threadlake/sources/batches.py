@@ -1,7 +1,7 @@
 """Tables that grow by numbered batches, for streams and incremental jobs.
 
-Each batch is a Parquet folder of its own. Writing a number again replaces that batch, and a batch
-counts only once Spark has committed it, so a job can stop anywhere and replay its last batch.
+Each attempt at a batch is a Parquet folder of its own, and the last one that Spark has committed
+counts. So a job can stop anywhere and replay its last batch, and no reader loses a file.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, in order."""
-        markers = files.matching(self.spark, f"{self.path}/_batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+        return list(self._committed())
 
     def next_batch(self) -> int:
         """The number after the last committed one."""
@@ -35,22 +34,29 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write a batch, in place of any earlier attempt at it."""
+        stem = f"{self.path}/_batch={batch}/_attempt="
+        earlier = (_batch_and_attempt(it)[1] for it in files.matching(self.spark, f"{stem}*"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(batch))
+        writer.parquet(f"{stem}{max(earlier, default=0) + 1}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number as ``_batch``.
 
         The last batch decides the columns, so a later batch may add some.
         """
-        folders = [self._folder(n) for n in (self.batches() if batches is None else batches)]
+        committed = self._committed()
+        folders = [committed[batch] for batch in (committed if batches is None else batches)]
         if not folders:
             raise FileNotFoundError(f"No batch has been written to {self.path}")
         schema = self.spark.read.parquet(folders[-1]).schema.add("_batch", "long")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("_attempt")
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/_batch={batch}"
+    def _committed(self) -> dict[int, str]:
+        """The folder of each batch's last committed attempt, in the order of the batches."""
+        markers = files.matching(self.spark, f"{self.path}/_batch=*/_attempt=*/_SUCCESS")
+        folders = sorted((it.removesuffix("/_SUCCESS") for it in markers), key=_batch_and_attempt)
+        return {_batch_and_attempt(folder)[0]: folder for folder in folders}
 
 
 class UpsertTable:
@@ -102,3 +108,7 @@ class UpsertTable:
         if len(changes) + (start >= 0) > 1:
             rows = first_per_key(rows, self.keys, F.desc("_batch"))
         return rows.filter(~F.col("_removed")).drop("_removed", "_batch")
+
+
+def _batch_and_attempt(folder: str) -> list[int]:
+    return [int(name.partition("=")[2]) for name in folder.split("/")[-2:]]

@@ -45,18 +45,16 @@ def conform(rows: DataFrame, fields: Fields) -> DataFrame:
     return rows.select(*(columns[name].cast(kind).alias(name) for name, kind in fields.items()))
 
 
-def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Write a table, which must be new unless ``replace`` is set, and return it as written."""
-    rows.write.parquet(path, "overwrite" if replace else "errorifexists")
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table, which must be new, and return it as written."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
-def write_tables(
-    tables: Mapping[str, DataFrame], folder: str, replace: bool = False
-) -> dict[str, DataFrame]:
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Like ``write_table``, for ``<folder>/<name>`` of several names at once."""
 
     def write(name: str) -> DataFrame:
-        return write_table(tables[name], f"{folder}/{name}", replace)
+        return write_table(tables[name], f"{folder}/{name}")
 
     return run_each(next(iter(tables.values())).sparkSession, write, tables)
