@@ -27,6 +27,21 @@ LAYOUTS = {
         <tr><td colspan=2>{note}</table>""",
     "page in a form": """<form><div>{menu}</div><div id="x">{title}{body}</div></form>""",
     "bare body": """<div>{note}</div>{menu}{title}{body}<div class="z">{note}</div>""",
+    "sections": """<div class="m">{menu}</div><main>{title}<section id="intro">{start}</section>
+        <section id="more">{rest}</section></main><div class="c">{comments}</div>""",
+    "split by an advert": """<div class="w">{title}<div class="t1">{start}</div>
+        <div class="ad">{note}</div><div class="t2">{rest}</div></div><div class=f>{note}</div>""",
+    "labels and properties": """<article>{title}{start}<div aria-label="Advertisement">{note}</div>
+        <div aria-hidden="true">{note}</div>{rest}<div itemprop="comment">{note}</div></article>""",
+    "names written together": """<div class="b"><div class="topnav">{note}</div>{title}{start}
+        <div class="adbox">{note}</div><span class="ad">{note}</span>{rest}
+        <div class="commentlist"><p>{note}</p></div></div>""",
+    "unnamed boxes in the article": """<article>{title}{start}<div class="q"><h3>More</h3>{menu}
+        </div>{rest}<div class="c"><h3>Your say</h3>{comments}</div></article>""",
+    "rows of links": """<div class="b"><p><a href=1>Home</a> &gt; <a href=2>News</a></p>{title}
+        {body}<p><a href=1>Previous story</a> | <a href=2>Next story</a></p></div>""",
+    "site name as a title": """<div class="t"><h1>Site</h1><p>{note}</p></div><div class="a">{menu}
+        </div><div class="b">{title}{body}</div><div class="c">{comments}</div>""",
 }
 
 
@@ -45,7 +60,8 @@ def test_the_whole_article_and_nothing_else(layout, seed):
     ).format(*lines[1:])
     menu = "<ul>" + "".join(f"<li><a href=/{n}>{line(3)}</a>" for n in range(30)) + "</ul>"
     comments = "".join(f"<div class=k><b>Name</b><p>{line(25)}</p></div>" for _ in range(30))
-    around = {"menu": menu, "comments": comments, "note": line(15)}
+    start, rest = body[: body.index("<h2>")], body[body.index("<h2>") :]
+    around = {"menu": menu, "comments": comments, "note": line(15), "start": start, "rest": rest}
     page = LAYOUTS[layout].format(title=f"<h1>{lines[0]}</h1>", body=body, **around)
     assert main_text(f"<html><head><title>Site</title></head><body>{page}") == "\n".join(lines)
 
@@ -81,6 +97,31 @@ def test_plain_divisions_serve_as_paragraphs():
     assert main_text(f"<div>Enter.</div><div>{article}</div><div>Legal.</div>") == "\n".join(lines)
 
 
+def test_blocks_that_are_wrapped_alike_stay_together():
+    long = " ".join(prose(random.Random(0), 80).split())
+    parts = [f"<p>{long}</p>", "<ul><li>An item</ul>", "<blockquote>Quoted</blockquote>"]
+    page = "".join(f"<div class=block>{part}</div>" for part in parts)
+    assert main_text(f"<div>{page}</div>") == f"{long}\nAn item\nQuoted"
+
+
+def test_a_tagline_above_the_menu_opens_no_article():
+    tagline, long = (" ".join(prose(random.Random(0), words).split()) for words in (25, 100))
+    top = f"<div class=t><h1>Site</h1><p>{tagline}</div><ul><li><a href=/>Home</a></ul>"
+    assert main_text(f"{top}<div class=b><h2>Title</h2><p>{long}</div>") == f"Title\n{long}"
+
+
+def test_signed_turns_stay_where_they_are_the_article():
+    turns = "<div class=turn><b>Name</b><p>Some words, and more.</p></div>" * 3
+    text = main_text(f"<article><h1>Talk</h1>{turns}</article>")
+    assert text == "Talk" + "\nName\nSome words, and more." * 3
+
+
+def test_labelled_listings_and_their_comments_are_not_reader_comments():
+    listings = "<div class=code><div>shell</div><pre>ls <i class=comment># all</i></pre></div>" * 2
+    text = main_text(f"<article><h1>How</h1><p>Like this.</p>{listings}</article>")
+    assert text == "How\nLike this." + "\nshell\nls # all" * 2
+
+
 def test_odd_long_and_deep_pages_through_spark(spark):
     long, deep = "<p>Some words." * 50_000, "<div><b>" * 30_000 + "Deep." + "</i>" * 30_000
     pages = corpus(spark, [None, "", "<p>a", "<p>a", long, deep]).withColumnRenamed("text", "html")

@@ -31,6 +31,9 @@ _ENDED_BY = {
     "tfoot": {"td", "th", "tr", "caption", "thead", "tbody"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<!\S)(ads?|adsby\w+|advert\w*|sponsored)\b", re.IGNORECASE)
+_WORD_CHARACTER = re.compile(r"\w")
+_MOSTLY_LINKS = 0.8
 
 
 @dataclass(eq=False)
@@ -45,11 +48,15 @@ class Element:
 
 @dataclass
 class Block:
-    """Text between two block boundaries or line breaks, with its white space collapsed."""
+    """Text between two block boundaries or line breaks, with its white space collapsed.
+
+    It ``is_menu`` if it is a list item or division of mostly links, or a row of nothing but links.
+    """
 
     element: Element
     text: str
     link_share: float
+    is_menu: bool
 
 
 @dataclass
@@ -83,8 +90,7 @@ class _Reader(HTMLParser):
         self._open = [_OpenTag("", self.page.elements[0], hidden=False, linked=False)]
         self._depths: dict[str, list[int]] = {}
         self._paths: dict[tuple, int] = {}
-        self._pieces: list[str] = []
-        self._linked = 0
+        self._begin_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -105,7 +111,8 @@ class _Reader(HTMLParser):
             path = self._paths.setdefault(step, len(self._paths) + 1)
             element = Element(tag, attributes, element, path)
             self.page.elements.append(element)
-        hidden = hidden or tag in _UNSEEN or _is_hidden(attributes)
+        hidden = hidden or _is_skipped(tag, attributes)
+        self._links += "href" in attributes and not hidden
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(_OpenTag(tag, element, hidden, linked or "href" in attributes))
 
@@ -122,7 +129,10 @@ class _Reader(HTMLParser):
         _, _, hidden, linked = self._open[-1]
         if not hidden:
             self._pieces.append(data)
-            self._linked += len(" ".join(data.split())) if linked else 0
+            if linked:
+                self._linked += len(" ".join(data.split()))
+            elif _WORD_CHARACTER.search(data):
+                self._has_own_words = True
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do, where some versions of the parser would raise."""
@@ -131,8 +141,15 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         """Close the block that is being read."""
         if text := " ".join("".join(self._pieces).split()):
-            self.page.blocks.append(Block(self._open[-1].element, text, self._linked / len(text)))
-        self._pieces, self._linked = [], 0
+            element, share = self._open[-1].element, self._linked / len(text)
+            is_item = share > _MOSTLY_LINKS and element.tag in ("li", "div")
+            is_row = self._links > 1 and not self._has_own_words and element.tag not in HEADINGS
+            self.page.blocks.append(Block(element, text, share, is_item or is_row))
+        self._begin_block()
+
+    def _begin_block(self) -> None:
+        self._pieces: list[str] = []
+        self._links, self._linked, self._has_own_words = 0, 0, False
 
 
 def _name(attributes: dict[str, str | None]) -> str:
@@ -140,5 +157,11 @@ def _name(attributes: dict[str, str | None]) -> str:
     return attributes.get("class") or (attributes.get("id") or "").strip("0123456789")
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+def _is_skipped(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element shows no text, or is an advert inside a line."""
+    return bool(
+        tag in _UNSEEN
+        or "hidden" in attributes
+        or _HIDING_STYLE.search(attributes.get("style") or "")
+        or (tag not in _BLOCKS and _ADVERT_CLASS.search(attributes.get("class") or ""))
+    )

@@ -1,11 +1,12 @@
-"""What the names along a tag path say about its text: article, surroundings or nothing."""
+"""What the names and shapes along a tag path say of its text: article, surroundings or nothing."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import dropwhile
 
-from threadlake.llm.html_blocks import HEADINGS, Element, Page
+from threadlake.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # The weight of text that counts only as part of better text around it.
 FAINT = 0.01
@@ -23,19 +24,27 @@ _FURNITURE_WORDS = frozenset(
     "reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+# Such a word may be written together with a place before it and a shape after it, as in "topnav".
+_FURNITURE_NAME = re.compile(
+    "(?:bottom|left|main|page|right|site|sub|top)?"
+    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:area|bar|block|box|container|links|list|section|slot|wrap|wrapper)?"
+)
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+_MOST_LABEL_WORDS = 2
+_MOST_SIGNATURE_WORDS = 8
 
 
 def role_weights(page: Page) -> dict[Element, float]:
     """0 inside furniture such as menus and forms, and less than 1 outside a marked article."""
     root, wrappers = page.elements[0], _wrappers(page)
-    weights, marks = {root: 1.0}, {root: 0}
+    weights, marks, remarks = {root: 1.0}, {root: 0}, _signed_remarks(page)
     for element in page.elements[1:]:
         outer, words = element.parent, _name_words(element)
         marks[element] = max(marks[outer], _mark(element))
         comments_on_article = element.tag == "article" and marks[outer] == marks[element]
-        doubtful = words & _FURNITURE_WORDS or element.tag == "form" or comments_on_article
+        doubtful = comments_on_article or element in remarks or _seems_furniture(element, words)
         weights[element] = weights[outer]
         if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
             weights[element] = 0
@@ -58,12 +67,62 @@ def _mark(element: Element) -> int:
     return int(element.tag == "main" or element.attributes.get("role") == "main")
 
 
+def _seems_furniture(element: Element, words: set[str]) -> bool:
+    unread = element.tag == "form" or element.attributes.get("aria-hidden") == "true"
+    return unread or any(map(_FURNITURE_NAME.fullmatch, words))
+
+
 def _name_words(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(key) or "" for key in ("class", "id")).split()
+    """The words of an element's class, ID and item property, and of a label that is no sentence."""
+    keys = ("class", "id", "itemprop")
+    names = " ".join(element.attributes.get(key) or "" for key in keys).split()
+    label = (element.attributes.get("aria-label") or "").split()
+    names += label if len(label) <= _MOST_LABEL_WORDS else []
     own = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
     return {word.lower() for name in own for word in _NAME_WORD.findall(name)}
 
 
+def _signed_remarks(page: Page) -> set[Element]:
+    """Reader comments by their shape: divisions in a row, each a short signature and then a text.
+
+    They count only after the first paragraph that follows the title, so an article that is made
+    of nothing else stays.
+    """
+    after_title = dropwhile(lambda block: block.element.tag != "h1", page.blocks)
+    blocks = list(dropwhile(lambda block: block.element.tag != "p", after_title))
+    first, last = {}, {}
+    for number, block in enumerate(blocks):
+        first.setdefault(block.element, number)
+        last[block.element] = number
+    for element in page.elements[:0:-1]:
+        if element in first:
+            first[element.parent] = min(first[element], first.get(element.parent, len(blocks)))
+            last[element.parent] = max(last[element], last.get(element.parent, 0))
+
+    signed = {
+        (element.path, start): element
+        for element, start in first.items()
+        if element.tag == "div" and _is_signature(blocks[start], blocks[last[element]])
+    }
+    with_opening = {element.path for element, start in first.items() if start == 0}
+    remarks = set()
+    for element in signed.values():
+        following = signed.get((element.path, last[element] + 1))
+        if following and element.path not in with_opening:
+            remarks |= {element, following}
+    return remarks
+
+
+def _is_signature(opening: Block, closing: Block) -> bool:
+    """Whether the first block of an element reads like the author of its last."""
+    return (
+        opening.element.path != closing.element.path
+        and {opening.element.tag, closing.element.tag} <= {"div", "p"}
+        and opening.text.count(" ") < _MOST_SIGNATURE_WORDS
+        and not opening.text.endswith((".", "!", "?"))
+    )
+
+
 def _wrappers(page: Page) -> set[Element]:
     """The elements that enclose the article, whatever they are called."""
     prose, inside = Counter(), defaultdict(set)

@@ -9,21 +9,21 @@ share in the score of its paragraphs, and cut at a threshold.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import dropwhile
+from collections.abc import Iterator
+from itertools import compress
 from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threadlake.llm.frames import text_or_empty, with_computed
-from threadlake.llm.html_blocks import HEADINGS, Element, Page, read_page
+from threadlake.llm.html_blocks import HEADINGS, Block, Element, Page, read_page
 from threadlake.llm.html_roles import FAINT, role_weights
 
 _PUNCTUATION = ",.;:!?，。；：！？、،؟।"
 # Elements whose text belongs to the flow of the element around them.
 _IN_FLOW = HEADINGS | {"p", "pre"}
 _IN_FLOW_IF_PLAIN = {"blockquote", "dd", "dl", "figure", "li", "ol", "section", "ul"}
-_MOSTLY_LINKS = 0.8
 _OPENING_BONUS = 3
 
 
@@ -51,7 +51,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     weights = role_weights(page)
     scores = _smoothed(page, path_scores(page, weights), weights)
     least = threshold * max(scores, default=0)
-    return "\n".join(block.text for block, it in zip(page.blocks, scores) if it and it >= least)
+    kept = [bool(score) and score >= least for score in scores]
+    return "\n".join(block.text for block in _without_stray_headings(page, kept))
 
 
 def path_scores(page: Page, weights: dict[Element, float]) -> dict[int, float]:
@@ -59,25 +60,66 @@ def path_scores(page: Page, weights: dict[Element, float]) -> dict[int, float]:
 
     They are the text and the punctuation outside links, each per block and per parent element.
     Reader comments may together outweigh an article, but they are spread over many parents. The
-    path of the first paragraph after the title counts more.
+    paths of the paragraphs that follow the title count more.
     """
     chars, marks, blocks, parents = Counter(), Counter(), Counter(), defaultdict(set)
-    for block in page.blocks:
-        if weights[block.element]:
-            path, unlinked = block.element.path, 1 - block.link_share
-            chars[path] += unlinked * len(block.text)
-            marks[path] += unlinked * sum(map(block.text.count, _PUNCTUATION))
-            blocks[path] += 1
-            parents[path].add(block.element.parent)
-    shown = (block.element for block in page.blocks if weights[block.element])
+    shown = [block for block in page.blocks if weights[block.element]]
+    for block in shown:
+        path, unlinked = block.element.path, 1 - block.link_share
+        chars[path] += unlinked * len(block.text)
+        marks[path] += unlinked * sum(map(block.text.count, _PUNCTUATION))
+        blocks[path] += 1
+        parents[path].add(block.element.parent)
 
     def fused(path: int) -> float:
         totals, holders = (chars[path], 1 + marks[path]), (blocks[path], len(parents[path]))
         return prod(total / count for total in totals for count in holders) ** (1 / 4)
 
-    after_title = dropwhile(lambda element: element.tag != "h1", shown)
-    opening = next((element.path for element in after_title if element.tag == "p"), None)
-    return {path: fused(path) * (_OPENING_BONUS if path == opening else 1) for path in blocks}
+    scores = {path: fused(path) for path in blocks}
+    return scores | {path: scores[path] * _OPENING_BONUS for path in _opening_paths(shown, scores)}
+
+
+def _opening_paths(blocks: list[Block], scores: dict[int, float]) -> set[int]:
+    """The path of the first paragraph after the title, and of further sections under that title.
+
+    The title is the last ``h1`` before the best path. A far weaker paragraph with a menu between
+    it and the best path is the site's tagline, and opens nothing.
+    """
+    elements = [block.element for block in blocks]
+    titles = [n for n, element in enumerate(elements) if element.tag == "h1"]
+    if not titles:
+        return set()
+    best = max(range(len(elements)), key=lambda n: scores[elements[n].path])
+    title = max((n for n in titles if n <= best), default=titles[0])
+    first = next((n for n in range(title, len(elements)) if elements[n].tag == "p"), None)
+    if first is None:
+        return set()
+    opening, section = elements[first], elements[first].parent
+    is_weak = _OPENING_BONUS * scores[opening.path] < scores[elements[best].path]
+    if is_weak and any(block.is_menu for block in blocks[first:best]):
+        return set()
+
+    above_title = elements[title].parent
+    if above_title.tag in ("header", "hgroup"):
+        above_title = above_title.parent
+    if section.parent is not above_title:
+        return {opening.path}
+    beside = (it for it in elements[first:] if it.tag == "p" and it.parent.parent is above_title)
+    return {it.path for it in beside if it.parent.tag == section.tag}
+
+
+def _without_stray_headings(page: Page, kept: list[bool]) -> Iterator[Block]:
+    """The kept blocks, less the headings of boxes in the article whose own text was all dropped."""
+    verdicts = defaultdict(set)
+    for block, stays in zip(page.blocks, kept):
+        if block.element.tag not in HEADINGS:
+            verdicts[block.element].add(stays)
+    for element in page.elements[:0:-1]:
+        verdicts[element.parent] |= verdicts[element]
+    for number, block in enumerate(compress(page.blocks, kept)):
+        is_subheading = number and block.element.tag in HEADINGS - {"h1"}
+        if not (is_subheading and verdicts[block.element.parent] == {False}):
+            yield block
 
 
 def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float]) -> list[float]:
@@ -93,8 +135,7 @@ def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float
     smoothed, following = [], 0.0
     for block in reversed(page.blocks):
         element = block.element
-        is_menu_item = block.link_share > _MOSTLY_LINKS and element.tag in ("li", "div")
-        if is_menu_item or not weights[element]:
+        if block.is_menu or not weights[element]:
             smoothed.append(0.0)
         elif element.tag in HEADINGS:
             smoothed.append(max(strength[element], following * (weights[element] > FAINT)))
@@ -110,7 +151,8 @@ def _container_scores(
     """The best score in each container.
 
     Unnamed containers share a path whatever they are for, so one with much less text than the
-    fullest gets less of that path's score.
+    fullest gets less of that path's score. Siblings of one name share their best score, since some
+    pages wrap every paragraph, list and quotation alike.
     """
     containers, held, fullest = _containers(page), Counter(), Counter()
     for block in page.blocks:
@@ -121,10 +163,18 @@ def _container_scores(
     best = defaultdict(float)
     for element in (block.element for block in page.blocks):
         around, score = containers[element], scores.get(element.path, 0) * weights[element]
-        if not around.attributes.keys() & {"class", "id"}:
+        if not _is_named(around):
             score *= (held[around, element.path] / fullest[element.path]) ** 0.75
         best[around] = max(best[around], score)
-    return best
+
+    named, of_siblings = list(filter(_is_named, best)), defaultdict(float)
+    for it in named:
+        of_siblings[it.parent, it.path] = max(of_siblings[it.parent, it.path], best[it])
+    return best | {it: of_siblings[it.parent, it.path] for it in named}
+
+
+def _is_named(element: Element) -> bool:
+    return bool(element.attributes.keys() & {"class", "id"})
 
 
 def _containers(page: Page) -> dict[Element, Element]:
