@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, by_id, corpus, prose, with_clashes
+from tests.support import plans_run, records, shuffled_columns
 from threadlake.llm import qgrams
 from threadlake.llm.decontamination import find_contamination
 from threadlake.llm.qgrams import EditBudget, PassageIndex
@@ -86,6 +88,20 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     assert 0 < found[2]["matches"][0]["edits"] <= 8 and found[3]["matches"][0]["coverage"] < 0.2
 
 
+def test_many_blocks_give_the_same_rows_without_storing_or_shuffling_a_text(spark):
+    draws = random.Random(2)
+    items = [(n // 2, prose(draws, 20)) for n in range(6)]
+    texts = [None, " ".join(text for _, text in items), *(text for _, text in items)] * 2
+    docs, benchmark = corpus(spark, texts, [*range(8)] * 2), benchmark_of(spark, items)
+    with plans_run(spark) as plans:
+        in_blocks = records(find_contamination(docs, benchmark, block_chars=300))
+    at_once = records(find_contamination(docs, benchmark))
+    assert sorted(in_blocks, key=repr) == sorted(at_once, key=repr)
+    assert sorted(len(row["matches"]) for row in in_blocks) == [0, 0, *[1] * 12, 6, 6]
+    written = [it for plan in plans for it in re.findall(r"\) WriteFiles\nInput (.*)", plan)]
+    assert written and not any("row#" in it for it in written + shuffled_columns(plans))
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     searched = find_contamination(corpus(spark, ["text"]), benchmark_of(spark, []))
     assert by_id(searched, "contaminated") == {0: False}

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.llm.arrays import offsets, ranges, runs
 from threadlake.llm.frames import text_or_empty, unwrap_row, whole_row, with_computed
 from threadlake.llm.qgrams import MATCH, EditBudget, PassageIndex
 from threadlake.llm.text import map_characters
-from threadlake.runtime.scratch import discard, materialize
+from threadlake.operators.joins import lookup
+from threadlake.operators.keyed import stack
+from threadlake.runtime.scratch import materialize
 
 _SPACE = ord(" ")
 
@@ -36,35 +37,45 @@ def find_contamination(
     their best occurrences, the first on a tie. Null and empty texts match nothing. Repeated
     benchmark rows count once, and repeated documents are each searched.
 
-    Documents are not shuffled. The benchmark is sent to them in blocks of about ``block_chars``,
-    and each block takes one pass over the corpus.
+    The benchmark is sent to the documents in blocks of about ``block_chars``, and each block takes
+    one pass over the texts. All passes but one store only their matches, which are joined back by
+    the digest of the text. So the corpus is never rewritten, and is shuffled only if those matches
+    are too many to broadcast.
     """
     item_type = benchmark.schema[item_col].dataType.simpleString()
     match_type = f"struct<item_id {item_type}, edits long, coverage double, start long, end long>"
-    none = F.array().cast(f"array<{match_type}>")
-    searched = stored = docs.select(whole_row(), none.alias("matches"))
-    for number, items in enumerate(_blocks(benchmark, item_col, text_col, block_chars)):
-        if number:
-            searched = materialize(searched)
-            discard(stored)
-            stored = searched
+    rows, text = docs.select(whole_row()), text_or_empty(f"row.`{text_col}`")
+
+    def search(block: DataFrame) -> DataFrame:
+        items = block.toArrow()
         folded, _, bounds = _fold(items["text"].to_pylist(), gap=1)
         trimmed = [_trim(folded[first : end - 1]) for first, end in zip(bounds, bounds[1:])]
-        search = partial(_matches, PassageIndex(trimmed, budget), items["item_id"].combine_chunks())
-        text = text_or_empty(f"row.`{text_col}`")
-        searched = with_computed(searched, text, f"found array<{match_type}>", search)
-        searched = searched.select("row", F.concat("matches", "found").alias("matches"))
-    return unwrap_row(
-        searched, contaminated=F.size("matches") > 0, matches=F.sort_array("matches")
-    )
+        find = partial(_matches, PassageIndex(trimmed, budget), items["item_id"].combine_chunks())
+        return with_computed(rows, text, f"matches array<{match_type}>", find)
+
+    first, *others = _blocks(benchmark, item_col, text_col, block_chars)
+    searched, matches = search(first), F.col("matches")
+    if others:
+        digest = F.unhex(F.sha2(text, 256)).alias("digest")
+        stored = stack([_matches_by_digest(search(block), digest) for block in others])
+        further = stored.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("more"))
+        searched = lookup(searched.select("*", digest), materialize(further), "digest", "left")
+        matches = F.concat(matches, F.coalesce("more", F.array()))
+    return unwrap_row(searched, contaminated=F.size(matches) > 0, matches=F.sort_array(matches))
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, chars: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, chars: int) -> list[DataFrame]:
     """The distinct items, dealt by hash into as many blocks as their measured size calls for."""
     items = benchmark.select(item_col, text_or_empty(text_col)).toDF("item_id", "text").distinct()
-    count = -(-(items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // chars)
-    for block in range(count):
-        yield items.filter(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
+    count = -(-(items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) // chars)
+    block = F.pmod(F.xxhash64("item_id", "text"), count)
+    return [items.filter(block == number) for number in range(count)]
+
+
+def _matches_by_digest(searched: DataFrame, digest: Column) -> DataFrame:
+    """Store one row for each distinct text that has matches."""
+    found = searched.filter(F.size("matches") > 0)
+    return materialize(found.groupBy(digest).agg(F.min("matches").alias("matches")))
 
 
 def _fold(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,4 +129,4 @@ def _matches(index: PassageIndex, item_ids: pa.Array, texts: pa.Array) -> dict:
     }
     matches = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     per_text = offsets(np.bincount(owner, minlength=len(texts))).astype(np.int32)
-    return {"found": pa.ListArray.from_arrays(per_text, matches)}
+    return {"matches": pa.ListArray.from_arrays(per_text, matches)}
