@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, corpus, with_clashes
-from tests.support import tuples
+from tests.support import plans_run, tuples
+from threadlake.llm import sharding
 from threadlake.llm.sharding import fisher_yates, write_shuffled_shards
 
 
@@ -58,5 +60,14 @@ def test_odd_rows_survive_and_copies_of_a_row_are_scattered(spark, tmp_path):
     assert any(10 < slot < 1650 for slot in slots)
 
 
+def test_the_number_of_tasks_grows_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "_TASK_BYTES", 400)
+    docs = corpus(spark, ["x" * 81] * 100, range(100, 200))
+    with plans_run(spark) as plans:
+        written = write_shuffled_shards(docs, f"{tmp_path}/a")
+    assert_even_and_gapless(written, 8)
+    assert any(re.search(r"hashpartitioning\(bucket#\w+, 25\)", plan) for plan in plans)
+
+
 def test_fewer_rows_than_shards(spark, tmp_path):
     assert_even_and_gapless(write_shuffled_shards(corpus(spark, "abc"), f"{tmp_path}/a"), 8)

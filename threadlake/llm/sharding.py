@@ -5,17 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType, TimestampType
 
-from threadlake.llm.frames import unwrap_row, whole_row
+from threadlake.llm.frames import group_count, unwrap_row, whole_row
 from threadlake.operators.ordered import sums_before
 from threadlake.runtime.scratch import materialize, materialize_measured, scratch_scope
 from threadlake.runtime.session import short_lived_shuffles
 
 _LEAST_BUCKETS = 64
+_TASK_BYTES = 128 << 20
 _BLOCK = 4096
 
 
@@ -27,7 +28,8 @@ def write_shuffled_shards(
     Each row gets a ``shard``, which is its subfolder, and a ``slot`` that counts from 0 there.
     The shards' numbers of rows are at most one apart. The first pass scatters the rows by a seeded
     hash into buckets of about ``bucket_bytes``. The second shuffles each bucket in memory by
-    Fisher-Yates, and the buckets laid end to end are cut into the shards.
+    Fisher-Yates, and the buckets laid end to end are cut into the shards. There are tasks enough
+    for each to get about 128 MB of buckets, however large the table is.
 
     The result depends on the rows and the arguments alone, not on the order of the input, its
     partitioning or a repeated task. Nulls are values like any other, repeated rows are scattered
@@ -45,11 +47,13 @@ def write_shuffled_shards(
         )
         if (totals["most_copies"] or 0) > 1:
             census = keyed = materialize(_key_per_copy(keyed))
-        buckets = max(_LEAST_BUCKETS, -(-(totals["size"] or 0) // bucket_bytes))
+        size = totals["size"] or 0
+        buckets = max(_LEAST_BUCKETS, -(-size // bucket_bytes))
         bucket = F.pmod("key", F.lit(buckets)).alias("bucket")
 
         starts = _first_positions(census.groupBy(bucket).count())
-        shuffled = _shuffle_buckets(keyed.select("row", "key", bucket), starts, seed)
+        tasks = group_count(rows, size, _TASK_BYTES)
+        shuffled = _shuffle_buckets(keyed.select("row", "key", bucket), starts, seed, tasks)
         placed = unwrap_row(shuffled, **_shard_and_slot(totals["count"] or 1, shards))
         placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return rows.sparkSession.read.schema(placed.schema).parquet(path)
@@ -63,7 +67,7 @@ def fisher_yates(items: list, draws: np.random.Generator) -> list:
     return items
 
 
-def _shuffle_buckets(scattered: DataFrame, starts: DataFrame, seed: int) -> DataFrame:
+def _shuffle_buckets(scattered: DataFrame, starts: DataFrame, seed: int, tasks: int) -> DataFrame:
     """Each ``row`` with its ``position`` in the new order. A repeated task draws the same."""
     schema = StructType([scattered.schema["row"], StructField("position", LongType())])
     layout = to_arrow_schema(schema)
@@ -77,8 +81,10 @@ def _shuffle_buckets(scattered: DataFrame, starts: DataFrame, seed: int) -> Data
         positions = start["position"] + np.arange(len(members))
         return pa.table([members["row"].take(order), positions], schema=layout)
 
-    buckets = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket"))
-    return buckets.applyInArrow(shuffle, schema)
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "bucket").groupBy("bucket")
+
+    return by_bucket(scattered).cogroup(by_bucket(starts)).applyInArrow(shuffle, schema)
 
 
 def _with_key_and_size(rows: DataFrame, seed: int) -> DataFrame:
