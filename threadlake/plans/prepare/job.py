@@ -15,7 +15,7 @@ from threadlake.plans.ingest.job import ingest
 from threadlake.plans.prepare import ready
 from threadlake.plans.prepare.rules import Rules
 from threadlake.plans.prepare.screening import Screened, screen_both
-from threadlake.plans.prepare.validation import validate
+from threadlake.plans.prepare.validation import ROW_KEYS, validate_layout, validate_payloads
 from threadlake.runtime import files
 from threadlake.runtime.scratch import scratch_scope
 from threadlake.runtime.session import run_together
@@ -60,17 +60,21 @@ def prepare_tables(
 ) -> Prepared:
     """Like ``prepare``, for the raw tables ``posts`` and ``comments`` from any source.
 
-    The JSON is expanded once. Key discovery, the filters, their counts and all five tables are
-    then read from the columns that this produced.
+    The JSON is expanded once, into scratch space, while it is being validated. Key discovery, the
+    filters, their counts and all five tables are then read from the columns that this produced.
     """
-    validate(spark, raw)
+    validate_layout(spark, raw)
+    check = partial(validate_payloads, {name: raw[name] for name in ROW_KEYS})
+    screen = partial(
+        screen_both,
+        partial(ready.expand_whole_posts, raw["posts"], rules),
+        partial(ready.expand_whole_comments, raw["comments"], rules),
+        raw["comments"],
+        rules.window,
+    )
     with scratch_scope():
-        posts, comments = screen_both(
-            partial(ready.expand_whole_posts, raw["posts"], rules),
-            partial(ready.expand_whole_comments, raw["comments"], rules),
-            raw["comments"],
-            rules.window,
-        ).values()
+        _, screened = run_together(spark, check, screen)
+        posts, comments = screened.values()
         levels = range(1, rules.max_depth + 1)
         per_level = F.array(*(F.count_if(F.col("level") == level) for level in levels))
         (settled, comment_totals), post_totals, columns = run_together(

@@ -66,6 +66,12 @@ def json_problems(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 def validate(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """Raise ``InvalidStoreError`` unless both raw tables are complete and hold only valid JSON."""
+    validate_layout(spark, tables)
+    validate_payloads({name: tables[name] for name in ROW_KEYS})
+
+
+def validate_layout(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Raise ``InvalidStoreError`` unless both raw tables have rows and the required columns."""
     faults = table_problems(spark, tables).filter(F.col("problem") != "ok").collect()
     if faults:
         details = "; ".join(_MESSAGES[row.problem].format(**row.asDict()) for row in faults)
@@ -73,7 +79,6 @@ def validate(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     for name in ROW_KEYS:
         if dict(tables[name].dtypes)["raw_data"] != "string":
             raise InvalidStoreError(f"{name}.raw_data is not a text column")
-    validate_payloads({name: tables[name] for name in ROW_KEYS})
 
 
 def validate_payloads(tables: Mapping[str, DataFrame]) -> None:

@@ -48,7 +48,7 @@ def conform(rows: DataFrame, fields: Fields) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table, which must be new, and return it as written."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
