@@ -62,6 +62,20 @@ def test_search_equals_full_alignment(monkeypatch, letters, budget):
     assert expected and found == expected
 
 
+def test_edited_excerpts_equal_brute_force_over_all_offsets(spark):
+    draws = random.Random(3)
+    item = "".join(draws.choices("abcdefgh", k=520))
+    windows = [item[start : start + 100] for start in range(421)]
+    # Made-up leaks, corrupted on purpose up to the budget and beyond it.
+    texts = [edited(it, count, draws) for it in windows[12::198] for count in (0, 5, 10, 14)]
+    texts += [edited(item[350:], 9, draws) + item[380:490], item]
+    found = by_id(find_contamination(corpus(spark, texts), benchmark_of(spark, [(1, item)])))
+    for number, text in enumerate(texts):
+        within = [edits for it in windows if (edits := edits_by_end(it, text).min()) <= 10]
+        expected = [(min(within), len(within) / len(windows))] if within else []
+        assert [(it["edits"], it["coverage"]) for it in found[number]["matches"]] == expected
+
+
 @pytest.mark.parametrize("block_chars", [2_000_000, 400])
 def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     draws = random.Random(1)

@@ -108,11 +108,17 @@ def _matches(index: PassageIndex, item_ids: pa.Array, texts: pa.Array) -> dict:
     def text_of(found: np.ndarray) -> np.ndarray:
         return np.searchsorted(bounds, (found["start"] + found["end"]) // 2, "right") - 1
 
-    best = np.empty(0, MATCH)
-    for found in index.search(folded):
-        best = np.concatenate([best, found])
-        best = best[np.lexsort([*(best[name] for name in reversed(MATCH.names)), text_of(best)])]
-        best = best[runs(text_of(best), best["passage"])[0]]
+    def best_of(parts: list[np.ndarray]) -> np.ndarray:
+        rows = np.concatenate(parts)
+        rows = rows[np.lexsort([*(rows[name] for name in reversed(MATCH.names)), text_of(rows)])]
+        return rows[runs(text_of(rows), rows["passage"])[0]]
+
+    parts = [np.empty(0, MATCH)]
+    for found in index.search(folded, bounds):
+        parts.append(best_of([found]))
+        if sum(map(len, parts[1:])) > len(parts[0]):
+            parts = [best_of(parts)]
+    best = best_of(parts)
 
     owner, items = text_of(best), index.passage_items[best["passage"]]
     firsts, passages = runs(owner, items)

@@ -20,7 +20,8 @@ MATCH = np.dtype([(name, np.int64) for name in ("passage", "edits", "start", "en
 
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 4096
-_PASSAGES_PER_SECTION = 16
+_STARTS_PER_GROUP = 25
+_STARTS_PER_SECTION = 16 * _STARTS_PER_GROUP
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -28,9 +29,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 class EditBudget:
     """What counts as an occurrence of an item.
 
-    An item is searched for as overlapping passages of ``passage_chars``, a quarter of that apart,
-    so that a part of it is found too. A shorter item is one passage, and one under ``least_chars``
-    is too unspecific to search for. A passage may differ in ``error_percent`` of its length.
+    Every stretch of ``passage_chars`` of an item is a passage, wherever it starts, so that a part
+    of the item is found too. A shorter item is one passage, and one under ``least_chars`` is too
+    unspecific to search for. A passage may differ in ``error_percent`` of its length.
     ``q`` changes only the speed: larger is faster, as long as the lemma still rules anything out.
     """
 
@@ -57,7 +58,7 @@ class PassageIndex:
     """The q-grams of some items, which are arrays of positive character codes.
 
     Neighbouring passages share most of their q-grams, so these are listed once for a section of
-    several. A short item is one section.
+    many, and counted for groups of them before each is counted alone. A short item is one section.
     """
 
     def __init__(self, items: Sequence[np.ndarray], budget: EditBudget) -> None:
@@ -67,24 +68,52 @@ class PassageIndex:
         self._strip_bits = self._most_edits.bit_length()
 
         lengths = np.array([len(item) for item in items], np.int64)
-        widths = np.minimum(lengths, budget.passage_chars)
-        stride, slack = max(1, budget.passage_chars // 4), lengths - widths
-        self.passage_counts = (lengths >= budget.least_chars) * (1 - (-slack // stride))
-        self.passage_items = owners(self.passage_counts)
-        numbers = ranges(np.zeros_like(lengths), self.passage_counts)
-        self.passage_starts = np.minimum(numbers * stride, slack[self.passage_items])
+        self.passage_items, self.passage_starts, self._widths = self._passages(lengths)
+        self.passage_counts = np.bincount(self.passage_items, minlength=len(items))
         self._passages_at = offsets(lengths)[self.passage_items] + self.passage_starts
-        self._widths = widths[self.passage_items]
 
-        firsts, sizes = runs(self.passage_items, numbers // _PASSAGES_PER_SECTION)
-        self._first_passages, self._section_sizes = firsts, sizes
-        self._places = self._passages_at - np.repeat(self._passages_at[firsts], sizes)
-        section_lengths = (self._places + self._widths)[firsts + sizes - 1]
-        self._place_bits = int(section_lengths.max(initial=0)).bit_length()
-        self._list_grams(self._passages_at[firsts], section_lengths - budget.q + 1)
+        sections, sizes = runs(self.passage_items, self.passage_starts // _STARTS_PER_SECTION)
+        self._places = self._passages_at - np.repeat(self._passages_at[sections], sizes)
+        self._gram_ends = self._places + self._widths - budget.q + 1
+        self._needed = budget.least_shared(self._widths)
+        self._place_bits = int(self._gram_ends.max(initial=0)).bit_length()
+
+        groups, sizes = runs(self.passage_items, self.passage_starts // _STARTS_PER_GROUP)
+        self._first_passages, self._group_sizes = groups, sizes
+        self._group_places = self._places[groups]
+        self._group_ends = np.maximum.reduceat(self._gram_ends, groups)
+        self._group_needed = np.minimum.reduceat(self._needed, groups)
+
+        self._first_groups = np.searchsorted(groups, sections)
+        self._section_sizes = np.diff(self._first_groups, append=len(groups))
+        self._section_needed = np.minimum.reduceat(self._needed, sections)
+        gram_counts = np.maximum.reduceat(self._gram_ends, sections)
+        self._list_grams(self._passages_at[sections], gram_counts)
+
+    def search(self, text: np.ndarray, bounds: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """``MATCH`` records, possibly repeated, that include the best of every occurrence.
+
+        If ``bounds`` cut the text into documents, a match belongs to the one that holds its middle,
+        and edited occurrences may be left out where a document also has the passage unedited.
+        """
+        for passages, diagonals in self._bands(text):
+            if bounds is not None:
+                exact = self._exact(text, passages, diagonals)
+                yield exact
+                unsettled = ~self._settled(exact, bounds, passages, diagonals)
+                passages, diagonals = passages[unsettled], diagonals[unsettled]
+            for first in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
+                some = slice(first, first + _ALIGNMENTS_AT_ONCE)
+                yield self._verify(text, passages[some], diagonals[some])
+
+    def _passages(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, start and width of each passage, in that order."""
+        widths = np.minimum(lengths, self.budget.passage_chars)
+        counts = (lengths >= self.budget.least_chars) * (lengths - widths + 1)
+        return owners(counts), ranges(np.zeros_like(counts), counts), np.repeat(widths, counts)
 
-    def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """``MATCH`` records, possibly repeated, that include the best of every occurrence."""
+    def _bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The candidates of the text, for a bounded number of shared q-grams at a time."""
         slots = self._slots(text)
         at = np.flatnonzero(self._slot_is_used[slots])
         slots = slots[at]
@@ -94,10 +123,7 @@ class PassageIndex:
         for part in portions(counts, _HITS_AT_ONCE):
             part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + reach))
             grams = ranges(firsts[part], counts[part])
-            passages, diagonals = self._candidates(grams, np.repeat(at[part], counts[part]))
-            for first in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-                some = slice(first, first + _ALIGNMENTS_AT_ONCE)
-                yield self._verify(text, passages[some], diagonals[some])
+            yield self._candidates(grams, np.repeat(at[part], counts[part]))
 
     def _list_grams(self, sections_at: np.ndarray, counts: np.ndarray) -> None:
         """Sort the q-grams by their hash, each with its section and its place in that."""
@@ -122,30 +148,74 @@ class PassageIndex:
 
         The diagonals are cut into strips wider than any edit budget. A band is two neighbouring
         strips, so bands overlap by half and one of them holds all the q-grams of an occurrence.
-        Bands are counted for whole sections first, and those that pass, passage by passage.
+        Bands are counted for whole sections first, then for the groups and passages that are left.
+        A q-gram of an item counts once in a band, however often a repetitive text has it there.
         """
         places, origin = self._gram_places[grams], at[0] - (1 << self._place_bits)
         strip_count = ((at[-1] - origin) >> self._strip_bits) + 2
         strips = (at - places - origin) >> self._strip_bits
         cells = self._gram_sections[grams] * strip_count + strips
-        hits = np.sort(cells << self._place_bits | places)
+        hits = _distinct(cells << self._place_bits | places)
 
         starts, shared = runs(hits >> self._place_bits)
         cells = hits[starts] >> self._place_bits
         shared[:-1] += shared[1:] * (np.diff(cells) == 1)
-        needed = self.budget.least_shared(self._widths)
-        cells = cells[shared >= needed[self._first_passages][cells // strip_count]]
+        kept = shared >= self._section_needed[cells // strip_count]
+        cells, starts, shared = cells[kept], starts[kept], shared[kept]
+        places = hits[ranges(starts, shared)] % (1 << self._place_bits)
+        by_band = _distinct(np.repeat(cells, shared) << self._place_bits | places)
+
+        def in_band(cells: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+            bands = cells << self._place_bits
+            return np.searchsorted(by_band, bands + end) - np.searchsorted(by_band, bands + first)
 
         sections = cells // strip_count
-        passages = ranges(self._first_passages[sections], self._section_sizes[sections])
-        cells, shared = np.repeat(cells, self._section_sizes[sections]), 0
-        for strip in (cells, cells + 1):
-            first = (strip << self._place_bits) + self._places[passages]
-            end = first + self._widths[passages] - self.budget.q + 1
-            shared = shared + np.searchsorted(hits, end) - np.searchsorted(hits, first)
-        kept = shared >= needed[passages]
+        groups = ranges(self._first_groups[sections], self._section_sizes[sections])
+        cells = np.repeat(cells, self._section_sizes[sections])
+        shared = in_band(cells, self._group_places[groups], self._group_ends[groups])
+        kept = shared >= self._group_needed[groups]
+        groups, cells = groups[kept], cells[kept]
+
+        passages = ranges(self._first_passages[groups], self._group_sizes[groups])
+        cells = np.repeat(cells, self._group_sizes[groups])
+        shared = in_band(cells, self._places[passages], self._gram_ends[passages])
+        kept = shared >= self._needed[passages]
         return passages[kept], origin + ((cells[kept] % strip_count) << self._strip_bits)
 
+    def _exact(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The unedited occurrences of the candidates in their bands' first strips."""
+        found, widths = [], self._widths[passages]
+        sources, firsts = self._passages_at[passages], diagonals + self._places[passages]
+        for lane in range(1 << self._strip_bits):
+            starts = firsts + lane
+            same = np.flatnonzero((starts >= 0) & (starts + widths <= len(text)))
+            for step in (np.zeros_like(widths), widths // 2, widths - 1):
+                same = same[text[(starts + step)[same]] == self._characters[(sources + step)[same]]]
+            for part in portions(widths[same], _HITS_AT_ONCE):
+                some, sizes = same[part], widths[same[part]]
+                patterns = self._characters[ranges(sources[some], sizes)]
+                equal = text[ranges(starts[some], sizes)] == patterns
+                some = some[np.logical_and.reduceat(equal, offsets(sizes)[:-1])]
+                matches = np.zeros(len(some), MATCH)
+                matches["passage"], matches["start"] = passages[some], starts[some]
+                matches["end"] = starts[some] + widths[some]
+                found.append(matches)
+        return np.concatenate([np.empty(0, MATCH), *found])
+
+    def _settled(
+        self, exact: np.ndarray, bounds: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """Whether all that a candidate could match is in a document with that passage unedited."""
+
+        def key(passages: np.ndarray, middles: np.ndarray) -> np.ndarray:
+            return np.searchsorted(bounds, middles, "right") * len(self._widths) + passages
+
+        middles = diagonals + self._places[passages] + self._widths[passages] // 2
+        first = key(passages, middles - self._most_edits)
+        last = key(passages, middles + (1 << self._strip_bits) + self._most_edits)
+        known = key(exact["passage"], (exact["start"] + exact["end"]) // 2)
+        return (first == last) & np.isin(first, known)
+
     def _verify(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align each candidate around its band's first strip, and keep those within the budget."""
         widths, lanes = self._widths[passages], (1 << self._strip_bits) + 2 * self._most_edits
@@ -191,3 +261,8 @@ def banded_alignments(
         going_on = within.any(axis=0) & ~ending
         columns, costs = columns[going_on], costs[:, going_on]
     return np.concatenate(found, axis=1)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[runs(values)[0]]
