@@ -76,6 +76,24 @@ def test_edited_excerpts_equal_brute_force_over_all_offsets(spark):
         assert [(it["edits"], it["coverage"]) for it in found[number]["matches"]] == expected
 
 
+def test_any_thirteen_words_of_an_item_are_a_leak(spark):
+    draws = random.Random(4)
+    words = ["".join(draws.choices("abcdefgh", k=draws.randint(2, 6))) for _ in range(100)]
+    leaks, clean = ([" ".join(words[n : n + size]) for n in range(88)] for size in (13, 8))
+    # Made-up leaks, corrupted on purpose. Spaces that fold into one can exceed the budget.
+    changed = [" ".join(edited(text, len(text) // 10, draws).split()) for text in leaks]
+    within = [edits_by_end(old, new).min() <= len(old) // 10 for old, new in zip(leaks, changed)]
+    docs = corpus(spark, leaks + changed + clean)
+    found = by_id(find_contamination(docs, benchmark_of(spark, [(1, " ".join(words))])))
+    assert [found[n]["contaminated"] for n in sorted(found)] == [True] * 88 + within + [False] * 88
+
+
+def test_items_too_short_to_search_for_are_reported(spark):
+    benchmark = benchmark_of(spark, [(1, "a" * 30), (2, "a" * 29 + "?!")])
+    with pytest.warns(UserWarning, match=r"under 30 characters are not searched for: \[2\]"):
+        find_contamination(corpus(spark, ["text"]), benchmark)
+
+
 @pytest.mark.parametrize("block_chars", [2_000_000, 400])
 def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     draws = random.Random(1)

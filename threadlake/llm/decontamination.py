@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+import warnings
 from functools import partial
 
 import numpy as np
@@ -35,7 +36,8 @@ def find_contamination(
     A match names the item, the fewest ``edits`` of any of its passages, the ``coverage`` (the share
     of its passages found), and the ``start`` and ``end`` in code points of the stretch that holds
     their best occurrences, the first on a tie. Null and empty texts match nothing. Repeated
-    benchmark rows count once, and repeated documents are each searched.
+    benchmark rows count once, and repeated documents are each searched. A warning names the items
+    that are too short to search for.
 
     The benchmark is sent to the documents in blocks of about ``block_chars``, and each block takes
     one pass over the texts. All passes but one store only their matches, which are joined back by
@@ -50,7 +52,11 @@ def find_contamination(
         items = block.toArrow()
         folded, _, bounds = _fold(items["text"].to_pylist(), gap=1)
         trimmed = [_trim(folded[first : end - 1]) for first, end in zip(bounds, bounds[1:])]
-        find = partial(_matches, PassageIndex(trimmed, budget), items["item_id"].combine_chunks())
+        index, item_ids = PassageIndex(trimmed, budget), items["item_id"].combine_chunks()
+        if short := item_ids.filter(index.passage_counts == 0).to_pylist():
+            message = f"Items under {budget.least_chars} characters are not searched for: {short}"
+            warnings.warn(message, stacklevel=3)
+        find = partial(_matches, index, item_ids)
         return with_computed(rows, text, f"matches array<{match_type}>", find)
 
     first, *others = _blocks(benchmark, item_col, text_col, block_chars)

@@ -30,8 +30,10 @@ class EditBudget:
     """What counts as an occurrence of an item.
 
     Every stretch of ``passage_chars`` of an item is a passage, wherever it starts, so that a part
-    of the item is found too. A shorter item is one passage, and one under ``least_chars`` is too
-    unspecific to search for. A passage may differ in ``error_percent`` of its length.
+    of the item is found too, and a shorter item is one as a whole. So is every run of
+    ``passage_words`` words that is shorter still, lengthened to ``least_chars`` if need be. An item
+    under ``least_chars`` is too unspecific to search for. A passage may differ in ``error_percent``
+    of its length.
     ``q`` changes only the speed: larger is faster, as long as the lemma still rules anything out.
     """
 
@@ -39,11 +41,14 @@ class EditBudget:
     least_chars: int = 30
     error_percent: int = 10
     q: int = 7
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
         lengths = np.arange(self.least_chars, self.passage_chars + 1)
         if not len(lengths) or self.q < 1 or self.least_shared(lengths).min() < 1:
             raise ValueError("With these lengths and errors, a match need not share any q-gram")
+        if self.passage_words < 1:
+            raise ValueError("A passage needs at least one word")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray | int:
         """The edits that a passage of some length may have."""
@@ -68,7 +73,7 @@ class PassageIndex:
         self._strip_bits = self._most_edits.bit_length()
 
         lengths = np.array([len(item) for item in items], np.int64)
-        self.passage_items, self.passage_starts, self._widths = self._passages(lengths)
+        self.passage_items, self.passage_starts, self._widths = self._passages(items)
         self.passage_counts = np.bincount(self.passage_items, minlength=len(items))
         self._passages_at = offsets(lengths)[self.passage_items] + self.passage_starts
 
@@ -106,11 +111,23 @@ class PassageIndex:
                 some = slice(first, first + _ALIGNMENTS_AT_ONCE)
                 yield self._verify(text, passages[some], diagonals[some])
 
-    def _passages(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The item, start and width of each passage, in that order."""
-        widths = np.minimum(lengths, self.budget.passage_chars)
-        counts = (lengths >= self.budget.least_chars) * (lengths - widths + 1)
-        return owners(counts), ranges(np.zeros_like(counts), counts), np.repeat(widths, counts)
+    def _passages(self, items: Sequence[np.ndarray]) -> np.ndarray:
+        """Three rows, by which the passages are sorted: their items, starts and widths."""
+        budget, found = self.budget, [np.empty((3, 0), np.int64)]
+        for number, item in enumerate(items):
+            if len(item) < budget.least_chars:
+                continue
+            window = min(len(item), budget.passage_chars)
+            windows = np.arange(len(item) - window + 1)
+            words = np.concatenate([[0], np.flatnonzero(item == ord(" ")) + 1, [len(item) + 1]])
+            starts, ends = words[: -budget.passage_words], words[budget.passage_words :] - 1
+            widths = np.maximum(ends - starts, budget.least_chars)
+            kept = (widths < window) & (starts + widths <= len(item))
+            starts = np.concatenate([starts[kept], windows])
+            widths = np.concatenate([widths[kept], np.full_like(windows, window)])
+            order = np.argsort(starts, kind="stable")
+            found.append([np.full_like(starts, number), starts[order], widths[order]])
+        return np.concatenate(found, axis=1)
 
     def _bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The candidates of the text, for a bounded number of shared q-grams at a time."""
