@@ -141,3 +141,13 @@ def test_rules_keep_prose_and_drop_what_fits_no_language(spark):
     found = by_id(judge_quality(docs, profiles))
     assert [found[n]["kept"] for n in range(208)] == [*map(bool, labels), False, True, *[False] * 6]
     assert all(found[n]["nearest_lang"] == langs[n] for n in range(200) if labels[n])
+
+
+def test_short_gibberish_is_dropped_and_short_prose_kept(spark):
+    draws, sizes = random.Random(6), range(50, 141, 10)
+    known = corpus(spark, [prose(draws, 300) for _ in range(30)], lang=["en"] * 30)
+    profiles, texts = language_profiles(known), [prose(draws, size) for size in sizes]
+    # Made-up gibberish: the same character classes, with the lower-case letters corrupted.
+    texts += [re.sub("[a-z]", lambda _: draws.choice("qwxzkj"), text) for text in texts]
+    kept = by_id(judge_quality(corpus(spark, texts), profiles), "kept")
+    assert [kept[n] for n in sorted(kept)] == [True] * len(sizes) + [False] * len(sizes)

@@ -2,17 +2,19 @@
 
 A document has two histograms: of its character classes, and of a language's common words with one
 more bin for all others. Each is compared with the language's profile by the Jensen-Shannon
-distance, which runs from 0 for equal histograms to 1 for disjoint ones.
+distance, which runs from 0 for equal histograms to 1 for disjoint ones. Chance moves the many bins
+of words far in a short text, so they are also compared as just two: common words and others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from threadlake.llm.frames import text_or_empty, with_computed
@@ -51,7 +53,7 @@ def judge_quality(
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier one) and ``n_repeat_words`` (words in three-word windows that occur
     twice). ``base_failed`` marks too few words or too many repeated ones; null and empty texts fail
-    so. The others are kept if they are within both limits of any language, or if there are no
+    so. The others are kept if they are within all limits of any language, or if there are no
     profiles. Unmeasured texts have null distances, and a tie goes to the first profile. A row's own
     language is not consulted, and repeated rows are each judged.
     """
@@ -83,7 +85,10 @@ def _judge(profiles: Mapping[str, LanguageProfile], limits: Limits, texts: pa.Ar
             _compare(classes, profile.characters, words.counts, limits.most_character_distance),
             _compare(own_words, usual_words, words.counts, limits.most_word_distance),
         )
-        excess = np.maximum(*both_excesses)
+        _, pooled_excess = _compare(
+            _pooled(own_words), _pooled(usual_words), words.counts, limits.most_word_distance
+        )
+        excess = np.max([*both_excesses, pooled_excess], axis=0)
         nearer = (excess < least_excess) & ~short
         nearest[nearer], least_excess[nearer] = lang, excess[nearer]
         distances[:, nearer] = np.array(both_distances)[:, nearer]
@@ -103,8 +108,14 @@ def _judge(profiles: Mapping[str, LanguageProfile], limits: Limits, texts: pa.Ar
     }
 
 
+def _pooled(histograms: ArrayLike) -> np.ndarray:
+    """Histograms of words as two bins: all the common words, and the others."""
+    bins = np.asarray(histograms)
+    return np.stack([bins[..., :-1].sum(axis=-1), bins[..., -1]], axis=-1)
+
+
 def _compare(
-    counts: np.ndarray, usual: Sequence[float], words: np.ndarray, limit: float
+    counts: np.ndarray, usual: ArrayLike, words: np.ndarray, limit: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each histogram's distance from the usual shares, and that as a multiple of its limit.
 
