@@ -122,6 +122,28 @@ def test_labelled_listings_and_their_comments_are_not_reader_comments():
     assert text == "How\nLike this." + "\nshell\nls # all" * 2
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    ("part", "heading"),
+    [
+        ('<section id="discussion"><h2>{}</h2><p>{}</p></section>', "4. Discussion"),
+        ('<section id="side-effects"><h2>{}</h2><p>{}</p></section>', "Risks"),
+        ('<section class="related-work"><h2>{}</h2><p>{}</p></section>', "Related work"),
+        ('<h2 id="market-share">{}</h2><p>{}</p>', "Market share"),
+    ],
+)
+def test_article_parts_stay_though_their_names_hold_furniture_words(tag, part, heading):
+    long = " ".join(prose(random.Random(0), 60).split())
+    boxes = "".join(
+        f'<div class="{name}"><h3>Newsletter</h3><p>Read on, and on.</p></div>'
+        for name in ("share-buttons", "related-posts", "wide newsletter")
+    )
+    readers = '<section id="comments"><h2>2 Comments</h2><ul><li>Nice.<li>Yes.</ul></section>'
+    page = f"<{tag}><h1>Title</h1><p>{long}</p>{part.format(heading, long)}{boxes}{readers}</{tag}>"
+    beside = f'<div class="blog-sidebar"><p>{long * 9}</p></div>' if tag != "div" else ""
+    assert main_text(page + beside) == f"Title\n{long}\n{heading}\n{long}"
+
+
 def test_odd_long_and_deep_pages_through_spark(spark):
     long, deep = "<p>Some words." * 50_000, "<div><b>" * 30_000 + "Deep." + "</i>" * 30_000
     pages = corpus(spark, [None, "", "<p>a", "<p>a", long, deep]).withColumnRenamed("text", "html")

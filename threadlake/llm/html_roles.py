@@ -25,11 +25,17 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 # Such a word may be written together with a place before it and a shape after it, as in "topnav".
+_PLACES = "bottom left main page right site sub top".split()
+_SHAPES = "area bar block box container links list section slot wrap wrapper".split()
 _FURNITURE_NAME = re.compile(
-    "(?:bottom|left|main|page|right|site|sub|top)?"
-    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
-    "(?:area|bar|block|box|container|links|list|section|slot|wrap|wrapper)?"
+    f"(?:{'|'.join(_PLACES)})?(?:{'|'.join(sorted(_FURNITURE_WORDS))})(?:{'|'.join(_SHAPES)})?"
 )
+# Words that give a name no subject of its own: "share-buttons" is furniture, "market-share" is not.
+_LAYOUT_WORDS = frozenset(_PLACES + _SHAPES) | frozenset(
+    "article articles body button buttons card content cta entry form icons inline inner item "
+    "items module panel post posts stories text thread title tools unit".split()
+)
+_READER_WORDS = frozenset("comment comments replies reply".split())
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 _MOST_LABEL_WORDS = 2
@@ -40,11 +46,15 @@ def role_weights(page: Page) -> dict[Element, float]:
     """0 inside furniture such as menus and forms, and less than 1 outside a marked article."""
     root, wrappers = page.elements[0], _wrappers(page)
     weights, marks, remarks = {root: 1.0}, {root: 0}, _signed_remarks(page)
+    parts, headings = _article_parts(page, wrappers), _own_headings(page)
     for element in page.elements[1:]:
-        outer, words = element.parent, _name_words(element)
+        outer, names = element.parent, _names(element)
+        words = {word for name in names for word in name}
+        if element in parts:
+            names = [it for it in names if _has_no_subject(element, it, headings.get(element))]
         marks[element] = max(marks[outer], _mark(element))
         comments_on_article = element.tag == "article" and marks[outer] == marks[element]
-        doubtful = comments_on_article or element in remarks or _seems_furniture(element, words)
+        doubtful = comments_on_article or element in remarks or _seems_furniture(element, names)
         weights[element] = weights[outer]
         if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
             weights[element] = 0
@@ -67,19 +77,61 @@ def _mark(element: Element) -> int:
     return int(element.tag == "main" or element.attributes.get("role") == "main")
 
 
-def _seems_furniture(element: Element, words: set[str]) -> bool:
+def _seems_furniture(element: Element, names: list[list[str]]) -> bool:
     unread = element.tag == "form" or element.attributes.get("aria-hidden") == "true"
-    return unread or any(map(_FURNITURE_NAME.fullmatch, words))
+    return unread or any(_FURNITURE_NAME.fullmatch(word) for name in names for word in name)
+
+
+def _has_no_subject(element: Element, name: list[str], heading: list[str] | None) -> bool:
+    """Whether a name is all furniture and layout words, and no slug of the element's heading."""
+    anchor = _words(element.attributes.get("id") or "")
+    if name == heading and (name == anchor or element.tag == "section"):
+        return False
+    return all(word in _LAYOUT_WORDS or _FURNITURE_NAME.fullmatch(word) for word in name)
+
+
+def _article_parts(page: Page, wrappers: set[Element]) -> set[Element]:
+    """The elements inside an article or its innermost wrapper; of a bare body, only its outline."""
+    root, parts = page.elements[0], set()
+    innermost = wrappers - {element.parent for element in wrappers}
+    for element in page.elements[1:]:
+        outer = element.parent
+        may_belong = outer is not root or element.tag == "section" or element.tag in HEADINGS
+        if outer in parts or outer.tag == "article" or (outer in innermost and may_belong):
+            parts.add(element)
+    return parts
+
+
+def _own_headings(page: Page) -> dict[Element, list[str]]:
+    """The words of the heading that each element opens with, if any.
+
+    A heading such as "3 Comments" announces what readers wrote, unless it is over own paragraphs.
+    """
+    headings = {}
+    with_paragraphs = {block.element.parent for block in page.blocks if block.element.tag == "p"}
+    for block in page.blocks:
+        element, words = block.element, []
+        if element.tag in HEADINGS:
+            words = _words(block.text)
+            if _READER_WORDS.intersection(words) and element.parent not in with_paragraphs:
+                words = []
+        while element and element not in headings:
+            headings[element] = words
+            element = element.parent
+    return headings
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
 
 
-def _name_words(element: Element) -> set[str]:
-    """The words of an element's class, ID and item property, and of a label that is no sentence."""
+def _names(element: Element) -> list[list[str]]:
+    """The words of each class, the ID and the item property, and of a label that is no sentence."""
     keys = ("class", "id", "itemprop")
     names = " ".join(element.attributes.get(key) or "" for key in keys).split()
     label = (element.attributes.get("aria-label") or "").split()
-    names += label if len(label) <= _MOST_LABEL_WORDS else []
-    own = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
-    return {word.lower() for name in own for word in _NAME_WORD.findall(name)}
+    names += [" ".join(label)] if 0 < len(label) <= _MOST_LABEL_WORDS else []
+    return [_words(name) for name in names if not name.startswith(_DESCRIBING_PREFIXES)]
 
 
 def _signed_remarks(page: Page) -> set[Element]:
