@@ -20,11 +20,13 @@ def held_out(id_col: str = "doc_id") -> Column:
 def sample_per_class(rows: DataFrame, label: str, most: int, seed: int = 0) -> DataFrame:
     """At most ``most`` distinct rows of each non-null ``label``: those with the least hashes.
 
-    Each class is thinned to about twice that many before any shuffle, so ranking it is always a
-    small task. The sample depends on the rows alone, not on their order or partitioning.
+    Each class is thinned to about twice that many distinct rows before more than their hashes is
+    shuffled, so ranking it is always a small task. The sample depends on the distinct rows alone,
+    not on their order, partitioning or numbers of copies.
     """
-    sizes = materialize(rows.groupBy(label).agg(F.count("*").alias("_size")).repartition(1))
     ticket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_TICKETS))
+    counted = rows.groupBy(label).agg(F.count_distinct(ticket).alias("_size"))
+    sizes = materialize(counted.repartition(1))
     drawn = lookup(rows, sizes, label).filter(ticket / _TICKETS < 2 * most / F.col("_size"))
     distinct = drawn.select(*rows.columns).distinct()
     return top_per_key(distinct, [label], [ticket], most).select(*rows.columns)
