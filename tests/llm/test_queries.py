@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.support import by_id
+from tests.llm.support import by_id, corpus
 from tests.llm.test_secrets import plain_findings
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import (
@@ -127,11 +127,28 @@ def test_languages_are_right_on_held_out_documents(spark, folder):
 
 def test_secret_findings(spark, folder):
     for doc, row in beside_results(queries.secret_findings, spark, folder):
-        spans = ",".join("{}:{}:{}".format(*it) for it in plain_findings(doc["text"]))
+        spans = ",".join("{}:{}:{}".format(*it) for it in plain_findings(doc["text"], "assign"))
         assert (row["spans"], row["base_sha256"]) == (spans, digest(spans))
         assert (row["n_assign"], row["n_hex"]) == (spans.count("assign"), spans.count("hex"))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        "é😀 Api_Key' : 'made-up'": "assign:3:22",
+        "token=" + "0123abcd" * 3: "assign:0:30,hex:6:30",
+        "passwd=short secret: AKIA" + "EXAMPLE0" * 2: "assign:13:41,access:21:41",
+        "secret=token = made-up": "",
+        None: "",
+    }
+    corpus(spark, list(spans)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for number, expected in enumerate(spans.values()):
+        row = found[number]
+        assert (row["spans"], row["base_sha256"]) == (expected, digest(expected))
+        assert all(row[f"n_{kind}"] == expected.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_contamination_marks_just_the_documents_with_an_item(spark, folder):
     items = [item["text"].casefold() for item in table(folder, "benchmark")]
     for doc, row in beside_results(queries.benchmark_contamination, spark, folder):

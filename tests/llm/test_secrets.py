@@ -22,9 +22,9 @@ MADE_UP = {
 }
 
 
-def plain_findings(text: str) -> list[tuple]:
+def plain_findings(text: str, whole_kind: str | None = None) -> list[tuple]:
     spans = sorted(
-        (found.start(rule.group), number, found.end(rule.group))
+        (found.start(0 if rule.kind == whole_kind else rule.group), number, found.end(rule.group))
         for number, rule in enumerate(RULES)
         for found in re.finditer(rule.pattern, text, re.ASCII)
         if len(found[rule.group]) >= rule.least_chars
@@ -90,6 +90,14 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert spans(ledger, grown)[3] == [("digits", 2), *only_b]
 
 
+def test_a_rule_that_spans_its_whole_match_is_a_version_of_its_own(spark, tmp_path):
+    rows = corpus(spark, ["é n=1 n=22"])
+    for whole_match, expected in [(False, "é n=1 n=[REDACTED]"), (True, "é n=1 [REDACTED]")]:
+        rule = SecretRule("number", "n=([0-9]+)", 1, 2, whole_match)
+        scanned = SecretLedger(spark, str(tmp_path), [rule]).scan(rows)
+        assert by_id(scanned.withColumn("text", redact("text")), "text") == {0: expected}
+
+
 def test_a_scan_that_was_not_committed_is_done_again(spark, tmp_path):
     ledger, rows = SecretLedger(spark, str(tmp_path)), corpus(spark, [MADE_UP["hex"]])
     ledger.update(rows)

@@ -7,6 +7,7 @@ results, such as texts and token lists, are reported by their digests.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from threadlake.llm.profiles import language_profiles
 from threadlake.llm.quality import fit_quality_classifier, score_quality
 from threadlake.llm.rule_ensemble import RuleEnsemble
 from threadlake.llm.sampling import held_out
-from threadlake.llm.secrets import GENERIC_RULES, SecretLedger
+from threadlake.llm.secrets import FORMAT_RULES, GENERIC_RULES, SecretLedger
 from threadlake.llm.sharding import write_shuffled_shards
 from threadlake.llm.simhash import SimHash
 from threadlake.llm.substrings import RepeatedPassages
@@ -81,8 +82,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``; the generic ones also counted and hashed."""
-    ledger = SecretLedger(spark, ledger_dir or scratch_folder(spark, "ledger"))
+    """Each document's secrets as ``kind:start:end``; the generic ones also counted and hashed.
+
+    A generic finding spans its whole match, so an assignment starts at its name.
+    """
+    rules = [*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    ledger = SecretLedger(spark, ledger_dir or scratch_folder(spark, "ledger"), rules)
     scanned = ledger.scan(_documents(spark, data_dir))
     kinds = [rule.kind for rule in GENERIC_RULES]
 
