@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.time import micros, micros_between, time_slot
 from threadlake.operators.joins import lookup
+from threadlake.operators.keyed import stack, top_per_key
 from threadlake.plans.archive.tables import current_comments
 from threadlake.runtime.scratch import materialize
 
 _AUTHORS_PER_TASK = 256
+_PAIR = ("author_a", "author_b")
 
 
 def coordinated_pairs(
@@ -25,6 +27,10 @@ def coordinated_pairs(
 
     An author's comments on a post are reduced to one row per time slot, and only rows of the same
     or the next slot meet. A crowded slot is dealt over as many tasks as its size calls for.
+
+    Most pairs of a crowded thread meet nowhere else. So pairs are listed without each author's
+    ``least_posts - 1`` busiest posts, and only the listed pairs are then searched for there. None
+    is lost: the quietest of enough shared posts is among the busiest of neither author.
     """
     timed = current_comments(comments).dropna(subset=["author_id", "post_id", "created_at"])
     visits = materialize(
@@ -32,18 +38,72 @@ def coordinated_pairs(
             F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
         )
     )
-    posts = visits.groupBy("author_id").agg(F.count_distinct("post_id").alias("posts"))
-    active = materialize(posts.filter(F.col("posts") >= least_posts))
+    active = materialize(_active_authors(visits, least_posts))
+    quieter = lookup(visits, active, "author_id").filter("NOT array_contains(busiest, post_id)")
+    listed = materialize(_posts_met(_meetings(materialize(quieter.select(visits.columns)), within)))
     pairs = (
-        _meetings(materialize(lookup(visits, active, "author_id", "left_semi")), within)
-        .groupBy("author_a", "author_b")
-        .agg(F.count_distinct("post_id").alias("posts_met"))
+        stack([listed, _posts_met(_meetings_on_busiest(listed, active, visits, within))])
+        .groupBy(*_PAIR)
+        .agg(F.sum("posts_met").alias("posts_met"))
         .filter(F.col("posts_met") >= least_posts)
     )
-    for side in "ab":
-        pairs = lookup(pairs, active.toDF(f"author_{side}", f"posts_{side}"), f"author_{side}")
+    pairs = _with_both(pairs, active, "posts")
     overlap = (F.col("posts_met") / F.least("posts_a", "posts_b")).alias("overlap")
-    return pairs.select("author_a", "author_b", "posts_met", "posts_a", "posts_b", overlap)
+    return pairs.select(*_PAIR, "posts_met", "posts_a", "posts_b", overlap)
+
+
+def _active_authors(visits: DataFrame, least_posts: int) -> DataFrame:
+    """The authors with enough ``posts``, their number of ``visits`` and their ``busiest`` posts.
+
+    All authors rank posts in the same order, by the pairs that share a slot there.
+    """
+    stays = materialize(visits.groupBy("author_id", "post_id").count())
+    crowds = visits.groupBy("post_id", "slot").count()
+    loads = crowds.groupBy("post_id").agg(F.sum(F.col("count") * F.col("count")).alias("load"))
+    order = [F.desc("load"), "post_id"]
+    ranked = top_per_key(lookup(stays, loads, "post_id"), ["author_id"], order, least_posts - 1)
+    busiest = ranked.groupBy("author_id").agg(F.collect_list("post_id").alias("busiest"))
+    return (
+        stays.groupBy("author_id")
+        .agg(F.count("*").alias("posts"), F.sum("count").alias("visits"))
+        .filter(F.col("posts") >= least_posts)
+        .join(busiest, "author_id", "left")
+        .withColumn("busiest", F.coalesce("busiest", F.array()))
+    )
+
+
+def _with_both(pairs: DataFrame, authors: DataFrame, *columns: str) -> DataFrame:
+    for side in "ab":
+        own = (F.col(name).alias(f"{name}_{side}") for name in columns)
+        key = f"author_{side}"
+        pairs = lookup(pairs, authors.select(F.col("author_id").alias(key), *own), key)
+    return pairs
+
+
+def _posts_met(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.count_distinct("post_id").alias("posts_met"))
+
+
+def _meetings_on_busiest(
+    pairs: DataFrame, authors: DataFrame, visits: DataFrame, within: timedelta
+) -> DataFrame:
+    """Where given pairs met on the busiest posts of either, searched from the less active one."""
+    a_searches = F.col("visits_a") <= F.col("visits_b")
+    searches = _with_both(pairs, authors, "visits", "busiest").select(
+        F.when(a_searches, F.col("author_a")).otherwise(F.col("author_b")).alias("author_id"),
+        F.when(a_searches, F.col("author_b")).otherwise(F.col("author_a")).alias("other"),
+        F.explode(F.array_union("busiest_a", "busiest_b")).alias("post_id"),
+    )
+    around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+    nearby = searches.join(visits, ["post_id", "author_id"]).withColumn("slot", around)
+    others = visits.withColumnsRenamed(
+        {"author_id": "other", "first_at": "other_first_at", "last_at": "other_last_at"}
+    )
+    gap = F.greatest(
+        micros_between("last_at", "other_first_at"), micros_between("other_last_at", "first_at")
+    )
+    beside = lookup(nearby, others, ["post_id", "other", "slot"])
+    return _as_pairs(beside.filter(gap <= micros(within)))
 
 
 def _meetings(visits: DataFrame, within: timedelta) -> DataFrame:
@@ -57,12 +117,13 @@ def _meetings(visits: DataFrame, within: timedelta) -> DataFrame:
     every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
     earlier = lookup(reaching, crowds, place).withColumn("task", every_task)
     close = micros_between("last_at", "first_at") <= micros(within)
-    return (
-        later.join(earlier, [*place, "task"])
-        .filter(close & (F.col("author_id") != F.col("other")))
-        .select(
-            "post_id",
-            F.least("author_id", "other").alias("author_a"),
-            F.greatest("author_id", "other").alias("author_b"),
-        )
+    beside = later.join(earlier, [*place, "task"])
+    return _as_pairs(beside.filter(close & (F.col("author_id") != F.col("other"))))
+
+
+def _as_pairs(met: DataFrame) -> DataFrame:
+    return met.select(
+        "post_id",
+        F.least("author_id", "other").alias("author_a"),
+        F.greatest("author_id", "other").alias("author_b"),
     )
