@@ -131,6 +131,18 @@ def test_planted_circles_are_found_at_any_density(spark, per_author):
     assert inside / total - sum((mass / (2 * total)) ** 2 for mass in masses.values()) >= 0.7
 
 
+def broadcasts_of(spark, job):
+    edges = as_edges(spark, {("a", "b"): 2, ("b", "a"): 1, ("b", "c"): 1, ("d", "e"): 1})
+    with plans_run(spark) as plans:
+        assert len(job(edges).collect()) == 5
+    return sum("BroadcastExchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job", [replies.circles, replies.mutual_groups, replies.cores])
+def test_groups_never_pass_through_a_broadcast(spark, job):
+    assert broadcasts_of(spark, job) == 0
+
+
 def test_core_numbers_of_a_long_path_take_few_passes(spark):
     path_to_ring = dict.fromkeys(((str(n), str(n + 1)) for n in range(10_000)), 1)
     with plans_run(spark) as plans:

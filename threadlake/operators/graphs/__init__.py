@@ -1,5 +1,6 @@
 """Graph algorithms over a table of edges with the columns ``source`` and ``target``.
 
 Every step is a join and an aggregation. No node's neighbours are ever gathered, so a hub is
-handled by many tasks. Between passes the state is written to the shared scratch folder.
+handled by many tasks. Between passes the state is written to the shared scratch folder. The
+state of all nodes is joined by shuffling, since a broadcast would take it through the driver.
 """

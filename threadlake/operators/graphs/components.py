@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.graphs.numbering import ENDS, both_ways
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import shuffled_lookup
 from threadlake.runtime.scratch import materialize, materialize_counted
 
 
@@ -32,7 +32,7 @@ def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by the ``label`` of their ``node``."""
     for end in ENDS:
-        edges = lookup(edges, labels.select(F.col("node").alias(end), "label"), end)
+        edges = shuffled_lookup(edges, labels.select(F.col("node").alias(end), "label"), end)
         edges = edges.drop(end).withColumnRenamed("label", end)
     return edges
 
@@ -43,7 +43,7 @@ def compose_labels(merges: list[DataFrame]) -> DataFrame:
     for earlier in reversed(merges[:-1]):
         onward = final.select(F.col("node").alias("label"), F.col("label").alias("later"))
         label = F.coalesce("later", "label").alias("label")
-        final = lookup(earlier, onward, "label", "left").select("node", label)
+        final = shuffled_lookup(earlier, onward, "label", "left").select("node", label)
     return final
 
 
@@ -53,4 +53,4 @@ def name_groups(labelled: DataFrame, name: str) -> DataFrame:
     groups = labelled.groupBy("label").agg(
         F.min("id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
     )
-    return lookup(labelled, groups, "label").drop("label")
+    return shuffled_lookup(labelled, groups, "label").drop("label")

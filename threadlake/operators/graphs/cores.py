@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.graphs.components import connected_components
 from threadlake.operators.graphs.numbering import ENDS, both_ways, number_nodes
-from threadlake.operators.joins import lookup, mark_matches
+from threadlake.operators.joins import lookup, mark_matches, shuffled_lookup
 from threadlake.runtime.scratch import discard, materialize, materialize_counted
 
 STEPS_PER_PASS = 4
@@ -49,7 +49,7 @@ def core_numbers(edges: DataFrame, many_links: int = MANY_LINKS) -> DataFrame:
         discard(bounds)
         bounds = lowered
     cores = bounds.select("node", F.col("bound").cast("int").alias("core_number"))
-    return graph.named(degrees.join(cores, "node"))
+    return graph.named(shuffled_lookup(degrees, cores, "node"))
 
 
 def _lower_together(bounds: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def _lower_together(bounds: DataFrame, neighbours: DataFrame) -> DataFrame:
     """
     for end in ENDS:
         ends = bounds.select(F.col("node").alias(end), F.col("bound").alias(f"{end}_bound"))
-        neighbours = lookup(neighbours, ends, end)
+        neighbours = shuffled_lookup(neighbours, ends, end)
     spare = F.count_if(F.col("target_bound") >= F.col("source_bound")) - F.max("source_bound")
     by_node = neighbours.groupBy(F.col("source").alias("id")).agg(spare.alias("spare"))
     tight = materialize(by_node.filter("spare <= 0"))
@@ -78,7 +78,7 @@ def _lower_affected(bounds: DataFrame, links: DataFrame) -> DataFrame:
     """One step for just the nodes with a neighbour whose bound has newly fallen below their own."""
     moves = bounds.selectExpr("node AS source", "before", "bound AS after").filter("after < before")
     own = bounds.selectExpr("node AS target", "bound")
-    beside = lookup(lookup(links, materialize(moves), "source"), own, "target")
+    beside = shuffled_lookup(lookup(links, materialize(moves), "source"), own, "target")
     undercut = beside.filter("after < bound AND bound <= before")
     affected = materialize(undercut.select("target").distinct())
     lowered = _lower_bounds(bounds, lookup(links, affected, "target"))
@@ -91,7 +91,7 @@ def _lower_bounds(bounds: DataFrame, links: DataFrame) -> DataFrame:
     own = F.col("source") == F.col("target")
     at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.desc("bound")))
     return (
-        lookup(links, bounds.select(F.col("node").alias("source"), "bound"), "source")
+        shuffled_lookup(links, bounds.select(F.col("node").alias("source"), "bound"), "source")
         .groupBy(F.col("target").alias("node"), "bound")
         .agg(F.count_if(~own).alias("neighbours"), F.bool_or(own).alias("own"))
         .withColumn("supported", F.least("bound", at_least))

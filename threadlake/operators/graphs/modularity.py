@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.graphs.components import compose_labels, relabel
 from threadlake.operators.graphs.numbering import ENDS, both_ways, number_nodes
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import shuffled_lookup
 from threadlake.operators.keyed import stack
 from threadlake.runtime.scratch import discard, materialize, materialize_measured
 
@@ -24,7 +24,7 @@ def modular_groups(edges: DataFrame) -> DataFrame:
     """
     graph = number_nodes(edges.select(*ENDS, "weight"))
     links, figures = materialize_measured(_summed(both_ways(graph.edges)), total=F.sum("weight"))
-    lots = graph.names.select("node", F.xxhash64("id").alias("lot"))
+    lots = graph.names.select("node", F.xxhash64("id").alias("lot")).hint("shuffle_hash")
     levels = []
     while True:
         by_node = links.groupBy(F.col("source").alias("node"))
@@ -33,8 +33,8 @@ def modular_groups(edges: DataFrame) -> DataFrame:
         nodes = _move_until_settled(alone, links, figures["total"] or 1)
         levels.append(nodes)
         if nodes is alone:
-            labelled = levels[0].select("node", "strength").join(compose_labels(levels), "node")
-            return graph.named(labelled)
+            first = levels[0].select("node", "strength")
+            return graph.named(shuffled_lookup(first, compose_labels(levels), "node"))
         links = materialize(_summed(relabel(links, nodes)))
 
 
@@ -67,7 +67,7 @@ def _move_until_settled(nodes: DataFrame, links: DataFrame, total: int) -> DataF
 
 def _with_groups(nodes: DataFrame) -> DataFrame:
     groups = nodes.groupBy("label").agg(F.sum("strength").alias("mass"), F.min("lot").alias("draw"))
-    return lookup(nodes.select("node", "strength", "lot", "label"), groups, "label")
+    return shuffled_lookup(nodes.select("node", "strength", "lot", "label"), groups, "label")
 
 
 def _move(members: DataFrame, links: DataFrame, total: int, turn: int) -> DataFrame:
@@ -77,7 +77,7 @@ def _move(members: DataFrame, links: DataFrame, total: int, turn: int) -> DataFr
     is always allowed, and one to a lighter group only on the toss of a coin.
     """
     group = ("label", "mass", "draw")
-    pulls = lookup(
+    pulls = shuffled_lookup(
         links, members.select(F.col("node").alias("target"), *group), "target"
     ).withColumnRenamed("source", "node")
     loop = F.col("node") == F.col("target")
@@ -97,7 +97,7 @@ def _move(members: DataFrame, links: DataFrame, total: int, turn: int) -> DataFr
     others_mass = F.col("mass") - F.when(stays, strength).otherwise(0)
     gain = F.col("pull") - strength * (others_mass / total)
     return (
-        lookup(options, own, "node")
+        shuffled_lookup(options, own, "node")
         .filter(heavier | lucky)
         .groupBy("node", "strength", "lot")
         .agg(

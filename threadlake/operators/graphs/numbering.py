@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import shuffled_lookup
 from threadlake.runtime.scratch import materialize
 
 ENDS = ("source", "target")
@@ -22,7 +22,7 @@ class NumberedGraph:
 
     def named(self, per_node: DataFrame) -> DataFrame:
         """Put the ``id`` back in place of the ``node`` number."""
-        return self.names.join(per_node, "node").drop("node")
+        return self.names.hint("shuffle_hash").join(per_node, "node").drop("node")
 
 
 def number_nodes(edges: DataFrame) -> NumberedGraph:
@@ -31,7 +31,7 @@ def number_nodes(edges: DataFrame) -> NumberedGraph:
     ids = edges.select(F.explode(F.array(*ENDS)).alias("id")).distinct()
     names = materialize(ids.orderBy("id").withColumn("node", F.monotonically_increasing_id()))
     for end in ENDS:
-        edges = lookup(edges, names.withColumnRenamed("id", end), end)
+        edges = shuffled_lookup(edges, names.withColumnRenamed("id", end), end)
         edges = edges.drop(end).withColumnRenamed("node", end)
     return NumberedGraph(names, edges)
 

@@ -35,6 +35,16 @@ def lookup(
     return joined.drop("_digest")
 
 
+def shuffled_lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` that broadcasts neither side, for the state of an iteration.
+
+    A broadcast passes through the driver, which would get the whole state again on every step.
+    """
+    return lookup(facts, dimension.hint("shuffle_hash"), on, how)
+
+
 def is_broadcast(dimension: DataFrame) -> bool:
     """Whether Spark finds a dimension small enough to join without shuffling the facts."""
     limit = dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
