@@ -143,6 +143,10 @@ def test_groups_never_pass_through_a_broadcast(spark, job):
     assert broadcasts_of(spark, job) == 0
 
 
+def test_scores_never_pass_through_a_broadcast(spark):
+    assert broadcasts_of(spark, replies.attention) == 0
+
+
 def test_core_numbers_of_a_long_path_take_few_passes(spark):
     path_to_ring = dict.fromkeys(((str(n), str(n + 1)) for n in range(10_000)), 1)
     with plans_run(spark) as plans:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.graphs.numbering import number_nodes
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import shuffled_lookup
 from threadlake.operators.keyed import stack
 from threadlake.runtime.scratch import discard, materialize, materialize_measured
 
@@ -35,7 +35,7 @@ def pagerank(
     share = (damping * F.col("weight") / F.col("sent")).alias("share")
     # A link without a share leads from each node to itself and carries its earlier scores along.
     loops = graph.names.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    shares = lookup(weighted, sent, "source").select("source", "target", share)
+    shares = shuffled_lookup(weighted, sent, "source").select("source", "target", share)
     links = materialize(stack([shares, loops]))
 
     scores, start = graph.names.select("node"), F.lit(1.0)
@@ -60,7 +60,7 @@ def _step(scores: DataFrame, links: DataFrame, step: int, damping: float) -> Dat
     carried = (F.expr(f"max(if(share IS NULL, s{n}, NULL)) AS s{n}") for n in range(step + 1))
     received = F.coalesce(F.sum(F.col("share") * F.col(f"s{step}")), F.lit(0.0))
     return (
-        lookup(links, scores.withColumnRenamed("node", "source"), "source")
+        shuffled_lookup(links, scores.withColumnRenamed("node", "source"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg(*carried, (1 - damping + received).alias(f"s{step + 1}"))
     )
